@@ -27,10 +27,13 @@ def score_anomalies(readings: DataFrame, profiles: DataFrame) -> DataFrame:
     order = [name for name in READING_ORDER if name != "anomaly"]
     # Rows that differ only in their flag are one measurement, or flags would shape the features.
     seen = (F.bool_or(F.col("anomaly").eqNullSafe(flag)) for flag in _FLAG_VALUES)
-    measurements = (
-        valid_readings(readings).groupBy("container_id", *order).agg(F.array(*seen).alias("seen"))
+    ordered = Sequences.of(
+        valid_readings(readings),
+        ["container_id"],
+        order,
+        F.array(*seen).alias("seen"),
+        neighbours=["temperature_c"],
     )
-    ordered = Sequences.of(measurements, ["container_id"], order).with_neighbours("temperature_c")
     temperature = F.col("temperature_c")
     rise, fall = (temperature - F.col(f"{side}.temperature_c") for side in ("previous", "following"))
     width = F.coalesce(

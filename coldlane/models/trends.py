@@ -20,12 +20,16 @@ def temperature_trends(
     micros, temperature = F.unix_micros("timestamp"), F.col("temperature_c")
     is_constant = F.min(temperature) == F.max(temperature)
     slope = F.when(is_constant, 0.0).otherwise(F.regr_slope(temperature, micros))
+    at_latest = F.avg(temperature) + slope * (F.max(micros) - F.avg(micros))
+    # A theta sketch counts exactly up to its size, which is all the threshold needs. A distinct
+    # count would shuffle every reading.
+    moments = F.theta_sketch_estimate(F.theta_sketch_agg(micros, max(4, min_moments.bit_length())))
     fit = F.struct(
         "commodity_type",
         F.count("*").alias("readings"),
         (slope * MICROS_PER_HOUR).alias("slope_c_per_hour"),
-        (F.avg(temperature) + slope * (F.max(micros) - F.avg(micros))).alias("fitted_temperature_c"),
-        F.count_distinct("timestamp").alias("moments"),
+        at_latest.alias("fitted_temperature_c"),
+        moments.alias("moments"),
     )
     recency = F.max(F.struct("timestamp", "reading_id", "commodity_type"))
     trends = (

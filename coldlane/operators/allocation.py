@@ -51,8 +51,8 @@ def _accept_by_cutoffs(offers: DataFrame) -> DataFrame:
     equals the greedy one. Each pass settles at least one more market of every commodity.
     """
     market = ["commodity_type", "market_id"]
-    order = ["loss", "container_id", "market_id"]
-    bids = offers.withColumn("loss", -F.col("profit")).withColumn("bid", F.struct(*order))
+    bid = F.struct((-F.col("profit")).alias("loss"), "container_id", "market_id")
+    bids = offers.withColumn("bid", bid)
     cutoffs = bids.select(*market, F.col("bid").alias("cutoff")).where(F.lit(False))
     while True:
         chosen = checkpoint(
@@ -62,7 +62,9 @@ def _accept_by_cutoffs(offers: DataFrame) -> DataFrame:
             .agg(F.min("bid").alias("bid"))
             .select("commodity_type", "room", "bid", "bid.*")
         )
-        queues = Sequences.of(chosen, market, order).with_running(place=Running(F.sum, F.lit(1)))
+        queues = Sequences.of(chosen, [*market, "room"], ["bid"]).with_running(
+            place=Running(F.sum, F.lit(1))
+        )
         turned_away = checkpoint(
             queues.rows.where(F.col("place") == F.col("room") + 1).select(*market, "bid")
         )

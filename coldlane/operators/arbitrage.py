@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from coldlane.functions import trade
 from coldlane.functions.geo import haversine_km
 from coldlane.functions.numeric import or_false, or_zero
-from coldlane.operators.rows import count_copies, repeat_rows
+from coldlane.operators.rows import repeat_rows
 from coldlane.operators.sequences import Running, Sequences
 from coldlane.schemas import MARKETS
+from coldlane.session import checkpoint, shuffle_partitions
 
 HEADLINE_COLUMNS = (
     "container_id",
@@ -40,9 +41,12 @@ MAX_LOADS_PER_WINDOW = 100
 def attach_metadata(spoilage: DataFrame, metadata: DataFrame) -> DataFrame:
     """Add quantity and origin market. Containers without metadata drop out.
 
-    Both sides grow with the fleet, so neither is forced into a broadcast.
+    The loads are about to be multiplied by their markets, so they are spread over all tasks
+    however few bytes they are now. The merge join leaves them sorted by container, and choosing
+    among the candidates then needs neither a shuffle nor a sort.
     """
-    return spoilage.join(metadata, "container_id")
+    spread = spoilage.repartition(shuffle_partitions(spoilage.sparkSession), "container_id")
+    return spread.join(metadata.hint("merge"), "container_id")
 
 
 def candidate_markets(loads: DataFrame, markets: DataFrame) -> DataFrame:
@@ -159,15 +163,15 @@ def rank_markets(candidates: DataFrame) -> DataFrame:
 
 
 def _rank_crowded_markets(candidates: DataFrame) -> DataFrame:
-    """`rank_markets` for candidates that stand for `copies` rows, spread over many tasks."""
-    keyed = candidates.withColumn("preference", preference())
-    order = ["preference", "origin_market_id"]
-    counted = Sequences.of(keyed, ["container_id"], order).with_running(
-        ahead=Running(F.sum, "copies", inclusive=False)
-    )
-    narrow = counted.rows.select("container_id", *RANKING_COLUMNS[2:], "ahead", "copies")
+    """`rank_markets` in slices, for containers with too many candidates for one task."""
+    counted = Sequences.of(
+        candidates.withColumn("preference", preference()),
+        ["container_id"],
+        ["preference", *RANKING_COLUMNS[2:]],
+        F.count("*").alias("copies"),
+    ).with_running(ahead=Running(F.sum, "copies", inclusive=False))
     rank = (or_zero("ahead") + F.col("copy_no")).cast("int")
-    return repeat_rows(narrow, F.col("copies")).withColumn("profit_rank", rank)
+    return repeat_rows(counted.rows, F.col("copies")).withColumn("profit_rank", rank)
 
 
 def market_ranking(spoilage: DataFrame, metadata: DataFrame, markets: DataFrame) -> DataFrame:
@@ -175,10 +179,11 @@ def market_ranking(spoilage: DataFrame, metadata: DataFrame, markets: DataFrame)
 
     Repeated metadata and market rows multiply here, as they would in a plain join.
     """
-    loads = metadata.dropna(subset="container_id").groupBy("container_id").count()
-    if loads.where(F.col("count") > MAX_LOADS_PER_WINDOW).isEmpty():
-        return rank_markets(priced_candidates(spoilage, metadata, markets)).select(*RANKING_COLUMNS)
-    distinct = priced_candidates(
-        spoilage, count_copies(metadata, "loads"), count_copies(markets, "listings")
-    ).withColumn("copies", F.col("loads") * F.col("listings"))
-    return _rank_crowded_markets(distinct).select(*RANKING_COLUMNS)
+    sizes = metadata.dropna(subset="container_id").groupBy("container_id").count()
+    if sizes.where(F.col("count") > MAX_LOADS_PER_WINDOW).isEmpty():
+        ranked = rank_markets(priced_candidates(spoilage, metadata, markets))
+    else:
+        tasks = shuffle_partitions(spoilage.sparkSession)
+        loads = checkpoint(spoilage.join(metadata, "container_id").repartition(tasks))
+        ranked = _rank_crowded_markets(price_candidates(candidate_markets(loads, markets)))
+    return ranked.select(*RANKING_COLUMNS)

@@ -79,6 +79,24 @@ def topic_lag_report(
     )
 
 
+def sender_clock_offsets(messages: DataFrame, min_messages: int = 5) -> DataFrame:
+    """How far each device's clock is ahead of UTC, which is the zone to ingest its readings in.
+
+    The estimate is the median lead of a reading's time over its arrival, which late and resent
+    messages do not move, to the nearest quarter of an hour, as time zones go.
+    """
+    lead = seconds_between("arrived_at", "timestamp").alias("lead")
+    leads = checkpoint(decode_messages(messages).select("container_id", lead).dropna())
+    senders = leads.groupBy("container_id").agg(F.count("*").alias("messages"))
+    quarters = F.round(F.col("median") / (SECONDS_PER_HOUR / 4))
+    return (
+        senders.where(F.col("messages") >= min_messages)
+        .join(exact_median(leads, ["container_id"], "lead"), "container_id")
+        .withColumn("clock_offset_hours", quarters / 4)
+        .withColumnRenamed("median", "median_lead_seconds")
+    )
+
+
 def reconcile_raw_tables(raw: DataFrame, live: DataFrame) -> DataFrame:
     """Readings that two consumers of one topic lost, repeated or altered, per day."""
     both = raw.withColumn("is_raw", F.lit(True)).unionByName(

@@ -7,7 +7,6 @@ from coldlane.functions.clock import hours_between, utc_date
 from coldlane.functions.geo import is_position
 from coldlane.functions.numeric import clamp, or_false
 from coldlane.functions.spoilage import is_out_of_band
-from coldlane.operators.sequences import Running
 from coldlane.operators.spoilage import attach_profile
 from coldlane.operators.state import distinct_valid_readings
 from coldlane.operators.tracks import tracks
@@ -44,20 +43,24 @@ def tag_lanes(readings: DataFrame, lanes: DataFrame, how: str = "left") -> DataF
 
 def lane_visits(readings: DataFrame, lanes: DataFrame) -> DataFrame:
     """When each container entered and left each lane. One fix outside the box ends a visit."""
-    enters = ~or_false(_in_box("previous.gps_lat", "previous.gps_lon"))
-    leaves = ~_in_box("following.gps_lat", "following.gps_lon")
-    inside = (
-        tracks(readings)
-        .transform(lambda fixes: tag_lanes(fixes, lanes, "inner"))
-        .split_by("lane")
-        .with_running(visit_no=Running(F.sum, enters.cast("long")))
+    leaves = ~or_false(_in_box("following.gps_lat", "following.gps_lon"))
+    inside = tracks(readings).transform(lambda fixes: tag_lanes(fixes, lanes, "inner"))
+    visits = inside.split_by("lane").runs(
+        leaves,
+        entered_ts=(F.min, "timestamp"),
+        last_inside_ts=(F.max, "timestamp"),
+        left_ts=(F.max, F.when(leaves, F.col("following.timestamp"))),
+        fixes=(F.sum, F.lit(1)),
     )
-    return inside.rows.groupBy("container_id", "lane", "visit_no").agg(
-        F.min("timestamp").alias("entered_ts"),
-        F.max("timestamp").alias("last_inside_ts"),
-        F.max(F.when(leaves, F.col("following.timestamp"))).alias("left_ts"),
-        hours_between(F.min("timestamp"), F.max("timestamp")).alias("dwell_hours"),
-        F.count("*").alias("fixes"),
+    return visits.select(
+        "container_id",
+        "lane",
+        F.col("run_no").alias("visit_no"),
+        "entered_ts",
+        "last_inside_ts",
+        "left_ts",
+        hours_between("entered_ts", "last_inside_ts").alias("dwell_hours"),
+        "fixes",
     )
 
 

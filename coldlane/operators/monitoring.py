@@ -17,6 +17,15 @@ from coldlane.operators.rows import count_copies
 from coldlane.operators.sequences import Running, Sequences
 from coldlane.operators.spoilage import attach_profile
 from coldlane.operators.state import distinct_valid_readings, valid_readings
+from coldlane.session import checkpoint
+
+ZERO_CELSIUS_K = 273.15
+
+# The customary activation energy, 83.144 kJ/mol, divided by the gas constant.
+ACTIVATION_K = 10_000
+
+# What a refrigerated container can really measure. Anything beyond is a sensor's fault code.
+PLAUSIBLE_C = (-80, 80)
 
 
 def band_excursions(readings: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -35,31 +44,31 @@ def band_excursions(readings: DataFrame, profiles: DataFrame) -> DataFrame:
 def excursion_episodes(readings: DataFrame, profiles: DataFrame) -> DataFrame:
     """Unbroken stretches of too warm or too cold readings, with their peak and the next reading."""
     direction = F.when(formula.is_too_warm(), "warm").when(formula.is_too_cold(), "cold")
-    judged = attach_profile(distinct_valid_readings(readings), profiles).select(
-        "container_id",
-        *READING_ORDER,
-        direction.alias("direction"),
-        formula.temperature_deviation().alias("deviation"),
-    )
-    runs = Sequences.of(judged, ["container_id"], READING_ORDER).with_runs("direction", "timestamp")
-    ends_run = ~F.equal_null("direction", "following.direction")
-    return (
-        runs.rows.where(F.isnotnull("direction"))
-        .groupBy("container_id", F.col("run_no").alias("episode_no"), "direction")
-        .agg(
-            F.min("timestamp").alias("start_ts"),
-            F.max("timestamp").alias("end_ts"),
-            F.max(F.when(ends_run, F.col("following.timestamp"))).alias("next_ts"),
-            F.count("*").alias("readings"),
-            F.max("deviation").alias("peak_deviation_c"),
-        )
-    )
+    judged = attach_profile(valid_readings(readings), profiles).withColumn("direction", direction)
+    ordered = Sequences.of(
+        judged,
+        ["container_id"],
+        [*READING_ORDER, "direction"],
+        F.max(formula.temperature_deviation()).alias("deviation"),
+        neighbours=["timestamp", "direction"],
+    )
+    ends = ~F.equal_null("direction", "following.direction")
+    episodes = ordered.where(F.isnotnull("direction")).runs(
+        ends,
+        direction=(F.max, "direction"),
+        start_ts=(F.min, "timestamp"),
+        end_ts=(F.max, "timestamp"),
+        next_ts=(F.max, F.when(ends, F.col("following.timestamp"))),
+        readings=(F.sum, F.lit(1)),
+        peak_deviation_c=(F.max, "deviation"),
+    )
+    return episodes.withColumnRenamed("run_no", "episode_no")
 
 
 def reporting_gaps(readings: DataFrame, max_hours: float = 6) -> DataFrame:
     """The silences of more than `max_hours`, beside the container's median reporting interval."""
-    moments = readings.select("container_id", "timestamp").dropna().distinct()
-    timed = Sequences.of(moments, ["container_id"], ["timestamp"]).with_neighbours("timestamp")
+    moments = readings.select("container_id", "timestamp").dropna()
+    timed = Sequences.of(moments, ["container_id"], ["timestamp"], neighbours=["timestamp"])
     hours = hours_between("timestamp", "following.timestamp")
     gap = F.struct(
         F.col("timestamp").alias("gap_start"), F.col("following.timestamp").alias("gap_end")
@@ -90,24 +99,29 @@ def reporting_gaps(readings: DataFrame, max_hours: float = 6) -> DataFrame:
 
 def stuck_sensors(readings: DataFrame, min_moments: int = 6) -> DataFrame:
     """Stretches in which a sensor sent the same temperature and humidity again and again."""
-    measured = distinct_valid_readings(readings).withColumn(
-        "values", F.struct("temperature_c", "humidity_pct")
+    ordered = Sequences.of(
+        valid_readings(readings),
+        ["container_id"],
+        READING_ORDER,
+        neighbours=["timestamp", "temperature_c", "humidity_pct"],
     )
-    runs = Sequences.of(measured, ["container_id"], READING_ORDER).with_runs("values", "timestamp")
-    is_new_moment = ~F.col("previous").eqNullSafe(F.struct("values", "timestamp"))
-    return (
-        runs.rows.groupBy("container_id", "run_no")
-        .agg(
-            F.min("timestamp").alias("start_ts"),
-            F.max("timestamp").alias("end_ts"),
-            F.count_if(is_new_moment).alias("moments"),
-            F.max("temperature_c").alias("temperature_c"),
-            F.max("humidity_pct").alias("humidity_pct"),
-            F.bool_or(F.isnull("following")).alias("ongoing"),
-        )
-        .where(F.col("moments") >= min_moments)
-        .drop("run_no")
+
+    def equals(neighbour: str) -> Column:
+        same_temperature = F.equal_null("temperature_c", f"{neighbour}.temperature_c")
+        return same_temperature & F.equal_null("humidity_pct", f"{neighbour}.humidity_pct")
+
+    ends = ~equals("following")
+    closes_moment = ends | (F.col("timestamp") < F.col("following.timestamp"))
+    runs = ordered.where(equals("previous") | equals("following")).runs(
+        ends,
+        start_ts=(F.min, "timestamp"),
+        end_ts=(F.max, "timestamp"),
+        moments=(F.sum, closes_moment.cast("long")),
+        temperature_c=(F.max, "temperature_c"),
+        humidity_pct=(F.max, "humidity_pct"),
+        ongoing=(F.max, F.isnull("following")),
     )
+    return runs.where(F.col("moments") >= min_moments).drop("run_no")
 
 
 def _last_day_baselines(readings: DataFrame) -> DataFrame:
@@ -117,19 +131,21 @@ def _last_day_baselines(readings: DataFrame) -> DataFrame:
     on. So every instant also appears, as an echo, one day later, and each part is a running
     total within one day. That takes linear time, where a sliding frame takes quadratic time.
     """
-    moments = readings.groupBy("container_id", "timestamp").agg(
-        F.count("*").alias("count"),
-        F.sum("temperature_c").alias("sum"),
-        F.max("temperature_c").alias("warmest_c"),
-    )
     echo = F.col("is_echo")
     shifted = F.timestamp_micros(F.unix_micros("timestamp") + echo.cast("long") * MICROS_PER_DAY)
     doubled = (
-        moments.withColumn("is_echo", F.explode(F.lit([False, True])))
+        readings.withColumn("is_echo", F.explode(F.lit([False, True])))
         .withColumn("timestamp", shifted)
         .withColumn("day", utc_date("timestamp"))
     )
-    totals = Sequences.of(doubled, ["container_id", "day"], ["timestamp", "is_echo"]).with_running(
+    totals = Sequences.of(
+        doubled,
+        ["container_id", "day"],
+        ["timestamp", "is_echo"],
+        F.count("*").alias("count"),
+        F.sum("temperature_c").alias("sum"),
+        F.max("temperature_c").alias("warmest_c"),
+    ).with_running(
         count_today=Running(F.sum, F.when(~echo, F.col("count")), inclusive=False),
         sum_today=Running(F.sum, F.when(~echo, F.col("sum")), inclusive=False),
         count_yesterday=Running(F.sum, F.when(echo, F.col("count")), backward=True),
@@ -153,15 +169,15 @@ def temperature_spikes(
     def rises(temperature: str) -> Column:
         return F.round(F.col(temperature) - F.col("baseline_c"), 6) >= min_rise_c
 
-    distinct = distinct_valid_readings(readings)
+    distinct = checkpoint(
+        distinct_valid_readings(readings).select(*IDENTITY, "temperature_c", "anomaly")
+    )
     suspects = _last_day_baselines(distinct).where(
         (F.col("baseline_readings") >= min_baseline_readings) & rises("warmest_c")
     )
     spikes = distinct.join(suspects, ["container_id", "timestamp"]).where(rises("temperature_c"))
     return spikes.select(
-        *IDENTITY,
-        "temperature_c",
-        "anomaly",
+        *distinct.columns,
         "baseline_readings",
         "baseline_c",
         (F.col("temperature_c") - F.col("baseline_c")).alias("rise_c"),
@@ -202,3 +218,30 @@ def hourly_container_series(readings: DataFrame, bridge_hours: int = 6) -> DataF
             age,
         )
     )
+
+
+def mean_kinetic_temperature(readings: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The constant temperature that would have aged each container's cargo as much as it has.
+
+    Auditors of drug shipments ask for this figure (Haynes, 1971): warm hours weigh more than
+    cold ones, so `above_band` can hold while the plain mean is inside the band. Every observed
+    hour counts alike, however many readings it has.
+    """
+    temperature = F.col("temperature_c")
+    reaction_rate = F.exp(-ACTIVATION_K / (temperature + ZERO_CELSIUS_K))
+    load = ("container_id", "commodity_type")
+    loads = (
+        valid_readings(readings)
+        .where(temperature.between(*PLAUSIBLE_C))
+        .groupBy(*load, hour_number("timestamp"))
+        .agg(F.avg(temperature).alias("mean"), F.avg(reaction_rate).alias("rate"))
+        .groupBy(*load)
+        .agg(
+            F.count("*").alias("observed_hours"),
+            F.avg("mean").alias("avg_temperature_c"),
+            (-ACTIVATION_K / F.log(F.avg("rate")) - ZERO_CELSIUS_K).alias("mean_kinetic_c"),
+        )
+    )
+    above_band = F.round("mean_kinetic_c", 6) > F.col("ideal_temp_max_c")
+    profiled = loads.join(profiles, "commodity_type", "left")
+    return profiled.select(*loads.columns, above_band.alias("above_band"))

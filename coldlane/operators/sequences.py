@@ -1,9 +1,10 @@
 """Ordered calculations per key that stay parallel when one key holds most of the rows.
 
 `Window.partitionBy("container_id")` sorts all of a flooding device's readings in one task.
-Here each key's rows are cut into slices of similar size instead. Windows run within a slice,
-and a small table with one row per slice carries the missing context across the cuts. Results
-equal those of the plain window, wherever the cuts fall.
+Here the rows of such a key are cut into slices of similar size instead. Windows run within a
+slice, and a small table with one row per slice carries the missing context across the cuts.
+Results equal those of the plain window wherever the cuts fall, and if no key is heavy the plan
+is that of the plain window.
 """
 
 from __future__ import annotations
@@ -11,21 +12,25 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldlane.functions.numeric import column
-from coldlane.operators.rows import count_copies
-from coldlane.session import shuffle_partitions
+from coldlane.functions.numeric import column, or_zero
+from coldlane.session import checkpoint, shuffle_partitions
 
 # Slices hold at least this many rows on average, however small the table.
 MIN_SLICE_ROWS_SETTING = "spark.coldlane.minSliceRows"
-MIN_SLICE_ROWS = 256
+MIN_SLICE_ROWS = 1000
 
 SLICES_PER_TASK = 16
 
-# The cuts are broadcast, and this is their bound: fewer than 2**17 over all keys together.
-MAX_CUT_BITS = 17
+# A key is heavy, and is cut, if it holds about a quarter of a task's share of the rows or more.
+MIN_CUTS_PER_KEY = SLICES_PER_TASK // 4
+
+# The cuts are broadcast, and this is their bound over all keys together.
+MAX_CUTS = 100_000
+
+Aggregate = Callable[[Column | str], Column]
 
 
 @dataclass(frozen=True)
@@ -35,7 +40,7 @@ class Running:
     With `backward` it runs from the end instead; without `inclusive` it omits the row itself.
     """
 
-    aggregate: Callable[[Column | str], Column]
+    aggregate: Aggregate
     value: Column | str
     backward: bool = False
     inclusive: bool = True
@@ -62,22 +67,37 @@ class Sequences:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    has_cuts: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Slice `rows`. Keys must not be null, and no two rows of a key may tie in `order`."""
-        wanted = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        bits = min((wanted - 1).bit_length(), MAX_CUT_BITS)
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        *aggregates: Column,
+        neighbours: Sequence[str] = (),
+    ) -> Sequences:
+        """One row per key and place in `order`, with `aggregates` over the rows that tie there.
+
+        Keys must not be null. If `neighbours` names some columns of the order, the structs
+        `previous` and `following` hold their values in the adjacent rows. Looking for heavy keys
+        reads `rows` once right away, so pass a scan or a checkpoint rather than a long plan.
+        """
         placed = rows.withColumn("_place", F.struct(*order))
-        cuts = F.broadcast(_choose_cuts(placed, keys, 2**bits - 1))
-        sliced = placed.join(cuts, list(keys), "left").withColumns(
-            {"_is_cut": F.isnotnull("_cuts"), "_slice": F.lit(0)}
-        )
-        # A row's slice is the number of cuts at or before it, found by binary search.
-        for step in (2**bit for bit in reversed(range(bits))):
-            advance = f"if(get(_cuts, _slice + {step - 1}) <= _place, {step}, 0)"
-            sliced = sliced.withColumn("_slice", F.expr(f"_slice + {advance}"))
-        return cls(sliced.drop("_cuts", "_place"), keys, order)
+        cuts = checkpoint(_draw_cuts(placed, keys))
+        most_cuts, most_draws = cuts.agg(F.max(F.size("_cuts")), F.max("_draws")).first()
+        sliced = _with_slices(placed, cuts.drop("_draws"), keys, most_cuts or 0)
+        unmerged = cls(sliced, keys, order, has_cuts=bool(most_cuts))
+
+        # Merging ties after the window's shuffle saves a shuffle, unless one place is so heavy
+        # that its copies would swamp a task. Then they are merged on the map side first.
+        if (most_draws or 0) < MIN_CUTS_PER_KEY:
+            sliced = sliced.repartition(*unmerged._slice_key)
+        place = [*unmerged._slice_key, *order]
+        merged = sliced.groupBy(place).agg(*aggregates) if aggregates else sliced[place].distinct()
+        sequences = replace(unmerged, sliced=merged)
+        return sequences._with_neighbours(neighbours, unmerged) if neighbours else sequences
 
     @property
     def rows(self) -> DataFrame:
@@ -88,105 +108,147 @@ class Sequences:
         """Filter the rows or add columns, keeping the slices."""
         return replace(self, sliced=step(self.sliced))
 
+    def where(self, condition: Column) -> Sequences:
+        """Keep some rows. Their `previous` and `following` stay as they are."""
+        return replace(self, sliced=self.sliced.where(condition))
+
     def split_by(self, *names: str) -> Sequences:
         """Treat each value of further non-null columns as a sequence of its own."""
         return replace(self, keys=[*self.keys, *names])
 
-    def with_neighbours(self, *names: str) -> Sequences:
-        """Add `previous` and `following`: the named columns of the adjacent rows, as structs."""
-        values, place = F.struct(*names), F.struct(*self.order)
-        within = self._window(self._slice_key, self.order)
-        across = self._window(self.keys, ["_slice"])
-        ends = self._per_slice(
-            F.min_by(values, place).alias("head"), F.max_by(values, place).alias("tail")
-        )
-        carried = ends.select(
-            *self._slice_key,
-            F.lag("tail").over(across).alias("_before"),
-            F.lead("head").over(across).alias("_after"),
-        )
-        local = self.sliced.withColumns(
-            {"previous": F.lag(values).over(within), "following": F.lead(values).over(within)}
-        )
-        return self._carry(
-            local,
-            carried,
-            previous=F.coalesce("previous", "_before"),
-            following=F.coalesce("following", "_after"),
-        )
-
     def with_running(self, **totals: Running) -> Sequences:
         """Add one column for each running aggregate."""
-        subtotals = self._per_slice(
-            *(total.aggregate(total.value).alias(name) for name, total in totals.items())
-        )
-        carried = subtotals.select(
-            *self._slice_key,
-            *(
-                replace(total, value=name, inclusive=False)
-                .over(self.keys, ["_slice"])
-                .alias(f"_carried_{name}")
-                for name, total in totals.items()
-            ),
-        )
         local = self.sliced.withColumns(
             {name: total.over(self._slice_key, self.order) for name, total in totals.items()}
         )
+        if not self.has_cuts:
+            return replace(self, sliced=local)
         combined = {
             name: total.combine(F.col(f"_carried_{name}"), F.col(name))
             for name, total in totals.items()
         }
-        return self._carry(local, carried, **combined)
+        return self._carry(local, self._totals_of_other_slices(totals), combined)
 
-    def with_runs(self, state: str, *also: str) -> Sequences:
-        """Add `run_no`, which counts each key's longest stretches of one non-null `state`.
+    def possible_changes(self, state: str) -> DataFrame:
+        """The rows whose `state` differs from the row before, and the first row of each slice."""
+        before = F.lag(F.struct(state)).over(Window.partitionBy(self._slice_key).orderBy(*self.order))
+        marked = self.sliced.withColumn("_repeats", F.struct(state).eqNullSafe(before))
+        return marked.where(~F.col("_repeats")).select(*self.rows.columns)
 
-        Rows with a null state end a run and belong to none, so their number means nothing.
-        `previous` and `following` are added too, with `state` and the columns in `also`.
+    def runs(self, ends: Column, **totals: tuple[Aggregate, Column | str]) -> DataFrame:
+        """One row per run of rows up to one where `ends` holds, numbered from 1 in `run_no`.
+
+        Each total is a sum, minimum or maximum over the run. Runs are aggregated where they lie,
+        and only the resulting pieces are joined up across the cuts.
         """
-        starts = F.isnotnull(state) & ~F.equal_null(state, f"previous.{state}")
-        return self.with_neighbours(state, *also).with_running(
-            run_no=Running(F.sum, starts.cast("long"))
+        earlier = Running(F.sum, ends.cast("long"), inclusive=False)
+        pieces = (
+            self.sliced.withColumn("run_no", or_zero(earlier.over(self._slice_key, self.order)) + 1)
+            .groupBy(*self._slice_key, "run_no")
+            .agg(
+                F.count_if(ends).alias("_ends"),
+                *(merge(value).alias(name) for name, (merge, value) in totals.items()),
+            )
+        )
+        if not self.has_cuts:
+            return pieces.select(*self.keys, "run_no", *totals)
+        stored = replace(self, sliced=checkpoint(pieces))
+        carried = stored._totals_of_other_slices({"runs": Running(F.sum, "_ends")})
+        numbers = {"run_no": F.col("run_no") + or_zero("_carried_runs")}
+        return (
+            stored._carry(stored.sliced, carried, numbers)
+            .rows.groupBy(*self.keys, "run_no")
+            .agg(*(merge(name).alias(name) for name, (merge, _) in totals.items()))
         )
 
     @property
     def _slice_key(self) -> list[str]:
-        return [*self.keys, "_is_cut", "_slice"]
+        return [*self.keys, "_is_cut", "_slice"] if self.has_cuts else [*self.keys]
 
-    @staticmethod
-    def _window(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy(*partition).orderBy(*order)
+    def _with_neighbours(self, names: Sequence[str], unmerged: Sequences) -> Sequences:
+        values = F.struct(*names)
+        within = Window.partitionBy(self._slice_key).orderBy(*self.order)
+        local = self.sliced.withColumns(
+            {"previous": F.lag(values).over(within), "following": F.lead(values).over(within)}
+        )
+        if not self.has_cuts:
+            return replace(self, sliced=local)
+        across = Window.partitionBy(*self.keys).orderBy("_slice")
+        carried = unmerged._per_slice(
+            F.lag(F.max_by(values, "_place")).over(across).alias("_before"),
+            F.lead(F.min_by(values, "_place")).over(across).alias("_after"),
+        )
+        combined = {
+            "previous": F.coalesce("previous", "_before"),
+            "following": F.coalesce("following", "_after"),
+        }
+        return self._carry(local, carried, combined)
 
     def _per_slice(self, *aggregates: Column) -> DataFrame:
-        return self.sliced.where("_is_cut").groupBy(*self._slice_key).agg(*aggregates)
+        return self.sliced.where("_is_cut").groupBy(self._slice_key).agg(*aggregates)
+
+    def _totals_of_other_slices(self, totals: dict[str, Running]) -> DataFrame:
+        """For each slice, what each running total has reached on entering it."""
+        return self._per_slice(
+            *(
+                replace(total, value=total.aggregate(total.value), inclusive=False)
+                .over(self.keys, ["_slice"])
+                .alias(f"_carried_{name}")
+                for name, total in totals.items()
+            )
+        )
 
-    def _carry(self, local: DataFrame, carried: DataFrame, /, **combined: Column) -> Sequences:
-        """Bring in the context. The window left `local` partitioned by slice, so it stays put."""
+    def _carry(self, local: DataFrame, carried: DataFrame, combined: dict[str, Column]) -> Sequences:
         joined = local.join(carried, self._slice_key, "left")
         return replace(self, sliced=joined.withColumns(combined).select(*local.columns))
 
 
-def _choose_cuts(placed: DataFrame, keys: Sequence[str], at_most: int) -> DataFrame:
-    """The sorted places at which to cut each key; `at_most` over all keys together.
+def _draw_cuts(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sorted places at which to cut each heavy key, and the most `_draws` of one place.
 
-    Every row is equally likely to become a cut, so keys get cuts in proportion to their rows.
-    The draw is a hash of the row, so a task that is run again makes the same choice.
+    As in range partitioning, every row is equally likely to become a cut, so keys are cut in
+    proportion to their rows. Each slot yields one cut, which bounds their number.
     """
-    min_rows = int(placed.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    draw = F.xxhash64(*keys, "_place")
+    spark = placed.sparkSession
+    slots = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_CUTS)
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
     return (
-        placed.where(draw.between(-(2**63 - 1) // min_rows, (2**63 - 1) // min_rows))
-        .groupBy(F.pmod(draw, F.lit(at_most)))
-        .agg(F.min(F.struct(draw, *keys, "_place")).alias("cut"))
-        .groupBy(*(F.col("cut")[key].alias(key) for key in keys))
-        .agg(F.sort_array(F.collect_list("cut._place")).alias("_cuts"))
+        placed.select((F.rand(seed=0) * min_rows).alias("_ticket"), *keys, "_place")
+        .where(F.col("_ticket") < 1)
+        .groupBy(F.floor(F.col("_ticket") * slots))
+        .agg(F.min_by(F.struct(*keys, "_place"), "_ticket").alias("cut"))
+        .select("cut.*")
+        .repartition(*keys)
+        .groupBy(*keys, "_place")
+        .agg(F.count("*").alias("_draws"))
+        .groupBy(*keys)
+        .agg(
+            F.sort_array(F.collect_list("_place")).alias("_cuts"),
+            F.max("_draws").alias("_draws"),
+            F.sum("_draws").alias("_share"),
+        )
+        .where(F.col("_share") >= MIN_CUTS_PER_KEY)
+        .drop("_share")
+    )
+
+
+def _with_slices(placed: DataFrame, cuts: DataFrame, keys: Sequence[str], most: int) -> DataFrame:
+    """Number each row's slice: the count of its key's cuts at or before it, by binary search."""
+    if not most:
+        return placed
+    sliced = placed.join(F.broadcast(cuts), list(keys), "left").withColumns(
+        {"_is_cut": F.isnotnull("_cuts"), "_slice": F.lit(0)}
     )
+    for step in (2**bit for bit in reversed(range(most.bit_length()))):
+        advance = f"if(get(_cuts, _slice + {step - 1}) <= _place, {step}, 0)"
+        sliced = sliced.withColumn("_slice", F.expr(f"_slice + {advance}"))
+    return sliced.drop("_cuts")
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
     """The `median` of each key's non-null values, without gathering them in one task."""
     values = rows.select(*keys, column(value).alias("value")).dropna(subset="value")
-    counted = Sequences.of(count_copies(values), keys, ["value"]).with_running(
+    counted = Sequences.of(values, keys, ["value"], F.count("*").alias("copies")).with_running(
         below=Running(F.sum, "copies"), above=Running(F.sum, "copies", backward=True)
     )
     in_the_middle = F.abs(F.col("below") - F.col("above")) <= F.col("copies")

@@ -7,15 +7,15 @@ from coldlane.functions import spoilage as formula
 from coldlane.functions.clock import hours_between
 from coldlane.functions.numeric import or_zero, strict_least
 from coldlane.functions.readings import READING_ORDER
-from coldlane.operators.rows import count_copies
 from coldlane.operators.sequences import Running, Sequences
 from coldlane.operators.state import (
     TOTALS,
-    merge_totals,
+    merged_totals,
     reading_totals,
     valid_readings,
     with_state,
 )
+from coldlane.session import checkpoint
 
 TEMPERATURE_RATE = "temp_spoilage_rate_per_degree"
 HUMIDITY_RATE = "humidity_spoilage_rate_per_pct"
@@ -97,26 +97,20 @@ def time_weighted_spoilage(readings: DataFrame, profiles: DataFrame) -> DataFram
     """Spoilage added up reading by reading, so that warm and cold spells do not cancel.
 
     A reading holds until the container's next. Of several at one instant only the last lasts
-    any time, so the others are dropped before the shuffle.
+    any time.
     """
     rated = profiles.dropna(subset=[TEMPERATURE_RATE, HUMIDITY_RATE]).where(
         F.col("base_shelf_life_hours") > 0
     )
-    moments = (
-        valid_readings(readings)
-        .join(rated, "commodity_type", "left_semi")
-        .groupBy("container_id", "timestamp")
-        .agg(F.max(F.struct(*READING_ORDER[1:])).alias("last"))
-        .select(
-            "container_id",
-            "timestamp",
-            "last.commodity_type",
-            "last.temperature_c",
-            "last.humidity_pct",
-        )
+    last = F.max(F.struct("reading_id", "commodity_type", "temperature_c", "humidity_pct"))
+    moments = Sequences.of(
+        valid_readings(readings).join(rated, "commodity_type", "left_semi"),
+        ["container_id"],
+        ["timestamp"],
+        last.alias("last"),
+        neighbours=["timestamp"],
     )
-    timed = Sequences.of(moments, ["container_id"], ["timestamp"]).with_neighbours("timestamp")
-    spells = attach_profile(timed.rows, rated).withColumns(
+    spells = attach_profile(moments.rows.select("*", "last.*"), rated).withColumns(
         {
             "hours": or_zero(hours_between("timestamp", "following.timestamp")),
             "degrees": formula.temperature_deviation(),
@@ -138,17 +132,27 @@ def time_weighted_spoilage(readings: DataFrame, profiles: DataFrame) -> DataFram
 def spoilage_per_load(readings: DataFrame, profiles: DataFrame) -> DataFrame:
     """Score each load on its own. A load is a container's unbroken stretch of one commodity."""
     declared = valid_readings(readings).dropna(subset="commodity_type")
-    distinct = count_copies(declared.select("container_id", *READING_ORDER))
-    runs = Sequences.of(distinct, ["container_id"], READING_ORDER).with_runs("commodity_type")
     copies = F.col("copies")
-    loads = runs.rows.groupBy(
-        "container_id", F.col("run_no").alias("load_no"), "commodity_type"
-    ).agg(
-        F.min("timestamp").alias("first_reading_ts"),
-        F.max("timestamp").alias("latest_reading_ts"),
-        F.sum(copies).alias("readings"),
-        (F.sum(copies * F.col("temperature_c")) / F.sum(copies)).alias("avg_temperature_c"),
-        (F.sum(copies * F.col("humidity_pct")) / F.sum(copies)).alias("avg_humidity_pct"),
+    totals = Sequences.of(
+        declared,
+        ["container_id"],
+        READING_ORDER,
+        F.count("*").alias("copies"),
+        neighbours=["commodity_type"],
+    ).runs(
+        ends=~F.equal_null("commodity_type", "following.commodity_type"),
+        commodity_type=(F.max, "commodity_type"),
+        first_reading_ts=(F.min, "timestamp"),
+        latest_reading_ts=(F.max, "timestamp"),
+        readings=(F.sum, copies),
+        temperature_sum=(F.sum, copies * F.col("temperature_c")),
+        humidity_sum=(F.sum, copies * F.col("humidity_pct")),
+    )
+    loads = (
+        totals.withColumnRenamed("run_no", "load_no")
+        .withColumn("avg_temperature_c", F.col("temperature_sum") / F.col("readings"))
+        .withColumn("avg_humidity_pct", F.col("humidity_sum") / F.col("readings"))
+        .drop("temperature_sum", "humidity_sum")
     )
     elapsed = hours_between("first_reading_ts", "latest_reading_ts")
     scored = with_spoilage_if_profiled(loads.withColumn("hours_elapsed", elapsed), profiles)
@@ -157,28 +161,25 @@ def spoilage_per_load(readings: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def risk_level_periods(readings: DataFrame, profiles: DataFrame) -> DataFrame:
     """When each container entered and left each risk level, by rescoring it at every instant."""
-    moments = merge_totals(reading_totals(readings), "timestamp")
-    changed = ~F.equal_null("risk_level", "previous_risk_level")
-
-    def score(totals: DataFrame) -> DataFrame:
-        return with_spoilage(attach_profile(with_state(totals), profiles))
-
-    def keep_changes(scored: DataFrame) -> DataFrame:
-        return scored.withColumn("previous_risk_level", F.col("previous.risk_level")).where(changed)
-
-    periods = (
-        Sequences.of(moments, ["container_id"], ["timestamp"])
+    score = ["timestamp", "risk_level", "spoilage_pct"]
+    changes = checkpoint(
+        Sequences.of(reading_totals(readings), ["container_id"], ["timestamp"], *merged_totals())
         .with_running(**{name: Running(merge, name) for name, merge in TOTALS.items()})
-        .transform(score)
-        .with_neighbours("risk_level")
-        .transform(keep_changes)
-        .with_neighbours("timestamp")
+        .transform(lambda totals: with_spoilage(attach_profile(with_state(totals), profiles)))
+        .possible_changes("risk_level")
+        .select("container_id", *score)
+    )
+    ends = ~F.equal_null("risk_level", "following.risk_level")
+    periods = Sequences.of(changes, ["container_id"], score, neighbours=score).runs(
+        ends,
+        entry=(F.min, F.struct(*score, "previous")),
+        valid_to=(F.max, F.when(ends, F.col("following.timestamp"))),
     )
-    return periods.rows.select(
+    return periods.select(
         "container_id",
-        F.col("timestamp").alias("valid_from"),
-        F.col("following.timestamp").alias("valid_to"),
-        "risk_level",
-        "previous_risk_level",
-        F.col("spoilage_pct").alias("entry_spoilage_pct"),
+        F.col("entry.timestamp").alias("valid_from"),
+        "valid_to",
+        "entry.risk_level",
+        F.col("entry.previous.risk_level").alias("previous_risk_level"),
+        F.col("entry.spoilage_pct").alias("entry_spoilage_pct"),
     )

@@ -7,7 +7,7 @@ from coldlane.functions.clock import hours_between
 from coldlane.functions.geo import haversine_km, is_position
 from coldlane.functions.numeric import all_known, or_false, or_zero
 from coldlane.functions.readings import IDENTITY
-from coldlane.operators.rows import count_copies, repeat_rows
+from coldlane.operators.rows import repeat_rows
 from coldlane.operators.sequences import Running, Sequences
 
 FIX_ORDER = ("timestamp", "gps_lat", "gps_lon")
@@ -21,8 +21,7 @@ def fixes(readings: DataFrame) -> DataFrame:
 
 def tracks(readings: DataFrame) -> Sequences:
     """Each container's distinct fixes in order, with the `previous` and `following` fix."""
-    distinct = fixes(readings).select("container_id", *FIX_ORDER).distinct()
-    return Sequences.of(distinct, ["container_id"], FIX_ORDER).with_neighbours(*FIX_ORDER)
+    return Sequences.of(fixes(readings), ["container_id"], FIX_ORDER, neighbours=FIX_ORDER)
 
 
 def step_km() -> Column:
@@ -36,15 +35,17 @@ def track_steps(readings: DataFrame, max_step_km: float = 250) -> DataFrame:
     Only distinct fixes are put in order. A fix's further copies are steps of nothing.
     """
     fix = (*IDENTITY, "gps_lat", "gps_lon")
-    distinct = count_copies(fixes(readings).select(*fix))
-    ordered = Sequences.of(distinct, fix[:1], fix[1:]).with_neighbours(*FIX_ORDER)
-    moves = ordered.rows.select(
+    ordered = Sequences.of(
+        fixes(readings), fix[:1], fix[1:], F.count("*").alias("copies"), neighbours=FIX_ORDER
+    ).rows
+    moves = ordered.select(
         *fix,
         step_km().alias("step_km"),
         hours_between("previous.timestamp", "timestamp").alias("step_hours"),
     )
-    repeats = repeat_rows(distinct, F.col("copies") - 1).select(*fix, F.lit(0.0), F.lit(0.0))
-    return moves.union(repeats).withColumn("is_jump", or_false(F.col("step_km") > max_step_km))
+    repeats = repeat_rows(ordered.select(*fix, "copies"), F.col("copies") - 1)
+    steps = moves.union(repeats.select(*fix, F.lit(0.0), F.lit(0.0)))
+    return steps.withColumn("is_jump", or_false(F.col("step_km") > max_step_km))
 
 
 def simplify_tracks(readings: DataFrame, tolerance_km: float = 200) -> DataFrame:

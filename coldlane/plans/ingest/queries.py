@@ -64,3 +64,8 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, offset holes, delay and wrong clocks per topic partition and day."""
     return delivery.topic_lag_report(Dataset(spark, data_dir).table("sensor_messages"))
+
+
+def sender_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours each device's clock is ahead of UTC, judged by when its messages arrive."""
+    return delivery.sender_clock_offsets(Dataset(spark, data_dir).table("sensor_messages"))

@@ -12,15 +12,13 @@ def upsert_container_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored container state after merging in the topic's new and late readings."""
     data = Dataset(spark, data_dir)
     job = containers.ContainerStates(spark, work_folder(spark), data.readings)
-    job.load_history()
     return job.catch_up(data.stream("sensor_messages"))
 
 
 def refresh_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily commodity summary after rewriting the days that the topic touches."""
     data = Dataset(spark, data_dir)
-    job = summaries.DailyMart(spark, work_folder(spark))
-    job.load_history(data.readings)
+    job = summaries.DailyMart(spark, work_folder(spark), data.readings)
     return job.catch_up(data.stream("sensor_messages"))
 
 
@@ -55,7 +53,6 @@ def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     job = containers.Recommendations(
         spark, work_folder(spark), data.readings, data.profiles, data.metadata, data.markets
     )
-    job.load_history()
     return job.catch_up(data.stream("sensor_messages")).select(
         *HEADLINE_COLUMNS, "recommended_market_id", "recommended_market_profit"
     )

@@ -38,6 +38,12 @@ def hourly_container_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.hourly_container_series(Dataset(spark, data_dir).readings)
 
 
+def mean_kinetic_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heat-weighted mean temperature of each container's cargo, as drug audits require."""
+    data = Dataset(spark, data_dir)
+    return monitoring.mean_kinetic_temperature(data.readings, data.profiles)
+
+
 def approx_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated low, middle and high temperatures of each commodity, by day and overall."""
     return sketches.temperature_percentiles(Dataset(spark, data_dir).readings)

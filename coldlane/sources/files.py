@@ -1,7 +1,7 @@
 """Importing CSV and JSON files, from a folder or from a table that holds their text.
 
-Both are first split into *records* with the columns `file_name`, `modified_at` and `record`.
-A record is a line of a `.csv` or `.jsonl` file, or the whole array in a `.json` file.
+Both are first split into *records* with the columns `file_name`, `modified_at`, `kind` and
+`record`. A record is a line of kind `csv` or `jsonl`, or a whole array of kind `json`.
 """
 
 from typing import NamedTuple
@@ -26,20 +26,19 @@ class Imported(NamedTuple):
     rejected: DataFrame
 
 
-def _has_suffix(suffix: str) -> Column:
-    return F.col("file_name").endswith(suffix)
+def _is_kind(*kinds: str) -> Column:
+    return F.col("kind").isin(*kinds)
 
 
 def split_records(files: DataFrame) -> DataFrame:
     """The records of a table with one row per file and its text in `content`."""
-    pieces = F.when(_has_suffix(".json"), F.array("content")).otherwise(
-        F.split("content", r"\r?\n")
-    )
-    is_header = _has_suffix(".csv") & (F.col("line_no") == 0)
-    is_empty_line = ~_has_suffix(".json") & (F.col("record") == "")
+    is_array = _is_kind("json")
+    pieces = F.when(is_array, F.array("content")).otherwise(F.split("content", r"\r?\n"))
+    is_header = _is_kind("csv") & (F.col("line_no") == 0)
     return (
-        files.select("*", F.posexplode(pieces).alias("line_no", "record"))
-        .where(~is_header & ~is_empty_line)
+        files.withColumn("kind", F.regexp_extract("file_name", r"\.(\w+)\z", 1))
+        .select("*", F.posexplode(pieces).alias("line_no", "record"))
+        .where(~is_header & (is_array | (F.col("record") != "")))
         .drop("content", "line_no")
     )
 
@@ -47,21 +46,27 @@ def split_records(files: DataFrame) -> DataFrame:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of a file or folder. Large line-based files are split between tasks."""
 
-    def reader(suffix: str) -> DataFrameReader:
-        return spark.read.schema(schema(record=TEXT)).option("pathGlobFilter", f"*{suffix}")
+    def reader(pattern: str) -> DataFrameReader:
+        return spark.read.schema(schema(record=TEXT)).option("pathGlobFilter", pattern)
 
-    def described(records: DataFrame) -> DataFrame:
+    def described(records: DataFrame, kind: str) -> DataFrame:
         # Spark reports the name percent-encoded, where a plus sign stands for itself.
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        modified_at = F.col("_metadata.file_modification_time")
-        return records.select(name.alias("file_name"), modified_at.alias("modified_at"), "record")
+        return records.select(
+            name.alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("modified_at"),
+            F.lit(kind).alias("kind"),
+            "record",
+        )
 
     # With no quoting and a separator that is not a character, this only drops the headers.
-    csv_lines = reader(".csv").csv(path, header=True, sep="\ufffe", quote="")
-    json_lines = reader(".jsonl").text(path)
-    json_arrays = reader(".json").text(path, wholetext=True)
-    lines = described(csv_lines).union(described(json_lines)).where(F.col("record") != "")
-    return lines.union(described(json_arrays))
+    csv_lines = reader("*.csv").csv(path, header=True, sep="\ufffe", quote="")
+    # Spark names its own exports part-*.json although they hold lines.
+    json_lines = reader("{*.jsonl,part-*.json}").text(path)
+    is_export = F.col("_metadata.file_name").startswith("part-")
+    json_arrays = reader("*.json").text(path, wholetext=True).where(~is_export)
+    lines = described(csv_lines, "csv").union(described(json_lines, "jsonl"))
+    return lines.where(F.col("record") != "").union(described(json_arrays, "json"))
 
 
 def _set_aside(records: DataFrame, reason: str) -> DataFrame:
@@ -78,12 +83,12 @@ def import_csv(
     """
     layout = ", ".join(f"`{name}` string" for name in (*columns.names, "malformed"))
     fields = F.from_csv("record", layout, {"escape": '"', "columnNameOfCorruptRecord": "malformed"})
-    parsed = with_costly_column(records.where(_has_suffix(".csv")), "fields", fields)
+    parsed = with_costly_column(records.where(_is_kind("csv")), "fields", fields)
     is_sound = F.isnull("fields.malformed")
     rows = (
         parsed.where(is_sound)
         .select("*", "fields.*")
-        .drop("record", "fields", "malformed")
+        .drop("kind", "record", "fields", "malformed")
         .withColumns(to_types(columns, sender_zone))
     )
     return Imported(rows, _set_aside(parsed.where(~is_sound), "wrong_field_count"))
@@ -94,8 +99,8 @@ def import_json(records: DataFrame, sender_zone: str = "UTC") -> Imported:
 
     A damaged array file is rejected whole; in a file of lines only the damaged line is.
     """
-    is_array_file = _has_suffix(".json")
-    documents = records.where(is_array_file | _has_suffix(".jsonl")).withColumn(
+    is_array_file = _is_kind("json")
+    documents = records.where(_is_kind("json", "jsonl")).withColumn(
         "record", F.ltrim("record", F.lit(BYTE_ORDER_MARK))
     )
     is_readable = ~is_array_file | is_array_of_objects(F.col("record"))
@@ -109,7 +114,7 @@ def import_json(records: DataFrame, sender_zone: str = "UTC") -> Imported:
     )
     bad_files = _set_aside(documents.where(~is_readable), "not_an_array_of_objects")
     bad_lines = _set_aside(decoded.where(~is_array_file & ~F.col("accepted")), "not_an_object")
-    rows = decoded.where("accepted").drop("record", "accepted")
+    rows = decoded.where("accepted").drop("kind", "record", "accepted")
     return Imported(rows, bad_files.union(bad_lines))
 
 

@@ -6,7 +6,7 @@ each exactly once. Every table expects one writer at a time.
 
 import uuid
 from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal
@@ -28,6 +28,7 @@ HISTORY_BATCH = "history"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Days = Collection[date | None]
+Replacement = Callable[[DataFrame], DataFrame]
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -89,8 +90,13 @@ class _Path:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def touch(self) -> None:
-        self._files.create(self._path).close()
+    def write(self, text: str = "") -> None:
+        with closing(self._files.create(self._path)) as stream:
+            stream.write(text.encode())
+
+    def read(self) -> str:
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
 
     def names(self) -> list[str]:
         entries = self._files.listStatus(self._path) if self.exists() else []
@@ -99,12 +105,16 @@ class _Path:
 
 @dataclass(frozen=True)
 class _DailyTable:
-    """A table partitioned by the UTC day of the date or timestamp column `dated_by`."""
+    """A table partitioned by the UTC day of the date or timestamp column `dated_by`.
+
+    A `weekly` table files each row under the Monday of its week instead.
+    """
 
     spark: SparkSession
     path: str
     columns: StructType
     dated_by: str
+    weekly: bool = False
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The stored rows, or those of some days. A table that was never written is empty."""
@@ -126,7 +136,8 @@ class _DailyTable:
 
     def _day(self) -> Column:
         is_date = self.columns[self.dated_by].dataType == DATE
-        return F.col(self.dated_by) if is_date else utc_date(self.dated_by)
+        day = F.col(self.dated_by) if is_date else utc_date(self.dated_by)
+        return F.trunc(day, "week") if self.weekly else day
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.columns.names, self._day().alias(DAY))
@@ -148,7 +159,7 @@ class AppendTable(_DailyTable):
         """Start the table from existing rows. Once that has succeeded, calls do nothing."""
         if not self._applied(HISTORY_BATCH).exists():
             self.append(rows, HISTORY_BATCH)
-            self._applied(HISTORY_BATCH).touch()
+            self._applied(HISTORY_BATCH).write()
 
     def scan(self) -> DataFrame:
         """The stored rows with their `day` and `batch`."""
@@ -162,12 +173,11 @@ class UpsertTable(_DailyTable):
     publishes them, the next upsert finishes that first, so no row is lost or counted twice.
     """
 
-    def upsert(
-        self, keys: DataFrame, replacement: Callable[[DataFrame], DataFrame], batch: str
-    ) -> None:
+    def upsert(self, keys: DataFrame, replacement: Replacement, batch: str) -> None:
         """Swap the stored rows that match a row of `keys` for `replacement(those rows)`.
 
-        A batch that was applied before is skipped.
+        The replacement may hold any of the keys, and no others. A batch that was applied before
+        is skipped.
         """
         self._publish_staged()
         if self._applied(batch).exists():
@@ -175,35 +185,43 @@ class UpsertTable(_DailyTable):
         if not _Path(self.spark, f"{self.path}/_applied").exists():
             self._load_first(replacement, batch)
             return
-        old = matching(self.read(), keys, keys.columns)
-        with cached(self._dated(replacement(old))) as new:
-            days = days_of(new.unionByName(self._dated(old)), DAY)
-            others = self._dated(not_matching(self.read(days), keys, keys.columns))
-            new.unionByName(others).write.mode("overwrite").parquet(self._staged)
-        for day in days:
-            _Path(self.spark, f"{self._staged}/_days/{day or NULL_PARTITION}").touch()
-        _Path(self.spark, f"{self._staged}/_batch/{batch}").touch()
-        self._publish_staged()
+        with cached(keys.distinct()) as changed:
+            # Counting also tells the planner whether the keys are small enough to broadcast.
+            if changed.count():
+                self._stage(changed, replacement, batch)
+                self._publish_staged()
 
     @property
     def _staged(self) -> str:
         return f"{self.path}/_upsert/staged"
 
-    def _load_first(self, replacement: Callable[[DataFrame], DataFrame], batch: str) -> None:
+    def _load_first(self, replacement: Replacement, batch: str) -> None:
         """Write the first batch directly: there is nothing yet that a stop could damage."""
         self._replace_partitions(self._dated(replacement(no_rows(self.spark, self.columns))), DAY)
-        self._applied(batch).touch()
+        self._applied(batch).write()
+
+    def _stage(self, keys: DataFrame, replacement: Replacement, batch: str) -> None:
+        """Write the touched days as they should become. The batch's marker comes last."""
+        old = matching(self.read(), keys, keys.columns)
+        with cached(self._dated(replacement(old))) as new:
+            days = days_of(new.unionByName(self._dated(old)), DAY)
+            others = self._dated(not_matching(self.read(days), keys, keys.columns))
+            new.unionByName(others).write.mode("overwrite").parquet(self._staged)
+        listing = " ".join(str(day or NULL_PARTITION) for day in days)
+        _Path(self.spark, f"{self._staged}/_days").write(listing)
+        _Path(self.spark, f"{self._staged}/_batch/{batch}").write()
 
     def _publish_staged(self) -> None:
+        """Copy a completely staged batch into the table, unless that was done before."""
         for batch in _Path(self.spark, f"{self._staged}/_batch").names():
             if self._applied(batch).exists():
                 continue
             staged = self._load(self._staged, schema(**{DAY: DATE}))
             self._replace_partitions(staged, DAY)
             filled = {str(day or NULL_PARTITION) for day in days_of(staged, DAY)}
-            for emptied in set(_Path(self.spark, f"{self._staged}/_days").names()) - filled:
+            for emptied in set(_Path(self.spark, f"{self._staged}/_days").read().split()) - filled:
                 replace_table(no_rows(self.spark, self.columns), f"{self.path}/{DAY}={emptied}")
-            self._applied(batch).touch()
+            self._applied(batch).write()
 
 
 def raw_table(spark: SparkSession, path: str) -> AppendTable:

@@ -48,6 +48,8 @@ RECOVERIES = schema(
 class TemperatureAlerts(MessageJob):
     """An alert for every too warm message, with the cargo's price and its own band's verdict."""
 
+    name = "alerts"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -59,7 +61,7 @@ class TemperatureAlerts(MessageJob):
     ):
         super().__init__(spark, folder, sender_zone)
         self.prices, self.profiles, self.threshold = prices, profiles, threshold
-        self.alerts = AppendTable(spark, f"{folder}/alerts.parquet", ALERTS, dated_by="timestamp")
+        self.alerts = AppendTable(spark, self.table_path(), ALERTS, dated_by="timestamp")
 
     def store_accepted(self, messages: DataFrame, batch: str) -> None:
         top_price = F.max("price_per_kg").alias("price_per_kg")
@@ -82,14 +84,14 @@ class ExcursionSessions(StreamJob):
     sessions are visible, and a late reading can still fuse two stored ones.
     """
 
+    name = "excursion_sessions"
+
     def __init__(
         self, spark: SparkSession, folder: str, profiles: DataFrame, max_pause_hours: float = 4
     ):
         super().__init__(spark, folder)
         self.profiles, self.max_pause_hours = profiles, max_pause_hours
-        self.sessions = UpsertTable(
-            spark, f"{folder}/excursion_sessions.parquet", SESSIONS, dated_by="end_ts"
-        )
+        self.sessions = UpsertTable(spark, self.table_path(), SESSIONS, dated_by="end_ts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Each out-of-band reading as a session of its own."""
@@ -108,7 +110,7 @@ class ExcursionSessions(StreamJob):
         slot = F.floor(F.unix_micros("start_ts") / (self.max_pause_hours * MICROS_PER_HOUR))
         with cached(self._fuse(rows.withColumn("session", slot))) as pieces:
             self.sessions.upsert(
-                pieces.select("container_id").distinct(),
+                pieces.select("container_id"),
                 lambda stored: self._chain(stored.unionByName(pieces)),
                 batch,
             )
@@ -144,7 +146,9 @@ class SilentContainers(StreamJob):
     its row for the null container keeps the time of the messages that named none.
     """
 
-    output_mode = "update"
+    name = "last_heard"
+    is_stateful = True
+    reads_messages = True
 
     def __init__(
         self,
@@ -156,7 +160,7 @@ class SilentContainers(StreamJob):
         super().__init__(spark, folder)
         self.max_silent_hours, self.sender_zone = max_silent_hours, sender_zone
         self.last_heard = UpsertTable(
-            spark, f"{folder}/last_heard.parquet", LAST_HEARD, dated_by="last_heard_at"
+            spark, self.table_path(), LAST_HEARD, dated_by="last_heard_at"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -171,8 +175,7 @@ class SilentContainers(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows) as heard:
-            self.last_heard.upsert(heard.select("container_id"), lambda outdated: heard, batch)
+        self.last_heard.upsert(rows.select("container_id"), lambda outdated: rows, batch)
 
     def read(self) -> DataFrame:
         heard = self.last_heard.read()
@@ -193,17 +196,15 @@ class AnomalyRecovery(StreamJob):
     a narrow table by day. A batch looks up only its containers, on the days around its readings.
     """
 
+    name = "anomaly_recoveries"
+
     def __init__(
         self, spark: SparkSession, folder: str, profiles: DataFrame, within_hours: float = 6
     ):
         super().__init__(spark, folder)
         self.profiles, self.within_hours = profiles, within_hours
-        self.moments = AppendTable(
-            spark, f"{folder}/moments.parquet", MOMENTS, dated_by="timestamp"
-        )
-        self.recoveries = UpsertTable(
-            spark, f"{folder}/anomaly_recoveries.parquet", RECOVERIES, dated_by="anomaly_ts"
-        )
+        self.moments = AppendTable(spark, self.table_path("moments"), MOMENTS, dated_by="timestamp")
+        self.recoveries = UpsertTable(spark, self.table_path(), RECOVERIES, dated_by="anomaly_ts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         judged = valid_readings(stream).join(self.profiles, "commodity_type", "left")
@@ -234,13 +235,14 @@ class AnomalyRecovery(StreamJob):
         return self.recoveries.read()
 
     def _find_recoveries(self, moments: DataFrame) -> DataFrame:
-        distinct = moments.groupBy("container_id", "timestamp").agg(
-            F.bool_or("flagged").alias("flagged"), F.bool_or("in_band").alias("in_band")
-        )
         in_band_at = F.when(F.col("in_band"), F.col("timestamp"))
-        followed = Sequences.of(distinct, ["container_id"], ["timestamp"]).with_running(
-            next_in_band=Running(F.min, in_band_at, backward=True, inclusive=False)
-        )
+        followed = Sequences.of(
+            moments,
+            ["container_id"],
+            ["timestamp"],
+            F.bool_or("flagged").alias("flagged"),
+            F.bool_or("in_band").alias("in_band"),
+        ).with_running(next_in_band=Running(F.min, in_band_at, backward=True, inclusive=False))
         soon_enough = hours_between("timestamp", "next_in_band") <= self.within_hours
         return followed.rows.where("flagged").select(
             "container_id",

@@ -1,7 +1,7 @@
 """Container state, risk and recommendations, kept current without rereading history.
 
-The tables are partitioned by the day of each container's latest reading. A batch therefore
-rewrites the few recent days that hold the active fleet and leaves finished trips alone.
+The tables are partitioned by the week of each container's latest reading. A batch therefore
+rewrites the last week or two, which hold the active fleet, and leaves finished trips alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,35 +19,34 @@ from coldlane.operators.state import (
     with_state,
 )
 from coldlane.schemas import READINGS, TEXT, schema
-from coldlane.session import checkpoint
 from coldlane.sources.tables import HISTORY_BATCH, UpsertTable, no_rows, raw_table
 from coldlane.streaming.ingest import MessageJob, land_unseen
 from coldlane.streaming.job import StreamJob
 
 
 def _container_table(spark: SparkSession, path: str, columns: StructType) -> UpsertTable:
-    return UpsertTable(spark, path, columns, dated_by="latest_reading_ts")
+    return UpsertTable(spark, path, columns, dated_by="latest_reading_ts", weekly=True)
 
 
 class SpoilageRisk(StreamJob):
     """`time_to_spoilage` over a stream of readings, with one row of state per container."""
 
-    output_mode = "update"
+    name = "spoilage_risk"
+    is_stateful = True
 
     def __init__(self, spark: SparkSession, folder: str, profiles: DataFrame):
         super().__init__(spark, folder)
         self.profiles = profiles
         columns = time_to_spoilage(container_state(no_rows(spark, READINGS)), profiles).schema
-        self.risk = _container_table(spark, f"{folder}/spoilage_risk.parquet", columns)
+        self.risk = _container_table(spark, self.table_path(), columns)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return container_state(stream)
 
     def store(self, rows: DataFrame, batch: str) -> None:
         """Rescore the containers that reported. One whose new cargo has no profile is removed."""
-        state = checkpoint(rows)
-        scored = time_to_spoilage(state, self.profiles)
-        self.risk.upsert(state.select("container_id"), lambda outdated: scored, batch)
+        scored = time_to_spoilage(rows, self.profiles)
+        self.risk.upsert(rows.select("container_id"), lambda outdated: scored, batch)
 
     def read(self) -> DataFrame:
         return self.risk.read()
@@ -59,18 +58,19 @@ class ContainerStates(MessageJob):
     A message whose reading is in the history, or came before, is not counted again.
     """
 
+    name = "containers"
+
     def __init__(
         self, spark: SparkSession, folder: str, history: DataFrame, sender_zone: str = "UTC"
     ):
         super().__init__(spark, folder, sender_zone)
         self.history = history
-        self.landed = raw_table(spark, f"{folder}/new_readings.parquet")
+        self.landed = raw_table(spark, self.table_path("new_readings"))
         totals = with_state(merge_totals(reading_totals(history))).schema
         columns = StructType([*totals, *schema(change=TEXT, written_by=TEXT)])
-        self.state = _container_table(spark, f"{folder}/container_state.parquet", columns)
+        self.state = _container_table(spark, self.table_path("state"), columns)
 
     def load_history(self) -> None:
-        """Store the state of the history. Later calls do nothing."""
         self.add_readings(self.history, HISTORY_BATCH)
 
     def store_accepted(self, messages: DataFrame, batch: str) -> None:
@@ -79,14 +79,14 @@ class ContainerStates(MessageJob):
     def add_readings(self, readings: DataFrame, batch: str) -> None:
         """Merge readings into the stored totals of their containers."""
         new = merge_totals(reading_totals(readings))
-        is_known = F.count("written_by") > 0
-        change = F.when(is_known, "updated").otherwise(
+        is_in_history = F.bool_or(F.col("change") != "inserted")
+        change = F.when(is_in_history, "updated").otherwise(
             "unchanged" if batch == HISTORY_BATCH else "inserted"
         )
 
         def add_to(stored: DataFrame) -> DataFrame:
             merged = (
-                stored.select(*new.columns, "written_by")
+                stored.select(*new.columns, "change")
                 .unionByName(new, allowMissingColumns=True)
                 .groupBy("container_id")
                 .agg(*merged_totals(), change.alias("change"))
@@ -96,13 +96,15 @@ class ContainerStates(MessageJob):
         self.state.upsert(new.select("container_id"), add_to, batch)
 
     def read(self) -> DataFrame:
-        """The state, with the last `change` that messages made to each container."""
+        """The state; `change` says whether messages inserted or updated each container."""
         return self.state.read().select(*STATE_COLUMNS, "change")
 
 
 class Recommendations(ContainerStates):
     """`spoilage_arbitrage` over the distinct readings of a history and the topic."""
 
+    name = "recommendations"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -116,7 +118,7 @@ class Recommendations(ContainerStates):
         super().__init__(spark, folder, history, sender_zone)
         self.profiles, self.metadata, self.markets = profiles, metadata, markets
         columns = self._recommend(no_rows(spark, self.state.columns)).schema
-        self.recommendations = _container_table(spark, f"{folder}/recommendations.parquet", columns)
+        self.recommendations = _container_table(spark, self.table_path(), columns)
 
     def load_history(self) -> None:
         self.add_readings(self.history.select(*READINGS.names).distinct(), HISTORY_BATCH)

@@ -28,11 +28,13 @@ from coldlane.streaming.job import StreamJob, triggered
 class MessageJob(StreamJob):
     """A job on topic messages. Those it cannot read go to `rejected` and do not stop it."""
 
+    reads_messages = True
+
     def __init__(self, spark: SparkSession, folder: str, sender_zone: str = "UTC"):
         super().__init__(spark, folder)
         self.sender_zone = sender_zone
         self.rejected = AppendTable(
-            spark, f"{folder}/rejected_messages.parquet", REJECTED_MESSAGES, dated_by="arrived_at"
+            spark, self.table_path("rejected"), REJECTED_MESSAGES, dated_by="arrived_at"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -60,12 +62,9 @@ class Ingest(MessageJob):
         name: str = "raw_sensor_data",
         sender_zone: str = "UTC",
     ):
-        super().__init__(spark, folder, sender_zone)
         self.name = name
-        self.readings = raw_table(spark, f"{folder}/{name}.parquet")
-
-    def checkpoint_location(self) -> str:
-        return f"{super().checkpoint_location()}/{self.name}"
+        super().__init__(spark, folder, sender_zone)
+        self.readings = raw_table(spark, self.table_path())
 
     def store_accepted(self, messages: DataFrame, batch: str) -> None:
         self.readings.append(messages, batch)

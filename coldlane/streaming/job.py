@@ -6,6 +6,8 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from coldlane.session import checkpoint
+
 
 def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     """Run at an interval such as "2 seconds", or for None take what there is and stop."""
@@ -20,12 +22,22 @@ class StreamJob(ABC):
     watermark: readings arrive days late when a vessel regains its link, and all of them count.
     """
 
-    output_mode = "append"
+    # What the job's tables and checkpoint are named after, so that jobs can share a folder.
+    name: str
+
+    # Whether `prepare` aggregates, so that a batch holds the groups that have changed.
+    is_stateful = False
+
+    # Whether the stream holds topic messages rather than readings.
+    reads_messages = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    def load_history(self) -> None:
+        """Store what the job starts from, if anything. Only the first call has an effect."""
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself."""
         return stream
@@ -40,17 +52,29 @@ class StreamJob(ABC):
 
     def checkpoint_location(self) -> str:
         """Where the stream's position is kept."""
-        return f"{self.folder}/checkpoint"
+        return f"{self.folder}/checkpoints/{self.name}"
+
+    def table_path(self, part: str | None = None) -> str:
+        """Where the main table is kept, or a supporting one such as `rejected`."""
+        return f"{self.folder}/{self.name}{f'_{part}' if part else ''}.parquet"
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start from the stored position. Without an interval the query ends when caught up."""
+        self.load_history()
         # The query id lives in the checkpoint, so batches of a fresh checkpoint get fresh names.
         query_id = Future()
+
+        def store_batch(rows: DataFrame, number: int) -> None:
+            # State is committed by computing the batch. That must happen once and in full, also
+            # when the tables turn out to have the batch already.
+            computed = checkpoint(rows) if self.is_stateful else rows
+            self.store(computed, f"{query_id.result()}-{number}")
+
         writer = (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update" if self.is_stateful else "append")
             .option("checkpointLocation", self.checkpoint_location())
-            .foreachBatch(lambda rows, number: self.store(rows, f"{query_id.result()}-{number}"))
+            .foreachBatch(store_batch)
         )
         query = triggered(writer, every).start()
         query_id.set_result(query.id)

@@ -7,7 +7,7 @@ from coldlane.functions.clock import utc_date
 from coldlane.functions.numeric import finite, or_false, safe_divide
 from coldlane.functions.readings import ALERT_THRESHOLD_C, is_alert
 from coldlane.schemas import DATE, INSTANT, INTEGER, NUMBER, TEXT, schema
-from coldlane.sources.tables import HISTORY_BATCH, UpsertTable, cached
+from coldlane.sources.tables import HISTORY_BATCH, UpsertTable
 from coldlane.streaming.ingest import MessageJob
 from coldlane.streaming.job import StreamJob
 
@@ -46,7 +46,8 @@ class CommodityWindows(StreamJob):
     The state is one row per window and commodity, whatever the size of the fleet.
     """
 
-    output_mode = "update"
+    name = "commodity_windows"
+    is_stateful = True
 
     def __init__(
         self,
@@ -59,7 +60,7 @@ class CommodityWindows(StreamJob):
         super().__init__(spark, folder)
         self.length, self.slide, self.threshold = length, slide, threshold
         self.windows = UpsertTable(
-            spark, f"{folder}/commodity_windows.parquet", COMMODITY_WINDOWS, dated_by="window_start"
+            spark, self.table_path(), COMMODITY_WINDOWS, dated_by="window_start"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -77,29 +78,30 @@ class CommodityWindows(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows) as changed:
-            keys = changed.select("window_start", "commodity_type")
-            self.windows.upsert(keys, lambda outdated: changed, batch)
+        keys = rows.select("window_start", "commodity_type")
+        self.windows.upsert(keys, lambda outdated: rows, batch)
 
     def read(self) -> DataFrame:
         return self.windows.read()
 
 
 class DailyMart(MessageJob):
-    """A daily commodity summary in which only the days that messages touch are rewritten.
+    """A daily commodity summary of a history of readings; messages rewrite the days they touch.
 
     Sums and counts are stored beside the means, so a refresh never rereads the raw table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, sender_zone: str = "UTC"):
+    name = "mart_daily_commodities"
+
+    def __init__(
+        self, spark: SparkSession, folder: str, history: DataFrame, sender_zone: str = "UTC"
+    ):
         super().__init__(spark, folder, sender_zone)
-        self.mart = UpsertTable(
-            spark, f"{folder}/mart_daily_commodities.parquet", DAILY_MART, dated_by="reading_date"
-        )
+        self.history = history
+        self.mart = UpsertTable(spark, self.table_path(), DAILY_MART, dated_by="reading_date")
 
-    def load_history(self, readings: DataFrame) -> None:
-        """Start the mart from the readings that have landed. Later calls do nothing."""
-        self.store_accepted(readings, HISTORY_BATCH)
+    def load_history(self) -> None:
+        self.store_accepted(self.history, HISTORY_BATCH)
 
     def store_accepted(self, messages: DataFrame, batch: str) -> None:
         temperature, humidity = finite("temperature_c"), finite("humidity_pct")
@@ -124,7 +126,7 @@ class DailyMart(MessageJob):
                 .withColumn("written_by", F.lit(batch))
             )
 
-        self.mart.upsert(singles.select("reading_date").distinct(), add_to, batch)
+        self.mart.upsert(singles.select("reading_date"), add_to, batch)
 
     def read(self) -> DataFrame:
         """The mart, with `refreshed` true on the days that a message has touched."""

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from datetime import datetime, timezone
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -68,3 +69,15 @@ def run_sql(name: str, data_dir: str) -> pa.Table:
         for table in TABLES:
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return pa.table(connection.sql(load_sql(name)))
+
+
+def frame(result: DataFrame) -> pd.DataFrame:
+    """A result in pandas, with instants as UTC times without a zone, as the SQL gives them."""
+    rows = result.toArrow().to_pandas()
+    instants = rows.select_dtypes("datetimetz").columns
+    return rows.assign(**{name: rows[name].dt.tz_convert(None) for name in instants})
+
+
+def sql_frame(name: str, data_dir: str) -> pd.DataFrame:
+    """The result of a named SQL statement in pandas."""
+    return run_sql(name, data_dir).to_pandas()
