@@ -31,32 +31,35 @@ ASPECTS = {
     "movement": ("speed_kmh",),
 }
 
+QUARTILES = [0.25, 0.5, 0.75]
+
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_QUARTILE_RANGE = 1.349
 
+_LOAD = ("container_id", "commodity_type")
+
 
 def _hourly(readings: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per container and hour, with the pause and the speed since its previous one."""
+    """One row per container, commodity and hour, with the pause and speed since the last one."""
     valid = or_false(is_valid_reading())
     moments = []
     for name, measure in (("temperature", "temperature_c"), ("humidity", "humidity_pct")):
         value = F.when(valid, F.col(measure))
         moments += [F.sum(value).alias(name), F.sum(value * value).alias(f"{name}_squares")]
-    declared = F.when(F.isnotnull("commodity_type"), F.struct("timestamp", "commodity_type"))
     hours = (
         readings.where(all_known("container_id", "timestamp"))
         .join(profiles, "commodity_type", "left")
-        .groupBy("container_id", hour_number("timestamp").alias("hour"))
+        .groupBy(*_LOAD, hour_number("timestamp").alias("hour"))
         .agg(
             F.count("*").alias("sent"),
             F.count_if(valid).alias("valid"),
             F.sum(F.when(valid, is_out_of_band().cast("int"))).alias("outside"),
-            F.max(declared).alias("declared"),
+            F.max(F.when(valid, F.col("timestamp"))).alias("latest_ts"),
             F.max(F.when(is_position(), F.struct("timestamp", "gps_lat", "gps_lon"))).alias("fix"),
             *moments,
         )
     )
-    by_hour = Window.partitionBy("container_id").orderBy("hour")
+    by_hour = Window.partitionBy(*_LOAD).orderBy("hour")
     distance = haversine_km("before.gps_lat", "before.gps_lon", "fix.gps_lat", "fix.gps_lon")
     return hours.withColumns(
         {
@@ -67,7 +70,10 @@ def _hourly(readings: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def container_traits(readings: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each container's last declared commodity, its valid `readings`, and its traits."""
+    """Each container's last declared commodity, with its valid `readings` of it and their traits.
+
+    Earlier cargo is left out, or every change of cargo would look like a wild swing in climate.
+    """
     valid, sent = F.sum("valid"), F.sum("sent")
     climate = []
     for name in ("temperature", "humidity"):
@@ -75,11 +81,11 @@ def container_traits(readings: DataFrame, profiles: DataFrame) -> DataFrame:
         variance = safe_divide(F.sum(f"{name}_squares"), valid) - mean * mean
         swing = F.sqrt(F.abs(variance))
         climate += [finite(mean).alias(f"mean_{name}"), finite(swing).alias(f"{name}_swing")]
-    return (
+    loads = (
         _hourly(readings, profiles)
-        .groupBy("container_id")
+        .groupBy(*_LOAD)
         .agg(
-            F.max("declared")["commodity_type"].alias("commodity_type"),
+            F.max("latest_ts").alias("latest_ts"),
             valid.alias("readings"),
             *climate,
             safe_divide(F.sum("outside"), valid).alias("out_of_band_share"),
@@ -88,7 +94,11 @@ def container_traits(readings: DataFrame, profiles: DataFrame) -> DataFrame:
             (1 - valid / sent).alias("invalid_share"),
             F.median("speed").alias("speed_kmh"),
         )
+        .where(F.col("readings") > 0)
     )
+    recency = F.struct(F.isnotnull("commodity_type"), "latest_ts", "commodity_type")
+    present = F.max_by(F.struct("commodity_type", "readings", *MIN_SPREADS), recency)
+    return loads.groupBy("container_id").agg(present.alias("load")).select("container_id", "load.*")
 
 
 def unusual_containers(
@@ -98,22 +108,24 @@ def unusual_containers(
 
     A trait's score is its distance from the commodity's median, in robust standard deviations.
     An aspect scores as its most unusual trait, `unusual_score` is the length of the four aspect
-    scores together, and `main_trait` says what to look at. A container needs `min_readings` valid
-    readings to be listed, and its scores are null in a commodity of fewer than `min_containers`.
+    scores together, and `main_trait` says what to look at. Every container with a valid reading is
+    listed. Its scores are null unless at least `min_containers` of its commodity, itself included,
+    have `min_readings` valid readings.
     """
-    traits = checkpoint(
-        container_traits(readings, profiles).where(F.col("readings") >= min_readings)
-    )
-    peers = traits.groupBy("commodity_type").agg(
-        F.count("*").alias("commodity_containers"),
-        *(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"{name}_q") for name in MIN_SPREADS),
+    traits = checkpoint(container_traits(readings, profiles))
+    has_record = F.col("readings") >= min_readings
+    sketches = (F.percentile_approx(name, QUARTILES).alias(f"{name}_q") for name in MIN_SPREADS)
+    peers = (
+        traits.where(has_record)
+        .groupBy("commodity_type")
+        .agg(F.count("*").alias("commodity_containers"), *sketches)
     )
 
     def score(trait: str) -> Column:
         quartiles = F.col(f"{trait}_q")
         spread = (quartiles[2] - quartiles[0]) / NORMAL_QUARTILE_RANGE
         distance = F.abs(F.col(trait) - quartiles[1])
-        comparable = F.col("commodity_containers") >= min_containers
+        comparable = has_record & (F.col("commodity_containers") >= min_containers)
         return F.when(comparable, distance / F.greatest(spread, F.lit(MIN_SPREADS[trait])))
 
     scored = traits.join(peers, "commodity_type", "left").withColumns(

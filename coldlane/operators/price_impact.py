@@ -8,6 +8,8 @@ Two loads at one market cost each other the same amount, which makes this a pote
 (Monderer and Shapley, 1996): letting containers switch while they gain must come to rest.
 """
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -15,12 +17,17 @@ from pyspark.sql import functions as F
 
 from coldlane.functions.numeric import is_finite, or_zero, safe_divide
 from coldlane.operators.arbitrage import preference
-from coldlane.session import checkpoint, shipped
+from coldlane.session import checkpoint, shipped, shuffle_partitions
+
+CONTAINERS_PER_SHARD = 8_000
 
-CONTAINERS_PER_SHARD = 4_000
+# A container moves for a cent. Where every move costs another pass over all shards, it moves
+# only for a thousandth of its best listed profit more.
 MIN_GAIN = 0.01
+MIN_GAIN_SHARE_IF_SHARDED = 0.001
 
 _MARKET = ["commodity_type", "market_id"]
+_SHARD = ["commodity_type", "shard"]
 
 
 def _let_containers_switch(shard: pd.DataFrame) -> pd.DataFrame:
@@ -38,7 +45,9 @@ def _let_containers_switch(shard: pd.DataFrame) -> pd.DataFrame:
     listed[row, column], listed[:, unsold] = shard["listed_profit"], 0
     units[row, column] = shard["diverted_units"]
     slope[column], supply[column] = shard["price_slope"], shard["supply"]
-    weight = units * shard["shards"].iloc[0]
+    shards = shard["shards"].iloc[0]
+    weight = units * shards
+    min_gain = MIN_GAIN + (shards > 1) * MIN_GAIN_SHARE_IF_SHARDED * listed.max(axis=1)
     was_chosen = shard["chosen"].to_numpy()
     choice = np.full(shape[0], unsold)
     choice[row[was_chosen]] = column[was_chosen]
@@ -51,13 +60,13 @@ def _let_containers_switch(shard: pd.DataFrame) -> pd.DataFrame:
     everyone = np.arange(shape[0])
     while True:
         options = profits(everyone)
-        restless = everyone[options.max(axis=1) > options[everyone, choice] + MIN_GAIN]
+        restless = everyone[options.max(axis=1) > options[everyone, choice] + min_gain]
         if not restless.size:
             break
         for container in restless:
             options = profits(container)
             here, there = choice[container], options.argmax()
-            if options[there] > options[here] + MIN_GAIN:
+            if options[there] > options[here] + min_gain[container]:
                 supply[here] -= weight[container, here]
                 supply[there] += weight[container, there]
                 choice[container] = there
@@ -111,6 +120,24 @@ def _with_supply(offers: DataFrame) -> DataFrame:
     return offers.drop("supply").join(supply, _MARKET, "left").fillna(0.0, "supply")
 
 
+def _settle(offers: DataFrame) -> DataFrame:
+    """Mark the offers that are `chosen` once no shard wants to move, and the final `supply`."""
+    unsettled = offers.withColumns(
+        {"chosen": F.lit(False), "moved": F.lit(False), "supply": F.lit(0.0)}
+    )
+    settled = []
+    while True:
+        shards = unsettled.repartition(shuffle_partitions(offers.sparkSession), *_SHARD)
+        outcome = checkpoint(
+            shards.groupBy(_SHARD).applyInPandas(shipped(_let_containers_switch), shards.schema)
+        )
+        moving = outcome.where(F.col("moved") & (F.col("shards") > 1))[["commodity_type"]].distinct()
+        if moving.isEmpty():
+            return _with_supply(reduce(DataFrame.unionByName, settled, outcome))
+        settled.append(outcome.join(moving, "commodity_type", "left_anti"))
+        unsettled = _with_supply(outcome.join(moving, "commodity_type", "left_semi"))
+
+
 def price_impact_allocation(
     candidates: DataFrame,
     price_drop: float = 0.05,
@@ -119,20 +146,12 @@ def price_impact_allocation(
     """Where each container with a profitable market ends up once none gains by switching.
 
     A market's price falls by the fraction `price_drop` when an even share of the commodity's
-    cargo is diverted to it. `switch_gain` is the most a container could still add by moving
-    alone: at most a cent, or, for a commodity of several shards, the price effect of one such
-    load per shard. `market_id` is null for a load that is better left unsold.
+    cargo is diverted to it. `market_id` is null for a load that is better left unsold.
+    `switch_gain` is the most a container could still add by moving alone. That is a cent at
+    most; in a commodity of several shards it can be a thousandth of the load's best listed profit
+    more, plus the price effect of one such load per shard.
     """
-    offers = _offers(candidates, price_drop, containers_per_shard).withColumns(
-        {"chosen": F.lit(False), "moved": F.lit(False), "supply": F.lit(0.0)}
-    )
-    while True:
-        shards = offers.groupBy("commodity_type", "shard")
-        moved = checkpoint(shards.applyInPandas(shipped(_let_containers_switch), offers.schema))
-        offers = _with_supply(moved)
-        if moved.where(F.col("moved") & (F.col("shards") > 1)).isEmpty():
-            break
-
+    offers = _settle(_offers(candidates, price_drop, containers_per_shard))
     chosen, units = F.col("chosen"), F.col("diverted_units")
     supply = F.col("supply") + F.when(chosen, 0.0).otherwise(units)
     price_fall = F.when(F.col("is_origin"), 0.0).otherwise(F.col("price_slope") * supply)

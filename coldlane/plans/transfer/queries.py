@@ -1,6 +1,7 @@
 """Queries that move readings and price lists between files, tables and databases."""
 
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,15 +72,14 @@ def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
     The setting `spark.coldlane.warehouseUrl` names the database. A single-machine session may
     leave it unset, and then uses the Derby that is embedded in Spark's own process.
     """
-    run = uuid.uuid4().hex
     url = spark.conf.get(WAREHOUSE_URL_SETTING, None)
-    if not url and not is_local(spark):
+    if url:
+        table = WarehouseTable(url, f"readings_{uuid.uuid4().hex}")
+    elif is_local(spark):
+        embedded = f"jdbc:derby:{urlparse(work_folder(spark)).path};create=true"
+        table = WarehouseTable(embedded, "readings", connections=2, timestamps_as_text=True)
+    else:
         raise ValueError(f"set {WAREHOUSE_URL_SETTING} to the JDBC URL of the database")
-    table = WarehouseTable(
-        url or "jdbc:derby:memory:coldlane;create=true",
-        f"readings_{run}",
-        timestamps_as_text=not url,
-    )
     table.append(Dataset(spark, data_dir).table("raw_sensor_data_live"))
     return table.read(spark)
 

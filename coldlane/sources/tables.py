@@ -8,14 +8,14 @@ import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
-from datetime import date
-from typing import Literal
+from typing import ClassVar, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coldlane.functions.clock import utc_date
+from coldlane.functions.numeric import column
 from coldlane.operators.rows import matching, not_matching
 from coldlane.schemas import DATE, READINGS, TEXT, schema
 
@@ -25,9 +25,7 @@ BATCH = "batch"
 # The batch that holds what a table started with.
 HISTORY_BATCH = "history"
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-Days = Collection[date | None]
+Days = Collection[str | None]
 Replacement = Callable[[DataFrame], DataFrame]
 
 
@@ -69,15 +67,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def days_of(rows: DataFrame, day: Column | str) -> set[date | None]:
-    """The distinct days in `rows`, which the calendar keeps few."""
-    return {row[0] for row in rows.select(day).distinct().collect()}
+def days_of(rows: DataFrame, day: Column | str) -> set[str | None]:
+    """The distinct days in `rows`, which the calendar keeps few.
+
+    They come as text, since a broken clock can name a year that Python's dates do not have.
+    """
+    return {row[0] for row in rows.select(column(day).cast(TEXT)).distinct().collect()}
+
+
+def on_days(readings: DataFrame, days: Days) -> DataFrame:
+    """The readings of some UTC days. A `day` partition column, if there is one, prunes the scan."""
+    day = F.col(DAY) if DAY in readings.columns else utc_date("timestamp")
+    is_listed = day.cast(TEXT).isin([each for each in days if each is not None])
+    return readings.where(is_listed | day.isNull() if None in days else is_listed)
 
 
-def on_days(days: Days) -> Column:
-    """A filter on the `day` column that prunes a stored table's partitions."""
-    dated = F.col(DAY).isin([day for day in days if day is not None])
-    return dated | F.isnull(DAY) if None in days else dated
+def _folder(day: str | None) -> str:
+    return f"{DAY}={day or '__HIVE_DEFAULT_PARTITION__'}"
 
 
 class _Path:
@@ -116,20 +122,23 @@ class _DailyTable:
     dated_by: str
     weekly: bool = False
 
+    partitions: ClassVar[StructType] = schema(**{DAY: DATE})
+
     def read(self, days: Days | None = None) -> DataFrame:
         """The stored rows, or those of some days. A table that was never written is empty."""
-        stored = self.scan()
-        return (stored if days is None else stored.where(on_days(days))).select(*self.columns.names)
+        return self.scan(days).select(*self.columns.names)
 
-    def scan(self) -> DataFrame:
-        """The stored rows with their partition columns."""
-        return self._load(self.path, schema(**{DAY: DATE}))
+    def scan(self, days: Days | None = None) -> DataFrame:
+        """Like `read`, with the partition columns. Other days' files are not even listed."""
+        wanted = [self.path] if days is None else [f"{self.path}/{_folder(day)}" for day in days]
+        paths = [path for path in wanted if _Path(self.spark, path).exists()]
+        if not paths:
+            return no_rows(self.spark, self._layout)
+        return self.spark.read.schema(self._layout).option("basePath", self.path).parquet(*paths)
 
-    def _load(self, path: str, partitions: StructType) -> DataFrame:
-        layout = StructType([*self.columns, *partitions])
-        if _Path(self.spark, path).exists():
-            return self.spark.read.schema(layout).parquet(path)
-        return no_rows(self.spark, layout)
+    @property
+    def _layout(self) -> StructType:
+        return StructType([*self.columns, *self.partitions])
 
     def _applied(self, batch: str) -> _Path:
         return _Path(self.spark, f"{self.path}/_applied/{batch}")
@@ -142,18 +151,20 @@ class _DailyTable:
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.columns.names, self._day().alias(DAY))
 
-    def _replace_partitions(self, rows: DataFrame, *partitions: str) -> None:
+    def _replace_partitions(self, rows: DataFrame) -> None:
         # Rebalancing gathers a quiet day into one file and splits a busy day over many tasks.
-        writer = rows.hint("rebalance", DAY).write.partitionBy(*partitions)
+        writer = rows.hint("rebalance", DAY).write.partitionBy(*self.partitions.names)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
 
 class AppendTable(_DailyTable):
     """A table that only grows. Each batch has its own partitions, so a retry adds nothing."""
 
+    partitions = schema(**{DAY: DATE, BATCH: TEXT})
+
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add `rows`, in place of any earlier attempt at the same batch."""
-        self._replace_partitions(self._dated(rows).withColumn(BATCH, F.lit(batch)), DAY, BATCH)
+        self._replace_partitions(self._dated(rows).withColumn(BATCH, F.lit(batch)))
 
     def load_history(self, rows: DataFrame) -> None:
         """Start the table from existing rows. Once that has succeeded, calls do nothing."""
@@ -161,10 +172,6 @@ class AppendTable(_DailyTable):
             self.append(rows, HISTORY_BATCH)
             self._applied(HISTORY_BATCH).write()
 
-    def scan(self) -> DataFrame:
-        """The stored rows with their `day` and `batch`."""
-        return self._load(self.path, schema(**{DAY: DATE, BATCH: TEXT}))
-
 
 class UpsertTable(_DailyTable):
     """A table whose rows are inserted, updated and removed by rewriting the days that hold them.
@@ -197,18 +204,18 @@ class UpsertTable(_DailyTable):
 
     def _load_first(self, replacement: Replacement, batch: str) -> None:
         """Write the first batch directly: there is nothing yet that a stop could damage."""
-        self._replace_partitions(self._dated(replacement(no_rows(self.spark, self.columns))), DAY)
+        self._replace_partitions(self._dated(replacement(no_rows(self.spark, self.columns))))
         self._applied(batch).write()
 
     def _stage(self, keys: DataFrame, replacement: Replacement, batch: str) -> None:
         """Write the touched days as they should become. The batch's marker comes last."""
-        old = matching(self.read(), keys, keys.columns)
+        searched = days_of(keys, self._day()) if self.dated_by in keys.columns else None
+        old = matching(self.read(searched), keys, keys.columns)
         with cached(self._dated(replacement(old))) as new:
             days = days_of(new.unionByName(self._dated(old)), DAY)
             others = self._dated(not_matching(self.read(days), keys, keys.columns))
             new.unionByName(others).write.mode("overwrite").parquet(self._staged)
-        listing = " ".join(str(day or NULL_PARTITION) for day in days)
-        _Path(self.spark, f"{self._staged}/_days").write(listing)
+        _Path(self.spark, f"{self._staged}/_days").write(" ".join(map(_folder, days)))
         _Path(self.spark, f"{self._staged}/_batch/{batch}").write()
 
     def _publish_staged(self) -> None:
@@ -216,11 +223,11 @@ class UpsertTable(_DailyTable):
         for batch in _Path(self.spark, f"{self._staged}/_batch").names():
             if self._applied(batch).exists():
                 continue
-            staged = self._load(self._staged, schema(**{DAY: DATE}))
-            self._replace_partitions(staged, DAY)
-            filled = {str(day or NULL_PARTITION) for day in days_of(staged, DAY)}
+            staged = self.spark.read.schema(self._layout).parquet(self._staged)
+            self._replace_partitions(staged)
+            filled = set(map(_folder, days_of(staged, DAY)))
             for emptied in set(_Path(self.spark, f"{self._staged}/_days").read().split()) - filled:
-                replace_table(no_rows(self.spark, self.columns), f"{self.path}/{DAY}={emptied}")
+                replace_table(no_rows(self.spark, self.columns), f"{self.path}/{emptied}")
             self._applied(batch).write()
 
 

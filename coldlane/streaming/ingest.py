@@ -89,12 +89,11 @@ def land_unseen(
     ever. The table already does, and only the days that the batch mentions are searched.
     """
     with cached(messages.select(*READINGS.names).distinct()) as arrived:
-        known = table.scan().where(F.col(BATCH) != batch).drop(BATCH)
+        days = days_of(arrived, utc_date("timestamp"))
+        known = table.scan(days).where(F.col(BATCH) != batch).select(*READINGS.names)
         if history is not None:
-            day = F.col(DAY) if DAY in history.columns else utc_date("timestamp")
-            known = known.union(history.select(*READINGS.names, day))
-        nearby = known.where(on_days(days_of(arrived, utc_date("timestamp"))))
-        fresh = checkpoint(unseen(arrived, nearby, READINGS.names))
+            known = known.union(on_days(history, days).select(*READINGS.names))
+        fresh = checkpoint(unseen(arrived, known, READINGS.names))
     table.append(fresh, batch)
     return fresh
 

@@ -188,16 +188,18 @@ def test_planted_faults_rank_first_and_are_named(spark):
         for hour in range(40)
     ]
     loner = [reading("loner", hour, commodity_type="Mango") for hour in range(40)]
+    earlier_cargo = [reading("A", -hour, -20, commodity_type="Ice") for hour in range(1, 40)]
     ranked = outliers.unusual_containers(
-        table(spark, rows + loner), table(spark, [DAIRY], schemas.PROFILES)
+        table(spark, rows + loner + earlier_cargo), table(spark, [DAIRY], schemas.PROFILES)
     ).collect()
     assert {(each.container_id, each.main_trait) for each in ranked[:4]} == set(zip(faults, faults))
     assert ranked[3].unusual_score > 5 * ranked[4].unusual_score
     assert (ranked[-1].container_id, ranked[-1].unusual_score) == ("loner", None)
 
 
-def test_every_container_with_enough_readings_is_scored_once(spark, data_dir):
-    state = sql_frame("container_latest_state", data_dir).query("total_valid_readings >= 10")
+def test_every_container_is_listed_and_scored_if_it_has_a_record_and_peers(spark, data_dir):
+    state = sql_frame("container_latest_state", data_dir)
     result = frame(queries.unusual_containers(spark, data_dir))
     assert sorted(result.container_id) == sorted(state.container_id)
-    assert np.isfinite(result.query("commodity_containers >= 3").unusual_score).all()
+    comparable = (result.readings >= 10) & (result.commodity_containers >= 3)
+    assert (np.isfinite(result.unusual_score) == comparable).all()

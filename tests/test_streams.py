@@ -89,6 +89,14 @@ def test_every_replay_appends_the_whole_topic_again(spark, tmp_path):
     assert tuples(job.rejected.read(), "reason", "payload") == [("not_json", b"?")] * 2
 
 
+def test_readings_from_broken_clocks_are_deduplicated_too(spark, tmp_path):
+    times = ["0000-06-01T00:00:00Z", "1582-10-10T00:00:00Z", "9999-12-31T23:00:00-05:00", None]
+    sent = [message(offset, reading(timestamp=time)) for offset, time in enumerate(times)]
+    feed, job = Feed(spark, tmp_path, schemas.MESSAGES), ingest.Deduplicate(spark, str(tmp_path))
+    job.catch_up(feed.send(*sent))
+    assert job.catch_up(feed.send(*sent)).count() == len(times)
+
+
 def test_a_container_first_seen_on_the_topic_stays_inserted(spark, tmp_path):
     feed = Feed(spark, tmp_path, schemas.MESSAGES)
     history = table(spark, [reading("A", 5), reading("B", 5)])

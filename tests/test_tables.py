@@ -38,7 +38,7 @@ def test_an_appended_batch_replaces_only_its_own_earlier_attempt(spark, tmp_path
     for batch in ("first", "second", "second"):
         raw.append(table(spark, rows), batch)
     assert_same_rows(read_readings(spark, str(tmp_path)), rows * 2)
-    assert_same_rows(raw.read({date(2024, 3, 2), None}), rows[1:] * 2)
+    assert_same_rows(raw.read({"2024-03-02", None}), rows[1:] * 2)
 
 
 def test_an_upsert_counts_once_and_leaves_other_days_alone(counts, tmp_path):
