@@ -29,6 +29,7 @@ OPTIONS = {
     "data": {"required": True, "help": "folder of input tables, each named <table>.parquet"},
     "raw": {"required": True, "help": "Parquet table of readings"},
     "live": {"required": True, "help": "Parquet table of the second consumer's readings"},
+    "history": {"help": "Parquet table of readings that a new raw table starts with"},
     "prices": {"required": True, "help": "commodity prices, as a .csv file or a Parquet table"},
     "files": {"required": True, "help": "folder of CSV or JSON files"},
     "target": {"required": True, "help": "folder to write to"},
@@ -67,6 +68,8 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Land the topic's readings in a raw table."""
     kinds = {"resume": ingest.Ingest, "replay": ingest.Replay, "deduplicate": ingest.Deduplicate}
     job = kinds[args.mode](spark, args.target, args.table, args.zone)
+    if args.history:
+        job.readings.load_history(read_readings(spark, args.history))
     messages = read_topic(spark, topic_at(args.topic, args.connection))
     job.start(messages, args.every).awaitTermination()
 
@@ -116,7 +119,7 @@ def _flow(spark: SparkSession, args: Arguments) -> None:
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
-    """Export readings as CSV or JSON lines, replacing the target folder."""
+    """Export readings as CSV or JSON lines, replacing an earlier export."""
     write = exports.write_readings_csv if args.format == "csv" else exports.write_readings_json
     write(read_readings(spark, args.raw), args.target)
 
@@ -194,7 +197,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 COMMANDS = {
-    "ingest": (_ingest, "topic target table mode zone every connection"),
+    "ingest": (_ingest, "topic target table history mode zone every connection"),
     "publish": (_publish, "raw topic checkpoint cadence connection"),
     "load-prices": (_load_prices, "files target"),
     "build": (_build, "raw prices target threshold"),

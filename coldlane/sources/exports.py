@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldlane.functions.conversions import ISO_INSTANTS
 from coldlane.schemas import READINGS
+from coldlane.sources.tables import replacing
 
 # RFC 4180 quoting, with white space kept and both null and empty text as an empty field.
 _CSV_DIALECT = {
@@ -19,8 +20,8 @@ _CSV_DIALECT = {
 
 
 def write_readings_csv(readings: DataFrame, folder: str) -> None:
-    """Replace `folder` with CSV files that each start with a header."""
-    writer = readings.select(*READINGS.names).write.mode("overwrite")
+    """Write CSV files that each start with a header, in place of an earlier export."""
+    writer = replacing(readings.select(*READINGS.names), folder)
     writer.options(**_CSV_DIALECT, **ISO_INSTANTS).csv(folder)
 
 
@@ -31,8 +32,8 @@ def read_readings_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_readings_json(readings: DataFrame, folder: str) -> None:
-    """Replace `folder` with files of one JSON object per line, nulls spelled out."""
-    writer = readings.select(*READINGS.names).write.mode("overwrite")
+    """Write one JSON object per line, nulls spelled out, in place of an earlier export."""
+    writer = replacing(readings.select(*READINGS.names), folder)
     writer.options(**ISO_INSTANTS).json(folder, ignoreNullFields=False)
 
 

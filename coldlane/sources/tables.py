@@ -10,7 +10,7 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import ClassVar, Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,9 +29,15 @@ Days = Collection[str | None]
 Replacement = Callable[[DataFrame], DataFrame]
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier edition at `path`, but never anyone's other files."""
+    _Path(rows.sparkSession, path).require_only("part-")
+    return rows.write.mode("overwrite")
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` in place of the table at `path`, and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -108,6 +114,14 @@ class _Path:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
+    def require_only(self, prefix: str) -> None:
+        """Refuse a folder with visible entries that do not start with `prefix`."""
+        strangers = [name for name in self.names() if not name.startswith((prefix, "_", "."))]
+        if strangers:
+            raise FileExistsError(
+                f"{self._path.toString()} holds {strangers[0]}, which this job did not write"
+            )
+
 
 @dataclass(frozen=True)
 class _DailyTable:
@@ -152,6 +166,8 @@ class _DailyTable:
         return rows.select(*self.columns.names, self._day().alias(DAY))
 
     def _replace_partitions(self, rows: DataFrame) -> None:
+        # Spark would no longer see the files of an unpartitioned table beside the day folders.
+        _Path(self.spark, self.path).require_only(f"{DAY}=")
         # Rebalancing gathers a quiet day into one file and splits a busy day over many tasks.
         writer = rows.hint("rebalance", DAY).write.partitionBy(*self.partitions.names)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
@@ -163,14 +179,14 @@ class AppendTable(_DailyTable):
     partitions = schema(**{DAY: DATE, BATCH: TEXT})
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        """Add `rows`, in place of any earlier attempt at the same batch."""
-        self._replace_partitions(self._dated(rows).withColumn(BATCH, F.lit(batch)))
+        """Add `rows`, unless this batch is in already. An unfinished attempt is replaced."""
+        if not self._applied(batch).exists():
+            self._replace_partitions(self._dated(rows).withColumn(BATCH, F.lit(batch)))
+            self._applied(batch).write()
 
     def load_history(self, rows: DataFrame) -> None:
         """Start the table from existing rows. Once that has succeeded, calls do nothing."""
-        if not self._applied(HISTORY_BATCH).exists():
-            self.append(rows, HISTORY_BATCH)
-            self._applied(HISTORY_BATCH).write()
+        self.append(rows, HISTORY_BATCH)
 
 
 class UpsertTable(_DailyTable):

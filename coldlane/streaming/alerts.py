@@ -1,7 +1,5 @@
 """Live alerts: warm readings, lasting excursions, unrecovered anomalies and silent devices."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -216,14 +214,11 @@ class AnomalyRecovery(StreamJob):
         ).where(F.col("flagged") | F.col("in_band"))
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        reach = int(self.within_hours // 24) + 1
+        reach, day = int(self.within_hours // 24) + 1, utc_date("timestamp")
+        around = F.array(*(F.date_add(day, offset) for offset in range(-reach, reach + 1)))
         with cached(rows) as arrived:
             self.moments.append(arrived, batch)
-            days = {
-                day + timedelta(days=offset)
-                for day in days_of(arrived, utc_date("timestamp"))
-                for offset in range(-reach, reach + 1)
-            }
+            days = days_of(arrived.select(F.explode(around).alias("day")), "day")
             reported = arrived.select("container_id").distinct()
             nearby = self.moments.read(days).join(reported, "container_id", "left_semi")
             found = checkpoint(self._find_recoveries(nearby))

@@ -77,8 +77,10 @@ def test_an_export_can_be_imported_and_backfilled(spark, run, stored, tmp_path,
 
 def test_follow_takes_a_topic_or_a_table_of_readings(run, stored):
     run("follow alerts --source {topic} --data {data} --target {out}")
-    run("follow risk --source {raw} --data {data} --target {out}")
-    assert (stored("alerts").count(), stored("spoilage_risk").count()) == (2, 1)
+    run("ingest --topic {topic} --target {out} --history {raw}")
+    run("follow risk --source {out}/raw_sensor_data.parquet --data {data} --target {out}")
+    assert stored("alerts").count() == 2
+    assert tuples(stored("spoilage_risk"), "total_valid_readings") == [(4,)]
 
 
 def test_other_commands_store_their_results(spark, run, stored, tmp_path):

@@ -13,7 +13,7 @@ from coldlane.plans import jobs
 from coldlane.session import shared_folder
 from coldlane.sources import files
 from coldlane.sources.dataset import Dataset, read_readings
-from coldlane.sources.tables import UpsertTable, raw_table
+from coldlane.sources.tables import UpsertTable, raw_table, replace_table
 from tests.builders import reading, row, table
 from tests.compare import assert_same_rows, tuples
 
@@ -32,15 +32,26 @@ def add(counts, batch, *rows):
     counts.upsert(new.select("key"), lambda old: old.union(new).groupBy("key").agg(*totals), batch)
 
 
-def test_an_appended_batch_replaces_only_its_own_earlier_attempt(spark, tmp_path):
+def test_a_batch_is_appended_once_even_if_its_marker_was_never_written(spark, tmp_path):
     raw = raw_table(spark, str(tmp_path))
     rows = [reading(), reading(hours=30), reading(timestamp=None)]
     for batch in ("first", "second", "second"):
         raw.append(table(spark, rows), batch)
+    (tmp_path / "_applied" / "second").unlink()
+    raw.append(table(spark, rows), "second")
     assert_same_rows(read_readings(spark, str(tmp_path)), rows * 2)
     assert_same_rows(raw.read({"2024-03-02", None}), rows[1:] * 2)
 
 
+def test_a_folder_with_other_files_is_never_written_to(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        replace_table(table(spark, [reading()]), str(tmp_path))
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        raw_table(spark, str(tmp_path)).append(table(spark, [reading()]), "first")
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_an_upsert_counts_once_and_leaves_other_days_alone(counts, tmp_path):
     add(counts, "first", ("a", MONDAY, 1), (None, TUESDAY, 1))
     monday_files = set(tmp_path.glob(f"day={MONDAY}/*"))
