@@ -166,7 +166,13 @@ LIVE_JOBS: dict[str, Callable[[Dataset, Arguments], StreamJob]] = {
         data.spark, args.target, data.readings, args.zone
     ),
     "recommendations": lambda data, args: containers.Recommendations(
-        data.spark, args.target, data.readings, data.profiles, data.metadata, data.markets, args.zone
+        data.spark,
+        args.target,
+        data.readings,
+        data.profiles,
+        data.metadata,
+        data.markets,
+        args.zone,
     ),
     "windows": lambda data, args: summaries.CommodityWindows(
         data.spark, args.target, threshold=args.threshold

@@ -1,7 +1,6 @@
 """What identifies a reading, how readings are ordered, and when one is usable."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from coldlane.functions.numeric import Value, all_known, column, is_finite
 from coldlane.schemas import READINGS

@@ -17,13 +17,8 @@ USUAL_BAND_WIDTH_C = 4.0
 _FLAG_VALUES = (None, False, True)
 
 
-def score_anomalies(readings: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The chance that each distinct valid reading of the last week is an anomaly.
-
-    An anomaly is a short jump in temperature, so the model looks at the rise over the readings
-    before and after, in degrees and against the width of the cargo's band. It is fitted to the
-    flags of all earlier readings; no flag of the last week has any part in it.
-    """
+def _cases(readings: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each distinct valid reading, with how far it stands above the ones before and after."""
     order = [name for name in READING_ORDER if name != "anomaly"]
     # Rows that differ only in their flag are one measurement, or flags would shape the features.
     seen = (F.bool_or(F.col("anomaly").eqNullSafe(flag)) for flag in _FLAG_VALUES)
@@ -35,11 +30,12 @@ def score_anomalies(readings: DataFrame, profiles: DataFrame) -> DataFrame:
         neighbours=["temperature_c"],
     )
     temperature = F.col("temperature_c")
-    rise, fall = (temperature - F.col(f"{side}.temperature_c") for side in ("previous", "following"))
+    rise = temperature - F.col("previous.temperature_c")
+    fall = temperature - F.col("following.temperature_c")
     width = F.coalesce(
         F.col("ideal_temp_max_c") - F.col("ideal_temp_min_c"), F.lit(USUAL_BAND_WIDTH_C)
     )
-    cases = checkpoint(
+    return (
         ordered.rows.join(profiles, "commodity_type", "left")
         .select("*", F.posexplode(F.lit(list(_FLAG_VALUES))).alias("flag_no", "anomaly"))
         .where(F.col("seen")[F.col("flag_no")])
@@ -51,6 +47,16 @@ def score_anomalies(readings: DataFrame, profiles: DataFrame) -> DataFrame:
             F.greatest(width, F.lit(1.0)).alias("width"),
         )
     )
+
+
+def score_anomalies(readings: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The chance that each distinct valid reading of the last week is an anomaly.
+
+    An anomaly is a short jump in temperature, so the model looks at the rise over the readings
+    before and after, in degrees and against the width of the cargo's band. It is fitted to the
+    flags of all earlier readings; no flag of the last week has any part in it.
+    """
+    cases = checkpoint(_cases(readings, profiles))
     rise, fall, width = F.col("rise"), F.col("fall"), F.col("width")
     described, features = with_features(
         cases,

@@ -132,8 +132,9 @@ def unusual_containers(
         {trait: score(trait) for trait in MIN_SPREADS}
     )
     aspects = {f"{name}_score": F.array_max(F.array(*ASPECTS[name])) for name in ASPECTS}
-    named = (F.struct(F.col(name).alias("score"), F.lit(name).alias("name")) for name in MIN_SPREADS)
-    main = F.greatest(*named)
+    main = F.greatest(
+        *(F.struct(F.col(name).alias("score"), F.lit(name).alias("name")) for name in MIN_SPREADS)
+    )
     length = F.sqrt(sum(F.coalesce(aspect * aspect, F.lit(0.0)) for aspect in aspects.values()))
     is_scored = main["score"].isNotNull()
     return scored.select(

@@ -33,7 +33,7 @@ def _accept_in_order(offers: DataFrame) -> DataFrame:
         )
         room = dict(zip(ranked["market_id"], ranked["room"]))
         placed = {}
-        for row, container, market in zip(ranked.index, ranked["container_id"], ranked["market_id"]):
+        for row, container, market in ranked[["container_id", "market_id"]].itertuples():
             if room[market] and container not in placed:
                 placed[container] = row
                 room[market] -= 1

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from coldlane.functions.clock import utc_date
 from coldlane.functions.conversions import ISO_INSTANTS
-from coldlane.functions.numeric import all_known, or_zero
+from coldlane.functions.numeric import all_known
 from coldlane.functions.readings import CONTENT, IDENTITY
 from coldlane.operators.rows import matching, not_matching
 from coldlane.schemas import INTEGER, READINGS, schema

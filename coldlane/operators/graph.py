@@ -40,4 +40,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = passes.pop()
     for merges in reversed(passes):
         components = _renamed(merges, "component", components)
-    return components.select(F.col("node.id").alias("node"), F.col("component.id").alias("component"))
+    return components.select(*(F.col(name)["id"].alias(name) for name in components.columns))

@@ -131,7 +131,8 @@ def _settle(offers: DataFrame) -> DataFrame:
         outcome = checkpoint(
             shards.groupBy(_SHARD).applyInPandas(shipped(_let_containers_switch), shards.schema)
         )
-        moving = outcome.where(F.col("moved") & (F.col("shards") > 1))[["commodity_type"]].distinct()
+        unforeseen = outcome.where(F.col("moved") & (F.col("shards") > 1))
+        moving = unforeseen.select("commodity_type").distinct()
         if moving.isEmpty():
             return _with_supply(reduce(DataFrame.unionByName, settled, outcome))
         settled.append(outcome.join(moving, "commodity_type", "left_anti"))

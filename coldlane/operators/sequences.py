@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coldlane.functions.numeric import column, or_zero
@@ -131,7 +131,7 @@ class Sequences:
 
     def possible_changes(self, state: str) -> DataFrame:
         """The rows whose `state` differs from the row before, and the first row of each slice."""
-        before = F.lag(F.struct(state)).over(Window.partitionBy(self._slice_key).orderBy(*self.order))
+        before = F.lag(F.struct(state)).over(self._within_slice)
         marked = self.sliced.withColumn("_repeats", F.struct(state).eqNullSafe(before))
         return marked.where(~F.col("_repeats")).select(*self.rows.columns)
 
@@ -165,9 +165,12 @@ class Sequences:
     def _slice_key(self) -> list[str]:
         return [*self.keys, "_is_cut", "_slice"] if self.has_cuts else [*self.keys]
 
+    @property
+    def _within_slice(self) -> WindowSpec:
+        return Window.partitionBy(self._slice_key).orderBy(*self.order)
+
     def _with_neighbours(self, names: Sequence[str], unmerged: Sequences) -> Sequences:
-        values = F.struct(*names)
-        within = Window.partitionBy(self._slice_key).orderBy(*self.order)
+        values, within = F.struct(*names), self._within_slice
         local = self.sliced.withColumns(
             {"previous": F.lag(values).over(within), "following": F.lead(values).over(within)}
         )
@@ -198,9 +201,10 @@ class Sequences:
             )
         )
 
-    def _carry(self, local: DataFrame, carried: DataFrame, combined: dict[str, Column]) -> Sequences:
+    def _carry(self, local: DataFrame, carried: DataFrame, fixes: dict[str, Column]) -> Sequences:
+        """Join each slice's context to its rows, and correct their columns with it."""
         joined = local.join(carried, self._slice_key, "left")
-        return replace(self, sliced=joined.withColumns(combined).select(*local.columns))
+        return replace(self, sliced=joined.withColumns(fixes).select(*local.columns))
 
 
 def _draw_cuts(placed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,7 +4,8 @@ WITH observed AS (
     FROM ${distinct_readings}
     GROUP BY ALL
 ), grid AS (
-    SELECT container_id, unnest(generate_series(min(seen), max(seen), INTERVAL 1 HOUR)) AS hour_start
+    SELECT container_id,
+        unnest(generate_series(min(seen), max(seen), INTERVAL 1 HOUR)) AS hour_start
     FROM observed
     GROUP BY container_id
 )

@@ -11,6 +11,9 @@ from coldlane.schemas import MESSAGES
 from coldlane.sources.codec import encode_readings
 from coldlane.sources.dataset import stream_table
 
+# A partition's backlog beyond this is read by several tasks, so a busy one holds up no batch.
+MAX_MESSAGES_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -22,8 +25,13 @@ class Topic:
 
     def source_options(self) -> dict[str, str]:
         """Connector options that read from the earliest message, unless a checkpoint is ahead."""
-        subscription = {"subscribe": self.name, "startingOffsets": "earliest"}
-        return {"kafka.bootstrap.servers": self.servers, **subscription, **self.options}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxRecordsPerPartition": str(MAX_MESSAGES_PER_TASK),
+            **self.options,
+        }
 
     def sink_options(self) -> dict[str, str]:
         """Connector options that publish to the topic."""

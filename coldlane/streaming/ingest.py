@@ -13,7 +13,6 @@ from coldlane.session import checkpoint
 from coldlane.sources.codec import REJECTED_MESSAGES, decode_messages, rejections
 from coldlane.sources.tables import (
     BATCH,
-    DAY,
     AppendTable,
     cached,
     days_of,
@@ -106,7 +105,10 @@ class Deduplicate(Ingest):
 
 
 def publish_stream(
-    readings: DataFrame, target: Topic | str, checkpoint_folder: str, every: str | None = "2 seconds"
+    readings: DataFrame,
+    target: Topic | str,
+    checkpoint_folder: str,
+    every: str | None = "2 seconds",
 ) -> StreamingQuery:
     """Publish a stream of readings as unkeyed JSON messages on a fixed cadence.
 

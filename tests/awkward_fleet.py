@@ -9,7 +9,7 @@ import csv
 import io
 import math
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from coldlane import schemas
 from tests.builders import DAIRY, INFINITY, NAN, as_json, at, load, market, message, reading, row
@@ -64,7 +64,7 @@ def _spoil(rng: random.Random, rows: list[dict]) -> list[dict]:
         ("container_id", "TEST0000001\n"),
         ("reading_id", ""),
     ]
-    spoiled = [{**each, **dict([rng.choice(faults)])} if rng.random() < 0.15 else each for each in rows]
+    spoiled = [each | dict([rng.choice(faults)]) if rng.random() < 0.15 else each for each in rows]
     return spoiled + rng.sample(spoiled, len(rows) // 10)
 
 
@@ -94,7 +94,7 @@ def _messages(rng: random.Random, readings: list[dict]) -> list[dict]:
 def _csv(columns: list[str], rows: list[dict], line_end: str) -> str:
     text = io.StringIO()
     lines = [
-        [value.isoformat() if name == "timestamp" and value else value for name, value in each.items()]
+        [value.isoformat() if isinstance(value, datetime) else value for value in each.values()]
         for each in rows
     ]
     csv.writer(text, lineterminator=line_end).writerows([columns, *lines, [], ["too few"]])
@@ -136,18 +136,21 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """All input tables by name."""
     rng = random.Random(seed)
     containers = [f"TEST{number:07}" for number in range(14)]
+    pauses = [0, 0.5, 1, 1, 1, 4, 6, 6.5]
     clean = [
         *_trip(rng, "FLOOD", 600, [0, 0.25, 0.5]),
         *_trip(rng, "NO CLOCK", 120, [0]),
-        *(each for name in containers for each in _trip(rng, name, 70, [0, 0.5, 1, 1, 1, 4, 6, 6.5])),
+        *(each for name in containers for each in _trip(rng, name, 70, pauses)),
     ]
     readings = _spoil(rng, clean)
-    unlanded = [{**each, "timestamp": each["timestamp"] + timedelta(hours=9)} for each in clean[::9]]
+    delay = timedelta(hours=9)
+    unlanded = [{**each, "timestamp": each["timestamp"] + delay} for each in clean[::9]]
     unlanded += [reading("NEW", hours) for hours in (5, 7)]
     sendable = [each for each in readings[::4] + unlanded if _is_plain(each)]
     corrected = [{**each, "temperature_c": 3.5} for each in readings[:40]]
     origins = ["M0", "M1", "M3", "Twin", "Nowhere", None]
-    loads = [load(name, rng.choice(origins), rng.choice([0, 37, 101, 977])) for name in containers * 2]
+    quantities = [0, 37, 101, 977]
+    loads = [load(name, rng.choice(origins), rng.choice(quantities)) for name in containers * 2]
     prices = [("Dairy", 2.5), ("Dairy", 2.5), ("Dairy", 3.0), ("Yeast", None), (None, 1.0)]
     quotes = [("B", "Dairy", 9), ("A", "Dairy", 9), (None, "Dairy", 99), ("C", "Dairy", NAN)]
     tables = {

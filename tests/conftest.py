@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     java_options = f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch}/derby.log"
     session = build_session(
-        "local[*]",
+        # Each task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

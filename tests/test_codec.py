@@ -105,13 +105,13 @@ def test_topic_options_come_from_the_caller_and_stay_out_of_logs():
     topic = Topic("broker:9092", options={"kafka.ssl.key.password": "made-up"})
     common = {"kafka.bootstrap.servers": "broker:9092", **topic.options}
     subscription = {"subscribe": "sensor_data", "startingOffsets": "earliest"}
-    assert topic.source_options() == {**common, **subscription}
+    assert topic.source_options() == {**common, **subscription, "maxRecordsPerPartition": "500000"}
     assert topic.sink_options() == {**common, "topic": "sensor_data"}
     assert "made-up" not in repr(topic)
 
 
 def test_connector_records_become_messages(spark):
-    layout = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    received = spark.createDataFrame([(None, b"{}", "sensor_data", 3, 2**40, at(1))], layout)
+    layout = "key binary, value binary, partition int, offset long, timestamp timestamp"
+    received = spark.createDataFrame([(None, b"{}", 3, 2**40, at(1))], layout)
     assert as_messages(received).schema == schemas.MESSAGES
     assert records(as_messages(received)) == [message(2**40, b"{}", 1, partition=3)]

@@ -34,7 +34,8 @@ def test_a_folder_imports_like_a_table_of_its_files(spark, awkward_dir, tmp_path
 
 
 def test_an_array_file_with_anything_but_objects_is_rejected_whole(spark):
-    contents = ["", "{}", "null", "[{}, 1]", "[{}, null]", '[{}, "{}"]', "[[{}]]", "[{}] x", "[],[]"]
+    contents = ["", "{}", "null", "[{}, 1]", "[{}, null]", '[{}, "{}"]', "[[{}]]"]
+    contents += ["[{}] x", "[],[]"]
     rows = [{"file_name": "a.json", "content": content} for content in [*contents, " [{}]\n"]]
     imported = files.import_json(files.split_records(table(spark, rows, schemas.PRICE_FILES)))
     assert tuples(imported.rejected, "record") == [(each,) for each in sorted(contents)]
@@ -43,7 +44,8 @@ def test_an_array_file_with_anything_but_objects_is_rejected_whole(spark):
 
 def test_a_dimension_is_read_by_position(spark, tmp_path):
     path = tmp_path / "50% more+.csv"
-    path.write_bytes(b'\xef\xbb\xbfname,price\r\n"Nuts, raw",3\r\n\r\n Pear ,tbd\r\na,1,extra\r\n,2')
+    header = b"\xef\xbb\xbfname,price\r\n"
+    path.write_bytes(header + b'"Nuts, raw",3\r\n\r\n Pear ,tbd\r\na,1,extra\r\n,2')
     prices = files.read_dimension(spark, str(tmp_path), schemas.COMMODITY_PRICES)
     assert tuples(prices) == [(None, 2), (" Pear ", None), ("Nuts, raw", 3)]
     assert files.read_records(spark, str(tmp_path)).first().file_name == path.name

@@ -20,7 +20,8 @@ RADIUS = 6371
 
 def xyz(lat, lon):
     lat, lon = np.radians(np.asarray(lat)), np.radians(np.asarray(lon))
-    return RADIUS * np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], -1)
+    axes = [np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]
+    return RADIUS * np.stack(axes, axis=-1)
 
 
 def chords(one, other):
@@ -83,7 +84,8 @@ def test_a_brief_crowd_is_one_incident_and_yields_no_pairs(spark):
     crowd = [reading(f"C{number}", hour, 9) for number in range(20_000) for hour in (0, 1)]
     readings = table(spark, crowd + [reading("C1", 9, 9), reading("C2", 9, 9)])
     profiles = table(spark, [DAIRY], schemas.PROFILES)
-    assert tuples(incidents.shared_excursions(readings, profiles)) == [("C1", "C2", 3, at(0), at(9))]
+    pairs = incidents.shared_excursions(readings, profiles)
+    assert tuples(pairs) == [("C1", "C2", 3, at(0), at(9))]
     assert tuples(incidents.incident_groups(readings, profiles)) == [
         (at(0), "C0", at(1), 20_000, 40_000),
         (at(9), "C1", at(9), 2, 2),

@@ -84,7 +84,8 @@ def test_anomaly_scores_cover_the_last_week_and_beat_the_base_rate(spark, data_d
     is_recent = readings.timestamp >= week_start(readings.timestamp)
     result = frame(queries.anomaly_classifier(spark, data_dir))
     copied = list(result.columns[:4])
-    assert sorted(map(str, result[copied].values)) == sorted(map(str, readings[is_recent][copied].values))
+    got, wanted = (sorted(map(str, rows[copied].values)) for rows in (result, readings[is_recent]))
+    assert got == wanted
     assert result.probability.between(0, 1).all()
     if result.anomaly.sum() >= 500:
         base_rate = readings.anomaly[~is_recent].mean()
