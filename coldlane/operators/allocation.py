@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldlane.functions.numeric import is_finite, or_false, or_zero
+from coldlane.functions.numeric import finite, or_false, or_zero
 from coldlane.operators.sequences import Running, Sequences
 from coldlane.session import checkpoint
 
@@ -17,9 +17,9 @@ _OFFER = ("container_id", "commodity_type", "market_id", "profit")
 def market_offers(candidates: DataFrame) -> DataFrame:
     """Each container's best profit at each market, to two places, where that is above zero."""
     return (
-        candidates.where(F.isnotnull("market_id") & is_finite("profit"))
+        candidates.where(F.isnotnull("market_id"))
         .groupBy(*_OFFER[:3])
-        .agg(F.round(F.max("profit"), 2).alias("profit"))
+        .agg(F.round(F.max(finite("profit")), 2).alias("profit"))
         .where(F.col("profit") > 0)
     )
 

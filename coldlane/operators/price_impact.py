@@ -87,10 +87,12 @@ def _offers(candidates: DataFrame, price_drop: float, containers_per_shard: int)
         "is_origin",
     )
     worthwhile = is_finite("profit") & (F.least("profit", "quantity_units", "price_per_unit") > 0)
+    # Filtering before the aggregation would copy the whole profit formula into the join.
     offers = checkpoint(
-        candidates.where(F.isnotnull("market_id") & worthwhile)
+        candidates.where(F.isnotnull("market_id"))
         .groupBy("container_id", *_MARKET)
-        .agg(F.min_by(terms, preference()).alias("terms"))
+        .agg(F.min_by(terms, F.when(worthwhile, preference())).alias("terms"))
+        .where(F.isnotnull("terms"))
         .select("container_id", *_MARKET, "terms.*")
     )
     cargo = (

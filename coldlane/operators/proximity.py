@@ -65,15 +65,9 @@ def _distance_to_box(point: str, box: str) -> Column:
     return straight_km(point, F.struct(*nearest))
 
 
-def spanning_links(points: DataFrame, reach_km: float) -> DataFrame:
-    """Links `a`, `b` between the points' `node`s that connect just what all near pairs would.
-
-    The cubes are so small that all points in one are within reach of each other, so each is
-    linked to its cube's leader only. Two cubes get a single link if any of their points are
-    within reach. A crowd of n points thus costs n links instead of n * n.
-    """
-    placed = points.withColumn("cell", cube("point", reach_km / math.sqrt(3)))
-    cells = checkpoint(
+def _cells(placed: DataFrame) -> DataFrame:
+    """Each occupied cell with its leader's `node` and `point`, and the box around its points."""
+    return (
         placed.groupBy("hour", "cell")
         .agg(
             F.min(F.struct("node", "point")).alias("leader"),
@@ -82,37 +76,54 @@ def spanning_links(points: DataFrame, reach_km: float) -> DataFrame:
         )
         .select("hour", "cell", "leader.*", "low", "high")
     )
-    leaders = cells.select("hour", "cell", F.col("node").alias("b"))
-    within_cells = placed.join(leaders, ["hour", "cell"]).select(F.col("node").alias("a"), "b")
 
-    # A leader is within reach of all of its cell, so linked cells have leaders within three
-    # reaches. Only so many cells fit into that space, whatever the number of points.
+
+def _neighbouring_cells(cells: DataFrame, reach_km: float) -> DataFrame:
+    """The pairs of cells `a`, `b` that may have points within reach of each other.
+
+    A leader is within reach of all of its cell, so such cells have leaders within three reaches.
+    Only so many cells fit into that space, whatever the number of points.
+    """
     homes = _side(cells, "b").withColumn("cube", cube("b.point", 6 * reach_km))
-    neighbours = (
+    return (
         _in_cubes_within_reach(_side(cells, "a"), "a.point", 3 * reach_km)
         .join(homes, ["hour", "cube"])
         .where(F.col("a.node") < F.col("b.node"))
         .where(_distance_to_box("a.point", "b") <= 2 * reach_km)
         .select("hour", "a", "b")
     )
-    leaders_meet = straight_km("a.point", "b.point") <= reach_km
+
+
+def _touching_cells(neighbours: DataFrame, placed: DataFrame, reach_km: float) -> DataFrame:
+    """The pairs of cells that do have points within reach. A point stops at its first match."""
     positions = placed.select("hour", "cell", "point").distinct()
     facing = (
-        neighbours.where(~leaders_meet)
-        .withColumn("cell", F.col("a.cell"))
+        neighbours.withColumn("cell", F.col("a.cell"))
         .join(positions, ["hour", "cell"])
         .where(_distance_to_box("point", "b") <= reach_km)
     )
-    others_meet = facing.join(
-        positions.toDF("other_hour", "other_cell", "other_point"),
-        [
-            F.col("hour") == F.col("other_hour"),
-            F.col("b.cell") == F.col("other_cell"),
-            straight_km("point", "other_point") <= reach_km,
-        ],
-        "left_semi",
-    )
-    ends = ("a.node", "b.node")
-    return within_cells.union(neighbours.where(leaders_meet).select(*ends)).union(
-        others_meet.select(*ends)
-    )
+    within_reach = [
+        F.col("hour") == F.col("other_hour"),
+        F.col("b.cell") == F.col("other_cell"),
+        straight_km("point", "other_point") <= reach_km,
+    ]
+    others = positions.toDF("other_hour", "other_cell", "other_point")
+    return facing.join(others, within_reach, "left_semi").select(*neighbours.columns)
+
+
+def spanning_links(points: DataFrame, reach_km: float) -> DataFrame:
+    """Links `a`, `b` between the points' `node`s that connect just what all near pairs would.
+
+    The grid's cells are so small that all points in one are within reach of each other, so each
+    is linked to its cell's leader only. Two leaders are linked if any points of their cells are
+    within reach. A crowd of n points thus costs n links instead of n * n.
+    """
+    placed = points.withColumn("cell", cube("point", reach_km / math.sqrt(3)))
+    cells = checkpoint(_cells(placed))
+    leaders = cells.select("hour", "cell", F.col("node").alias("b"))
+    within_cells = placed.join(leaders, ["hour", "cell"]).select(F.col("node").alias("a"), "b")
+    neighbours = checkpoint(_neighbouring_cells(cells, reach_km))
+    leaders_meet = straight_km("a.point", "b.point") <= reach_km
+    others_meet = _touching_cells(neighbours.where(~leaders_meet), placed, reach_km)
+    between_cells = neighbours.where(leaders_meet).union(others_meet).select("a.node", "b.node")
+    return within_cells.union(between_cells)

@@ -15,33 +15,29 @@ SETTLED_KM = 0.5
 
 def _nearest(sites: np.ndarray) -> Column:
     """For a row's `point`, the `km` to the nearest of the sites and that site's `index`."""
-    x, y, z = (F.lit(np.ascontiguousarray(values)) for values in sites.T)
-
-    def option(site_x: Column, index: Column) -> Column:
-        across = F.hypot(F.col("point.x") - site_x, F.col("point.y") - y[index])
-        km = F.hypot(across, F.col("point.z") - z[index])
-        return F.struct(km.alias("km"), index.alias("index"))
-
-    return F.array_min(F.transform(x, option))
+    # The sites go in as one array value, so every pass reuses the same compiled code.
+    listed = ", ".join(f"array({x!r}D, {y!r}D, {z!r}D)" for x, y, z in sites.tolist())
+    squares = " + ".join(f"pow(point.{axis} - site[{at}], 2)" for at, axis in enumerate(AXES))
+    option = f"(site, index) -> named_struct('km', sqrt({squares}), 'index', index)"
+    return F.expr(f"array_min(transform(array({listed}), {option}))")
 
 
 def _add_farthest(places: DataFrame, sites: np.ndarray) -> np.ndarray:
     """The sites and the place farthest from them all; of equals, that of the least container."""
     remoteness = _nearest(sites)["km"] if len(sites) else F.lit(0.0)
-    farthest = F.min_by("point", F.struct(-remoteness, "first_container_id"))
-    return np.vstack([sites, places.agg(farthest).first()[0]])
+    farthest = places.withColumn("km", remoteness).orderBy(F.desc("km"), "first_container_id")
+    return np.vstack([sites, farthest.first()["point"]])
 
 
 def _choose_sites(places: DataFrame, count: int) -> np.ndarray:
     """Lloyd's algorithm. Each pass is one aggregation that returns a row per site."""
+    pulls = [F.sum(F.col("point")[axis] * F.col("containers")) for axis in AXES]
     sites = np.empty((0, len(AXES)))
     while True:
         while len(sites) < count:
             sites = _add_farthest(places, sites)
-        pulls = places.groupBy(_nearest(sites)["index"]).agg(
-            *(F.sum(F.col("point")[axis] * F.col("containers")) for axis in AXES)
-        )
-        totals = np.array(sorted(pulls.collect()))
+        per_site = places.groupBy(_nearest(sites)["index"]).agg(*pulls)
+        totals = np.array(sorted(per_site.collect()))
         used, centres = sites[totals[:, 0].astype(int)], totals[:, 1:]
         lengths = np.linalg.norm(centres, axis=1, keepdims=True)
         # Places that balance around the Earth's centre pull their site in no direction.
@@ -69,7 +65,7 @@ def cold_store_sites(spoilage: DataFrame, stores: int = 12) -> DataFrame:
     distinct = urgent.groupBy("point").agg(
         F.count("*").alias("containers"), F.min("container_id").alias("first_container_id")
     )
-    with cached(distinct) as places:
+    with cached(checkpoint(distinct)) as places:
         count = min(stores, places.count())
         sites = _choose_sites(places, count) if count else np.zeros((1, len(AXES)))
     x, y, z = sites.T
