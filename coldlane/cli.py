@@ -5,7 +5,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from coldlane.functions.readings import ALERT_THRESHOLD_C
 from coldlane.operators import consolidation
@@ -41,6 +41,7 @@ OPTIONS = {
     "url": {"required": True, "help": "JDBC URL of the database"},
     "zone": {"default": "UTC", "help": "time zone of devices that send their local time"},
     "every": {"help": "interval such as '10 seconds'; without it, catch up and stop"},
+    "files-per-batch": {"type": int, "help": "most files of a streamed table in one batch"},
     "cadence": {"default": "2 seconds", "help": "interval; empty to catch up and stop"},
     "threshold": {"type": float, "default": ALERT_THRESHOLD_C, "help": "alert above this, in C"},
     "format": {"choices": ["csv", "json"], "default": "csv"},
@@ -64,13 +65,17 @@ def topic_at(address: str, options_path: str | None) -> Topic | str:
     return Topic(servers, name or Topic.name, read_options(options_path))
 
 
+def _messages(spark: SparkSession, address: str, args: Arguments) -> DataFrame:
+    return read_topic(spark, topic_at(address, args.connection), args.files_per_batch)
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Land the topic's readings in a raw table."""
     kinds = {"resume": ingest.Ingest, "replay": ingest.Replay, "deduplicate": ingest.Deduplicate}
     job = kinds[args.mode](spark, args.target, args.table, args.zone)
     if args.history:
         job.readings.load_history(read_readings(spark, args.history))
-    messages = read_topic(spark, topic_at(args.topic, args.connection))
+    messages = _messages(spark, args.topic, args)
     job.start(messages, args.every).awaitTermination()
 
 
@@ -114,7 +119,7 @@ def _recommend(spark: SparkSession, args: Arguments) -> None:
 
 def _flow(spark: SparkSession, args: Arguments) -> None:
     """Land new messages, test the data, and rebuild the marts and the recommendations."""
-    messages = read_topic(spark, topic_at(args.topic, args.connection))
+    messages = _messages(spark, args.topic, args)
     jobs.run_flow(messages, Dataset(spark, args.data), args.target, args.zone)
 
 
@@ -187,10 +192,11 @@ def _follow(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current; windows, risk, sessions and recovery follow a table of readings."""
     job = LIVE_JOBS[args.name](Dataset(spark, args.data), args)
     if job.reads_messages:
-        stream = read_topic(spark, topic_at(args.source, args.connection))
+        stream = _messages(spark, args.source, args)
     else:
-        stream = stream_table(spark, args.source, READINGS)
+        stream = stream_table(spark, args.source, READINGS, args.files_per_batch)
     job.start(stream, args.every).awaitTermination()
+    job.read().show()
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -203,20 +209,20 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 COMMANDS = {
-    "ingest": (_ingest, "topic target table history mode zone every connection"),
+    "ingest": (_ingest, "topic target table history mode zone every files-per-batch connection"),
     "publish": (_publish, "raw topic checkpoint cadence connection"),
     "load-prices": (_load_prices, "files target"),
     "build": (_build, "raw prices target threshold"),
     "test": (_test, "raw target"),
     "quarantine": (_quarantine, "raw target"),
     "recommend": (_recommend, "data target"),
-    "flow": (_flow, "topic data target zone connection"),
+    "flow": (_flow, "topic data target zone files-per-batch connection"),
     "export": (_export, "raw target format"),
     "import": (_import, "files target zone"),
     "backfill": (_backfill, "files target table zone"),
     "merge": (_merge, "raw live target"),
     "warehouse": (_warehouse, "raw url table connection"),
-    "follow": (_follow, "source data target every zone threshold connection"),
+    "follow": (_follow, "source data target every files-per-batch zone threshold connection"),
     "query": (_query, "data output"),
 }
 

@@ -1,6 +1,6 @@
 """The temperature and humidity bands in which commodities are really kept."""
 
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,7 @@ _PROGRESS = (
 )
 
 
-def _clip_bins(deviations: float, bins: pd.DataFrame) -> pd.DataFrame:
+def _clip_bins(bins: pd.DataFrame, deviations: float) -> pd.DataFrame:
     """Drop outlying bins until none is left to drop, or until a limit cuts through a bin."""
     band = bins.iloc[0]
     readings, rounds = max(band["readings"], bins["count"].sum()), band["rounds"]
@@ -63,7 +63,7 @@ def observed_bands(readings: DataFrame, deviations: float = 3, min_readings: int
         .unpivot("commodity_type", list(MEASURES), "measure", "value")
         .withColumn("bin", F.rint(clamp("value", -BIN_LIMIT, BIN_LIMIT) * BINS_PER_UNIT))
     )
-    clip = partial(shipped(_clip_bins), deviations)
+    clip = shipped(_clip_bins)
     kept = values.withColumns({"readings": F.lit(0), "rounds": F.lit(0)})
     finished = []
     while True:
@@ -74,7 +74,7 @@ def observed_bands(readings: DataFrame, deviations: float = 3, min_readings: int
             F.min("value").alias("least"),
             F.max("value").alias("greatest"),
         )
-        clipped = bins.groupBy(*_BAND).applyInPandas(lambda band: clip(band), _PROGRESS)
+        clipped = bins.groupBy(*_BAND).applyInPandas(lambda band: clip(band, deviations), _PROGRESS)
         progress = checkpoint(clipped.where(F.col("readings") >= min_readings))
         finished.append(progress.where("settled").drop("settled"))
         unsettled = progress.where(~F.col("settled"))

@@ -12,8 +12,8 @@ from coldlane.operators.state import valid_readings
 from coldlane.session import checkpoint
 
 
-def _cases(readings: DataFrame, profiles: DataFrame, horizon_hours: int) -> DataFrame:
-    """Each container's last instant in an hour, if it was in band and reported again soon.
+def _hour_ends(readings: DataFrame, profiles: DataFrame, horizon_hours: int) -> DataFrame:
+    """Each container's last instant in each hour, with its past and what happened next.
 
     Levels are places in the band, from 0 at its cold edge to 1 at its warm edge. The windows
     run over one row per hour, and all but the outcome's look only backward.
@@ -41,7 +41,7 @@ def _cases(readings: DataFrame, profiles: DataFrame, horizon_hours: int) -> Data
         return hours_between("last.timestamp", F.min(instant).over(ahead)) <= horizon_hours
 
     hours_spanned = F.col("hour") - F.min("hour").over(lately) + 1
-    cases = hours.select(
+    return hours.select(
         "container_id",
         "hour",
         "width",
@@ -53,7 +53,6 @@ def _cases(readings: DataFrame, profiles: DataFrame, horizon_hours: int) -> Data
         F.avg(F.isnotnull("first_outside_ts").cast("int")).over(past_day).alias("troubled_share"),
         F.log(F.sum("readings").over(lately) / hours_spanned).alias("log_rate"),
     )
-    return cases.where(F.col("reports_soon") & ~F.col("outside"))
 
 
 def excursion_early_warning(
@@ -61,12 +60,13 @@ def excursion_early_warning(
 ) -> DataFrame:
     """For each in-band case of the last week, the chance of leaving the band within the horizon.
 
+    A case is a container's last instant in an hour, if it reported again within the horizon;
     `left_band` tells what then happened. The model is fitted to the cases whose whole horizon
     lies before that week, and a prediction uses no reading later than its case.
     """
-    cases = checkpoint(_cases(readings, profiles, horizon_hours))
+    hours = checkpoint(_hour_ends(readings, profiles, horizon_hours))
     described, features = with_features(
-        cases,
+        hours.where(F.col("reports_soon") & ~F.col("outside")),
         [
             *ramps(F.col("level"), [0, 0.25, 0.5, 0.75, 1]),
             *ramps(F.col("recent_level"), [-0.3, 0.1, 0.3, 0.5, 0.7, 0.9, 1.3]),
@@ -76,7 +76,7 @@ def excursion_early_warning(
             *ramps(F.col("width"), [0, 6, 20]),
         ],
     )
-    start = first_test_hour(attach_profile(valid_readings(readings), profiles), "timestamp")
+    start = first_test_hour(hours, "timestamp")
     training = described.where(F.col("hour") + horizon_hours < start)
     probability = fit_probability(training, features, F.col("left_band"))
     return described.where(F.col("hour") >= start).select(

@@ -55,7 +55,7 @@ def simplify_tracks(readings: DataFrame, tolerance_km: float = 200) -> DataFrame
     as is the last fix of all. Unlike a greedy walk this needs only a running total, so a long
     track is thinned in parallel. Whole millimetres make that total the same in every run.
     """
-    step = or_zero(F.floor(step_km() * MILLIMETRES_PER_KM + 0.5))
+    step = or_zero(step_km() * MILLIMETRES_PER_KM).cast("decimal(18, 0)")
     measured = (
         tracks(readings)
         .transform(lambda rows: rows.withColumn("step", step))

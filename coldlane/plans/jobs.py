@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 VIEWS = ("stg_sensor_data", "sensor_clean")
 
 
-class TestOutcome(NamedTuple):
+class DataTestOutcome(NamedTuple):
     """The stored report of the data tests, and whether all of them passed."""
 
     report: DataFrame
@@ -46,7 +46,7 @@ def build_models(
     return published
 
 
-def run_data_tests(raw: DataFrame, target: str) -> TestOutcome:
+def run_data_tests(raw: DataFrame, target: str) -> DataTestOutcome:
     """Test the staged readings and store the report.
 
     Each test's violations are published as a view named like `not_null_reading_id`.
@@ -55,7 +55,7 @@ def run_data_tests(raw: DataFrame, target: str) -> TestOutcome:
     for (test, column), violations in quality.staging_violations(staged).items():
         materialize(violations, f"{test}_{column}", "view")
     report = materialize(quality.staging_test_report(staged), "staging_data_tests", "table", target)
-    return TestOutcome(report, quality.all_passed(report))
+    return DataTestOutcome(report, quality.all_passed(report))
 
 
 def quarantine(raw: DataFrame, target: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """The input tables, each a Parquet file or folder named `<table>.parquet`."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from coldlane import schemas
+from coldlane.sources.paths import SharedPath
 
 TABLES = {
     "raw_sensor_data": schemas.READINGS,
@@ -41,9 +41,11 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a plain path for a folder; as a pattern it can name either.
-    pattern = re.sub(r"([^/{}]+\.parquet)$", r"{\1}", path)
-    return reader.parquet(pattern).select(*schema.names)
+    if SharedPath(spark, path).is_file():
+        # The file source takes a plain path for a folder, but a pattern can name a single file.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return reader.parquet(path).select(*schema.names)
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ each exactly once. Every table expects one writer at a time.
 
 import uuid
 from collections.abc import Callable, Collection, Iterator
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar, Literal
 
@@ -18,6 +18,7 @@ from coldlane.functions.clock import utc_date
 from coldlane.functions.numeric import column
 from coldlane.operators.rows import matching, not_matching
 from coldlane.schemas import DATE, READINGS, TEXT, schema
+from coldlane.sources.paths import SharedPath
 
 DAY = "day"
 BATCH = "batch"
@@ -25,13 +26,17 @@ BATCH = "batch"
 # The batch that holds what a table started with.
 HISTORY_BATCH = "history"
 
+# Inside a table, hidden from its readers: a marker per finished batch, and the last upsert's days.
+_APPLIED = "_applied"
+_STAGED = "_upsert/staged"
+
 Days = Collection[str | None]
 Replacement = Callable[[DataFrame], DataFrame]
 
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier edition at `path`, but never anyone's other files."""
-    _Path(rows.sparkSession, path).require_only("part-")
+    SharedPath(rows.sparkSession, path).require_only("part-")
     return rows.write.mode("overwrite")
 
 
@@ -92,37 +97,6 @@ def _folder(day: str | None) -> str:
     return f"{DAY}={day or '__HIVE_DEFAULT_PARTITION__'}"
 
 
-class _Path:
-    """A path on any file system that Spark can reach."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def exists(self) -> bool:
-        return self._files.exists(self._path)
-
-    def write(self, text: str = "") -> None:
-        with closing(self._files.create(self._path)) as stream:
-            stream.write(text.encode())
-
-    def read(self) -> str:
-        with closing(self._files.open(self._path)) as stream:
-            return stream.readAllBytes().decode()
-
-    def names(self) -> list[str]:
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        return [entry.getPath().getName() for entry in entries]
-
-    def require_only(self, prefix: str) -> None:
-        """Refuse a folder with visible entries that do not start with `prefix`."""
-        strangers = [name for name in self.names() if not name.startswith((prefix, "_", "."))]
-        if strangers:
-            raise FileExistsError(
-                f"{self._path.toString()} holds {strangers[0]}, which this job did not write"
-            )
-
-
 @dataclass(frozen=True)
 class _DailyTable:
     """A table partitioned by the UTC day of the date or timestamp column `dated_by`.
@@ -145,7 +119,7 @@ class _DailyTable:
     def scan(self, days: Days | None = None) -> DataFrame:
         """Like `read`, with the partition columns. Other days' files are not even listed."""
         wanted = [self.path] if days is None else [f"{self.path}/{_folder(day)}" for day in days]
-        paths = [path for path in wanted if _Path(self.spark, path).exists()]
+        paths = [path for path in wanted if SharedPath(self.spark, path).exists()]
         if not paths:
             return no_rows(self.spark, self._layout)
         return self.spark.read.schema(self._layout).option("basePath", self.path).parquet(*paths)
@@ -154,8 +128,11 @@ class _DailyTable:
     def _layout(self) -> StructType:
         return StructType([*self.columns, *self.partitions])
 
-    def _applied(self, batch: str) -> _Path:
-        return _Path(self.spark, f"{self.path}/_applied/{batch}")
+    def _inside(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/{name}")
+
+    def _applied(self, batch: str) -> SharedPath:
+        return self._inside(f"{_APPLIED}/{batch}")
 
     def _day(self) -> Column:
         is_date = self.columns[self.dated_by].dataType == DATE
@@ -167,7 +144,7 @@ class _DailyTable:
 
     def _replace_partitions(self, rows: DataFrame) -> None:
         # Spark would no longer see the files of an unpartitioned table beside the day folders.
-        _Path(self.spark, self.path).require_only(f"{DAY}=")
+        SharedPath(self.spark, self.path).require_only(f"{DAY}=")
         # Rebalancing gathers a quiet day into one file and splits a busy day over many tasks.
         writer = rows.hint("rebalance", DAY).write.partitionBy(*self.partitions.names)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
@@ -205,7 +182,7 @@ class UpsertTable(_DailyTable):
         self._publish_staged()
         if self._applied(batch).exists():
             return
-        if not _Path(self.spark, f"{self.path}/_applied").exists():
+        if not self._inside(_APPLIED).exists():
             self._load_first(replacement, batch)
             return
         with cached(keys.distinct()) as changed:
@@ -214,10 +191,6 @@ class UpsertTable(_DailyTable):
                 self._stage(changed, replacement, batch)
                 self._publish_staged()
 
-    @property
-    def _staged(self) -> str:
-        return f"{self.path}/_upsert/staged"
-
     def _load_first(self, replacement: Replacement, batch: str) -> None:
         """Write the first batch directly: there is nothing yet that a stop could damage."""
         self._replace_partitions(self._dated(replacement(no_rows(self.spark, self.columns))))
@@ -230,19 +203,19 @@ class UpsertTable(_DailyTable):
         with cached(self._dated(replacement(old))) as new:
             days = days_of(new.unionByName(self._dated(old)), DAY)
             others = self._dated(not_matching(self.read(days), keys, keys.columns))
-            new.unionByName(others).write.mode("overwrite").parquet(self._staged)
-        _Path(self.spark, f"{self._staged}/_days").write(" ".join(map(_folder, days)))
-        _Path(self.spark, f"{self._staged}/_batch/{batch}").write()
+            new.unionByName(others).write.mode("overwrite").parquet(f"{self.path}/{_STAGED}")
+        self._inside(f"{_STAGED}/_days").write(" ".join(map(_folder, days)))
+        self._inside(f"{_STAGED}/_batch/{batch}").write()
 
     def _publish_staged(self) -> None:
         """Copy a completely staged batch into the table, unless that was done before."""
-        for batch in _Path(self.spark, f"{self._staged}/_batch").names():
+        for batch in self._inside(f"{_STAGED}/_batch").names():
             if self._applied(batch).exists():
                 continue
-            staged = self.spark.read.schema(self._layout).parquet(self._staged)
+            staged = self.spark.read.schema(self._layout).parquet(f"{self.path}/{_STAGED}")
             self._replace_partitions(staged)
             filled = set(map(_folder, days_of(staged, DAY)))
-            for emptied in set(_Path(self.spark, f"{self._staged}/_days").read().split()) - filled:
+            for emptied in set(self._inside(f"{_STAGED}/_days").read().split()) - filled:
                 replace_table(no_rows(self.spark, self.columns), f"{self.path}/{emptied}")
             self._applied(batch).write()
 

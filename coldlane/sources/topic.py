@@ -48,10 +48,12 @@ def as_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def read_topic(spark: SparkSession, source: Topic | str) -> DataFrame:
+def read_topic(
+    spark: SparkSession, source: Topic | str, files_per_batch: int | None = None
+) -> DataFrame:
     """A stream of the messages on a topic, or in a Parquet table that stands in for one."""
     if isinstance(source, str):
-        return stream_table(spark, source, MESSAGES)
+        return stream_table(spark, source, MESSAGES, files_per_batch)
     return as_messages(spark.readStream.format("kafka").options(**source.source_options()).load())
 
 

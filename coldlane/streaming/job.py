@@ -6,7 +6,8 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from coldlane.session import checkpoint
+from coldlane.sources.dataset import read_table
+from coldlane.sources.tables import replacing
 
 
 def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
@@ -65,9 +66,7 @@ class StreamJob(ABC):
         query_id = Future()
 
         def store_batch(rows: DataFrame, number: int) -> None:
-            # State is committed by computing the batch. That must happen once and in full, also
-            # when the tables turn out to have the batch already.
-            computed = checkpoint(rows) if self.is_stateful else rows
+            computed = self._computed_once(rows) if self.is_stateful else rows
             self.store(computed, f"{query_id.result()}-{number}")
 
         writer = (
@@ -84,3 +83,14 @@ class StreamJob(ABC):
         """Process everything that has arrived, and return the result."""
         self.start(stream).awaitTermination()
         return self.read()
+
+    def _computed_once(self, changes: DataFrame) -> DataFrame:
+        """Write a stateful batch down and read it back.
+
+        Computing a batch is what commits its state. That must happen once and in full, also when
+        the tables turn out to have the batch already. Reading it back also leaves the stream's
+        own session, in which Spark turns adaptive execution off.
+        """
+        path = f"{self.checkpoint_location()}-last-batch"
+        replacing(changes, path).parquet(path)
+        return read_table(self.spark, path, changes.schema)

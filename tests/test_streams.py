@@ -80,6 +80,17 @@ def test_a_shuffled_and_interrupted_stream_equals_the_batch_result(
     assert_same_rows(restarted().catch_up(feed.stream).select(expected.column_names), expected)
 
 
+def test_a_backlog_worked_off_file_by_file_gives_the_same_table(spark, awkward_dir, tmp_path):
+    feed, rows = Feed(spark, tmp_path, schemas.READINGS), awkward_tables()[RAW]
+    for start in range(4):
+        feed.send(*rows[start::4])
+    job = summaries.CommodityWindows(spark, str(tmp_path))
+    query = job.start(stream_table(spark, str(feed.folder), schemas.READINGS, files_per_batch=1))
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 3
+    assert_same_rows(job.read(), run_sql("stream_commodity_windows", awkward_dir))
+
+
 def test_every_replay_appends_the_whole_topic_again(spark, tmp_path):
     topic = Feed(spark, tmp_path, schemas.MESSAGES).send(message(0, reading()), message(1, b"?"))
     job = ingest.Replay(spark, str(tmp_path))
