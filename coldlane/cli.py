@@ -112,9 +112,9 @@ def _quarantine(spark: SparkSession, args: Arguments) -> None:
 def _recommend(spark: SparkSession, args: Arguments) -> None:
     """Rebuild spoilage and market recommendations, and print those with the greatest gain."""
     data = Dataset(spark, args.data)
-    jobs.build_recommendations(
-        data.readings, data.profiles, data.metadata, data.markets, args.target
-    ).select(*HEADLINE_COLUMNS).show()
+    spoilage = jobs.build_spoilage(data.readings, data.profiles, args.target)
+    recommendations = jobs.build_recommendations(spoilage, data.metadata, data.markets, args.target)
+    recommendations.select(*HEADLINE_COLUMNS).show()
 
 
 def _flow(spark: SparkSession, args: Arguments) -> None:
@@ -245,9 +245,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in sorted(all_queries().items()):
             print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
         return 0
-    return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
+    try:
+        return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
+    except FileExistsError as occupied:
+        parser.error(str(occupied))

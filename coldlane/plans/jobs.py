@@ -72,10 +72,10 @@ def build_spoilage(raw: DataFrame, profiles: DataFrame, target: str) -> DataFram
 
 
 def build_recommendations(
-    raw: DataFrame, profiles: DataFrame, metadata: DataFrame, markets: DataFrame, target: str
+    spoilage: DataFrame, metadata: DataFrame, markets: DataFrame, target: str
 ) -> DataFrame:
-    """Rebuild `time_to_spoilage` and `spoilage_arbitrage`; returns the latter, best gain first."""
-    chosen = arbitrage.spoilage_arbitrage(build_spoilage(raw, profiles, target), metadata, markets)
+    """Rebuild `spoilage_arbitrage`, and return it with the greatest gain first."""
+    chosen = arbitrage.spoilage_arbitrage(spoilage, metadata, markets)
     return arbitrage.order_by_gain(materialize(chosen, "spoilage_arbitrage", "table", target))
 
 
@@ -93,4 +93,5 @@ def run_flow(
     if not run_data_tests(raw, target).passed:
         log.warning("Some data tests failed; see staging_data_tests in %s", target)
     build_models(raw, data.prices, target)
-    return build_recommendations(raw, data.profiles, data.metadata, data.markets, target)
+    spoilage = build_spoilage(raw, data.profiles, target)
+    return build_recommendations(spoilage, data.metadata, data.markets, target)

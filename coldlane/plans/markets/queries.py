@@ -24,9 +24,7 @@ def _candidates(data: Dataset) -> DataFrame:
 def spoilage_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each container's most profitable market and the gain over its origin, as a stored table."""
     data = Dataset(spark, data_dir)
-    return build_recommendations(
-        data.readings, data.profiles, data.metadata, data.markets, work_folder(spark)
-    )
+    return build_recommendations(_spoilage(data), data.metadata, data.markets, work_folder(spark))
 
 
 def market_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
