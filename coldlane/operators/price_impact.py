@@ -37,7 +37,8 @@ def _let_containers_switch(shard: pd.DataFrame) -> pd.DataFrame:
     moves once per shard, as if the others did the same (Ma and others, "Adding vs. averaging in
     distributed primal-dual optimization", 2015). With one shard this is plain best response.
     """
-    row, column = pd.factorize(shard["container_id"])[0], pd.factorize(shard["market_id"])[0]
+    # There can be several equilibria; moving in the order of the ids finds the same in every run.
+    row, column = (shard[name].factorize(sort=True)[0] for name in ("container_id", "market_id"))
     unsold = column.max() + 1
     shape = (row.max() + 1, unsold + 1)
     listed, units = np.full(shape, -np.inf), np.zeros(shape)
@@ -74,8 +75,8 @@ def _let_containers_switch(shard: pd.DataFrame) -> pd.DataFrame:
     return shard.assign(chosen=chosen, moved=chosen != was_chosen)
 
 
-def _offers(candidates: DataFrame, price_drop: float, containers_per_shard: int) -> DataFrame:
-    """Each container's best candidate at each market, with the market's demand line."""
+def _offers(candidates: DataFrame) -> DataFrame:
+    """The terms of each container's best candidate at each market; null unless it earns money."""
     units = F.when(F.col("is_origin"), 0.0).otherwise(
         F.col("effective_yield") * F.col("quantity_units")
     )
@@ -86,15 +87,20 @@ def _offers(candidates: DataFrame, price_drop: float, containers_per_shard: int)
         "quantity_units",
         "is_origin",
     )
-    worthwhile = is_finite("profit") & (F.least("profit", "quantity_units", "price_per_unit") > 0)
-    # Filtering before the aggregation would copy the whole profit formula into the join.
-    offers = checkpoint(
-        candidates.where(F.isnotnull("market_id"))
-        .groupBy("container_id", *_MARKET)
+    worthwhile = (
+        F.isnotnull("market_id")
+        & is_finite("profit")
+        & (F.least("profit", "quantity_units", "price_per_unit") > 0)
+    )
+    return (
+        candidates.groupBy("container_id", *_MARKET)
         .agg(F.min_by(terms, F.when(worthwhile, preference())).alias("terms"))
-        .where(F.isnotnull("terms"))
         .select("container_id", *_MARKET, "terms.*")
     )
+
+
+def _with_demand(offers: DataFrame, price_drop: float, containers_per_shard: int) -> DataFrame:
+    """Add the slope of each market's demand line, and deal the containers into shards."""
     cargo = (
         offers.groupBy("container_id", "commodity_type")
         .agg(F.max("quantity_units").alias("units"))
@@ -146,15 +152,17 @@ def price_impact_allocation(
     price_drop: float = 0.05,
     containers_per_shard: int = CONTAINERS_PER_SHARD,
 ) -> DataFrame:
-    """Where each container with a profitable market ends up once none gains by switching.
+    """Where each container ends up once none gains by switching.
 
     A market's price falls by the fraction `price_drop` when an even share of the commodity's
-    cargo is diverted to it. `market_id` is null for a load that is better left unsold.
+    cargo is diverted to it. `market_id` is null for a load that no market is known to pay for.
     `switch_gain` is the most a container could still add by moving alone. That is a cent at
     most; in a commodity of several shards it can be a thousandth of the load's best listed profit
     more, plus the price effect of one such load per shard.
     """
-    offers = _settle(_offers(candidates, price_drop, containers_per_shard))
+    offers = checkpoint(_offers(candidates))
+    is_worthwhile = F.isnotnull("listed_profit")
+    settled = _settle(_with_demand(offers.where(is_worthwhile), price_drop, containers_per_shard))
     chosen, units = F.col("chosen"), F.col("diverted_units")
     supply = F.col("supply") + F.when(chosen, 0.0).otherwise(units)
     price_fall = F.when(F.col("is_origin"), 0.0).otherwise(F.col("price_slope") * supply)
@@ -165,7 +173,8 @@ def price_impact_allocation(
         "listed_price",
         (F.col("listed_price") - price_fall).alias("settled_price"),
     )
-    outcomes = offers.groupBy("container_id", "commodity_type").agg(
+    everything = settled.unionByName(offers.where(~is_worthwhile), allowMissingColumns=True)
+    outcomes = everything.groupBy("container_id", "commodity_type").agg(
         F.max(F.when(chosen, sale)).alias("sale"),
         or_zero(F.max(F.when(chosen, profit))).alias("profit"),
         F.max("listed_profit").alias("best_listed"),

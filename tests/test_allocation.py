@@ -82,8 +82,14 @@ def test_no_container_gains_by_switching(contested, containers_per_shard, shards
 def test_diverted_loads_get_less_than_the_listed_price(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     result = frame(queries.price_impact_allocation(spark, data_dir))
-    sellable = candidates_of(data_dir).dropna(subset="market_id").query("profit > 0")
-    assert sorted(result.container_id) == sorted(set(sellable.container_id))
+    candidates = candidates_of(data_dir)
+    assert sorted(result.container_id) == sorted(set(candidates.container_id))
     assert result.switch_gain.max() <= 0.01 and result.profit.min() >= 0
     sold = result.dropna(subset="market_id")
     assert ((sold.settled_price < sold.listed_price) == sold.diverted).all()
+    assert set(sold.container_id) <= set(candidates.query("profit > 0").container_id)
+
+
+def test_the_equilibrium_does_not_depend_on_the_order_of_rows(contested):
+    backwards = contested.sparkSession.createDataFrame(contested.collect()[::-1])
+    assert_same_rows(price_impact_allocation(backwards), price_impact_allocation(contested))

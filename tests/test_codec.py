@@ -1,7 +1,6 @@
 """Decoding and encoding messages. All payloads here, sound or damaged, are made up."""
 
 import json
-from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -9,21 +8,9 @@ from coldlane import schemas
 from coldlane.operators.delivery import message_schema_drift
 from coldlane.sources import codec
 from coldlane.sources.topic import Topic, as_messages
-from tests.builders import INFINITY, NAN, at, message, reading, table
+from tests.builders import HARD_TO_WRITE, NOTHING, at, message, reading, table
 from tests.compare import assert_same_rows, records, tuples
 
-NOTHING = dict.fromkeys(schemas.READINGS.names)
-
-HARD_TO_WRITE = [
-    reading(timestamp=at(1) + timedelta(microseconds=1), temperature=0.1 + 0.2, gps_lat=1e-9),
-    reading(' a, "b" ', commodity_type="line\nbreak\r\nand\rreturn", reading_id="#\\"),
-    reading("Crème 🧀", temperature=NAN, humidity=INFINITY, gps_lat=-INFINITY, anomaly=True),
-    reading("[1]", commodity_type='{"a": 1}', reading_id="null"),
-    reading('"', commodity_type=" ", reading_id='""'),
-    NOTHING,
-    NOTHING,
-]
-
 
 def messages(spark, payloads):
     return table(spark, [message(*each) for each in enumerate(payloads)], schemas.MESSAGES)

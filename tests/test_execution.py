@@ -40,6 +40,11 @@ def without_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_session_defaults_yield_to_the_callers_settings(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/St_Johns"
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_a_mart_reads_only_its_columns_and_aggregates_before_its_shuffle(data):
     plan = plan_of(marts.container_history(marts.flag_temperature(data.readings)))
     assert "struct<container_id:string,commodity_type:string,temperature_c:double>" in plan

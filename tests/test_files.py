@@ -11,9 +11,8 @@ from coldlane.sources import exports, files
 from coldlane.sources.dataset import Dataset
 from coldlane.sources.price_lists import load_price_lists
 from coldlane.sources.warehouse import WarehouseTable
-from tests.builders import reading, table
+from tests.builders import HARD_TO_WRITE, reading, table
 from tests.compare import assert_same_rows, records, tuples
-from tests.test_codec import HARD_TO_WRITE
 
 
 def test_a_folder_imports_like_a_table_of_its_files(spark, awkward_dir, tmp_path):
