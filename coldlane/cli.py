@@ -151,6 +151,12 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
     consolidation.merge_raw_tables(raw, live, merged)
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Copy a raw table into few files ordered by container, which models read faster."""
+    readings = read_readings(spark, args.raw)
+    consolidation.compact(readings, f"{args.target}/compacted_readings.parquet")
+
+
 def _warehouse(spark: SparkSession, args: Arguments) -> None:
     """Append readings to a table in a SQL database."""
     table = WarehouseTable(args.url, args.table, read_options(args.connection))
@@ -221,6 +227,7 @@ COMMANDS = {
     "import": (_import, "files target zone"),
     "backfill": (_backfill, "files target table zone"),
     "merge": (_merge, "raw live target"),
+    "compact": (_compact, "raw target"),
     "warehouse": (_warehouse, "raw url table connection"),
     "follow": (_follow, "source data target every files-per-batch zone threshold connection"),
     "query": (_query, "data output"),

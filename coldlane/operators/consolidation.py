@@ -1,4 +1,4 @@
-"""Completing a raw table: from a second consumer's table, and from logger downloads."""
+"""Looking after raw tables: merging two, filling holes from logger files, and compacting."""
 
 from collections.abc import Sequence
 
@@ -105,3 +105,16 @@ def backfill(exports: Imported, target: AppendTable, set_aside_path: str) -> Dat
         missing = checkpoint(unseen(latest, stored, IDENTITY))
     target.append(missing, new_batch())
     return missing
+
+
+def compact(readings: DataFrame, path: str) -> DataFrame:
+    """Store a copy of the readings in few, evenly sized files, ordered by container and time.
+
+    A table that was landed batch by batch has each container scattered over thousands of small
+    files, so aggregating by container saves little before the shuffle. In the copy a container's
+    readings lie together, and a filter on one container skips nearly every file.
+    """
+    # The row number lets even the copies of one reading be split over several files.
+    numbered = readings.select(*READINGS.names, F.monotonically_increasing_id().alias("row_no"))
+    ranges = numbered.repartitionByRange("container_id", "timestamp", "row_no").drop("row_no")
+    return replace_table(ranges.sortWithinPartitions("container_id", "timestamp"), path)

@@ -99,3 +99,8 @@ def backfill_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     raw.load_history(Dataset(spark, data_dir).readings)
     exported = files.import_readings(_export_records(spark, data_dir))
     return consolidation.backfill(exported, raw, f"{folder}/rejected_records.parquet")
+
+
+def compact_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the raw table into few files ordered by container, and return the copy."""
+    return consolidation.compact(Dataset(spark, data_dir).readings, work_folder(spark))

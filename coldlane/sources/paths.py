@@ -1,6 +1,8 @@
 """Looking at files and leaving small markers, on any file system that Spark can reach."""
 
+from collections.abc import Iterable
 from contextlib import closing
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,14 @@ class SharedPath:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
+    def holds_any(self, uris: Iterable[str]) -> bool:
+        """Whether one of the files lies in or below this folder."""
+        own = urlparse(self._files.makeQualified(self._path).toUri().toString())
+        return any(
+            file.netloc == own.netloc and file.path.startswith(f"{own.path}/")
+            for file in map(urlparse, uris)
+        )
+
     def write(self, text: str = "") -> None:
         """Create a small file, and the folders above it."""
         with closing(self._files.create(self._path)) as stream:

@@ -35,8 +35,12 @@ Replacement = Callable[[DataFrame], DataFrame]
 
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier edition at `path`, but never anyone's other files."""
-    SharedPath(rows.sparkSession, path).require_only("part-")
+    """A writer that replaces an earlier edition at `path`, but never its input or other files."""
+    target = SharedPath(rows.sparkSession, path)
+    if target.exists():
+        target.require_only("part-")
+        if target.holds_any(rows.inputFiles()):
+            raise FileExistsError(f"{path} is read by the job that would replace it")
     return rows.write.mode("overwrite")
 
 

@@ -87,8 +87,9 @@ def test_other_commands_store_their_results(spark, run, stored, tmp_path):
     run("query container_latest_state --data {data} --output {out}/state.parquet")
     run("merge --raw {raw} --live {raw} --target {out}")
     run("quarantine --raw {raw} --target {out}")
-    counts = [stored(name).count() for name in ("state", "merged_readings", "passing_readings")]
-    assert counts == [1, 2, 2]
+    run("compact --raw {raw} --target {out}")
+    names = ("state", "merged_readings", "passing_readings", "compacted_readings")
+    assert [stored(name).count() for name in names] == [1, 2, 2, 2]
     run("publish --raw {raw} --topic {out}/topic --checkpoint {out}/position --cadence=")
     assert spark.read.text(f"{tmp_path}/out/topic").count() == 2
     url = "jdbc:derby:memory:tests;create=true"

@@ -52,6 +52,14 @@ def test_a_folder_with_other_files_is_never_written_to(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
+def test_a_table_is_never_replaced_by_a_job_that_reads_it(spark, tmp_path):
+    path = f"{tmp_path}/raw table"
+    stored = replace_table(table(spark, [reading()]), path)
+    with pytest.raises(FileExistsError, match="is read by"):
+        consolidation.compact(stored, path)
+    assert_same_rows(stored, [reading()])
+
+
 def test_an_upsert_counts_once_and_leaves_other_days_alone(counts, tmp_path):
     add(counts, "first", ("a", MONDAY, 1), (None, TUESDAY, 1))
     monday_files = set(tmp_path.glob(f"day={MONDAY}/*"))
