@@ -16,7 +16,8 @@ def column(value: Value) -> Column:
 
 def all_known(*values: Value) -> Column:
     """True when none of the values is null."""
-    return reduce(operator.and_, (column(value).isNotNull() for value in values))
+    checks = [F.isnotnull(value) for value in values if isinstance(value, Column | str)]
+    return reduce(operator.and_, checks) if checks else F.lit(True)
 
 
 def strict_least(*values: Value) -> Column:

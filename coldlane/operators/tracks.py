@@ -62,7 +62,7 @@ def simplify_tracks(readings: DataFrame, tolerance_km: float = 200) -> DataFrame
         .with_running(fix_no=Running(F.sum, F.lit(1)), travelled=Running(F.sum, "step"))
     )
     stretch = round(tolerance_km * MILLIMETRES_PER_KM)
-    opens_stretch = F.col("travelled") % stretch < F.col("step")
+    opens_stretch = F.expr(f"travelled div {stretch} > (travelled - step) div {stretch}")
     is_an_end = F.isnull("previous") | F.isnull("following")
     kept = measured.rows.where(opens_stretch | is_an_end)
     return kept.select("container_id", "fix_no", *FIX_ORDER)

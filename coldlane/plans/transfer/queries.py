@@ -1,7 +1,6 @@
 """Queries that move readings and price lists between files, tables and databases."""
 
 import uuid
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from coldlane.session import is_local, work_folder
 from coldlane.sources import exports, files, price_lists
 from coldlane.sources.dataset import Dataset
 from coldlane.sources.tables import raw_table, replace_table
-from coldlane.sources.warehouse import WarehouseTable
+from coldlane.sources.warehouse import WarehouseTable, embedded_table
 
 WAREHOUSE_URL_SETTING = "spark.coldlane.warehouseUrl"
 
@@ -76,8 +75,7 @@ def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
     if url:
         table = WarehouseTable(url, f"readings_{uuid.uuid4().hex}")
     elif is_local(spark):
-        embedded = f"jdbc:derby:{urlparse(work_folder(spark)).path};create=true"
-        table = WarehouseTable(embedded, "readings", connections=2, timestamps_as_text=True)
+        table = embedded_table(work_folder(spark))
     else:
         raise ValueError(f"set {WAREHOUSE_URL_SETTING} to the JDBC URL of the database")
     table.append(Dataset(spark, data_dir).table("raw_sensor_data_live"))

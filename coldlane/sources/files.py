@@ -18,6 +18,10 @@ from coldlane.sources.codec import decode_json
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# Spark's CSV parser fails the whole job on a line with more fields than this.
+MAX_CSV_FIELDS = 20_480
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
+
 
 class Imported(NamedTuple):
     """Typed rows with the file they came from, and the records that could not be read."""
@@ -83,8 +87,11 @@ def import_csv(
     """
     layout = ", ".join(f"`{name}` string" for name in (*columns.names, "malformed"))
     fields = F.from_csv("record", layout, {"escape": '"', "columnNameOfCorruptRecord": "malformed"})
-    parsed = with_costly_column(records.where(_is_kind("csv")), "fields", fields)
-    is_sound = F.isnull("fields.malformed")
+    separators = F.regexp_count(F.regexp_replace("record", _QUOTED_FIELD, ""), F.lit(","))
+    is_parsable = (F.octet_length("record") < MAX_CSV_FIELDS) | (separators < len(columns))
+    lines = records.where(_is_kind("csv"))
+    parsed = with_costly_column(lines, "fields", F.when(is_parsable, fields))
+    is_sound = F.isnotnull("fields") & F.isnull("fields.malformed")
     rows = (
         parsed.where(is_sound)
         .select("*", "fields.*")

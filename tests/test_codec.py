@@ -87,6 +87,14 @@ def test_a_key_given_twice_drifts_by_its_last_value(spark):
     ]
 
 
+def test_huge_messages_are_read_whole_and_stop_nothing(spark):
+    long_text = reading("{" + '"\\' * 200_000)
+    sent = messages(spark, [long_text, b"[" * 100_000, {"gps_lat": "9" * 100_000 + "x"}])
+    assert_same_rows(codec.decode_readings(sent), [long_text, NOTHING])
+    drift = message_schema_drift(sent).where("field = 'container_id'")
+    assert tuples(drift, "json_type") == [("missing",), ("string",)]
+
+
 def test_topic_options_come_from_the_caller_and_stay_out_of_logs():
     # The password is made up for the test.
     topic = Topic("broker:9092", options={"kafka.ssl.key.password": "made-up"})

@@ -41,6 +41,14 @@ def test_an_array_file_with_anything_but_objects_is_rejected_whole(spark):
     assert imported.rows.count() == 1
 
 
+def test_huge_lines_are_read_whole_and_stop_nothing(spark, tmp_path):
+    commas = "," * 50_000
+    (tmp_path / "prices.csv").write_text(f'name,price\n{commas}\n"{commas}",1\n')
+    imported = files.import_csv(files.read_records(spark, str(tmp_path)), schemas.COMMODITY_PRICES)
+    assert tuples(imported.rows, "commodity_type") == [(commas,)]
+    assert tuples(imported.rejected, "record") == [(commas,)]
+
+
 def test_a_dimension_is_read_by_position(spark, tmp_path):
     path = tmp_path / "50% more+.csv"
     header = b"\xef\xbb\xbfname,price\r\n"
