@@ -174,12 +174,12 @@ LIVE_JOBS: dict[str, Callable[[Dataset, Arguments], StreamJob]] = {
         data.spark, args.target, data.readings, args.zone
     ),
     "state": lambda data, args: containers.ContainerStates(
-        data.spark, args.target, data.readings, args.zone
+        data.spark, args.target, data.history, args.zone
     ),
     "recommendations": lambda data, args: containers.Recommendations(
         data.spark,
         args.target,
-        data.readings,
+        data.history,
         data.profiles,
         data.metadata,
         data.markets,

@@ -9,18 +9,11 @@ from coldlane.operators.spoilage import HUMIDITY_RATE, TEMPERATURE_RATE, attach_
 from coldlane.session import checkpoint
 
 
-def calibrate_spoilage_rates(
-    spoilage: DataFrame, profiles: DataFrame, inspections: DataFrame
-) -> DataFrame:
-    """Each commodity's least-squares rates, and the error under the listed and the fitted ones.
-
-    The prediction is linear in the two rates, and a ridge penalty ties each to its listed value,
-    so a rate that no inspection says anything about stays as it is. Loads found fully spoiled
-    are left out, since they only show that the cap was reached.
-    """
+def _cases(spoilage: DataFrame, profiles: DataFrame, inspections: DataFrame) -> DataFrame:
+    """Per inspection, the spoilage in `excess` of plain ageing and what each rate multiplies."""
     found = F.col("spoiled_pct")
     ageing = life_used_pct("hours_elapsed", "base_shelf_life_hours")
-    cases = checkpoint(
+    return (
         attach_profile(spoilage, profiles.where(F.col("base_shelf_life_hours") > 0))
         .join(inspections.where((found >= 0) & (found < 100)), "container_id")
         .select(
@@ -32,6 +25,18 @@ def calibrate_spoilage_rates(
             or_zero(HUMIDITY_RATE).alias("listed_humidity_rate"),
         )
     )
+
+
+def calibrate_spoilage_rates(
+    spoilage: DataFrame, profiles: DataFrame, inspections: DataFrame
+) -> DataFrame:
+    """Each commodity's least-squares rates, and the error under the listed and the fitted ones.
+
+    The prediction is linear in the two rates, and a ridge penalty ties each to its listed value,
+    so a rate that no inspection says anything about stays as it is. Loads found fully spoiled
+    are left out, since they only show that the cap was reached.
+    """
+    cases = checkpoint(_cases(spoilage, profiles, inspections))
     excess, warmth, damp = F.col("excess"), F.col("warmth"), F.col("damp")
 
     # The two normal equations, solved by Cramer's rule.

@@ -15,13 +15,8 @@ SENSOR_NOISE_C = 0.1
 MAX_CHANGE_C = 200
 
 
-def temperature_forecast(readings: DataFrame) -> DataFrame:
-    """A forecast for each observed hour of the last week, beside the actual and previous means.
-
-    The model predicts the change from the previous hour by how far that hour stood from the ones
-    before it, and so learns how much of a wobble is noise and how fast a spike fades. It is
-    fitted to all earlier hours, and a forecast uses only hours before its own.
-    """
+def _hours_with_their_past(readings: DataFrame) -> DataFrame:
+    """Each observed hour, the one before it, and how far earlier hours stood from that one."""
     by_hour = Window.partitionBy("container_id").orderBy("hour")
     actual = F.col("avg_temperature_c")
     previous = F.lag(actual).over(by_hour)
@@ -29,18 +24,26 @@ def temperature_forecast(readings: DataFrame) -> DataFrame:
     def pull(earlier: Column) -> Column:
         return or_zero(finite(earlier - previous))
 
-    hours = checkpoint(
-        hourly_means(readings).select(
-            "container_id",
-            "hour",
-            actual.alias("actual_c"),
-            previous.alias("previous_c"),
-            pull(F.lag(actual, 2).over(by_hour)).alias("second_last"),
-            pull(F.lag(actual, 3).over(by_hour)).alias("third_last"),
-            pull(F.lag(actual, 4).over(by_hour)).alias("fourth_last"),
-            pull(F.avg(actual).over(by_hour.rowsBetween(-12, -1))).alias("usual"),
-        )
+    return hourly_means(readings).select(
+        "container_id",
+        "hour",
+        actual.alias("actual_c"),
+        previous.alias("previous_c"),
+        pull(F.lag(actual, 2).over(by_hour)).alias("second_last"),
+        pull(F.lag(actual, 3).over(by_hour)).alias("third_last"),
+        pull(F.lag(actual, 4).over(by_hour)).alias("fourth_last"),
+        pull(F.avg(actual).over(by_hour.rowsBetween(-12, -1))).alias("usual"),
     )
+
+
+def temperature_forecast(readings: DataFrame) -> DataFrame:
+    """A forecast for each observed hour of the last week, beside the actual and previous means.
+
+    The model predicts the change from the previous hour by how far that hour stood from the ones
+    before it, and so learns how much of a wobble is noise and how fast a spike fades. It is
+    fitted to all earlier hours, and a forecast uses only hours before its own.
+    """
+    hours = checkpoint(_hours_with_their_past(readings))
     second, third = F.col("second_last"), F.col("third_last")
     median_of_three = clamp(0.0, F.least(second, third), F.greatest(second, third))
     described, features = with_features(

@@ -74,8 +74,12 @@ def all_passed(report: DataFrame) -> bool:
 
 
 def duplicate_reading_ids(readings: DataFrame) -> DataFrame:
-    """Repeated reading ids: a `replay` of one reading, or a `collision` of different ones."""
-    identities = count_copies(readings.dropna(subset="reading_id").select(*IDENTITY))
+    """Repeated reading ids: a `replay` of one reading, or a `collision` of different ones.
+
+    The counts are built up level by level, so an id that a broken device sends with every reading
+    is reduced on the map side before each shuffle.
+    """
+    identities = count_copies(readings.where(F.isnotnull("reading_id")).select(*IDENTITY))
     cause = F.when(F.col("distinct_readings") == 1, "replay").otherwise("collision")
     return (
         identities.groupBy("reading_id")

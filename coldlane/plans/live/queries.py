@@ -11,7 +11,7 @@ from coldlane.streaming import alerts, containers, summaries
 def upsert_container_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored container state after merging in the topic's new and late readings."""
     data = Dataset(spark, data_dir)
-    job = containers.ContainerStates(spark, work_folder(spark), data.readings)
+    job = containers.ContainerStates(spark, work_folder(spark), data.history)
     return job.catch_up(data.stream("sensor_messages"))
 
 
@@ -51,7 +51,7 @@ def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each container's best market, kept current from the topic on top of its landed history."""
     data = Dataset(spark, data_dir)
     job = containers.Recommendations(
-        spark, work_folder(spark), data.readings, data.profiles, data.metadata, data.markets
+        spark, work_folder(spark), data.history, data.profiles, data.metadata, data.markets
     )
     return job.catch_up(data.stream("sensor_messages")).select(
         *HEADLINE_COLUMNS, "recommended_market_id", "recommended_market_profit"

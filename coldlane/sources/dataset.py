@@ -68,6 +68,11 @@ class Dataset:
         """The raw table that all models read."""
         return self.table("raw_sensor_data")
 
+    @property
+    def history(self) -> DataFrame:
+        """The raw table with its partition columns, for jobs that look up single days in it."""
+        return self.spark.read.schema(schemas.READINGS).parquet(self._path("raw_sensor_data"))
+
     @property
     def profiles(self) -> DataFrame:
         """Each commodity's ideal bands, shelf life and spoilage rates."""

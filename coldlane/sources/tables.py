@@ -91,10 +91,23 @@ def days_of(rows: DataFrame, day: Column | str) -> set[str | None]:
 
 
 def on_days(readings: DataFrame, days: Days) -> DataFrame:
-    """The readings of some UTC days. A `day` partition column, if there is one, prunes the scan."""
-    day = F.col(DAY) if DAY in readings.columns else utc_date("timestamp")
-    is_listed = day.cast(TEXT).isin([each for each in days if each is not None])
-    return readings.where(is_listed | day.isNull() if None in days else is_listed)
+    """The readings of some UTC days, by a filter that reaches the scan.
+
+    It prunes by the `day` partition column if there is one, and else by timestamp statistics.
+    """
+
+    def condition(day: str | None) -> str:
+        if DAY in readings.columns:
+            return f"{DAY} = DATE '{day}'" if day else f"{DAY} IS NULL"
+        if day is None:
+            return "timestamp IS NULL"
+        start, end = f"TIMESTAMP '{day} 00:00:00Z'", f"TIMESTAMP '{day} 23:59:59.999999Z'"
+        if day.startswith("1582-10"):
+            # A pushed-down filter goes through a calendar that lacks ten days of this month.
+            return f"unix_micros(timestamp) BETWEEN unix_micros({start}) AND unix_micros({end})"
+        return f"timestamp >= {start} AND timestamp <= {end}"
+
+    return readings.where(" OR ".join(map(condition, days)) or "false")
 
 
 def _folder(day: str | None) -> str:

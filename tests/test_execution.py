@@ -12,7 +12,7 @@ from coldlane.operators.spoilage import time_to_spoilage
 from coldlane.operators.state import container_state
 from coldlane.sources.codec import decode_readings
 from coldlane.sources.dataset import Dataset
-from coldlane.sources.tables import raw_table
+from coldlane.sources.tables import on_days, raw_table
 from tests.builders import reading, write_tables
 from tests.compare import assert_same_rows, run_sql
 
@@ -74,6 +74,17 @@ def test_lanes_are_tagged_by_a_hash_join_without_a_shuffle(data):
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_looking_up_days_of_history_prunes_partitions_or_row_groups(spark, awkward_dir, tmp_path):
+    flat = Dataset(spark, awkward_dir).history
+    stored = raw_table(spark, f"{tmp_path}/raw_sensor_data.parquet")
+    stored.load_history(flat)
+    partitioned, days = Dataset(spark, str(tmp_path)).history, ["2024-03-02", "2024-03-10", None]
+    cases = [(flat, "PushedFilters: .*timestamp"), (partitioned, "PartitionFilters: .*day")]
+    for history, pruning in cases:
+        assert re.search(pruning, plan_of(on_days(history, days), "formatted"))
+        assert_same_rows(on_days(history, days).select(flat.columns), stored.read(days))
+
+
 def test_decoding_stays_in_the_jvm_and_parses_each_message_once(data):
     plan = plan_of(decode_readings(data.table("sensor_messages")), "formatted")
     assert "Python" not in plan and "Exchange" not in plan

@@ -106,6 +106,10 @@ def test_readings_from_broken_clocks_are_deduplicated_too(spark, tmp_path):
     feed, job = Feed(spark, tmp_path, schemas.MESSAGES), ingest.Deduplicate(spark, str(tmp_path))
     job.catch_up(feed.send(*sent))
     assert job.catch_up(feed.send(*sent)).count() == len(times)
+    for name, history in (("flat", job.read()), ("partitioned", job.readings.scan())):
+        state = containers.ContainerStates(spark, f"{tmp_path}/{name}", history)
+        counted = tuples(state.catch_up(feed.stream), "total_valid_readings", "change")
+        assert counted == [(3, "unchanged")]
 
 
 def test_a_container_first_seen_on_the_topic_stays_inserted(spark, tmp_path):
