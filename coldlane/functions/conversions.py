@@ -9,6 +9,9 @@ from coldlane.schemas import FLAG, INSTANT, NUMBER
 # Writer options for ISO 8601 in UTC. Spark's default format would drop the microseconds.
 ISO_INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
 
+# CSV options for RFC 4180 quoting: inner quotes are doubled, and no other character is special.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # Spark's casts accept much more, and would read "2025" as a time and "41F" as 41 degrees.
 _ZONED_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _ZONED_MINUTE = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d)(Z|[+-]\d\d(:?\d\d)?)\z"

@@ -1,4 +1,12 @@
-"""Strict JSON on top of `from_json`, which alone ignores whatever follows the first value."""
+"""Strict JSON on top of `from_json`.
+
+On its own, `from_json` ignores whatever follows the first value and reads on after some errors.
+So a text is parsed between two *seals*, as `{"values": [seal, text, seal]}`. It is exactly one
+well-formed value if that gives no error and both seals are found in their places. The seal is
+the text's own hash, which the text cannot imitate.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,52 +15,58 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from coldlane.functions.numeric import or_false
 from coldlane.schemas import TEXT, schema
 
-_STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_TAG = "s"
 
 
 def _seal(text: Column) -> Column:
-    """A token that the text cannot itself end with: its own hash."""
-    return F.xxhash64(text).cast("string")
+    return F.xxhash64(text).cast(TEXT)
 
 
 def _parse_sealed(text: Column, kind: DataType, before: str = "", after: str = "") -> Column:
-    """Parse `[text, seal]`. The seal comes second and last only if the text is one value."""
-    sealed = F.concat(F.lit("["), text, F.lit(f",{before}"), _seal(text), F.lit(f"{after}]"))
-    return F.from_json(sealed, ArrayType(kind), _STANDARD_ONLY)
+    """Parse the text as a `kind`. `before` and `after` dress the seals as that kind too."""
+    seal = F.concat(F.lit(f'{before}"'), _seal(text), F.lit(f'"{after}'))
+    sealed = F.concat(F.lit('{"values":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    return F.from_json(sealed, schema(values=ArrayType(kind), error=TEXT), _STRICT)
 
 
-def _is_sealed(text: Column, parsed: Column, seal: Column) -> Column:
-    return or_false((F.size(parsed) == 2) & (seal == _seal(text)))
+def _is_intact(text: Column, attempt: Column, undress: Callable[[Column], Column]) -> Column:
+    values = attempt["values"]
+    first, last = undress(F.get(values, 0)), undress(F.get(values, 2))
+    sealed = (F.size(values) == 3) & (first == last) & (first == _seal(text))
+    return or_false(attempt["error"].isNull() & sealed)
 
 
-def parse_object(text: Column, fields: StructType) -> Column:
-    """An attempt to read text fields from one JSON object, to be passed to `parsed_object`."""
+def attempt_object(text: Column, fields: StructType) -> Column:
+    """An attempt to read text fields from one JSON object, to be passed to `object_fields`."""
     return _parse_sealed(text, fields, f'{{"{fields.names[0]}":', "}")
 
 
-def parsed_object(text: Column, attempt: Column, fields: StructType) -> Column:
-    """The fields that `parse_object` found, or null if the text is not exactly one object."""
-    seal = F.get(attempt, 1)[fields.names[0]]
-    return F.when(_is_sealed(text, attempt, seal), F.get(attempt, 0))
+def object_fields(text: Column, attempt: Column, fields: StructType) -> Column:
+    """The fields that `attempt_object` found, or null if the text is not exactly one object."""
+    intact = _is_intact(text, attempt, lambda seal: seal[fields.names[0]])
+    return F.when(intact, F.get(attempt["values"], 1))
 
 
 def is_json(text: Column) -> Column:
     """True for exactly one well-formed JSON value of any type."""
-    parsed = _parse_sealed(text, TEXT)
-    return _is_sealed(text, parsed, F.get(parsed, 1))
+    return _is_intact(text, _parse_sealed(text, TEXT), lambda seal: seal)
 
 
 def is_array_of_objects(text: Column) -> Column:
     """True for exactly one well-formed JSON array that holds nothing but objects."""
 
-    def is_sound(parsed: Column) -> Column:
-        sealed = _is_sealed(text, parsed, F.get(F.get(parsed, 1), 0)["seal"])
-        return sealed & or_false(F.forall(F.get(parsed, 0), F.isnotnull))
+    def is_sound(attempt: Column) -> Column:
+        intact = _is_intact(text, attempt, lambda seal: F.get(seal, 0)["seal"])
+        return intact & or_false(F.forall(F.get(attempt["values"], 1), F.isnotnull))
 
-    attempt = _parse_sealed(text, ArrayType(schema(seal=TEXT)), '[{"seal":', "}]")
-    return F.exists(F.array(attempt), is_sound)
+    parsed = _parse_sealed(text, ArrayType(schema(seal=TEXT)), '[{"seal":', "}]")
+    return F.exists(F.array(parsed), is_sound)
 
 
 def _tag_strings(text: Column) -> Column:

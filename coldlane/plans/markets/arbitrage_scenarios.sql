@@ -6,7 +6,9 @@ WITH dearer AS (
     UNION ALL
     (WITH market_price_data AS (FROM dearer) SELECT *, 2 FROM ${delayed_recommendations})
 )
-SELECT *, recommended_market_id IS DISTINCT FROM first_value(recommended_market_id) OVER (
-    PARTITION BY container_id ORDER BY delay_hours, freight_factor
-) AS market_changed
+SELECT container_id, delay_hours, freight_factor, spoilage_pct, risk_level, recommended_market_id,
+    recommended_market_profit,
+    recommended_market_id IS DISTINCT FROM first_value(recommended_market_id) OVER (
+        PARTITION BY container_id ORDER BY delay_hours, freight_factor
+    ) AS market_changed
 FROM scenarios

@@ -24,8 +24,9 @@ WITH spellings AS (
         ORDER BY edit_distance, suggested_name <> commodity_type, suggested_name
     ) = 1
 )
-SELECT *,
+SELECT commodity_type, readings,
     (commodity_type IN (SELECT commodity_type FROM spoilage_reference)) IS true AS has_profile,
     (commodity_type IN (SELECT commodity_type FROM commodity_prices)) IS true AS has_price,
-    (commodity_type IN (SELECT commodity_type FROM market_price_data)) IS true AS has_market
+    (commodity_type IN (SELECT commodity_type FROM market_price_data)) IS true AS has_market,
+    suggested_name, edit_distance
 FROM spellings LEFT JOIN suggestions USING (commodity_type)

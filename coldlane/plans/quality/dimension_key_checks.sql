@@ -12,10 +12,10 @@ WITH entries (table_name, first_key, second_key, is_incomplete, entry) AS (
         to_json(listed)
     FROM market_price_data listed
 )
-SELECT table_name, first_key, second_key, count(*) AS row_count,
-    count(DISTINCT entry) AS distinct_rows,
-    CASE WHEN is_incomplete THEN 'null_key' WHEN distinct_rows = 1 THEN 'repeated'
-        ELSE 'conflicting' END AS problem
+SELECT table_name, first_key, second_key,
+    CASE WHEN is_incomplete THEN 'null_key' WHEN count(DISTINCT entry) = 1 THEN 'repeated'
+        ELSE 'conflicting' END AS problem,
+    count(*) AS row_count, count(DISTINCT entry) AS distinct_rows
 FROM entries
 GROUP BY table_name, first_key, second_key, is_incomplete
 HAVING is_incomplete OR row_count > 1

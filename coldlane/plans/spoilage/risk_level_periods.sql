@@ -6,5 +6,7 @@ WITH changes AS (
     FROM ${spoilage_at_each_moment}
     QUALIFY risk_level IS DISTINCT FROM previous_risk_level
 )
-SELECT *, lead(valid_from) OVER (PARTITION BY container_id ORDER BY valid_from) AS valid_to
+SELECT container_id, valid_from,
+    lead(valid_from) OVER (PARTITION BY container_id ORDER BY valid_from) AS valid_to,
+    risk_level, previous_risk_level, entry_spoilage_pct
 FROM changes

@@ -33,8 +33,8 @@ def payload_text() -> Column:
 
 def with_json_fields(rows: DataFrame, text: Column) -> DataFrame:
     """Add `fields`: the nine values as text, or null unless `text` is exactly one JSON object."""
-    attempted = with_costly_column(rows, "fields", strict_json.parse_object(text, _AS_TEXT))
-    fields = strict_json.parsed_object(text, F.col("fields"), _AS_TEXT)
+    attempted = with_costly_column(rows, "fields", strict_json.attempt_object(text, _AS_TEXT))
+    fields = strict_json.object_fields(text, F.col("fields"), _AS_TEXT)
     return attempted.withColumn("fields", fields)
 
 

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldlane.functions.conversions import ISO_INSTANTS
+from coldlane.functions.conversions import CSV_QUOTING, ISO_INSTANTS
 from coldlane.schemas import READINGS
 from coldlane.sources.tables import replacing
 
-# RFC 4180 quoting, with white space kept and both null and empty text as an empty field.
+# White space is kept, and both null and empty text are an empty field.
 _CSV_DIALECT = {
+    **CSV_QUOTING,
     "header": "true",
-    "escape": '"',
     "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coldlane.functions.conversions import to_types
+from coldlane.functions.conversions import CSV_QUOTING, to_types
 from coldlane.functions.strict_json import is_array_of_objects
 from coldlane.operators.rows import with_costly_column
 from coldlane.schemas import READINGS, TEXT, schema
@@ -86,7 +86,7 @@ def import_csv(
     becomes null, and text keeps its white space.
     """
     layout = ", ".join(f"`{name}` string" for name in (*columns.names, "malformed"))
-    fields = F.from_csv("record", layout, {"escape": '"', "columnNameOfCorruptRecord": "malformed"})
+    fields = F.from_csv("record", layout, {**CSV_QUOTING, "columnNameOfCorruptRecord": "malformed"})
     separators = F.regexp_count(F.regexp_replace("record", _QUOTED_FIELD, ""), F.lit(","))
     is_parsable = (F.octet_length("record") < MAX_CSV_FIELDS) | (separators < len(columns))
     lines = records.where(_is_kind("csv"))

@@ -1,6 +1,7 @@
 """Small made-up rows and tables."""
 
 import json
+import random
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -75,6 +76,17 @@ def message(offset: int, content: dict | bytes | None, arrived_hours=0.0, partit
     return row(schemas.MESSAGES, offset, partition, at(arrived_hours), payload)
 
 
+def damaged_copies(sound: bytes) -> list[bytes]:
+    """Copies of a JSON text with a few bytes inserted, replaced or cut off at random."""
+    rng = random.Random(4)
+    payloads = []
+    for _ in range(5000):
+        start = rng.randrange(len(sound) + 1)
+        junk = bytes(rng.choices(b'{}[]",:\\ \n\t0-.e/\'\x00\xc3\xa9', k=rng.randrange(3)))
+        payloads.append(sound[:start] + junk + sound[start + rng.choice([0, 1, 2, 99]) :])
+    return payloads
+
+
 def _arrow(rows: list[dict], columns: StructType) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(columns))
 

@@ -8,7 +8,7 @@ from coldlane import schemas
 from coldlane.operators.delivery import message_schema_drift
 from coldlane.sources import codec
 from coldlane.sources.topic import Topic, as_messages
-from tests.builders import HARD_TO_WRITE, NOTHING, at, message, reading, table
+from tests.builders import HARD_TO_WRITE, NOTHING, at, damaged_copies, message, reading, table
 from tests.compare import assert_same_rows, records, tuples
 
 
@@ -32,6 +32,23 @@ def test_each_unreadable_message_is_rejected_for_its_first_reason(spark):
     assert records(codec.accepted_readings(decoded)) == [NOTHING]
 
 
+def test_randomly_damaged_messages_are_judged_like_pythons_parser_does(spark):
+    def verdict(payload):
+        try:
+            parsed = json.loads(payload.decode(), parse_constant=int)
+        except UnicodeDecodeError:
+            return "not_utf8"
+        except ValueError:
+            return "not_json" if payload else "empty"
+        return None if isinstance(parsed, dict) else "not_object"
+
+    sound = rb'{"reading_id": "a\"\u00e9", "x": [1.5e3, {"y": null}], "anomaly": true}'
+    payloads = damaged_copies(sound)
+    rejected = codec.rejections(codec.decode_messages(messages(spark, payloads)))
+    expected = [(offset, reason) for offset, reason in enumerate(map(verdict, payloads)) if reason]
+    assert tuples(rejected, "message_offset", "reason") == expected
+
+
 def test_a_live_devices_message_is_read_on_its_own_clock(spark):
     sent = {
         "timestamp": "2024-03-01 10:00:00",

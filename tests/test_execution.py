@@ -88,7 +88,7 @@ def test_looking_up_days_of_history_prunes_partitions_or_row_groups(spark, awkwa
 def test_decoding_stays_in_the_jvm_and_parses_each_message_once(data):
     plan = plan_of(decode_readings(data.table("sensor_messages")), "formatted")
     assert "Python" not in plan and "Exchange" not in plan
-    assert plan.count("from_json(ArrayType") == 1
+    assert plan.count("from_json(StructField(values") == 1
 
 
 def test_tracks_of_an_even_fleet_take_one_shuffle(spark, tmp_path):

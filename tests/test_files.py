@@ -1,6 +1,8 @@
 """Importing and exporting files, and the SQL database. The damaged files are made up."""
 
+import csv
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -11,7 +13,7 @@ from coldlane.sources import exports, files
 from coldlane.sources.dataset import Dataset
 from coldlane.sources.price_lists import load_price_lists
 from coldlane.sources.warehouse import WarehouseTable
-from tests.builders import HARD_TO_WRITE, reading, table
+from tests.builders import HARD_TO_WRITE, damaged_copies, reading, table
 from tests.compare import assert_same_rows, records, tuples
 
 
@@ -41,6 +43,33 @@ def test_an_array_file_with_anything_but_objects_is_rejected_whole(spark):
     assert imported.rows.count() == 1
 
 
+def test_randomly_damaged_array_files_are_judged_like_pythons_parser_does(spark):
+    def objects_in(text):
+        try:
+            parsed = json.loads(text)
+        except ValueError:
+            return 0
+        is_sound = isinstance(parsed, list) and all(isinstance(each, dict) for each in parsed)
+        return len(parsed) if is_sound else 0
+
+    sound = b'[{"seal": "a", "x": [1]}, {}, {"reading_id": "b"}]'
+    texts = {f"{no}.json": each.decode("latin-1") for no, each in enumerate(damaged_copies(sound))}
+    stored = spark.createDataFrame(list(texts.items()), schemas.PRICE_FILES)
+    counts = files.import_json(files.split_records(stored)).rows.groupBy("file_name").count()
+    expected = {name: count for name, text in texts.items() if (count := objects_in(text))}
+    assert dict(tuples(counts)) == expected
+
+
+def test_random_text_from_another_csv_writer_is_imported_unchanged(spark, tmp_path):
+    rng = random.Random(4)
+    names = ("".join(rng.choices(' ,"\\\t#aé', k=rng.randint(1, 5))) for _ in range(3000))
+    rows = [(name, float(price)) for price, name in enumerate(names)]
+    with open(tmp_path / "prices.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([("name", "price"), *rows])
+    prices = files.read_dimension(spark, str(tmp_path), schemas.COMMODITY_PRICES)
+    assert tuples(prices) == sorted(rows)
+
+
 def test_huge_lines_are_read_whole_and_stop_nothing(spark, tmp_path):
     commas = "," * 50_000
     (tmp_path / "prices.csv").write_text(f'name,price\n{commas}\n"{commas}",1\n')
@@ -78,6 +107,14 @@ def test_a_csv_export_reads_back_with_empty_text_as_null(spark, tmp_path):
     assert any("+00:00,,Dairy," in text for text in texts)
 
 
+def test_random_text_survives_a_csv_export(spark, tmp_path):
+    rng = random.Random(4)
+    texts = ("".join(rng.choices(' ,"\\\r\n\t#a\0', k=rng.randint(1, 5))) for _ in range(3000))
+    rows = [reading(text, number) for number, text in enumerate(texts)]
+    exports.write_readings_csv(table(spark, rows), str(tmp_path))
+    assert_same_rows(exports.read_readings_csv(spark, str(tmp_path)), rows)
+
+
 def test_a_json_export_reads_back_unchanged(spark, tmp_path):
     rows = [*HARD_TO_WRITE, reading("")]
     for _ in range(2):

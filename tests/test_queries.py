@@ -19,7 +19,9 @@ def test_query_agrees_with_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     expected = run_sql(name, data_dir)
     assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    result = QUERIES[name](spark, data_dir)
+    assert result.columns == expected.column_names
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
