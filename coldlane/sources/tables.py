@@ -90,14 +90,14 @@ def days_of(rows: DataFrame, day: Column | str) -> set[str | None]:
     return {row[0] for row in rows.select(column(day).cast(TEXT)).distinct().collect()}
 
 
-def on_days(readings: DataFrame, days: Days) -> DataFrame:
-    """The readings of some UTC days, by a filter that reaches the scan.
+def on_days(rows: DataFrame, days: Days) -> DataFrame:
+    """The rows of some UTC days, by a filter that reaches the scan.
 
     It prunes by the `day` partition column if there is one, and else by timestamp statistics.
     """
 
     def condition(day: str | None) -> str:
-        if DAY in readings.columns:
+        if DAY in rows.columns:
             return f"{DAY} = DATE '{day}'" if day else f"{DAY} IS NULL"
         if day is None:
             return "timestamp IS NULL"
@@ -107,7 +107,7 @@ def on_days(readings: DataFrame, days: Days) -> DataFrame:
             return f"unix_micros(timestamp) BETWEEN unix_micros({start}) AND unix_micros({end})"
         return f"timestamp >= {start} AND timestamp <= {end}"
 
-    return readings.where(" OR ".join(map(condition, days)) or "false")
+    return rows.where(" OR ".join(map(condition, days)) or "false")
 
 
 def _folder(day: str | None) -> str:
@@ -183,13 +183,19 @@ class AppendTable(_DailyTable):
         self.append(rows, HISTORY_BATCH)
 
 
+@dataclass(frozen=True)
 class UpsertTable(_DailyTable):
     """A table whose rows are inserted, updated and removed by rewriting the days that hold them.
 
     The rewritten days are staged in full before the table is touched. If a job stops while it
     publishes them, the next upsert finishes that first, so no row is lost or counted twice.
+
+    Set `compare_rows` where a key has rows on many days and most come back as they were. Only
+    the days that really differ are then rewritten, at the price of a shuffle of the keys' rows.
     """
 
+    compare_rows: bool = False
+
     def upsert(self, keys: DataFrame, replacement: Replacement, batch: str) -> None:
         """Swap the stored rows that match a row of `keys` for `replacement(those rows)`.
 
@@ -218,9 +224,13 @@ class UpsertTable(_DailyTable):
         searched = days_of(keys, self._day()) if self.dated_by in keys.columns else None
         old = matching(self.read(searched), keys, keys.columns)
         with cached(self._dated(replacement(old))) as new:
-            days = days_of(new.unionByName(self._dated(old)), DAY)
+            came, went = new, self._dated(old)
+            if self.compare_rows:
+                came, went = came.exceptAll(went), went.exceptAll(came)
+            days = days_of(came.union(went), DAY)
             others = self._dated(not_matching(self.read(days), keys, keys.columns))
-            new.unionByName(others).write.mode("overwrite").parquet(f"{self.path}/{_STAGED}")
+            staged = on_days(new, days).unionByName(others)
+            staged.write.mode("overwrite").parquet(f"{self.path}/{_STAGED}")
         self._inside(f"{_STAGED}/_days").write(" ".join(map(_folder, days)))
         self._inside(f"{_STAGED}/_batch/{batch}").write()
 

@@ -89,7 +89,9 @@ class ExcursionSessions(StreamJob):
     ):
         super().__init__(spark, folder)
         self.profiles, self.max_pause_hours = profiles, max_pause_hours
-        self.sessions = UpsertTable(spark, self.table_path(), SESSIONS, dated_by="end_ts")
+        self.sessions = UpsertTable(
+            spark, self.table_path(), SESSIONS, dated_by="end_ts", compare_rows=True
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Each out-of-band reading as a session of its own."""

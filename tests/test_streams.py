@@ -153,6 +153,15 @@ def test_a_late_reading_fuses_two_sessions(spark, tmp_path):
     assert tuples(job.catch_up(feed.send(reading("A", 24, 0)))) == [("A", at(20), at(28), 3, 3)]
 
 
+def test_a_new_session_leaves_the_days_of_older_ones_alone(spark, tmp_path):
+    feed = Feed(spark, tmp_path, schemas.READINGS)
+    job = alerts.ExcursionSessions(spark, str(tmp_path), table(spark, [DAIRY], schemas.PROFILES))
+    job.catch_up(feed.send(reading("A", 0, 5)))
+    (first_day,) = tmp_path.glob("excursion_sessions.parquet/day=*/*.parquet")
+    assert job.catch_up(feed.send(reading("A", 50, 5))).count() == 2
+    assert first_day.exists()
+
+
 def test_a_container_is_listed_only_while_it_is_silent(spark, tmp_path):
     feed = Feed(spark, tmp_path, schemas.MESSAGES)
     job = alerts.SilentContainers(spark, str(tmp_path))
