@@ -42,25 +42,20 @@ def document_key() -> list[Column]:
     return [order.alias(KEY[0]), F.xxhash64(F.coalesce("text", F.lit(""))).alias(KEY[1])]
 
 
-def with_findings(
-    documents: DataFrame,
-    findings: DataFrame,
-    columns: dict[str, Column] | None = None,
-    keep: Column | None = None,
-) -> DataFrame:
-    """Set `columns` in the documents and `keep` some of them, by what was found out about them.
-
-    `findings` has at most one row per `KEY`. The expressions see its columns and `text`, but no
-    other column of the documents, whose names therefore cannot clash.
-    """
-    columns = columns or {}
+def _keyed(documents: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The documents with `KEY` and `text`, and their own columns under names that cannot clash."""
     carried = [f"carried_{place}" for place in range(len(documents.columns))]
     rows = documents.select("*", *document_key(), F.make_valid_utf8("text"))
-    rows = rows.toDF(*carried, *KEY, "text").join(findings, KEY, "left")
-    if keep is not None:
-        rows = rows.where(keep)
+    return rows.toDF(*carried, *KEY, "text"), carried
+
+
+def with_findings(
+    documents: DataFrame, findings: DataFrame, columns: dict[str, Column]
+) -> DataFrame:
+    """Set `columns` from `text` and from `findings`, which has at most one row per `KEY`."""
+    rows, carried = _keyed(documents)
     present = [name.lower() for name in documents.columns]
-    return rows.select(
+    return rows.join(findings, KEY, "left").select(
         *(
             columns.get(name.lower(), F.col(source)).alias(name)
             for name, source in zip(documents.columns, carried)
@@ -69,6 +64,13 @@ def with_findings(
     )
 
 
+def keep_documents(documents: DataFrame, keys: DataFrame, once: bool = False) -> DataFrame:
+    """The rows whose `KEY` is among `keys`; with `once`, only one row of each such document."""
+    rows, carried = _keyed(documents)
+    rows = rows.drop("text").join(keys, KEY, "semi")
+    return (rows.dropDuplicates(KEY) if once else rows).select(*carried).toDF(*documents.columns)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, even if `body` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -113,7 +115,8 @@ def map_texts(rows: DataFrame, function: Callable[[Batches], Batches], schema: s
 def with_total_before(rows: DataFrame, order: list[str], amount: Column, name: str) -> DataFrame:
     """Add the sum of `amount` over all earlier rows, without bringing the rows into one task."""
     count = shuffle_partitions(rows.sparkSession)
-    parts = settle(rows.repartitionByRange(count, *order).withColumn("_part", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(count, *order)
+    parts = settle(in_ranges.withColumn("_part", F.spark_partition_id()))
     totals = dict(parts.groupBy("_part").agg(F.sum(amount)).collect())
     bases = [0, *accumulate(totals.get(part, 0) for part in range(count))]
     so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

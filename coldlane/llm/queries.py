@@ -4,9 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldlane.llm.bpe import decode_ids, encode_texts
-from coldlane.llm.corpus import read_documents
+from coldlane.llm.corpus import read_documents, read_labels
+from coldlane.llm.licenses import scan_licenses
+from coldlane.llm.line_templates import drop_recurring_lines
+from coldlane.llm.near_duplicates import near_duplicate_groups
 from coldlane.llm.packing import cut_pieces, pack_pieces
+from coldlane.llm.quality import COUNTS, judge_quality
+from coldlane.llm.repeats import remove_repeats
+from coldlane.llm.shingles import Similarity
 from coldlane.llm.token_store import read_token_store, write_token_store
+from coldlane.llm.toxicity import fit_toxicity, score_toxicity
 from coldlane.session import work_folder
 
 
@@ -14,6 +21,60 @@ def _ids_crc32() -> Column:
     return F.crc32("ids").alias("ids_crc32")
 
 
+def template_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines whose template recurs across the corpus."""
+    cleaned = drop_recurring_lines(read_documents(spark, data_dir))
+    n_dropped = F.size("dropped_lines").cast("long").alias("n_dropped")
+    return cleaned.select("doc_id", "n_lines", n_dropped, "text")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of what is left."""
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and where it names the four base families."""
+    base = F.col("base_detections")
+    return scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).cast("long").alias("first_word"),
+        F.array_max(base["start"]).cast("long").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 85% Jaccard similarity between five-word shingles."""
+    return near_duplicate_groups(read_documents(spark, data_dir), Similarity(min_percent=85))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether it passes the thresholds of its language and source."""
+    judged = judge_quality(read_documents(spark, data_dir))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", failed_rules)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that saw no label of the `held_out` fifth."""
+    documents = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    model = fit_toxicity(documents, read_labels(spark, data_dir).where(~held_out))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text they decode to."""
     decoded = decode_ids(encode_texts(read_documents(spark, data_dir)))
