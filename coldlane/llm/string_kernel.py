@@ -105,7 +105,7 @@ class Landmarks:
         return self.kernel(words) @ self._whitening
 
     def machine(self, weights: np.ndarray, bias: float) -> "KernelMachine":
-        """The function `embed(word) · weights + bias`, at a cost that no longer counts landmarks."""
+        """The function `embed(word) · weights + bias`, as cheap for many landmarks as for few."""
         contributions = (self._whitening @ weights)[self._owners] * self._values
         edges = run_offsets(self._features)[:-1]
         return KernelMachine(self._features[edges], np.add.reduceat(contributions, edges), bias)

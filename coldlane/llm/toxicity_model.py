@@ -40,6 +40,7 @@ _SUSPECT = 10.0
 _STEM_LENGTHS = (4, 5, 6, 7, _WINDOW)
 _MINING_ROUNDS = 3
 _CLEAN_WORDS_PER_ROUND = 1000
+_DISGUISED_WORDS = 128
 _SVM_COST = 2.0
 
 
@@ -55,7 +56,8 @@ def plain_words(texts: pa.Array) -> Words:
         _SPELLED_OUT.sub(lambda letters: letters[0].replace(" ", ""), text)
         for text in python_values(texts.filter(spaced))
     ]
-    tokens = split_words(*flatten(pc.replace_with_mask(texts, spaced, pa.array(joined, texts.type))))
+    texts = pc.replace_with_mask(texts, spaced, pa.array(joined, texts.type))
+    tokens = split_words(*flatten(texts))
     lowered = pc.utf8_lower(tokens.spellings.cast(pa.string()))
     letters = pc.replace_substring_regex(lowered, r"[^\pL]+", "")
     is_long = pc.utf8_length(letters).to_numpy() > _WINDOW
@@ -189,18 +191,25 @@ class _Examples:
             surprises.append(np.where(rate > (1 + share) / 2, surprise, 0)[stems])
         return np.where(surprises[-1] > 0, np.max(surprises, axis=0), 0)
 
-    def witnesses(self, scores: np.ndarray, enough: float) -> np.ndarray:
-        """For how many toxic sentences each word stands, as the one that scores highest.
+    def witnesses(self) -> np.ndarray:
+        """For how many toxic sentences each word stands, as their most suspect one.
 
-        A sentence of a toxic text is toxic if it scores `enough` or is the text's worst.
+        A sentence of a toxic text is toxic if it has a suspect word. Less will do for the text's
+        worst sentence, but not nothing: a text without any sign is taken to be mislabelled.
         """
-        values = scores.astype(np.float32)[self.ids]
+        values = self.suspicion().astype(np.float32)[self.ids]
 
         def is_best(offsets: np.ndarray) -> np.ndarray:
             return values == np.repeat(_largest(values, offsets, -np.inf), np.diff(offsets))
 
-        is_toxic = self.in_toxic_text & ((values >= enough) | is_best(self.text_offsets))
-        return self.count(is_toxic & is_best(self.sentence_offsets))
+        enough = min(_SUSPECT, values.max())
+        is_toxic = values >= np.where(is_best(self.text_offsets), enough / 2, enough)
+        return self.count(self.in_toxic_text & is_toxic & is_best(self.sentence_offsets))
+
+
+def _disguises(word: str) -> list[str]:
+    """The word with a foreign character inserted at each place in turn."""
+    return [f"{word[:place]}*{word[place:]}" for place in range(1, len(word))]
 
 
 def _top(scores: np.ndarray, eligible: np.ndarray, count: int) -> np.ndarray:
@@ -213,8 +222,8 @@ def fit_model(
 ) -> ToxicityModel:
     """Fit on (text, toxic), where each clean text stands for `clean_weight` of them.
 
-    The first witnesses are the words that favour toxic texts. Each round then fits the machine to
-    the witnesses and the words of clean sentences that scored highest so far; both also supply the
+    Each round fits the machine to the witnesses of the toxic sentences, also with characters
+    inserted, and to the words of clean sentences that have scored highest so far. Both supply the
     landmarks. Without texts of both classes, the model scores everything 0.
     """
     examples = _Examples(labelled)
@@ -224,10 +233,13 @@ def fit_model(
     words = examples.spellings.to_numpy(zero_copy_only=False)
     is_word = words != ""
     in_clean = examples.count(~examples.in_toxic_text) * is_word
-    witnessed = examples.witnesses(examples.suspicion(), _SUSPECT) * is_word
+    witnessed = examples.witnesses() * is_word
     if not (witnessed.any() and in_clean.any()):
         return ToxicityModel()
     offending = _top(witnessed, witnessed > 0, 4 * landmarks)
+    positives = {words[word]: np.sqrt(witnessed[word]) for word in offending}
+    for word in words[offending[:_DISGUISED_WORDS]]:
+        positives |= dict.fromkeys(_disguises(word), positives[word] / len(word))
     hardness, harmless = np.full(len(words), -np.inf), np.zeros(len(words), bool)
     margins = in_clean
     for _ in range(1 + _MINING_ROUNDS):
@@ -235,10 +247,10 @@ def fit_model(
         anchors = offending[: landmarks // 2]
         anchors = np.union1d(anchors, _top(hardness, harmless, landmarks - len(anchors)))
         basis = Landmarks(words[anchors])
-        chosen = np.append(offending, np.flatnonzero(harmless))
-        signs = np.where(np.arange(len(chosen)) < len(offending), 1.0, -1.0)
-        costs = _SVM_COST * np.sqrt(np.append(witnessed[offending], in_clean[harmless]))
-        machine = basis.machine(*fit_svm(basis.embed(words[chosen]), signs, costs))
+        points = basis.embed([*positives, *words[harmless]])
+        signs = np.where(np.arange(len(points)) < len(positives), 1.0, -1.0)
+        costs = _SVM_COST * np.append([*positives.values()], np.sqrt(in_clean[harmless]))
+        machine = basis.machine(*fit_svm(points, signs, costs))
         margins = machine.margins(words)
         hardness = np.maximum(hardness, margins)
     evidence = _evidence(margins, examples.ids, examples.text_offsets)
