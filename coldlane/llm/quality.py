@@ -57,7 +57,8 @@ RULES = (
     Rule("symbols", "n_symbols", "n_words", 0.03),
     Rule("capitals", "n_capitals", "word_chars", 0.05),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.12),
-    Rule("repeated_words", "n_repeat_words", "n_words", 0.12),
+    # Long texts repeat three-word runs by chance, so this rule is the most lenient.
+    Rule("repeated_words", "n_repeat_words", "n_words", 0.15),
 )
 
 
