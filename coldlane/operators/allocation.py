@@ -1,17 +1,14 @@
 """Spreading the fleet over the markets, which cannot all take everything at the listed price."""
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldlane.functions.numeric import finite, or_false, or_zero
-from coldlane.operators.sequences import Running, Sequences
-from coldlane.session import checkpoint
-
-# A commodity with more offers than this is too large to be placed by one task.
-MAX_OFFERS_PER_TASK = 500_000
+from coldlane.session import checkpoint, shuffle_partitions
+from coldlane.sources.tables import cached
 
 _OFFER = ("container_id", "commodity_type", "market_id", "profit")
+_MARKET = ["commodity_type", "market_id"]
 
 
 def market_offers(candidates: DataFrame) -> DataFrame:
@@ -24,60 +21,49 @@ def market_offers(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _accept_in_order(offers: DataFrame) -> DataFrame:
-    """Walk each commodity's offers from the best down. Only for commodities of a checked size."""
+def _in_order(offers: DataFrame) -> DataFrame:
+    """Give each offer its `turn`, best first, and the `slice` of similar size that this lies in."""
+    order = "commodity_type", F.desc("profit"), "container_id", "market_id"
+    ranges = offers.repartitionByRange(shuffle_partitions(offers.sparkSession), *order)
+    numbers = {"turn": F.monotonically_increasing_id(), "slice": F.spark_partition_id()}
+    return checkpoint(ranges.sortWithinPartitions(*order).withColumns(numbers))
 
-    def walk(group: pd.DataFrame) -> pd.DataFrame:
-        ranked = group.sort_values(
-            ["profit", "container_id", "market_id"], ascending=[False, True, True]
-        )
-        room = dict(zip(ranked["market_id"], ranked["room"]))
-        placed = {}
-        for row, container, market in ranked[["container_id", "market_id"]].itertuples():
-            if room[market] and container not in placed:
-                placed[container] = row
-                room[market] -= 1
-        return ranked.loc[list(placed.values())]
 
-    return offers.groupBy("commodity_type").applyInPandas(walk, offers.schema).select(*_OFFER)
+def _queued(bids: DataFrame) -> DataFrame:
+    """Add each bid's `place` at its market, slice by slice, as all may want the same market."""
+    part = [*_MARKET, "slice"]
+    ahead = F.sum("count").over(Window.partitionBy(*_MARKET).orderBy("slice")) - F.col("count")
+    slices = bids.groupBy(part).count().select(*part, ahead.alias("ahead"))
+    place = F.col("ahead") + F.row_number().over(Window.partitionBy(part).orderBy("turn"))
+    return bids.join(slices, part).select(*bids.columns, place.alias("place"))
 
 
-def _accept_by_cutoffs(offers: DataFrame) -> DataFrame:
-    """The same offers as `_accept_in_order` accepts, found in parallel.
+def _accepted(offers: DataFrame) -> DataFrame:
+    """The offers that are accepted when each is taken in its turn, found in parallel.
 
-    Every container bids with its best offer that beats the market's cutoff, and an overfull
-    market moves its cutoff to the first bid it has no room for. This is deferred acceptance
-    (Gale and Shapley, 1962). Both sides rank offers alike, so the stable outcome is unique and
-    equals the greedy one. Each pass settles at least one more market of every commodity.
+    A market holds its best bids and turns the rest away. Only those containers bid again, each
+    with its best offer that a market would still hold. This is deferred acceptance (Gale and
+    Shapley, 1962). Both sides rank offers alike, so the outcome is unique and the greedy one.
     """
-    market = ["commodity_type", "market_id"]
-    bid = F.struct((-F.col("profit")).alias("loss"), "container_id", "market_id")
-    bids = offers.withColumn("bid", bid)
-    cutoffs = bids.select(*market, F.col("bid").alias("cutoff")).where(F.lit(False))
+    open_offers, held = offers, offers.where(F.lit(False))
+    best = F.min("turn").over(Window.partitionBy("container_id"))
     while True:
-        chosen = checkpoint(
-            bids.join(cutoffs, market, "left")
-            .where(~or_false(F.col("bid") >= F.col("cutoff")))
-            .groupBy("container_id", "commodity_type", "room")
-            .agg(F.min("bid").alias("bid"))
-            .select("commodity_type", "room", "bid", "bid.*")
-        )
-        queues = Sequences.of(chosen, [*market, "room"], ["bid"]).with_running(
-            place=Running(F.sum, F.lit(1))
-        )
-        turned_away = checkpoint(
-            queues.rows.where(F.col("place") == F.col("room") + 1).select(*market, "bid")
-        )
-        if turned_away.isEmpty():
-            return chosen.withColumn("profit", -F.col("loss")).select(*_OFFER)
-        cutoffs = checkpoint(
-            cutoffs.union(turned_away).groupBy(*market).agg(F.min("cutoff").alias("cutoff"))
+        bids = open_offers.withColumn("best", best).where("turn = best").select(*offers.columns)
+        with cached(held.union(bids)) as standing:
+            queues = checkpoint(_queued(standing))
+        displaced = queues.where("place > room").select("container_id")
+        held = queues.where("place <= room").drop("place")
+        if displaced.isEmpty():
+            return held
+        cutoffs = queues.where("place = room").select(*_MARKET, F.col("turn").alias("cutoff"))
+        open_offers = (
+            offers.join(displaced, "container_id", "left_semi")
+            .join(cutoffs, _MARKET, "left")
+            .where(~or_false(F.col("turn") > F.col("cutoff")))
         )
 
 
-def capacity_allocation(
-    candidates: DataFrame, room_factor: float = 2, max_offers_per_task: int = MAX_OFFERS_PER_TASK
-) -> DataFrame:
+def capacity_allocation(candidates: DataFrame, room_factor: float = 2) -> DataFrame:
     """Place containers greedily by profit when a market takes only so many of a commodity.
 
     A market has room for `room_factor` times an even share of the commodity's containers.
@@ -86,20 +72,17 @@ def capacity_allocation(
     offers = checkpoint(market_offers(candidates))
     best = offers.groupBy("container_id", "commodity_type").agg(F.max("profit").alias("best"))
     containers = best.groupBy("commodity_type").agg(F.count("*").alias("containers"))
-    sizes = checkpoint(
+    room = F.ceil(room_factor * F.col("containers") / F.col("markets")).alias("room")
+    rooms = checkpoint(
         offers.groupBy("commodity_type")
-        .agg(F.count_distinct("market_id").alias("markets"), F.count("*").alias("offers"))
+        .agg(F.count_distinct("market_id").alias("markets"))
         .join(containers, "commodity_type")
-        .withColumn("room", F.ceil(room_factor * F.col("containers") / F.col("markets")))
+        .select("commodity_type", room)
     )
-
-    def with_room(commodities: DataFrame) -> DataFrame:
-        return offers.join(commodities.select("commodity_type", "room"), "commodity_type")
-
-    fits_a_task = F.col("offers") <= max_offers_per_task
-    accepted = _accept_in_order(with_room(sizes.where(fits_a_task)))
-    if not sizes.where(~fits_a_task).isEmpty():
-        accepted = accepted.union(_accept_by_cutoffs(with_room(sizes.where(~fits_a_task))))
+    ordered = _in_order(offers.join(rooms.where("room > 0"), "commodity_type"))
+    tasks = shuffle_partitions(offers.sparkSession)
+    with cached(ordered.repartition(tasks, "container_id")) as by_container:
+        accepted = _accepted(by_container)
     forgone = F.round(F.col("best") - or_zero("profit"), 2)
     placed = best.join(accepted, ["container_id", "commodity_type"], "left")
     return placed.select(*_OFFER, forgone.alias("forgone_profit"))

@@ -34,7 +34,7 @@ RANKING_COLUMNS = (
     "profit",
 )
 
-# A container should have one metadata row. Up to this many are ranked in a plain window.
+# A container should have one metadata row. One with more than this is ranked in slices.
 MAX_LOADS_PER_WINDOW = 100
 
 
@@ -178,12 +178,13 @@ def market_ranking(spoilage: DataFrame, metadata: DataFrame, markets: DataFrame)
     """Every candidate of every container with its rank, so that a choice can be audited.
 
     Repeated metadata and market rows multiply here, as they would in a plain join.
+    A container with a flood of them is spread over all tasks, which costs the others nothing.
     """
-    sizes = metadata.dropna(subset="container_id").groupBy("container_id").count()
-    if sizes.where(F.col("count") > MAX_LOADS_PER_WINDOW).isEmpty():
-        ranked = rank_markets(priced_candidates(spoilage, metadata, markets))
-    else:
-        tasks = shuffle_partitions(spoilage.sparkSession)
-        loads = checkpoint(spoilage.join(metadata, "container_id").repartition(tasks))
-        ranked = _rank_crowded_markets(price_candidates(candidate_markets(loads, markets)))
-    return ranked.select(*RANKING_COLUMNS)
+    sizes = metadata.groupBy("container_id").agg(F.count("*").alias("loads"))
+    fleet = checkpoint(spoilage.join(sizes, "container_id"))
+    is_crowded = F.col("loads") > MAX_LOADS_PER_WINDOW
+    usual = rank_markets(priced_candidates(fleet.where(~is_crowded), metadata, markets))
+    floods = fleet.where(is_crowded).join(metadata, "container_id")
+    loads = checkpoint(floods.repartition(shuffle_partitions(spoilage.sparkSession)))
+    crowded = _rank_crowded_markets(price_candidates(candidate_markets(loads, markets)))
+    return usual.select(*RANKING_COLUMNS).union(crowded.select(*RANKING_COLUMNS))

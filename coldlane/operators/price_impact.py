@@ -8,23 +8,25 @@ Two loads at one market cost each other the same amount, which makes this a pote
 (Monderer and Shapley, 1996): letting containers switch while they gain must come to rest.
 """
 
-from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldlane.functions.numeric import is_finite, or_zero, safe_divide
 from coldlane.operators.arbitrage import preference
 from coldlane.session import checkpoint, shipped, shuffle_partitions
+from coldlane.sources.tables import cached
 
 CONTAINERS_PER_SHARD = 8_000
 
-# A container moves for a cent. Where every move costs another pass over all shards, it moves
-# only for a thousandth of its best listed profit more.
+# The allocation is settled when no container gains more than a cent by switching.
 MIN_GAIN = 0.01
-MIN_GAIN_SHARE_IF_SHARDED = 0.001
+
+# A shard's containers are picked from this many parts of it first, so that no task sees them all.
+_PARTS_PER_SHARD = 256
 
 _MARKET = ["commodity_type", "market_id"]
 _SHARD = ["commodity_type", "shard"]
@@ -48,7 +50,7 @@ def _let_containers_switch(shard: pd.DataFrame) -> pd.DataFrame:
     slope[column], supply[column] = shard["price_slope"], shard["supply"]
     shards = shard["shards"].iloc[0]
     weight = units * shards
-    min_gain = MIN_GAIN + (shards > 1) * MIN_GAIN_SHARE_IF_SHARDED * listed.max(axis=1)
+    min_gain = MIN_GAIN / 2
     was_chosen = shard["chosen"].to_numpy()
     choice = np.full(shape[0], unsold)
     choice[row[was_chosen]] = column[was_chosen]
@@ -67,12 +69,12 @@ def _let_containers_switch(shard: pd.DataFrame) -> pd.DataFrame:
         for container in restless:
             options = profits(container)
             here, there = choice[container], options.argmax()
-            if options[there] > options[here] + min_gain[container]:
+            if options[there] > options[here] + min_gain:
                 supply[here] -= weight[container, here]
                 supply[there] += weight[container, there]
                 choice[container] = there
     chosen = choice[row] == column
-    return shard.assign(chosen=chosen, moved=chosen != was_chosen)
+    return shard.assign(chosen=chosen)[chosen != was_chosen]
 
 
 def _offers(candidates: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ def _offers(candidates: DataFrame) -> DataFrame:
 
 
 def _with_demand(offers: DataFrame, price_drop: float, containers_per_shard: int) -> DataFrame:
-    """Add the slope of each market's demand line, and deal the containers into shards."""
+    """Add the slope of each market's demand line, and how many `shards` its fleet fills."""
     cargo = (
         offers.groupBy("container_id", "commodity_type")
         .agg(F.max("quantity_units").alias("units"))
@@ -118,33 +120,81 @@ def _with_demand(offers: DataFrame, price_drop: float, containers_per_shard: int
             F.ceil(F.col("containers") / containers_per_shard).alias("shards"),
         )
     )
-    shard = F.pmod(F.xxhash64("container_id"), F.col("shards"))
-    return offers.join(demand, _MARKET).withColumn("shard", shard)
+    return offers.join(demand, _MARKET)
 
 
-def _with_supply(offers: DataFrame) -> DataFrame:
-    """Set `supply` to the units that the chosen offers divert to each market."""
-    supply = offers.where("chosen").groupBy(*_MARKET).agg(F.sum("diverted_units").alias("supply"))
-    return offers.drop("supply").join(supply, _MARKET, "left").fillna(0.0, "supply")
+def _standing(offers: DataFrame, sales: DataFrame) -> DataFrame:
+    """Mark the offers that are `chosen`, and add the `supply` that those divert to each market."""
+    supply = sales.groupBy(*_MARKET).agg(F.sum("diverted_units").alias("supply"))
+    # There is a row per market at most. As a local table its size is known, so Spark broadcasts
+    # it when it is small enough, and the offers stay where they are.
+    supply = offers.sparkSession.createDataFrame(supply.toArrow())
+    choices = sales.select("container_id", F.col("market_id").alias("choice"))
+    return (
+        offers.join(choices, "container_id", "left")
+        .join(supply, _MARKET, "left")
+        .withColumns({"chosen": F.equal_null("market_id", "choice"), "supply": or_zero("supply")})
+        .drop("choice")
+    )
 
 
-def _settle(offers: DataFrame) -> DataFrame:
-    """Mark the offers that are `chosen` once no shard wants to move, and the final `supply`."""
-    unsettled = offers.withColumns(
-        {"chosen": F.lit(False), "moved": F.lit(False), "supply": F.lit(0.0)}
-    )
-    settled = []
-    while True:
-        shards = unsettled.repartition(shuffle_partitions(offers.sparkSession), *_SHARD)
-        outcome = checkpoint(
-            shards.groupBy(_SHARD).applyInPandas(shipped(_let_containers_switch), shards.schema)
-        )
-        unforeseen = outcome.where(F.col("moved") & (F.col("shards") > 1))
-        moving = unforeseen.select("commodity_type").distinct()
-        if moving.isEmpty():
-            return _with_supply(reduce(DataFrame.unionByName, settled, outcome))
-        settled.append(outcome.join(moving, "commodity_type", "left_anti"))
-        unsettled = _with_supply(outcome.join(moving, "commodity_type", "left_semi"))
+def _price_fall() -> Column:
+    """How far below its list a market's price is, or would be, with this container there."""
+    supply = F.col("supply") + F.when(F.col("chosen"), 0.0).otherwise(F.col("diverted_units"))
+    return F.when(F.col("is_origin"), 0.0).otherwise(F.col("price_slope") * supply)
+
+
+def _profit() -> Column:
+    return F.col("listed_profit") - F.col("diverted_units") * _price_fall()
+
+
+def _gains(standing: DataFrame) -> DataFrame:
+    """What each container would `gain`, at the true supply, by its best other option."""
+    chosen = F.col("chosen")
+    other = F.max(F.when(chosen, 0.0).otherwise(_profit()))
+    gain = other - or_zero(F.max(F.when(chosen, _profit())))
+    containers = standing.groupBy("container_id", "commodity_type", "shards")
+    return containers.agg(gain.alias("gain"), F.max("quantity_units").alias("units"))
+
+
+def _nearest_to_switching(gains: DataFrame, halvings: int, containers_per_shard: int) -> DataFrame:
+    """Fill the shards of unsettled commodities with those who gain, then those who may soon."""
+    restless = F.col("gain") > MIN_GAIN
+    unsettled = gains.where(restless).select("commodity_type").distinct()
+    shards = F.greatest(F.ceil(F.col("shards") * 0.5**halvings), F.lit(1))
+    dealt = gains.join(unsettled, "commodity_type", "left_semi").withColumn("shards", shards)
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("container_id", F.lit(halvings)), "shards"))
+    urgency = restless.desc(), (F.col("gain") / F.col("units")).desc(), "container_id"
+    for group in ([*_SHARD, F.pmod(F.hash("container_id"), _PARTS_PER_SHARD)], _SHARD):
+        rank = F.row_number().over(Window.partitionBy(group).orderBy(*urgency))
+        dealt = dealt.withColumn("rank", rank).where(F.col("rank") <= containers_per_shard)
+    return dealt.select("container_id", "shard", "shards")
+
+
+def _settle(offers: DataFrame, containers_per_shard: int) -> DataFrame:
+    """The sales, as chosen offers, once no container gains by switching.
+
+    In the first pass all shards move at once, which comes close. Each later pass takes half as
+    many shards, filled with the containers nearest to switching, while the others hold still. A
+    single shard sees the true effect of its moves, so the passes end in an exact equilibrium.
+    """
+    sale = ["container_id", *_MARKET, "diverted_units"]
+    sales = offers.select(sale).where(F.lit(False))
+    for halvings in count():
+        standing = _standing(offers, sales)
+        gains = checkpoint(_gains(standing))
+        if gains.where(F.col("gain") > MIN_GAIN).isEmpty():
+            return sales
+        movers = _nearest_to_switching(gains, halvings, containers_per_shard)
+        shards = standing.drop("shards").join(movers, "container_id")
+        by_shard = shards.repartition(shuffle_partitions(offers.sparkSession), *_SHARD)
+        switch = shipped(_let_containers_switch)
+        moves = checkpoint(by_shard.groupBy(_SHARD).applyInPandas(switch, shards.schema))
+        if moves.isEmpty():
+            # Profits are so large that what seemed a gain was rounding.
+            return sales
+        stayed = sales.join(moves, "container_id", "left_anti")
+        sales = checkpoint(stayed.union(moves.where("chosen").select(sale)))
 
 
 def price_impact_allocation(
@@ -156,17 +206,16 @@ def price_impact_allocation(
 
     A market's price falls by the fraction `price_drop` when an even share of the commodity's
     cargo is diverted to it. `market_id` is null for a load that no market is known to pay for.
-    `switch_gain` is the most a container could still add by moving alone. That is a cent at
-    most; in a commodity of several shards it can be a thousandth of the load's best listed profit
-    more, plus the price effect of one such load per shard.
+    `switch_gain` is the most a container could still add by moving alone, which is a cent at
+    most. `containers_per_shard` bounds what one task holds.
     """
     offers = checkpoint(_offers(candidates))
     is_worthwhile = F.isnotnull("listed_profit")
-    settled = _settle(_with_demand(offers.where(is_worthwhile), price_drop, containers_per_shard))
-    chosen, units = F.col("chosen"), F.col("diverted_units")
-    supply = F.col("supply") + F.when(chosen, 0.0).otherwise(units)
-    price_fall = F.when(F.col("is_origin"), 0.0).otherwise(F.col("price_slope") * supply)
-    profit = F.col("listed_profit") - units * price_fall
+    priced = checkpoint(_with_demand(offers.where(is_worthwhile), price_drop, containers_per_shard))
+    tasks = shuffle_partitions(offers.sparkSession)
+    with cached(priced.repartition(tasks, "container_id")) as by_container:
+        settled = _standing(priced, _settle(by_container, containers_per_shard))
+    chosen, price_fall, profit = F.col("chosen"), _price_fall(), _profit()
     sale = F.struct(
         "market_id",
         (~F.col("is_origin")).alias("diverted"),

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from coldlane.operators.allocation import capacity_allocation
 from coldlane.operators.price_impact import price_impact_allocation
@@ -55,17 +56,16 @@ def test_capacity_allocation_is_the_greedy_one(spark, request, tables):
     assert_same_rows(queries.capacity_allocation(spark, data_dir), greedy(candidates_of(data_dir)))
 
 
-def test_a_commodity_too_large_for_one_task_is_placed_alike(contested):
+def test_containers_that_all_want_the_same_markets_are_placed_greedily_too(contested):
     expected = greedy(frame(contested))
     assert any(each["market_id"] is None for each in expected)
-    assert_same_rows(capacity_allocation(contested, max_offers_per_task=100), expected)
+    assert_same_rows(capacity_allocation(contested), expected)
 
 
-@pytest.mark.parametrize("containers_per_shard, shards", [(1000, 1), (30, 3)])
-def test_no_container_gains_by_switching(contested, containers_per_shard, shards):
-    result = frame(price_impact_allocation(contested, 0.1, containers_per_shard))
+def assert_no_container_gains(candidates, **settings):
+    result = frame(price_impact_allocation(candidates, 0.1, **settings))
     choices = result.set_index("container_id")
-    for _, offers in frame(contested).groupby("commodity_type"):
+    for _, offers in frame(candidates).groupby("commodity_type"):
         even_share = 100 * offers.container_id.nunique() / offers.market_id.nunique()
         slope = 0.1 * offers.price_per_unit / even_share
         units = 90 * ~offers.is_origin
@@ -74,8 +74,31 @@ def test_no_container_gains_by_switching(contested, containers_per_shard, shards
         profit = offers.profit - units * slope * (supply + units * ~chosen)
         settled = offers.container_id.map(choices.profit)
         assert list(profit[chosen]) == pytest.approx(list(settled[chosen]), abs=0.006)
-        assert (profit - settled).max() <= 0.02 + (shards - 1) * (slope * 90**2).max()
-    assert len(result) == 100 and result.market_id.nunique() > 4
+        exact = (profit * chosen).groupby(offers.container_id).transform("sum")
+        assert (profit - exact).max() <= 0.01
+    assert len(result) == candidates.select("container_id").distinct().count()
+    assert result.market_id.nunique() > 4
+
+
+@pytest.mark.parametrize("containers_per_shard", [1000, 30, 4])
+def test_no_container_gains_by_switching(contested, containers_per_shard):
+    assert_no_container_gains(contested, containers_per_shard=containers_per_shard)
+
+
+def test_no_container_of_a_large_fleet_gains_by_switching(spark):
+    load, place = F.floor(F.col("id") / 12), F.col("id") % 12
+    candidates = spark.range(12 * 20_000).select(
+        F.concat(F.lit("C"), load).alias("container_id"),
+        F.lit("Dairy").alias("commodity_type"),
+        F.concat(F.lit("M"), place).alias("market_id"),
+        place.alias("market_order"),
+        (load % 50 == place).alias("is_origin"),
+        F.lit(0.9).alias("effective_yield"),
+        F.lit(100).alias("quantity_units"),
+        (200.0 - place).alias("price_per_unit"),
+        (15_000 - 200 * place + F.pmod(F.xxhash64("id"), 300_000) / 100).alias("profit"),
+    )
+    assert_no_container_gains(candidates)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
