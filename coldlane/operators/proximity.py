@@ -5,6 +5,7 @@ on a grid of cubes, and only points in neighbouring cubes meet.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,12 @@ from coldlane.session import checkpoint, shuffle_partitions
 # A cube with more points than this is split into blocks that go to different tasks.
 POINTS_PER_BLOCK = 256
 
+# Two cells are compared point by point once one of them holds no more than this many.
+FEW_POINTS = 64
+
+# Cells are not divided any further when they are as small as rounding errors.
+_SMALLEST_SIDE_KM = 1e-11
+
 
 def cube(point: str, side_km: float) -> Column:
     """The cube of the grid that holds a point."""
@@ -65,16 +72,25 @@ def _distance_to_box(point: str, box: str) -> Column:
     return straight_km(point, F.struct(*nearest))
 
 
+def _distance_between_boxes() -> Column:
+    def gap(one: str, other: str, axis: str) -> Column:
+        return F.col(f"{one}.low.{axis}") - F.col(f"{other}.high.{axis}")
+
+    gaps = (F.greatest(gap("a", "b", axis), gap("b", "a", axis), F.lit(0.0)) for axis in AXES)
+    return F.sqrt(sum(F.pow(each, 2) for each in gaps))
+
+
 def _cells(placed: DataFrame) -> DataFrame:
-    """Each occupied cell with its leader's `node` and `point`, and the box around its points."""
+    """Each occupied cell with its leader's `node` and `point`, and the box around its `points`."""
     return (
         placed.groupBy("hour", "cell")
         .agg(
             F.min(F.struct("node", "point")).alias("leader"),
             F.struct(*(F.min(f"point.{axis}").alias(axis) for axis in AXES)).alias("low"),
             F.struct(*(F.max(f"point.{axis}").alias(axis) for axis in AXES)).alias("high"),
+            F.count("*").alias("points"),
         )
-        .select("hour", "cell", "leader.*", "low", "high")
+        .select("hour", "cell", "leader.*", "low", "high", "points")
     )
 
 
@@ -89,26 +105,72 @@ def _neighbouring_cells(cells: DataFrame, reach_km: float) -> DataFrame:
         _in_cubes_within_reach(_side(cells, "a"), "a.point", 3 * reach_km)
         .join(homes, ["hour", "cube"])
         .where(F.col("a.node") < F.col("b.node"))
-        .where(_distance_to_box("a.point", "b") <= 2 * reach_km)
-        .select("hour", "a", "b")
+        .where(_distance_between_boxes() <= reach_km)
+        .select("hour", "a", "b", F.array("a.node", "b.node").alias("link"))
     )
 
 
-def _touching_cells(neighbours: DataFrame, placed: DataFrame, reach_km: float) -> DataFrame:
-    """The pairs of cells that do have points within reach. A point stops at its first match."""
-    positions = placed.select("hour", "cell", "point").distinct()
-    facing = (
-        neighbours.withColumn("cell", F.col("a.cell"))
-        .join(positions, ["hour", "cell"])
-        .where(_distance_to_box("point", "b") <= reach_km)
-    )
-    within_reach = [
-        F.col("hour") == F.col("other_hour"),
-        F.col("b.cell") == F.col("other_cell"),
-        straight_km("point", "other_point") <= reach_km,
-    ]
-    others = positions.toDF("other_hour", "other_cell", "other_point")
-    return facing.join(others, within_reach, "left_semi").select(*neighbours.columns)
+def _links_by_points(pairs: DataFrame, placed: DataFrame, reach_km: float) -> DataFrame:
+    """The `link` of each pair of cells that has points within reach.
+
+    The points of the fuller cell are dealt into blocks, and those of the other visit every block.
+    """
+    a_is_fuller = F.col("a.points") >= F.col("b.points")
+    fuller, other = (F.when(a_is_fuller, F.col(x)).otherwise(F.col(y)) for x, y in ("ab", "ba"))
+    pairs = pairs.withColumns({"a": fuller, "b": other})
+    blocks = F.ceil(F.col("a.points") / POINTS_PER_BLOCK)
+
+    def facing(own: str, opposite: str, block: Column) -> DataFrame:
+        points = pairs.withColumn("cell", F.col(f"{own}.cell")).join(placed, ["hour", "cell"])
+        return points.where(_distance_to_box("point", opposite) <= reach_km).select(
+            "hour",
+            "link",
+            F.array("a.cell", "b.cell").alias("cells"),
+            block.alias("block"),
+            F.col("point").alias(f"point_{own}"),
+        )
+
+    hosts = facing("a", "b", F.pmod(F.xxhash64("node"), blocks))
+    visitors = facing("b", "a", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    met = hosts.join(visitors, ["hour", "link", "cells", "block"])
+    return met.where(straight_km("point_a", "point_b") <= reach_km).select("link").distinct()
+
+
+def _finer_pairs(pairs: DataFrame, cells: DataFrame, reach_km: float) -> DataFrame:
+    """The pairs among the quartered `cells` of each pair whose boxes are still within reach."""
+    parent = F.struct(*(F.shiftright(f"cell.{axis}", 2).alias(axis) for axis in AXES))
+    parts = cells.select("hour", parent.alias("cell"), F.struct(*cells.columns[1:]).alias("part"))
+    for side in "ab":
+        divided = pairs.withColumn("cell", F.col(f"{side}.cell")).join(parts, ["hour", "cell"])
+        pairs = divided.withColumn(side, F.col("part")).select(*pairs.columns)
+        pairs = pairs.where(_distance_between_boxes() <= reach_km)
+    return pairs
+
+
+def _links_between(
+    pairs: DataFrame, placed: DataFrame, side_km: float, reach_km: float
+) -> DataFrame:
+    """The `link` of each pair of cells that has points within reach.
+
+    Most pairs are decided by their leaders or their boxes. Two crowds that are not, such as two
+    quays just out of reach, are divided into finer and finer cells until each pair is.
+    """
+    leaders_meet = straight_km("a.point", "b.point") <= reach_km
+    found = []
+    while True:
+        found.append(pairs.where(leaders_meet).select("link").distinct())
+        undecided = checkpoint(pairs.join(found[-1], "link", "left_anti"))
+        is_small = F.least("a.points", "b.points") <= FEW_POINTS
+        is_small |= F.lit(side_km < _SMALLEST_SIDE_KM)
+        found.append(_links_by_points(undecided.where(is_small), placed, reach_km))
+        crowds = undecided.where(~is_small)
+        if crowds.isEmpty():
+            return reduce(DataFrame.union, found)
+        side_km /= 4
+        crowded = crowds.select("hour", F.explode(F.array("a.cell", "b.cell")).alias("cell"))
+        placed = placed.join(crowded.distinct(), ["hour", "cell"], "left_semi")
+        placed = checkpoint(placed.withColumn("cell", cube("point", side_km)))
+        pairs = checkpoint(_finer_pairs(crowds, checkpoint(_cells(placed)), reach_km))
 
 
 def spanning_links(points: DataFrame, reach_km: float) -> DataFrame:
@@ -118,12 +180,11 @@ def spanning_links(points: DataFrame, reach_km: float) -> DataFrame:
     is linked to its cell's leader only. Two leaders are linked if any points of their cells are
     within reach. A crowd of n points thus costs n links instead of n * n.
     """
-    placed = points.withColumn("cell", cube("point", reach_km / math.sqrt(3)))
+    side_km = reach_km / math.sqrt(3)
+    placed = points.withColumn("cell", cube("point", side_km))
     cells = checkpoint(_cells(placed))
     leaders = cells.select("hour", "cell", F.col("node").alias("b"))
     within_cells = placed.join(leaders, ["hour", "cell"]).select(F.col("node").alias("a"), "b")
     neighbours = checkpoint(_neighbouring_cells(cells, reach_km))
-    leaders_meet = straight_km("a.point", "b.point") <= reach_km
-    others_meet = _touching_cells(neighbours.where(~leaders_meet), placed, reach_km)
-    between_cells = neighbours.where(leaders_meet).union(others_meet).select("a.node", "b.node")
-    return within_cells.union(between_cells)
+    between_cells = _links_between(neighbours, placed, side_km, reach_km)
+    return within_cells.union(between_cells.select(F.col("link")[0], F.col("link")[1]))

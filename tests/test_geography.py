@@ -71,6 +71,37 @@ def test_few_links_connect_what_all_near_pairs_connect(scattered):
     assert len(links) < len(pairs) / 20
 
 
+def two_quays(spark, points_each, *others):
+    """Two long, parallel crowds 25.2 km apart that run across the grid, and other positions."""
+    along, across = F.floor(F.col("id") / 2) / points_each / 20, F.col("id") % 2 * 0.16025
+    quays = spark.range(2 * points_each).select("id", along + across, along - across)
+    extra = [(-1 - number, *position) for number, position in enumerate(others)]
+    rows = spark.createDataFrame(extra, "node long, lat double, lon double").union(quays)
+    return rows.select(F.lit(0).alias("hour"), "node", in_space("lat", "lon").alias("point"))
+
+
+@pytest.mark.parametrize("others", [[], [(0.0265, 0.0235)]], ids=["apart", "one point reaches"])
+def test_crowds_just_out_of_reach_are_linked_exactly_like_all_pairs(spark, others):
+    points = two_quays(spark, 600, *others)
+    nodes, places = zip(*points.select("node", "point").collect())
+    near = np.argwhere(arcs(np.array(places)[:, None], np.array(places)) <= 25)
+    expected = groups_of((nodes[one], nodes[other]) for one, other in near)
+    assert groups_of(tuples(proximity.spanning_links(points, chord_km(25)))) == expected
+    assert len(expected) == 2 - len(others)
+
+
+def test_crowds_just_out_of_reach_are_not_compared_point_by_point(spark, monkeypatch):
+    comparisons, compare = [], proximity._links_by_points
+
+    def counting(pairs, *arguments):
+        comparisons.append(pairs.agg(F.sum(F.col("a.points") * F.col("b.points"))).first()[0] or 0)
+        return compare(pairs, *arguments)
+
+    monkeypatch.setattr(proximity, "_links_by_points", counting)
+    assert proximity.spanning_links(two_quays(spark, 80_000), chord_km(25)).count() < 160_100
+    assert sum(comparisons) < 80_000 * 100
+
+
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     rng = random.Random(2)
     edges = [(node, node + 1) for node in range(300)] + [(400, leaf) for leaf in range(400, 600)]
