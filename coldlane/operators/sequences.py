@@ -27,9 +27,12 @@ SLICES_PER_TASK = 16
 # A key is heavy, and is cut, if it holds about a quarter of a task's share of the rows or more.
 MIN_CUTS_PER_KEY = SLICES_PER_TASK // 4
 
-# The cuts are broadcast, and this is their bound over all keys together.
+# The bound on the cuts of all keys together.
 MAX_CUTS = 100_000
 
+# Cuts hold ids and text of any length. Beyond this size Spark joins them by a shuffle instead.
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 Aggregate = Callable[[Column | str], Column]
 
 
@@ -86,8 +89,11 @@ class Sequences:
         """
         placed = rows.withColumn("_place", F.struct(*order))
         cuts = checkpoint(_draw_cuts(placed, keys))
-        most_cuts, most_draws = cuts.agg(F.max(F.size("_cuts")), F.max("_draws")).first()
-        sliced = _with_slices(placed, cuts.drop("_draws"), keys, most_cuts or 0)
+        sizes = F.max(F.size("_cuts")), F.max("_draws"), F.sum("_bytes")
+        most_cuts, most_draws, size = cuts.agg(*sizes).first()
+        cuts = cuts.drop("_draws", "_bytes")
+        cuts = F.broadcast(cuts) if (size or 0) <= MAX_BROADCAST_BYTES else cuts
+        sliced = _with_slices(placed, cuts, keys, most_cuts or 0)
         unmerged = cls(sliced, keys, order, has_cuts=bool(most_cuts))
 
         # Merging ties after the window's shuffle saves a shuffle, unless one place is so heavy
@@ -230,6 +236,7 @@ def _draw_cuts(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.sort_array(F.collect_list("_place")).alias("_cuts"),
             F.max("_draws").alias("_draws"),
             F.sum("_draws").alias("_share"),
+            F.sum(F.octet_length(F.struct(*keys, "_place").cast("string"))).alias("_bytes"),
         )
         .where(F.col("_share") >= MIN_CUTS_PER_KEY)
         .drop("_share")
@@ -240,7 +247,7 @@ def _with_slices(placed: DataFrame, cuts: DataFrame, keys: Sequence[str], most:
     """Number each row's slice: the count of its key's cuts at or before it, by binary search."""
     if not most:
         return placed
-    sliced = placed.join(F.broadcast(cuts), list(keys), "left").withColumns(
+    sliced = placed.join(cuts, list(keys), "left").withColumns(
         {"_is_cut": F.isnotnull("_cuts"), "_slice": F.lit(0)}
     )
     for step in (2**bit for bit in reversed(range(most.bit_length()))):
