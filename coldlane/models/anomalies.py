@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldlane.functions.clock import hour_number
-from coldlane.functions.numeric import or_zero
+from coldlane.functions.numeric import clamp, or_zero
 from coldlane.functions.readings import IDENTITY, READING_ORDER
 from coldlane.models.linear import first_test_hour, fit_probability, ramps, with_features
 from coldlane.operators.sequences import Sequences
@@ -69,5 +69,7 @@ def score_anomalies(readings: DataFrame, profiles: DataFrame) -> DataFrame:
     )
     is_recent = hour_number("timestamp") >= first_test_hour(cases, "timestamp")
     training = described.where(~is_recent & F.isnotnull("anomaly"))
-    probability = fit_probability(training, features, F.col("anomaly"))
+    # Flags are rare, and even odds take a jump of about four degrees up and down again.
+    prior = -4.5 + 0.6 * clamp(rise, 0.0, 6.0) + 0.5 * clamp(fall, 0.0, 6.0)
+    probability = fit_probability(training, features, F.col("anomaly"), prior)
     return described.where(is_recent).select(*IDENTITY, "anomaly", probability.alias("probability"))

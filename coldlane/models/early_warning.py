@@ -78,7 +78,9 @@ def excursion_early_warning(
     )
     start = first_test_hour(hours, "timestamp")
     training = described.where(F.col("hour") + horizon_hours < start)
-    probability = fit_probability(training, features, F.col("left_band"))
+    # Leaving is likelier near an edge of the band, and after a troubled day.
+    prior = -2 + 2 * F.abs(F.col("recent_level") - 0.5) + 2 * F.col("troubled_share")
+    probability = fit_probability(training, features, F.col("left_band"), prior)
     return described.where(F.col("hour") >= start).select(
         "container_id", "timestamp", "left_band", probability.alias("probability")
     )

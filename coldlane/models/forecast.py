@@ -58,7 +58,11 @@ def temperature_forecast(readings: DataFrame) -> DataFrame:
     )
     is_recent = F.col("hour") >= first_test_hour(hours, hour_start("hour"))
     change = clamp(F.col("actual_c") - F.col("previous_c"), -MAX_CHANGE_C, MAX_CHANGE_C)
-    expected_change = fit_median(described.where(~is_recent), features, change, SENSOR_NOISE_C)
+    # A lone spike is mostly gone an hour later, and a small wobble returns towards the usual.
+    prior = 0.7 * clamp(median_of_three, -MAX_CHANGE_C, MAX_CHANGE_C)
+    prior += 0.25 * clamp("usual", -1.0, 1.0)
+    training = described.where(~is_recent)
+    expected_change = fit_median(training, features, change, prior, SENSOR_NOISE_C)
     return described.where(is_recent).select(
         "container_id",
         hour_start("hour").alias("hour_start"),

@@ -2,6 +2,9 @@
 
 Their losses are convex, so unlike a tree ensemble's the fit does not depend on how the rows
 happen to be partitioned, and scoring compiles into the query like any other arithmetic.
+
+Each model learns a correction to a prior, which is a rule of thumb from its caller. Few examples
+move it little and many decide alone, so the same fit serves any length of history.
 """
 
 from collections.abc import Sequence
@@ -17,8 +20,11 @@ from coldlane.sources.tables import cached
 TEST_DAYS = 7
 RIDGE_PENALTY = 1e-4
 
-# With fewer examples per feature than this, a model is only its intercept.
-MIN_EXAMPLES_PER_FEATURE = 5
+# The prior weighs about as much as this many examples.
+PRIOR_EXAMPLES = 300
+
+# How unlikely a large weight is held to be. Unlike the ridge, this fades as examples accumulate.
+WEIGHT_PRECISION = 5
 
 
 def first_test_hour(rows: DataFrame, instant: Column | str) -> int:
@@ -43,8 +49,8 @@ def with_features(rows: DataFrame, features: Sequence[Column]) -> tuple[DataFram
     return rows.withColumns(named), list(named)
 
 
-def _examples(rows: DataFrame, features: Sequence[str], label: Column) -> DataFrame:
-    labelled = rows.select(*features, label.cast("double").alias("label"))
+def _examples(rows: DataFrame, features: Sequence[str], label: Column, prior: Column) -> DataFrame:
+    labelled = rows.select(*features, label.cast("double").alias("label"), prior.alias("prior"))
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
 
 
@@ -53,30 +59,54 @@ def _as_column(model: GeneralizedLinearRegressionModel, features: Sequence[str])
     return sum(terms, F.lit(model.intercept))
 
 
-def fit_probability(rows: DataFrame, features: Sequence[str], outcome: Column) -> Column:
+def _penalty(examples: int) -> float:
+    return RIDGE_PENALTY + WEIGHT_PRECISION / examples
+
+
+def _doubt(examples: int) -> float:
+    """The prior's share in a fit."""
+    return PRIOR_EXAMPLES / (PRIOR_EXAMPLES + examples)
+
+
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def fit_probability(
+    rows: DataFrame, features: Sequence[str], outcome: Column, prior_log_odds: Column
+) -> Column:
     """Logistic regression: the chance of `outcome`, or 0 if there is nothing to learn from."""
-    with cached(_examples(rows, features, outcome).select("features", "label")) as examples:
-        count, share = examples.agg(F.count("*"), F.avg("label")).first()
-        if count < MIN_EXAMPLES_PER_FEATURE * len(features) or share in (0, 1):
-            return F.lit(share or 0.0)
-        estimator = GeneralizedLinearRegression(family="binomial", regParam=RIDGE_PENALTY, tol=0.01)
-        return 1 / (1 + F.exp(-_as_column(estimator.fit(examples), features)))
+    with cached(_examples(rows, features, outcome, prior_log_odds).drop(*features)) as examples:
+        if not (count := examples.count()):
+            return F.lit(0.0)
+        doubt = _doubt(count)
+        # Mixing the prior into the labels keeps the fit finite where all outcomes are alike.
+        softened = (1 - doubt) * F.col("label") + doubt * _probability(F.col("prior"))
+        estimator = GeneralizedLinearRegression(
+            family="binomial", offsetCol="prior", regParam=_penalty(count), tol=0.01
+        )
+        model = estimator.fit(examples.withColumn("label", softened))
+    return _probability(prior_log_odds + _as_column(model, features))
 
 
 def fit_median(
-    rows: DataFrame, features: Sequence[str], target: Column, noise: float, passes: int = 5
+    rows: DataFrame,
+    features: Sequence[str],
+    target: Column,
+    prior: Column,
+    noise: float,
+    passes: int = 5,
 ) -> Column:
-    """Least absolute deviations, by reweighted least squares; 0 with nothing to learn from.
+    """Least absolute deviations, by reweighted least squares; the prior with nothing to learn from.
 
     Errors smaller than `noise` all get the same weight.
     """
-    estimator = GeneralizedLinearRegression(weightCol="weight", regParam=RIDGE_PENALTY)
-    estimate = F.lit(0.0)
-    with cached(_examples(rows, features, target)) as examples:
-        count, spread = examples.agg(F.count("*"), F.stddev("label")).first()
-        if count < MIN_EXAMPLES_PER_FEATURE * len(features) or not spread:
-            return estimate
+    correction = F.lit(0.0)
+    with cached(_examples(rows, features, target - prior, prior)) as examples:
+        if not (count := examples.count()):
+            return prior
+        estimator = GeneralizedLinearRegression(weightCol="weight", regParam=_penalty(count))
         for _ in range(passes):
-            weight = 1 / F.greatest(F.abs(F.col("label") - estimate), F.lit(noise))
-            estimate = _as_column(estimator.fit(examples.withColumn("weight", weight)), features)
-    return estimate
+            weight = 1 / F.greatest(F.abs(F.col("label") - correction), F.lit(noise))
+            correction = _as_column(estimator.fit(examples.withColumn("weight", weight)), features)
+    return prior + (1 - _doubt(count)) * correction

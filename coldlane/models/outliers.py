@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coldlane.functions.clock import hour_number, hours_between
 from coldlane.functions.geo import haversine_km, is_position
-from coldlane.functions.numeric import all_known, finite, or_false, safe_divide
+from coldlane.functions.numeric import finite, or_false, safe_divide
 from coldlane.functions.readings import is_valid_reading
 from coldlane.functions.spoilage import is_out_of_band
 from coldlane.session import checkpoint
@@ -18,6 +18,7 @@ MIN_SPREADS = {
     "out_of_band_share": 0.1,
     "mean_humidity": 1.0,
     "humidity_swing": 0.5,
+    "log_readings": 0.7,
     "log_reporting_rate": 0.5,
     "longest_silence_hours": 3.0,
     "invalid_share": 0.03,
@@ -27,10 +28,15 @@ MIN_SPREADS = {
 ASPECTS = {
     "temperature": ("mean_temperature", "temperature_swing", "out_of_band_share"),
     "humidity": ("mean_humidity", "humidity_swing"),
-    "reporting": ("log_reporting_rate", "longest_silence_hours", "invalid_share"),
+    "reporting": ("log_readings", "log_reporting_rate", "longest_silence_hours", "invalid_share"),
     "movement": ("speed_kmh",),
 }
 
+# What is usual for a commodity is drawn towards the whole fleet by this many containers' worth.
+# The cargo sets the mean climate, so that is only ever compared within a commodity.
+FLEET_WEIGHT = 3
+SET_BY_CARGO = ("mean_temperature", "mean_humidity")
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -47,7 +53,7 @@ def _hourly(readings: DataFrame, profiles: DataFrame) -> DataFrame:
         value = F.when(valid, F.col(measure))
         moments += [F.sum(value).alias(name), F.sum(value * value).alias(f"{name}_squares")]
     hours = (
-        readings.where(all_known("container_id", "timestamp"))
+        readings.where(F.isnotnull("container_id"))
         .join(profiles, "commodity_type", "left")
         .groupBy(*_LOAD, hour_number("timestamp").alias("hour"))
         .agg(
@@ -88,61 +94,60 @@ def container_traits(readings: DataFrame, profiles: DataFrame) -> DataFrame:
             F.max("latest_ts").alias("latest_ts"),
             valid.alias("readings"),
             *climate,
+            F.log1p(valid).alias("log_readings"),
             safe_divide(F.sum("outside"), valid).alias("out_of_band_share"),
             F.log(sent / (F.max("hour") - F.min("hour") + 1)).alias("log_reporting_rate"),
             F.max("pause").cast("double").alias("longest_silence_hours"),
             (1 - valid / sent).alias("invalid_share"),
             F.median("speed").alias("speed_kmh"),
         )
-        .where(F.col("readings") > 0)
     )
-    recency = F.struct(F.isnotnull("commodity_type"), "latest_ts", "commodity_type")
+    is_sound = F.col("readings") > 0
+    recency = F.struct(is_sound, F.isnotnull("commodity_type"), "latest_ts", "commodity_type")
     present = F.max_by(F.struct("commodity_type", "readings", *MIN_SPREADS), recency)
     return loads.groupBy("container_id").agg(present.alias("load")).select("container_id", "load.*")
 
 
-def unusual_containers(
-    readings: DataFrame, profiles: DataFrame, min_readings: int = 10, min_containers: int = 3
-) -> DataFrame:
+def unusual_containers(readings: DataFrame, profiles: DataFrame) -> DataFrame:
     """Score containers against the others of their commodity, the most unusual first.
 
     A trait's score is its distance from the commodity's median, in robust standard deviations.
     An aspect scores as its most unusual trait, `unusual_score` is the length of the four aspect
-    scores together, and `main_trait` says what to look at. Every container with a valid reading is
-    listed. Its scores are null unless at least `min_containers` of its commodity, itself included,
-    have `min_readings` valid readings.
+    scores together, and `main_trait` says what to look at. Every container is scored on the
+    traits that its record shows, and having few valid readings is itself a trait. `readings` and
+    `commodity_containers` tell how much a score rests on.
     """
     traits = checkpoint(container_traits(readings, profiles))
-    has_record = F.col("readings") >= min_readings
-    sketches = (F.percentile_approx(name, QUARTILES).alias(f"{name}_q") for name in MIN_SPREADS)
-    peers = (
-        traits.where(has_record)
-        .groupBy("commodity_type")
-        .agg(F.count("*").alias("commodity_containers"), *sketches)
-    )
+    sketches = [F.percentile_approx(name, QUARTILES).alias(f"{name}_q") for name in MIN_SPREADS]
+    fleet = traits.agg(*sketches).first()
+    cargo = F.struct("commodity_type").alias("cargo")
+    peers = traits.groupBy(cargo).agg(F.count("*").alias("commodity_containers"), *sketches)
+
+    def quartile(trait: str, index: int) -> Column:
+        own, overall = F.col(f"{trait}_q")[index], fleet[f"{trait}_q"]
+        if trait in SET_BY_CARGO or overall is None:
+            return own
+        others = F.col("commodity_containers") - 1
+        return (others * own + FLEET_WEIGHT * overall[index]) / (others + FLEET_WEIGHT)
 
     def score(trait: str) -> Column:
-        quartiles = F.col(f"{trait}_q")
-        spread = (quartiles[2] - quartiles[0]) / NORMAL_QUARTILE_RANGE
-        distance = F.abs(F.col(trait) - quartiles[1])
-        comparable = has_record & (F.col("commodity_containers") >= min_containers)
-        return F.when(comparable, distance / F.greatest(spread, F.lit(MIN_SPREADS[trait])))
-
-    scored = traits.join(peers, "commodity_type", "left").withColumns(
-        {trait: score(trait) for trait in MIN_SPREADS}
-    )
+        spread = (quartile(trait, 2) - quartile(trait, 0)) / NORMAL_QUARTILE_RANGE
+        distance = F.abs(F.col(trait) - quartile(trait, 1))
+        return distance / F.greatest(spread, F.lit(MIN_SPREADS[trait]))
+
+    compared = traits.select("*", cargo).join(peers, "cargo")
+    scored = compared.withColumns({trait: score(trait) for trait in MIN_SPREADS})
     aspects = {f"{name}_score": F.array_max(F.array(*ASPECTS[name])) for name in ASPECTS}
     main = F.greatest(
         *(F.struct(F.col(name).alias("score"), F.lit(name).alias("name")) for name in MIN_SPREADS)
     )
     length = F.sqrt(sum(F.coalesce(aspect * aspect, F.lit(0.0)) for aspect in aspects.values()))
-    is_scored = main["score"].isNotNull()
     return scored.select(
         "container_id",
         "commodity_type",
         "readings",
         "commodity_containers",
         *(aspect.alias(name) for name, aspect in aspects.items()),
-        F.when(is_scored, length).alias("unusual_score"),
-        F.when(is_scored, main["name"]).alias("main_trait"),
-    ).orderBy(F.desc_nulls_last("unusual_score"), "container_id")
+        length.alias("unusual_score"),
+        main["name"].alias("main_trait"),
+    ).orderBy(F.desc("unusual_score"), "container_id")

@@ -165,6 +165,24 @@ def test_later_readings_do_not_affect_warnings_or_forecasts(spark, awkward_dir):
         assert_same_rows(predict(altered), original)
 
 
+@pytest.mark.parametrize("earlier_readings", [3, 75])
+def test_models_beat_their_baselines_after_a_very_short_history(spark, large_dir, earlier_readings):
+    data, readings = Dataset(spark, large_dir), sql_frame("judged_readings", large_dir)
+    start = week_start(readings.timestamp)
+    early = readings[(readings.timestamp < start - pd.Timedelta(days=1)) & ~readings.outside]
+    early = early[early.groupby("container_id").timestamp.transform("size") >= 30]
+    known = early.sort_values(["container_id", "timestamp"]).reading_id.dropna()[:earlier_readings]
+    is_recent = F.col("timestamp") >= start.tz_localize("UTC").to_pydatetime()
+    short = data.readings.where(is_recent | F.col("reading_id").isin(*known))
+    flags = frame(anomalies.score_anomalies(short, data.profiles)).dropna(subset="anomaly")
+    assert error_ratio(flags.anomaly, flags.probability, flags.anomaly.mean()) < 0.6
+    cases = frame(early_warning.excursion_early_warning(short, data.profiles))
+    assert error_ratio(cases.left_band, cases.probability, cases.left_band.mean()) < 1
+    hours = frame(forecast.temperature_forecast(short))
+    errors = hours[["forecast_c", "previous_c"]].sub(hours.actual_c, axis=0).abs().mean()
+    assert errors.forecast_c < 0.96 * errors.previous_c
+
+
 def test_models_without_training_data_fall_back(spark):
     readings = table(spark, [reading(hours=hour, anomaly=True) for hour in range(12)])
     profiles = table(spark, [DAIRY], schemas.PROFILES)
@@ -195,12 +213,20 @@ def test_planted_faults_rank_first_and_are_named(spark):
     ).collect()
     assert {(each.container_id, each.main_trait) for each in ranked[:4]} == set(zip(faults, faults))
     assert ranked[3].unusual_score > 5 * ranked[4].unusual_score
-    assert (ranked[-1].container_id, ranked[-1].unusual_score) == ("loner", None)
+    assert "loner" in [each.container_id for each in ranked if each.unusual_score is not None]
+
+
+def test_a_container_that_hardly_reports_is_ranked_for_that(spark):
+    rows = [reading(name, hour) for name in "ABCDEF" for hour in range(40)]
+    rows += [reading("quiet"), reading("broken", humidity=None)]
+    profiles = table(spark, [DAIRY], schemas.PROFILES)
+    ranked = outliers.unusual_containers(table(spark, rows), profiles)
+    first = [(each.container_id, each.main_trait, each.readings) for each in ranked.take(2)]
+    assert first == [("broken", "invalid_share", 0), ("quiet", "log_readings", 1)]
 
 
-def test_every_container_is_listed_and_scored_if_it_has_a_record_and_peers(spark, data_dir):
-    state = sql_frame("container_latest_state", data_dir)
+def test_every_container_is_listed_and_scored(spark, data_dir):
+    senders = pd.read_parquet(f"{data_dir}/raw_sensor_data.parquet").container_id.dropna()
     result = frame(queries.unusual_containers(spark, data_dir))
-    assert sorted(result.container_id) == sorted(state.container_id)
-    comparable = (result.readings >= 10) & (result.commodity_containers >= 3)
-    assert (np.isfinite(result.unusual_score) == comparable).all()
+    assert sorted(result.container_id) == sorted(set(senders))
+    assert np.isfinite(result.unusual_score).all()
