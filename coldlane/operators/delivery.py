@@ -79,19 +79,20 @@ def topic_lag_report(
     )
 
 
-def sender_clock_offsets(messages: DataFrame, min_messages: int = 5) -> DataFrame:
+def sender_clock_offsets(messages: DataFrame) -> DataFrame:
     """How far each device's clock is ahead of UTC, which is the zone to ingest its readings in.
 
     The estimate is the median lead of a reading's time over its arrival, which late and resent
-    messages do not move, to the nearest quarter of an hour, as time zones go.
+    messages do not move, to the nearest quarter of an hour, as time zones go. Every sender is
+    listed, with the number of timed `messages` behind its estimate; without any, that is null.
     """
     lead = seconds_between("arrived_at", "timestamp").alias("lead")
-    leads = checkpoint(decode_messages(messages).select("container_id", lead).dropna())
-    senders = leads.groupBy("container_id").agg(F.count("*").alias("messages"))
+    leads = checkpoint(decode_messages(messages).select("container_id", lead))
+    leads = leads.dropna(subset="container_id")
+    senders = leads.groupBy("container_id").agg(F.count("lead").alias("messages"))
     quarters = F.round(F.col("median") / (SECONDS_PER_HOUR / 4))
     return (
-        senders.where(F.col("messages") >= min_messages)
-        .join(exact_median(leads, ["container_id"], "lead"), "container_id")
+        senders.join(exact_median(leads, ["container_id"], "lead"), "container_id", "left")
         .withColumn("clock_offset_hours", quarters / 4)
         .withColumnRenamed("median", "median_lead_seconds")
     )

@@ -1,5 +1,7 @@
 """Events in each container's own record: excursions, silences, stuck sensors and spikes."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +26,6 @@ ZERO_CELSIUS_K = 273.15
 # The customary activation energy, 83.144 kJ/mol, divided by the gas constant.
 ACTIVATION_K = 10_000
 
-# What a refrigerated container can really measure. Anything beyond is a sensor's fault code.
-PLAUSIBLE_C = (-80, 80)
-
 
 def band_excursions(readings: DataFrame, profiles: DataFrame) -> DataFrame:
     """The readings outside their commodity's temperature or humidity band, and by how much."""
@@ -220,24 +219,35 @@ def hourly_container_series(readings: DataFrame, bridge_hours: int = 6) -> DataF
     )
 
 
-def mean_kinetic_temperature(readings: DataFrame, profiles: DataFrame) -> DataFrame:
+def mean_kinetic_temperature(
+    readings: DataFrame, profiles: DataFrame, fault_codes: Collection[float] = ()
+) -> DataFrame:
     """The constant temperature that would have aged each container's cargo as much as it has.
 
     Auditors of drug shipments ask for this figure (Haynes, 1971): warm hours weigh more than
     cold ones, so `above_band` can hold while the plain mean is inside the band. Every observed
-    hour counts alike, however many readings it has.
+    hour counts alike, however many readings it has, and a replayed reading counts once.
+
+    `fault_codes` are the values that the fleet's sensors send in place of a temperature. Those,
+    and values at or below absolute zero, are only counted, in `fault_readings`.
     """
-    temperature = F.col("temperature_c")
+    reported = F.col("temperature_c")
+    is_fault = reported.isin(list(fault_codes)) | (reported <= -ZERO_CELSIUS_K)
+    temperature = F.when(~is_fault, reported)
     reaction_rate = F.exp(-ACTIVATION_K / (temperature + ZERO_CELSIUS_K))
     load = ("container_id", "commodity_type")
     loads = (
-        valid_readings(readings)
-        .where(temperature.between(*PLAUSIBLE_C))
+        distinct_valid_readings(readings)
         .groupBy(*load, hour_number("timestamp"))
-        .agg(F.avg(temperature).alias("mean"), F.avg(reaction_rate).alias("rate"))
+        .agg(
+            F.avg(temperature).alias("mean"),
+            F.avg(reaction_rate).alias("rate"),
+            F.count_if(is_fault).alias("faults"),
+        )
         .groupBy(*load)
         .agg(
-            F.count("*").alias("observed_hours"),
+            F.count("mean").alias("observed_hours"),
+            F.sum("faults").alias("fault_readings"),
             F.avg("mean").alias("avg_temperature_c"),
             (-ACTIVATION_K / F.log(F.avg("rate")) - ZERO_CELSIUS_K).alias("mean_kinetic_c"),
         )

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from coldlane.operators import monitoring, sketches
 from coldlane.sources.dataset import Dataset
 
+FAULT_CODES_SETTING = "spark.coldlane.faultCodes"
+FAULT_CODES = "-99.9 120"
+
 
 def band_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings outside their commodity's ideal bands, and by how much."""
@@ -39,9 +42,13 @@ def hourly_container_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_kinetic_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heat-weighted mean temperature of each container's cargo, as drug audits require."""
+    """The heat-weighted mean temperature of each container's cargo, as drug audits require.
+
+    The setting `spark.coldlane.faultCodes` lists the sensors' fault codes, separated by spaces.
+    """
+    codes = [float(code) for code in spark.conf.get(FAULT_CODES_SETTING, FAULT_CODES).split()]
     data = Dataset(spark, data_dir)
-    return monitoring.mean_kinetic_temperature(data.readings, data.profiles)
+    return monitoring.mean_kinetic_temperature(data.readings, data.profiles, codes)
 
 
 def approx_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
