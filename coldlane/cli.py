@@ -18,7 +18,7 @@ from coldlane.sources import exports, files
 from coldlane.sources.dataset import Dataset, read_readings, read_table, stream_table
 from coldlane.sources.price_lists import load_price_lists
 from coldlane.sources.tables import raw_table, replace_table
-from coldlane.sources.topic import Topic, read_topic
+from coldlane.sources.topic import Topic, read_topic, write_topic
 from coldlane.sources.warehouse import WarehouseTable
 from coldlane.streaming import alerts, containers, ingest, summaries
 from coldlane.streaming.job import StreamJob
@@ -27,7 +27,7 @@ Arguments = argparse.Namespace
 
 OPTIONS = {
     "data": {"required": True, "help": "folder of input tables, each named <table>.parquet"},
-    "raw": {"required": True, "help": "Parquet table of readings"},
+    "raw": {"required": True, "help": "Parquet table of readings, or table:<name> in the catalog"},
     "live": {"required": True, "help": "Parquet table of the second consumer's readings"},
     "history": {"help": "Parquet table of readings that a new raw table starts with"},
     "prices": {"required": True, "help": "commodity prices, as a .csv file or a Parquet table"},
@@ -39,6 +39,11 @@ OPTIONS = {
     "checkpoint": {"required": True, "help": "folder in which the stream keeps its position"},
     "table": {"default": "raw_sensor_data", "help": "name of the raw table"},
     "url": {"required": True, "help": "JDBC URL of the database"},
+    "also-into": {"help": "JDBC URL of a database whose table gets what lands, too"},
+    "jdbc-options": {"help": "file of key=value options for that database"},
+    "database": {"help": "catalog database in which the results get lasting names"},
+    "compact-every": {"type": int, "help": "compact the raw table after so many batches"},
+    "json-lines": {"action": "store_true", "help": ".json files hold lines, as `export` writes"},
     "zone": {"default": "UTC", "help": "time zone of devices that send their local time"},
     "every": {"help": "interval such as '10 seconds'; without it, catch up and stop"},
     "files-per-batch": {"type": int, "help": "most files of a streamed table in one batch"},
@@ -72,7 +77,10 @@ def _messages(spark: SparkSession, address: str, args: Arguments) -> DataFrame:
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Land the topic's readings in a raw table."""
     kinds = {"resume": ingest.Ingest, "replay": ingest.Replay, "deduplicate": ingest.Deduplicate}
-    job = kinds[args.mode](spark, args.target, args.table, args.zone)
+    warehouse = None
+    if args.also_into:
+        warehouse = WarehouseTable(args.also_into, args.table, read_options(args.jdbc_options))
+    job = kinds[args.mode](spark, args.target, args.table, args.zone, warehouse, args.compact_every)
     if args.history:
         job.readings.load_history(read_readings(spark, args.history))
     messages = _messages(spark, args.topic, args)
@@ -85,16 +93,27 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     ingest.publish_stream(readings, topic, args.checkpoint, args.cadence).awaitTermination()
 
 
+def _send(spark: SparkSession, args: Arguments) -> None:
+    """Publish all readings of a table to the topic in one go."""
+    write_topic(read_readings(spark, args.raw), topic_at(args.topic, args.connection))
+
+
 def _load_prices(spark: SparkSession, args: Arguments) -> None:
     """Replace the three price tables from their CSV files."""
-    load_price_lists(files.read_records(spark, args.files), args.target)
+    load_price_lists(files.read_records(spark, args.files, subfolders=False), args.target)
 
 
 def _build(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the three marts."""
-    read = files.read_dimension if args.prices.endswith(".csv") else read_table
-    prices = read(spark, args.prices, COMMODITY_PRICES)
-    jobs.build_models(read_readings(spark, args.raw), prices, args.target, args.threshold)
+    if args.prices.endswith(".csv"):
+        set_aside = f"{args.target}/rejected_price_lines/price_list=commodity_prices"
+        prices = files.read_dimension(spark, args.prices, COMMODITY_PRICES, set_aside)
+    else:
+        prices = read_table(spark, args.prices, COMMODITY_PRICES)
+    raw = read_readings(spark, args.raw)
+    jobs.build_models(raw, prices, args.target, args.threshold, args.database)
+    if args.database:
+        jobs.publish_lasting_views(spark, args.raw, args.database, args.threshold)
 
 
 def _test(spark: SparkSession, args: Arguments) -> int:
@@ -111,9 +130,9 @@ def _quarantine(spark: SparkSession, args: Arguments) -> None:
 
 def _recommend(spark: SparkSession, args: Arguments) -> None:
     """Rebuild spoilage and market recommendations, and print those with the greatest gain."""
-    data = Dataset(spark, args.data)
-    spoilage = jobs.build_spoilage(data.readings, data.profiles, args.target)
-    recommendations = jobs.build_recommendations(spoilage, data.metadata, data.markets, args.target)
+    data, place = Dataset(spark, args.data), (args.target, args.database)
+    spoilage = jobs.build_spoilage(data.readings, data.profiles, *place)
+    recommendations = jobs.build_recommendations(spoilage, data.metadata, data.markets, *place)
     recommendations.select(*HEADLINE_COLUMNS).show()
 
 
@@ -129,16 +148,20 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     write(read_readings(spark, args.raw), args.target)
 
 
+def _logger_files(spark: SparkSession, args: Arguments) -> files.Imported:
+    return files.import_readings(files.read_records(spark, args.files, args.json_lines), args.zone)
+
+
 def _import(spark: SparkSession, args: Arguments) -> None:
     """Load logger files into a typed table, setting unreadable records aside."""
-    imported = files.import_readings(files.read_records(spark, args.files), args.zone)
+    imported = _logger_files(spark, args)
     replace_table(imported.rejected, f"{args.target}/rejected_records.parquet")
     replace_table(imported.rows, f"{args.target}/imported_readings.parquet")
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Insert the readings from logger files that the raw table lacks."""
-    exported = files.import_readings(files.read_records(spark, args.files), args.zone)
+    exported = _logger_files(spark, args)
     table = raw_table(spark, f"{args.target}/{args.table}.parquet")
     inserted = consolidation.backfill(exported, table, f"{args.target}/rejected_records.parquet")
     print(f"Inserted {inserted.count()} readings")
@@ -157,6 +180,11 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     consolidation.compact(readings, f"{args.target}/compacted_readings.parquet")
 
 
+def _compact_days(spark: SparkSession, args: Arguments) -> None:
+    """Merge the batches of each day inside a raw table, while no job is writing to it."""
+    raw_table(spark, f"{args.target}/{args.table}.parquet").compact("container_id", "timestamp")
+
+
 def _warehouse(spark: SparkSession, args: Arguments) -> None:
     """Append readings to a table in a SQL database."""
     table = WarehouseTable(args.url, args.table, read_options(args.connection))
@@ -194,6 +222,13 @@ LIVE_JOBS: dict[str, Callable[[Dataset, Arguments], StreamJob]] = {
 }
 
 
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        replace_table(result, args.output)
+    else:
+        result.show()
+
+
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current; windows, risk, sessions and recovery follow a table of readings."""
     job = LIVE_JOBS[args.name](Dataset(spark, args.data), args)
@@ -202,34 +237,39 @@ def _follow(spark: SparkSession, args: Arguments) -> None:
     else:
         stream = stream_table(spark, args.source, READINGS, args.files_per_batch)
     job.start(stream, args.every).awaitTermination()
-    job.read().show()
+    _deliver(job.read(), args)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query over a folder of tables."""
-    result = all_queries()[args.name](spark, args.data)
-    if args.output:
-        replace_table(result, args.output)
-    else:
-        result.show()
+    _deliver(all_queries()[args.name](spark, args.data), args)
 
 
 COMMANDS = {
-    "ingest": (_ingest, "topic target table history mode zone every files-per-batch connection"),
+    "ingest": (
+        _ingest,
+        "topic target table history mode zone every files-per-batch connection"
+        " compact-every also-into jdbc-options",
+    ),
     "publish": (_publish, "raw topic checkpoint cadence connection"),
+    "send": (_send, "raw topic connection"),
     "load-prices": (_load_prices, "files target"),
-    "build": (_build, "raw prices target threshold"),
+    "build": (_build, "raw prices target threshold database"),
     "test": (_test, "raw target"),
     "quarantine": (_quarantine, "raw target"),
-    "recommend": (_recommend, "data target"),
+    "recommend": (_recommend, "data target database"),
     "flow": (_flow, "topic data target zone files-per-batch connection"),
     "export": (_export, "raw target format"),
-    "import": (_import, "files target zone"),
-    "backfill": (_backfill, "files target table zone"),
+    "import": (_import, "files target zone json-lines"),
+    "backfill": (_backfill, "files target table zone json-lines"),
     "merge": (_merge, "raw live target"),
     "compact": (_compact, "raw target"),
+    "compact-days": (_compact_days, "target table"),
     "warehouse": (_warehouse, "raw url table connection"),
-    "follow": (_follow, "source data target every files-per-batch zone threshold connection"),
+    "follow": (
+        _follow,
+        "source data target every files-per-batch zone threshold connection output",
+    ),
     "query": (_query, "data output"),
 }
 

@@ -1,6 +1,8 @@
 """Text as devices and spreadsheets write it, converted to typed values or else to null."""
 
-from pyspark.sql import Column
+from functools import cache
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,11 +21,20 @@ _LOCAL_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _NUMBER = r"\A\s*([+-]?((\d++\.?\d*+|\.\d++)([eE][+-]?\d+)?|Infinity)|NaN)\s*\z"
 
 
+@cache
+def checked_zone(zone: str) -> str:
+    """The time zone, if Spark knows it. An unknown one would turn every local time into null."""
+    is_unknown = "SELECT try_cast('2000-01-01 00:00:00 ' || ? AS TIMESTAMP) IS NULL"
+    if zone != "UTC" and SparkSession.active().sql(is_unknown, [zone.strip() or "?"]).first()[0]:
+        raise ValueError(f"{zone!r} is no time zone; use a name like Europe/Berlin or +02:00")
+    return zone
+
+
 def to_instant(text: Column, sender_zone: str = "UTC") -> Column:
     """ISO 8601 with an offset or Z, or `yyyy-MM-dd HH:mm:ss` on the sender's clock."""
     zoned = (
         F.when(text.rlike(_ZONED_TIME), text)
-        .when(text.rlike(_LOCAL_TIME), F.concat(text, F.lit(f" {sender_zone}")))
+        .when(text.rlike(_LOCAL_TIME), F.concat(text, F.lit(f" {checked_zone(sender_zone)}")))
         .when(text.rlike(_ZONED_MINUTE), F.regexp_replace(text, _ZONED_MINUTE, "$1:00$2"))
     )
     return zoned.try_cast(INSTANT)

@@ -31,26 +31,14 @@ def merged_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, MERGED_READINGS, dated_by="timestamp")
 
 
-def merge_raw_tables(raw: DataFrame, live: DataFrame, target: UpsertTable) -> None:
-    """Upsert the readings of both consumers into `target`, one row per identity.
-
-    The live table carries corrections, so its version of a reading beats the raw table's, and a
-    new version beats a stored one from the same table. Copies are counted, not added to the
-    stored counts, so merging the same tables again changes nothing.
-    """
-    sources = raw.withColumn("is_live", F.lit(False)).unionByName(
-        live.withColumn("is_live", F.lit(True))
-    )
-    incoming = (
-        sources.groupBy(*IDENTITY)
-        .agg(
-            F.max(F.struct("is_live", *CONTENT)).alias("chosen"),
-            F.count_if(~F.col("is_live")).alias("raw_copies"),
-            F.count_if("is_live").alias("live_copies"),
-        )
-        .select("*", "chosen.*")
-        .select(*MERGED_READINGS.names)
+def _upsert_consumer(readings: DataFrame, is_live: bool, target: UpsertTable) -> None:
+    copies, none = F.count("*"), F.lit(0).cast(INTEGER)
+    identities = readings.groupBy(*IDENTITY).agg(
+        F.max(F.struct(*CONTENT)).alias("chosen"),
+        (none if is_live else copies).alias("raw_copies"),
+        (copies if is_live else none).alias("live_copies"),
     )
+    incoming = identities.select("*", "chosen.*").select(*MERGED_READINGS.names)
 
     def merge_with(stored: DataFrame) -> DataFrame:
         if stored.isEmpty():
@@ -73,6 +61,17 @@ def merge_raw_tables(raw: DataFrame, live: DataFrame, target: UpsertTable) -> No
     target.upsert(incoming.select(*IDENTITY), merge_with, new_batch())
 
 
+def merge_raw_tables(raw: DataFrame, live: DataFrame, target: UpsertTable) -> None:
+    """Store the raw table's readings in `target`, one per identity, then upsert the live table's.
+
+    The live table carries corrections, so its version of a reading beats the raw table's, and a
+    new version beats a stored one from the same table. Copies are counted, not added to the
+    stored counts, so merging the same tables again changes nothing.
+    """
+    _upsert_consumer(raw, False, target)
+    _upsert_consumer(live, True, target)
+
+
 def unseen(candidates: DataFrame, known: DataFrame, names: Sequence[str]) -> DataFrame:
     """The candidates that equal no row of the much larger `known` in the named columns.
 

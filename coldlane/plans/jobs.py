@@ -3,14 +3,15 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from coldlane.functions.readings import ALERT_THRESHOLD_C
 from coldlane.operators import arbitrage, marts, quality
 from coldlane.operators.spoilage import time_to_spoilage
 from coldlane.operators.state import container_state
-from coldlane.sources.dataset import Dataset
-from coldlane.sources.tables import materialize
+from coldlane.schemas import READINGS
+from coldlane.sources.dataset import CATALOG_PREFIX, Dataset
+from coldlane.sources.tables import materialize, register_table
 from coldlane.streaming.ingest import Ingest
 
 log = logging.getLogger(__name__)
@@ -31,8 +32,32 @@ def publish_views(raw: DataFrame, threshold: float = ALERT_THRESHOLD_C) -> DataF
     return materialize(marts.flag_temperature(staged, threshold), "sensor_clean", "view")
 
 
+def publish_lasting_views(
+    spark: SparkSession, raw: str, database: str, threshold: float = ALERT_THRESHOLD_C
+) -> None:
+    """Enter both views in a catalog database, over the raw table at a path or at `table:<name>`.
+
+    A catalog keeps a view as SQL text, so these restate what `publish_views` builds.
+    """
+    source = raw.removeprefix(CATALOG_PREFIX)
+    if source == raw:
+        source = f"{database}.raw_sensor_data"
+        register_table(spark, source, raw, READINGS)
+    staged, flagged = (f"{database}.{name}" for name in VIEWS)
+    columns = ", ".join(READINGS.names)
+    spark.sql(f"CREATE OR REPLACE VIEW {staged} AS SELECT {columns} FROM {source}")
+    *copied, status = marts.flag_temperature(spark.table(staged)).columns
+    is_alert = f"temperature_c > {float(threshold)}D"
+    columns = ", ".join([*copied, f"if({is_alert}, 'ALERT', 'NORMAL') AS {status}"])
+    spark.sql(f"CREATE OR REPLACE VIEW {flagged} AS SELECT {columns} FROM {staged}")
+
+
 def build_models(
-    raw: DataFrame, prices: DataFrame, target: str, threshold: float = ALERT_THRESHOLD_C
+    raw: DataFrame,
+    prices: DataFrame,
+    target: str,
+    threshold: float = ALERT_THRESHOLD_C,
+    database: str | None = None,
 ) -> dict[str, DataFrame]:
     """Publish both views and rebuild the three marts. Returns all five by name."""
     flagged = publish_views(raw, threshold)
@@ -42,7 +67,7 @@ def build_models(
         ("mart_container_history", marts.container_history(flagged)),
         ("mart_sensor_pricing", marts.price_readings(flagged, prices)),
     ):
-        published[name] = materialize(rows, name, "table", target)
+        published[name] = materialize(rows, name, "table", target, database)
     return published
 
 
@@ -65,18 +90,25 @@ def quarantine(raw: DataFrame, target: str) -> DataFrame:
     return materialize(failing, "quarantined_readings", "table", target)
 
 
-def build_spoilage(raw: DataFrame, profiles: DataFrame, target: str) -> DataFrame:
+def build_spoilage(
+    raw: DataFrame, profiles: DataFrame, target: str, database: str | None = None
+) -> DataFrame:
     """Rebuild `time_to_spoilage` from the raw readings."""
     spoilage = time_to_spoilage(container_state(raw), profiles)
-    return materialize(spoilage, "time_to_spoilage", "table", target)
+    return materialize(spoilage, "time_to_spoilage", "table", target, database)
 
 
 def build_recommendations(
-    spoilage: DataFrame, metadata: DataFrame, markets: DataFrame, target: str
+    spoilage: DataFrame,
+    metadata: DataFrame,
+    markets: DataFrame,
+    target: str,
+    database: str | None = None,
 ) -> DataFrame:
     """Rebuild `spoilage_arbitrage`, and return it with the greatest gain first."""
     chosen = arbitrage.spoilage_arbitrage(spoilage, metadata, markets)
-    return arbitrage.order_by_gain(materialize(chosen, "spoilage_arbitrage", "table", target))
+    stored = materialize(chosen, "spoilage_arbitrage", "table", target, database)
+    return arbitrage.order_by_gain(stored)
 
 
 def run_flow(

@@ -8,6 +8,12 @@ from pyspark.sql.types import StructType
 from coldlane import schemas
 from coldlane.sources.paths import SharedPath
 
+# What marks a name in the session's catalog where a path is expected.
+CATALOG_PREFIX = "table:"
+
+# A stream works off a longer backlog of files in several batches.
+MAX_BYTES_PER_BATCH = 2**31
+
 TABLES = {
     "raw_sensor_data": schemas.READINGS,
     "raw_sensor_data_live": schemas.READINGS,
@@ -25,7 +31,9 @@ TABLES = {
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of a Parquet table, however it is partitioned."""
+    """The declared columns of a Parquet table, however it is partitioned, or of `table:<name>`."""
+    if path.startswith(CATALOG_PREFIX):
+        return spark.table(path.removeprefix(CATALOG_PREFIX)).to(schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
@@ -41,6 +49,8 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     if SharedPath(spark, path).is_file():
         # The file source takes a plain path for a folder, but a pattern can name a single file.
         folder, slash, name = path.rpartition("/")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldlane.functions.conversions import CSV_QUOTING, ISO_INSTANTS
 from coldlane.schemas import READINGS
-from coldlane.sources.tables import replacing
+from coldlane.sources.tables import new_edition
 
 # White space is kept, and both null and empty text are an empty field.
 _CSV_DIALECT = {
@@ -21,8 +21,9 @@ _CSV_DIALECT = {
 
 def write_readings_csv(readings: DataFrame, folder: str) -> None:
     """Write CSV files that each start with a header, in place of an earlier export."""
-    writer = replacing(readings.select(*READINGS.names), folder)
-    writer.options(**_CSV_DIALECT, **ISO_INSTANTS).csv(folder)
+    writer = readings.select(*READINGS.names).write.options(**_CSV_DIALECT, **ISO_INSTANTS)
+    with new_edition(readings.sparkSession, folder) as edition:
+        writer.csv(edition, mode="overwrite")
 
 
 def read_readings_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,8 +34,9 @@ def read_readings_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_readings_json(readings: DataFrame, folder: str) -> None:
     """Write one JSON object per line, nulls spelled out, in place of an earlier export."""
-    writer = replacing(readings.select(*READINGS.names), folder)
-    writer.options(**ISO_INSTANTS).json(folder, ignoreNullFields=False)
+    writer = readings.select(*READINGS.names).write.options(**ISO_INSTANTS)
+    with new_edition(readings.sparkSession, folder) as edition:
+        writer.json(edition, mode="overwrite", ignoreNullFields=False)
 
 
 def read_readings_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Importing CSV and JSON files, from a folder or from a table that holds their text.
 
 Both are first split into *records* with the columns `file_name`, `modified_at`, `kind` and
-`record`. A record is a line of kind `csv` or `jsonl`, or a whole array of kind `json`.
+`record`. A record is a line of kind `csv` or `jsonl`, or a whole array of kind `json`. A file
+that Spark will not open is one record of kind `hidden`, which ends up among the rejected.
 """
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -14,7 +16,12 @@ from coldlane.functions.conversions import CSV_QUOTING, to_types
 from coldlane.functions.strict_json import is_array_of_objects
 from coldlane.operators.rows import with_costly_column
 from coldlane.schemas import READINGS, TEXT, schema
+from coldlane.session import work_folder
 from coldlane.sources.codec import decode_json
+from coldlane.sources.paths import SharedPath
+from coldlane.sources.tables import replace_table
+
+log = logging.getLogger(__name__)
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -47,11 +54,18 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a file or folder. Large line-based files are split between tasks."""
+def read_records(
+    spark: SparkSession, path: str, json_is_lines: bool = False, subfolders: bool = True
+) -> DataFrame:
+    """The records of a file, or of the files in a folder and its `subfolders`, by suffix alone.
+
+    Set `json_is_lines` for Spark's own exports, whose `.json` files hold an object per line. Large
+    line-based files are split between tasks.
+    """
 
     def reader(pattern: str) -> DataFrameReader:
-        return spark.read.schema(schema(record=TEXT)).option("pathGlobFilter", pattern)
+        options = {"pathGlobFilter": pattern, "recursiveFileLookup": subfolders}
+        return spark.read.schema(schema(record=TEXT)).options(**options)
 
     def described(records: DataFrame, kind: str) -> DataFrame:
         # Spark reports the name percent-encoded, where a plus sign stands for itself.
@@ -65,18 +79,26 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     # With no quoting and a separator that is not a character, this only drops the headers.
     csv_lines = reader("*.csv").csv(path, header=True, sep="\ufffe", quote="")
-    # Spark names its own exports part-*.json although they hold lines.
-    json_lines = reader("{*.jsonl,part-*.json}").text(path)
-    is_export = F.col("_metadata.file_name").startswith("part-")
-    json_arrays = reader("*.json").text(path, wholetext=True).where(~is_export)
+    json_lines = reader("*.{json,jsonl}" if json_is_lines else "*.jsonl").text(path)
     lines = described(csv_lines, "csv").union(described(json_lines, "jsonl"))
-    return lines.where(F.col("record") != "").union(described(json_arrays, "json"))
+    records = lines.where(F.col("record") != "")
+    if not json_is_lines:
+        records = records.union(described(reader("*.json").text(path, wholetext=True), "json"))
+    if names := SharedPath(spark, path).find("[_.]*.{csv,json,jsonl}", subfolders):
+        hidden = spark.createDataFrame([(name, "hidden") for name in names], ["file_name", "kind"])
+        records = records.unionByName(hidden, allowMissingColumns=True)
+    return records
 
 
 def _set_aside(records: DataFrame, reason: str) -> DataFrame:
     return records.select("file_name", "record", F.lit(reason).alias("reason"))
 
 
+def _hidden_files(records: DataFrame, suffix: str) -> DataFrame:
+    hidden = records.where(_is_kind("hidden") & F.col("file_name").rlike(rf"\.{suffix}\z"))
+    return _set_aside(hidden, "name_starts_with_dot_or_underscore")
+
+
 def import_csv(
     records: DataFrame, columns: StructType = READINGS, sender_zone: str = "UTC"
 ) -> Imported:
@@ -98,7 +120,8 @@ def import_csv(
         .drop("kind", "record", "fields", "malformed")
         .withColumns(to_types(columns, sender_zone))
     )
-    return Imported(rows, _set_aside(parsed.where(~is_sound), "wrong_field_count"))
+    bad_lines = _set_aside(parsed.where(~is_sound), "wrong_field_count")
+    return Imported(rows, bad_lines.union(_hidden_files(records, "csv")))
 
 
 def import_json(records: DataFrame, sender_zone: str = "UTC") -> Imported:
@@ -122,7 +145,7 @@ def import_json(records: DataFrame, sender_zone: str = "UTC") -> Imported:
     bad_files = _set_aside(documents.where(~is_readable), "not_an_array_of_objects")
     bad_lines = _set_aside(decoded.where(~is_array_file & ~F.col("accepted")), "not_an_object")
     rows = decoded.where("accepted").drop("kind", "record", "accepted")
-    return Imported(rows, bad_files.union(bad_lines))
+    return Imported(rows, bad_files.union(bad_lines).union(_hidden_files(records, "jsonl?")))
 
 
 def import_readings(records: DataFrame, sender_zone: str = "UTC") -> Imported:
@@ -131,6 +154,16 @@ def import_readings(records: DataFrame, sender_zone: str = "UTC") -> Imported:
     return Imported(csv.rows.unionByName(json.rows), csv.rejected.unionByName(json.rejected))
 
 
-def read_dimension(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
-    """A CSV file or folder with headers, as a table of the declared columns."""
-    return import_csv(read_records(spark, path), columns).rows.select(*columns.names)
+def read_dimension(
+    spark: SparkSession, path: str, columns: StructType, set_aside_path: str | None = None
+) -> DataFrame:
+    """A CSV file or folder with headers, as a table of the declared columns.
+
+    Lines that cannot be read replace the table at `set_aside_path`, or else go to the shared
+    folder. Either way a warning says where they are.
+    """
+    rows, rejected = import_csv(read_records(spark, path, subfolders=False), columns)
+    set_aside_path = set_aside_path or work_folder(spark)
+    if count := replace_table(rejected, set_aside_path).count():
+        log.warning("%d lines of %s could not be read; see %s", count, path, set_aside_path)
+    return rows.select(*columns.names)

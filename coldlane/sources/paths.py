@@ -1,8 +1,7 @@
 """Looking at files and leaving small markers, on any file system that Spark can reach."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from contextlib import closing
-from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +13,7 @@ class SharedPath:
         self.location = location
         self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._jvm = spark._jvm
 
     def exists(self) -> bool:
         """Whether there is a file or a folder."""
@@ -23,18 +23,28 @@ class SharedPath:
         """Whether there is a file."""
         return self.exists() and self._files.getFileStatus(self._path).isFile()
 
-    def names(self) -> list[str]:
-        """The entries of a folder; none if it does not exist."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
+    def absolute(self) -> str:
+        """The location with its scheme, as other sessions would have to name it."""
+        return self._files.makeQualified(self._path).toString()
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The entries of a folder that match a glob pattern; none if it does not exist."""
+        matching = self._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        entries = self._files.listStatus(self._path, matching) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
-    def holds_any(self, uris: Iterable[str]) -> bool:
-        """Whether one of the files lies in or below this folder."""
-        own = urlparse(self._files.makeQualified(self._path).toUri().toString())
-        return any(
-            file.netloc == own.netloc and file.path.startswith(f"{own.path}/")
-            for file in map(urlparse, uris)
-        )
+    def find(self, pattern: str, subfolders: bool) -> list[str]:
+        """The names that match a glob pattern in the folder and, if asked, at any depth below."""
+        found, level = [], self.location
+        while self._glob(f"{level}/*"):
+            found += [entry.getPath().getName() for entry in self._glob(f"{level}/{pattern}")]
+            if not subfolders:
+                break
+            level = f"{level}/[!_.]*"
+        return found
+
+    def _glob(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._jvm.org.apache.hadoop.fs.Path(pattern)) or []
 
     def write(self, text: str = "") -> None:
         """Create a small file, and the folders above it."""
@@ -46,8 +56,14 @@ class SharedPath:
         with closing(self._files.open(self._path)) as stream:
             return stream.readAllBytes().decode()
 
-    def require_only(self, prefix: str) -> None:
-        """Refuse a folder with visible entries that do not start with `prefix`."""
-        for name in self.names():
-            if not name.startswith((prefix, "_", ".")):
+    def rename(self, target: "SharedPath") -> None:
+        """Give the file or folder a place that is still free."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.location} to {target.location}")
+
+    def require_only(self, prefix: str = "", suffix: str = "") -> None:
+        """Refuse a folder with visible entries that do not start and end like this."""
+        for name in self.names("[!_.]*"):
+            if not (name.startswith(prefix) and name.endswith(suffix)):
                 raise FileExistsError(f"{self.location} holds {name}, which this job did not write")

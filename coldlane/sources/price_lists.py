@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldlane.schemas import CITY_PRICES, COMMODITY_PRICES, MARKETS
+from coldlane.sources.dataset import read_table
 from coldlane.sources.files import Imported, import_csv
+from coldlane.sources.paths import SharedPath
 from coldlane.sources.tables import replace_table
 
 PRICE_LISTS = {
@@ -24,11 +26,17 @@ def parse_price_list(records: DataFrame, name: str) -> Imported:
 def load_price_lists(records: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Replace the three price tables in `folder`, and return them by name.
 
-    Lines that could not be read are stored under `rejected_price_lines`.
+    A stored table is left alone if its file is absent or has no lines below the header. Lines
+    that could not be read are stored under `rejected_price_lines`.
     """
-    tables = {}
-    for name in PRICE_LISTS:
-        rows, rejected = parse_price_list(records, name)
-        replace_table(rejected, f"{folder}/rejected_price_lines/price_list={name}")
-        tables[name] = replace_table(rows, f"{folder}/{name}.parquet")
+    spark, tables = records.sparkSession, {}
+    known = records.where(F.col("file_name").isin([f"{name}.csv" for name in PRICE_LISTS]))
+    present = {file_name for (file_name,) in known.select("file_name").distinct().collect()}
+    for name, columns in PRICE_LISTS.items():
+        path = f"{folder}/{name}.parquet"
+        if f"{name}.csv" in present or not SharedPath(spark, path).exists():
+            rows, rejected = parse_price_list(records, name)
+            replace_table(rejected, f"{folder}/rejected_price_lines/price_list={name}")
+            replace_table(rows, path)
+        tables[name] = read_table(spark, path, columns)
     return tables

@@ -10,7 +10,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar, Literal
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,41 +24,87 @@ from coldlane.sources.paths import SharedPath
 DAY = "day"
 BATCH = "batch"
 
-# The batch that holds what a table started with.
+# The batches that hold what a table started with, and what was compacted.
 HISTORY_BATCH = "history"
+COMPACTED_BATCH = "compacted"
 
-# Inside a table, hidden from its readers: a marker per finished batch, and the last upsert's days.
+# Inside a table, hidden from its readers: markers of finished batches, and work in progress.
 _APPLIED = "_applied"
 _STAGED = "_upsert/staged"
+_APPENDING = "_appending"
+_COMPACTING = "_compacting"
+
+# However many days are wanted, a scan is told about at most this many stretches of time.
+_PUSHED_RANGES = 16
 
 Days = Collection[str | None]
 Replacement = Callable[[DataFrame], DataFrame]
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier edition at `path`, but never its input or other files."""
-    target = SharedPath(rows.sparkSession, path)
-    if target.exists():
-        target.require_only("part-")
-        if target.holds_any(rows.inputFiles()):
-            raise FileExistsError(f"{path} is read by the job that would replace it")
-    return rows.write.mode("overwrite")
+@contextmanager
+def new_edition(spark: SparkSession, path: str) -> Iterator[str]:
+    """The folder to overwrite in order to replace what is at `path`, unless that is other files.
+
+    An existing edition stays readable until the new one is complete beside it. The two then trade
+    places, so the previous edition remains as the hidden `.<name>.spare` until the next rebuild.
+    """
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    live, spare, leaving = (
+        SharedPath(spark, f"{parent}{slash}{each}")
+        for each in (name, f".{name}.spare", f".{name}.leaving")
+    )
+    if leaving.exists():
+        # The last job stopped while the editions were trading places.
+        leaving.rename(spare if live.exists() else live)
+    if not live.exists():
+        yield path
+        return
+    for folder in (live, spare):
+        folder.require_only("part-")
+    yield spare.location
+    live.rename(leaving)
+    spare.rename(live)
+    leaving.rename(spare)
+    spark.catalog.refreshByPath(path)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` in place of the table at `path`, and return the stored table."""
-    replacing(rows, path).parquet(path)
+    with new_edition(rows.sparkSession, path) as folder:
+        rows.write.mode("overwrite").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def register_table(spark: SparkSession, name: str, path: str, columns: StructType) -> DataFrame:
+    """Enter the Parquet files in and below `path` in the catalog, as an external table."""
+    catalog = spark.catalog
+    if catalog.tableExists(name):
+        if catalog.getTable(name).tableType != "EXTERNAL":
+            raise FileExistsError(f"{name} is in the catalog, and this job did not put it there")
+        # This drops only the entry, whose columns may be out of date.
+        spark.sql("DROP TABLE IDENTIFIER(?)", [name])
+    location = SharedPath(spark, path).absolute()
+    return catalog.createTable(name, location, "parquet", columns, recursiveFileLookup="true")
+
+
 def materialize(
-    rows: DataFrame, name: str, kind: Literal["view", "table"], folder: str | None = None
+    rows: DataFrame,
+    name: str,
+    kind: Literal["view", "table"],
+    folder: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
-    """Publish `rows` to SQL under `name`: as a view, or as a table rebuilt in `folder`."""
+    """Publish `rows` to SQL under `name`: as a view, or as a table rebuilt in `folder`.
+
+    The name lasts for the session. Given a `database`, a table is also entered there for good.
+    """
     if kind == "table":
         if folder is None:
             raise ValueError(f"table {name} needs a folder to be stored in")
-        rows = replace_table(rows, f"{folder}/{name}.parquet")
+        path = f"{folder}/{name}.parquet"
+        rows = replace_table(rows, path)
+        if database:
+            register_table(rows.sparkSession, f"{database}.{name}", path, rows.schema)
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
 
@@ -72,6 +119,39 @@ def new_batch() -> str:
     return str(uuid.uuid4())
 
 
+def split_batch(batch: str) -> tuple[str, int]:
+    """The series and number of a batch `<stream>.<number>`. Any other is a series of its own."""
+    series, _, number = batch.rpartition(".")
+    return (series, int(number)) if series and number.isdigit() else (batch, 0)
+
+
+@dataclass(frozen=True)
+class AppliedBatches:
+    """The batches that are done. A stream's come in order, so one marker per stream tells."""
+
+    spark: SparkSession
+    folder: str
+
+    def __contains__(self, batch: str) -> bool:
+        series, number = split_batch(batch)
+        if series == batch:
+            return self._marker(batch).exists()
+        return any(number <= int(last) for last in self._marker(series).names())
+
+    def add(self, batch: str) -> None:
+        """Mark a batch as done. A stream's marker is renamed, which cannot happen by halves."""
+        series, number = split_batch(batch)
+        if series == batch:
+            self._marker(batch).write()
+        elif not (earlier := self._marker(series).names()):
+            self._marker(f"{series}/{number}").write()
+        elif batch not in self:
+            self._marker(f"{series}/{earlier[0]}").rename(self._marker(f"{series}/{number}"))
+
+    def _marker(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.folder}/{name}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached while several actions read them. Lost blocks are recomputed."""
@@ -83,31 +163,37 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def days_of(rows: DataFrame, day: Column | str) -> set[str | None]:
-    """The distinct days in `rows`, which the calendar keeps few.
+    """The distinct days in `rows`. Even broken clocks cannot name more than 3.7 million.
 
     They come as text, since a broken clock can name a year that Python's dates do not have.
     """
     return {row[0] for row in rows.select(column(day).cast(TEXT)).distinct().collect()}
 
 
+def _time_ranges(days: list[str]) -> Iterator[str]:
+    """A few conditions on `timestamp` that cover the days, leaving out the widest gaps."""
+    days = sorted(days, key=np.datetime64)
+    gaps = np.diff(np.array(days, "datetime64[D]")).astype(int)
+    cuts = sorted(place + 1 for place in np.argsort(-gaps)[: _PUSHED_RANGES - 1] if gaps[place] > 1)
+    for stretch in np.split(days, cuts) if days else ():
+        # A pushed-down filter goes through a calendar that lacks ten days of October 1582.
+        first = "1582-09-15" if stretch[0].startswith("1582-10") else stretch[0]
+        last = "1582-11-15" if stretch[-1].startswith("1582-10") else stretch[-1]
+        start, end = f"TIMESTAMP '{first} 00:00:00Z'", f"TIMESTAMP '{last} 23:59:59.999999Z'"
+        yield f"timestamp >= {start} AND timestamp <= {end}"
+
+
 def on_days(rows: DataFrame, days: Days) -> DataFrame:
     """The rows of some UTC days, by a filter that reaches the scan.
 
     It prunes by the `day` partition column if there is one, and else by timestamp statistics.
     """
-
-    def condition(day: str | None) -> str:
-        if DAY in rows.columns:
-            return f"{DAY} = DATE '{day}'" if day else f"{DAY} IS NULL"
-        if day is None:
-            return "timestamp IS NULL"
-        start, end = f"TIMESTAMP '{day} 00:00:00Z'", f"TIMESTAMP '{day} 23:59:59.999999Z'"
-        if day.startswith("1582-10"):
-            # A pushed-down filter goes through a calendar that lacks ten days of this month.
-            return f"unix_micros(timestamp) BETWEEN unix_micros({start}) AND unix_micros({end})"
-        return f"timestamp >= {start} AND timestamp <= {end}"
-
-    return rows.where(" OR ".join(map(condition, days)) or "false")
+    dated, undated = [day for day in days if day], None in days
+    if DAY not in rows.columns:
+        roughly = " OR ".join([*_time_ranges(dated), f"{undated} AND timestamp IS NULL"])
+        return on_days(rows.where(roughly).withColumn(DAY, utc_date("timestamp")), days).drop(DAY)
+    listed = ", ".join(f"DATE '{day}'" for day in dated) or "NULL"
+    return rows.where(f"{DAY} IN ({listed}) OR {undated} AND {DAY} IS NULL")
 
 
 def _folder(day: str | None) -> str:
@@ -116,16 +202,12 @@ def _folder(day: str | None) -> str:
 
 @dataclass(frozen=True)
 class _DailyTable:
-    """A table partitioned by the UTC day of the date or timestamp column `dated_by`.
-
-    A `weekly` table files each row under the Monday of its week instead.
-    """
+    """A table partitioned by the UTC day of the date or timestamp column `dated_by`."""
 
     spark: SparkSession
     path: str
     columns: StructType
     dated_by: str
-    weekly: bool = False
 
     partitions: ClassVar[StructType] = schema(**{DAY: DATE})
 
@@ -135,26 +217,30 @@ class _DailyTable:
 
     def scan(self, days: Days | None = None) -> DataFrame:
         """Like `read`, with the partition columns. Other days' files are not even listed."""
-        wanted = [self.path] if days is None else [f"{self.path}/{_folder(day)}" for day in days]
-        paths = [path for path in wanted if SharedPath(self.spark, path).exists()]
-        if not paths:
-            return no_rows(self.spark, self._layout)
-        return self.spark.read.schema(self._layout).option("basePath", self.path).parquet(*paths)
+        if days is None:
+            return self._scan_folders([""] if self._inside("").exists() else [])
+        return self._scan_folders(set(map(_folder, days)) & set(self._inside("").names()))
 
     @property
     def _layout(self) -> StructType:
         return StructType([*self.columns, *self.partitions])
 
+    @property
+    def _applied(self) -> AppliedBatches:
+        return AppliedBatches(self.spark, f"{self.path}/{_APPLIED}")
+
     def _inside(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/{name}")
 
-    def _applied(self, batch: str) -> SharedPath:
-        return self._inside(f"{_APPLIED}/{batch}")
+    def _scan_folders(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self._layout)
+        reader = self.spark.read.schema(self._layout).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _day(self) -> Column:
         is_date = self.columns[self.dated_by].dataType == DATE
-        day = F.col(self.dated_by) if is_date else utc_date(self.dated_by)
-        return F.trunc(day, "week") if self.weekly else day
+        return F.col(self.dated_by) if is_date else utc_date(self.dated_by)
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.columns.names, self._day().alias(DAY))
@@ -168,34 +254,95 @@ class _DailyTable:
 
 
 class AppendTable(_DailyTable):
-    """A table that only grows. Each batch has its own partitions, so a retry adds nothing."""
+    """A table that only grows. Each batch has its own partitions, so a retry adds nothing.
+
+    A folder of plain Parquet files is adopted as it is. It stays flat, so that its other readers
+    see old and new rows alike, and each batch has its own files.
+    """
 
     partitions = schema(**{DAY: DATE, BATCH: TEXT})
 
+    def scan(self, days: Days | None = None) -> DataFrame:
+        if not self._is_flat():
+            return super().scan(days)
+        batch = F.regexp_extract("_metadata.file_name", f"[.]{BATCH}-(.*)[.]parquet", 1)
+        rows = self.spark.read.schema(self.columns).parquet(self.path).withColumn(BATCH, batch)
+        rows = rows if days is None else on_days(rows, days)
+        return rows.withColumn(DAY, self._day()).select(*self._layout.names)
+
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add `rows`, unless this batch is in already. An unfinished attempt is replaced."""
-        if not self._applied(batch).exists():
+        if self._is_flat():
+            self._add_files(rows, batch)
+        elif batch not in self._applied:
+            self._finish_compaction()
             self._replace_partitions(self._dated(rows).withColumn(BATCH, F.lit(batch)))
-            self._applied(batch).write()
+            self._applied.add(batch)
 
     def load_history(self, rows: DataFrame) -> None:
         """Start the table from existing rows. Once that has succeeded, calls do nothing."""
         self.append(rows, HISTORY_BATCH)
 
+    def compact(self, *order: str, min_batches: int = 2) -> None:
+        """Merge the batches of each day that has so many into few files, sorted by `order`.
+
+        A day with an unfinished batch is left for later. The files that were replaced stay hidden
+        in the table until the next compaction.
+        """
+        self._finish_compaction()
+        days = self._inside("").names(f"{DAY}=*")
+        days = [day for day in days if self._can_compact(day, min_batches)]
+        if not days:
+            return
+        rows = self._scan_folders(days).withColumn(BATCH, F.lit(COMPACTED_BATCH))
+        writer = rows.hint("rebalance", DAY).sortWithinPartitions(DAY, BATCH, *order).write
+        writer.partitionBy(DAY, BATCH).mode("overwrite").parquet(f"{self.path}/{_COMPACTING}")
+        self._applied.add(COMPACTED_BATCH)
+        for day in self._inside(_COMPACTING).names(f"{DAY}=*"):
+            self._inside(day).rename(self._inside(f"{_COMPACTING}/replaced/{day}"))
+            self._inside(f"{_COMPACTING}/{day}").rename(self._inside(day))
+
+    def _can_compact(self, day: str, min_batches: int) -> bool:
+        batches = [name.partition("=")[2] for name in self._inside(day).names(f"{BATCH}=*")]
+        latest = {split_batch(batch)[0]: batch for batch in sorted(batches, key=split_batch)}
+        return len(batches) >= min_batches and all(one in self._applied for one in latest.values())
+
+    def _finish_compaction(self) -> None:
+        """Put a compacted day in place if a job stopped just after it took the old one away."""
+        for day in self._inside(_COMPACTING).names(f"{DAY}=*"):
+            if not self._inside(day).exists():
+                self._inside(f"{_COMPACTING}/{day}").rename(self._inside(day))
+
+    def _is_flat(self) -> bool:
+        return bool(self._inside("").names("[!_.]*.parquet"))
+
+    def _add_files(self, rows: DataFrame, batch: str) -> None:
+        """Write the batch aside in full before any of its files is moved in."""
+        if self._inside("").is_file():
+            raise FileExistsError(f"{self.path} is a single file; a growing table needs a folder")
+        self._inside("").require_only(suffix=".parquet")
+        self._move_in_staged()
+        if batch not in self._applied:
+            writer = rows.select(*self.columns.names).hint("rebalance").write
+            writer.mode("overwrite").parquet(f"{self.path}/{_APPENDING}")
+            self._inside(f"{_APPENDING}/_batch/{batch}").write()
+            self._move_in_staged()
+
+    def _move_in_staged(self) -> None:
+        for batch in self._inside(f"{_APPENDING}/_batch").names():
+            for name in self._inside(_APPENDING).names("part-*"):
+                place = self._inside(f"{name.removesuffix('.parquet')}.{BATCH}-{batch}.parquet")
+                self._inside(f"{_APPENDING}/{name}").rename(place)
+            self._applied.add(batch)
+
 
-@dataclass(frozen=True)
 class UpsertTable(_DailyTable):
     """A table whose rows are inserted, updated and removed by rewriting the days that hold them.
 
     The rewritten days are staged in full before the table is touched. If a job stops while it
     publishes them, the next upsert finishes that first, so no row is lost or counted twice.
-
-    Set `compare_rows` where a key has rows on many days and most come back as they were. Only
-    the days that really differ are then rewritten, at the price of a shuffle of the keys' rows.
     """
 
-    compare_rows: bool = False
-
     def upsert(self, keys: DataFrame, replacement: Replacement, batch: str) -> None:
         """Swap the stored rows that match a row of `keys` for `replacement(those rows)`.
 
@@ -203,7 +350,7 @@ class UpsertTable(_DailyTable):
         is skipped.
         """
         self._publish_staged()
-        if self._applied(batch).exists():
+        if batch in self._applied:
             return
         if not self._inside(_APPLIED).exists():
             self._load_first(replacement, batch)
@@ -217,34 +364,31 @@ class UpsertTable(_DailyTable):
     def _load_first(self, replacement: Replacement, batch: str) -> None:
         """Write the first batch directly: there is nothing yet that a stop could damage."""
         self._replace_partitions(self._dated(replacement(no_rows(self.spark, self.columns))))
-        self._applied(batch).write()
+        self._applied.add(batch)
 
     def _stage(self, keys: DataFrame, replacement: Replacement, batch: str) -> None:
         """Write the touched days as they should become. The batch's marker comes last."""
         searched = days_of(keys, self._day()) if self.dated_by in keys.columns else None
         old = matching(self.read(searched), keys, keys.columns)
         with cached(self._dated(replacement(old))) as new:
-            came, went = new, self._dated(old)
-            if self.compare_rows:
-                came, went = came.exceptAll(went), went.exceptAll(came)
-            days = days_of(came.union(went), DAY)
+            days = searched or days_of(new.union(self._dated(old)), DAY)
             others = self._dated(not_matching(self.read(days), keys, keys.columns))
-            staged = on_days(new, days).unionByName(others)
-            staged.write.mode("overwrite").parquet(f"{self.path}/{_STAGED}")
+            new.unionByName(others).write.mode("overwrite").parquet(f"{self.path}/{_STAGED}")
         self._inside(f"{_STAGED}/_days").write(" ".join(map(_folder, days)))
         self._inside(f"{_STAGED}/_batch/{batch}").write()
 
     def _publish_staged(self) -> None:
         """Copy a completely staged batch into the table, unless that was done before."""
         for batch in self._inside(f"{_STAGED}/_batch").names():
-            if self._applied(batch).exists():
+            if batch in self._applied:
                 continue
             staged = self.spark.read.schema(self._layout).parquet(f"{self.path}/{_STAGED}")
             self._replace_partitions(staged)
             filled = set(map(_folder, days_of(staged, DAY)))
             for emptied in set(self._inside(f"{_STAGED}/_days").read().split()) - filled:
-                replace_table(no_rows(self.spark, self.columns), f"{self.path}/{emptied}")
-            self._applied(batch).write()
+                nothing = no_rows(self.spark, self.columns)
+                nothing.write.mode("overwrite").parquet(f"{self.path}/{emptied}")
+            self._applied.add(batch)
 
 
 def raw_table(spark: SparkSession, path: str) -> AppendTable:

@@ -14,6 +14,9 @@ from coldlane.sources.dataset import stream_table
 # A partition's backlog beyond this is read by several tasks, so a busy one holds up no batch.
 MAX_MESSAGES_PER_TASK = 500_000
 
+# A longer backlog is worked off in several batches.
+MAX_MESSAGES_PER_BATCH = 20_000_000
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -30,6 +33,7 @@ class Topic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "maxRecordsPerPartition": str(MAX_MESSAGES_PER_TASK),
+            "maxOffsetsPerTrigger": str(MAX_MESSAGES_PER_BATCH),
             **self.options,
         }
 
@@ -65,6 +69,10 @@ def topic_writer(readings: DataFrame, target: Topic | str) -> DataStreamWriter:
     return writer.format("kafka").options(**target.sink_options())
 
 
-def write_topic(readings: DataFrame, topic: Topic) -> None:
-    """Publish a table of readings in one go."""
-    encode_readings(readings).write.format("kafka").options(**topic.sink_options()).save()
+def write_topic(readings: DataFrame, target: Topic | str) -> None:
+    """Publish a table of readings in one go, to a topic or to a stand-in folder."""
+    writer = encode_readings(readings).write.mode("append")
+    if isinstance(target, str):
+        writer.text(target)
+    else:
+        writer.format("kafka").options(**target.sink_options()).save()

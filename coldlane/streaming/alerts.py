@@ -13,6 +13,7 @@ from coldlane.operators.state import valid_readings
 from coldlane.schemas import FLAG, INSTANT, INTEGER, NUMBER, TEXT, schema
 from coldlane.session import checkpoint
 from coldlane.sources.codec import decode_messages
+from coldlane.sources.container_table import ContainerTable
 from coldlane.sources.tables import AppendTable, UpsertTable, cached, days_of
 from coldlane.streaming.ingest import MessageJob
 from coldlane.streaming.job import StreamJob
@@ -89,9 +90,7 @@ class ExcursionSessions(StreamJob):
     ):
         super().__init__(spark, folder)
         self.profiles, self.max_pause_hours = profiles, max_pause_hours
-        self.sessions = UpsertTable(
-            spark, self.table_path(), SESSIONS, dated_by="end_ts", compare_rows=True
-        )
+        self.sessions = ContainerTable(spark, self.table_path(), SESSIONS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Each out-of-band reading as a session of its own."""
@@ -109,11 +108,7 @@ class ExcursionSessions(StreamJob):
         # leaves a container a few rows a day for the window, however often it reports.
         slot = F.floor(F.unix_micros("start_ts") / (self.max_pause_hours * MICROS_PER_HOUR))
         with cached(self._fuse(rows.withColumn("session", slot))) as pieces:
-            self.sessions.upsert(
-                pieces.select("container_id"),
-                lambda stored: self._chain(stored.unionByName(pieces)),
-                batch,
-            )
+            self.sessions.upsert(pieces, lambda old: self._chain(old.unionByName(pieces)), batch)
 
     def read(self) -> DataFrame:
         return self.sessions.read()
@@ -159,9 +154,7 @@ class SilentContainers(StreamJob):
     ):
         super().__init__(spark, folder)
         self.max_silent_hours, self.sender_zone = max_silent_hours, sender_zone
-        self.last_heard = UpsertTable(
-            spark, self.table_path(), LAST_HEARD, dated_by="last_heard_at"
-        )
+        self.last_heard = ContainerTable(spark, self.table_path(), LAST_HEARD)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -175,7 +168,7 @@ class SilentContainers(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self.last_heard.upsert(rows.select("container_id"), lambda outdated: rows, batch)
+        self.last_heard.upsert(rows, lambda outdated: rows, batch)
 
     def read(self) -> DataFrame:
         heard = self.last_heard.read()

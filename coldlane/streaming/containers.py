@@ -1,33 +1,42 @@
-"""Container state, risk and recommendations, kept current without rereading history.
+"""Container state, risk and recommendations, kept current without rereading history."""
 
-The tables are partitioned by the week of each container's latest reading. A batch therefore
-rewrites the last week or two, which hold the active fleet, and leaves finished trips alone.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from coldlane.functions.clock import utc_date
 from coldlane.operators.arbitrage import best_market, decisive_loads, priced_candidates
+from coldlane.operators.consolidation import unseen
 from coldlane.operators.spoilage import time_to_spoilage
 from coldlane.operators.state import (
     STATE_COLUMNS,
     container_state,
-    merge_totals,
     merged_totals,
     reading_totals,
     with_state,
 )
-from coldlane.schemas import READINGS, TEXT, schema
-from coldlane.sources.tables import HISTORY_BATCH, UpsertTable, no_rows, raw_table
+from coldlane.schemas import READINGS
+from coldlane.session import checkpoint
+from coldlane.sources.container_table import ContainerTable
+from coldlane.sources.dataset import read_table
+from coldlane.sources.paths import SharedPath
+from coldlane.sources.tables import (
+    BATCH,
+    DAY,
+    Days,
+    Replacement,
+    UpsertTable,
+    cached,
+    days_of,
+    new_batch,
+    no_rows,
+    on_days,
+    raw_table,
+    replace_table,
+)
 from coldlane.streaming.ingest import MessageJob, land_unseen
 from coldlane.streaming.job import StreamJob
 
 
-def _container_table(spark: SparkSession, path: str, columns: StructType) -> UpsertTable:
-    return UpsertTable(spark, path, columns, dated_by="latest_reading_ts", weekly=True)
-
-
 class SpoilageRisk(StreamJob):
     """`time_to_spoilage` over a stream of readings, with one row of state per container."""
 
@@ -38,24 +47,45 @@ class SpoilageRisk(StreamJob):
         super().__init__(spark, folder)
         self.profiles = profiles
         columns = time_to_spoilage(container_state(no_rows(spark, READINGS)), profiles).schema
-        self.risk = _container_table(spark, self.table_path(), columns)
+        self.risk = ContainerTable(spark, self.table_path(), columns)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return container_state(stream)
 
     def store(self, rows: DataFrame, batch: str) -> None:
         """Rescore the containers that reported. One whose new cargo has no profile is removed."""
-        scored = time_to_spoilage(rows, self.profiles)
-        self.risk.upsert(rows.select("container_id"), lambda outdated: scored, batch)
+        self.risk.upsert(rows, lambda outdated: time_to_spoilage(rows, self.profiles), batch)
 
     def read(self) -> DataFrame:
         return self.risk.read()
 
 
+def _totals(readings: DataFrame, in_history: bool) -> DataFrame:
+    sources = {"in_history": F.lit(in_history), "on_topic": F.lit(not in_history)}
+    return reading_totals(readings.select(*READINGS.names)).withColumns(sources)
+
+
+def _merged(totals: DataFrame, *within: Column) -> DataFrame:
+    sources = (F.bool_or(name).alias(name) for name in ("in_history", "on_topic"))
+    return totals.groupBy("container_id", *within).agg(*merged_totals(), *sources)
+
+
+def _by_day(totals: DataFrame) -> DataFrame:
+    return _merged(totals, utc_date("timestamp").alias("reading_date"))
+
+
+def _day_sizes(readings: DataFrame, in_history: bool) -> DataFrame:
+    """The rows of each day. For a table partitioned by day, that reads only file footers."""
+    day = F.col(DAY) if DAY in readings.columns else utc_date("timestamp").alias(DAY)
+    return readings.groupBy(day).count().withColumn("in_history", F.lit(in_history))
+
+
 class ContainerStates(MessageJob):
     """`container_state` of a history of readings plus the new readings on the topic.
 
-    A message whose reading is in the history, or came before, is not counted again.
+    A message whose reading is in the history, or came before, is not counted again. The history
+    may grow between runs, as when another job lands the same topic in it: each start counts the
+    days again that have changed, and no others.
     """
 
     name = "containers"
@@ -66,38 +96,61 @@ class ContainerStates(MessageJob):
         super().__init__(spark, folder, sender_zone)
         self.history = history
         self.landed = raw_table(spark, self.table_path("new_readings"))
-        totals = with_state(merge_totals(reading_totals(history))).schema
-        columns = StructType([*totals, *schema(change=TEXT, written_by=TEXT)])
-        self.state = _container_table(spark, self.table_path("state"), columns)
+        totals = _totals(history, in_history=True)
+        days, state = _by_day(totals).schema, with_state(_merged(totals)).schema
+        self.daily = UpsertTable(spark, self.table_path("days"), days, dated_by="reading_date")
+        self.state = ContainerTable(spark, self.table_path("state"), state)
+        self._last_batch = SharedPath(spark, f"{self.landed.path}/_last_batch")
 
     def load_history(self) -> None:
-        self.add_readings(self.history, HISTORY_BATCH)
+        landed, counted_path = self._counted_messages(), self.table_path("counted")
+        sizes = checkpoint(_day_sizes(self.history, True).union(_day_sizes(landed, False)))
+        days = None
+        if SharedPath(self.spark, f"{counted_path}/_SUCCESS").exists():
+            changed = sizes.subtract(read_table(self.spark, counted_path, sizes.schema))
+            if changed.where("in_history").isEmpty():
+                return
+            days = days_of(changed, DAY)
+        self._recount(landed, days)
+        replace_table(sizes, counted_path)
 
     def store_accepted(self, messages: DataFrame, batch: str) -> None:
-        self.add_readings(land_unseen(messages, self.landed, batch, self.history), batch)
-
-    def add_readings(self, readings: DataFrame, batch: str) -> None:
-        """Merge readings into the stored totals of their containers."""
-        new = merge_totals(reading_totals(readings))
-        is_in_history = F.bool_or(F.col("change") != "inserted")
-        change = F.when(is_in_history, "updated").otherwise(
-            "unchanged" if batch == HISTORY_BATCH else "inserted"
-        )
-
-        def add_to(stored: DataFrame) -> DataFrame:
-            merged = (
-                stored.select(*new.columns, "change")
-                .unionByName(new, allowMissingColumns=True)
-                .groupBy("container_id")
-                .agg(*merged_totals(), change.alias("change"))
-            )
-            return with_state(merged).withColumn("written_by", F.lit(batch))
-
-        self.state.upsert(new.select("container_id"), add_to, batch)
+        """Merge the unseen readings into the stored totals of their containers."""
+        self._last_batch.write(batch)
+        fresh = land_unseen(messages, self.landed, batch, self.history)
+        with cached(_merged(_totals(fresh, in_history=False))) as new:
+            self._update(new, lambda old: _merged(old.select(*new.columns).union(new)), batch)
 
     def read(self) -> DataFrame:
         """The state; `change` says whether messages inserted or updated each container."""
-        return self.state.read().select(*STATE_COLUMNS, "change")
+        change = F.when(~F.col("in_history"), "inserted").when(F.col("on_topic"), "updated")
+        change = change.otherwise("unchanged").alias("change")
+        return self.state.read().select(*STATE_COLUMNS, change)
+
+    def _counted_messages(self) -> DataFrame:
+        """The readings taken from the topic, but for a batch that the stream has yet to finish."""
+        last = self._last_batch.read() if self._last_batch.exists() else ""
+        landed = self.landed.scan()
+        return landed if self.state.has(last) else landed.where(F.col(BATCH) != last)
+
+    def _recount(self, landed: DataFrame, days: Days | None) -> None:
+        """Replace the totals of some days or all, and the state of the containers seen on them."""
+        history, landed = (
+            (rows if days is None else on_days(rows, days)).select(*READINGS.names)
+            for rows in (self.history, landed)
+        )
+        only_on_topic = _totals(unseen(landed, history, READINGS.names), in_history=False)
+        totals = _totals(self._countable(history), in_history=True).union(only_on_topic)
+        with cached(_by_day(totals)) as recounted:
+            self.daily.upsert(recounted.select("reading_date"), lambda old: recounted, new_batch())
+            own = self.daily.read().join(recounted, "container_id", "left_semi")
+            self._update(recounted, lambda old: _merged(recounted if days is None else own), None)
+
+    def _countable(self, history: DataFrame) -> DataFrame:
+        return history
+
+    def _update(self, containers: DataFrame, totals: Replacement, batch: str | None) -> None:
+        self.state.upsert(containers, lambda stored: with_state(totals(stored)), batch)
 
 
 class Recommendations(ContainerStates):
@@ -118,23 +171,21 @@ class Recommendations(ContainerStates):
         super().__init__(spark, folder, history, sender_zone)
         self.profiles, self.metadata, self.markets = profiles, metadata, markets
         columns = self._recommend(no_rows(spark, self.state.columns)).schema
-        self.recommendations = _container_table(spark, self.table_path(), columns)
+        self.recommendations = ContainerTable(spark, self.table_path(), columns)
 
-    def load_history(self) -> None:
-        self.add_readings(self.history.select(*READINGS.names).distinct(), HISTORY_BATCH)
+    def read(self) -> DataFrame:
+        return self.recommendations.read()
 
-    def add_readings(self, readings: DataFrame, batch: str) -> None:
-        """Update the state, then weigh the markets again for the containers that reported."""
-        super().add_readings(readings, batch)
-        reported = self.state.read().where(F.col("written_by") == batch)
-        self.recommendations.upsert(
-            reported.select("container_id"), lambda outdated: self._recommend(reported), batch
-        )
+    def _countable(self, history: DataFrame) -> DataFrame:
+        return history.distinct()
 
-    def read(self) -> DataFrame:
-        return self.recommendations.read().drop("latest_reading_ts")
+    def _update(self, containers: DataFrame, totals: Replacement, batch: str | None) -> None:
+        """Update the state, then weigh the markets again for the containers that reported."""
+        super()._update(containers, totals, batch)
+        with cached(self.state.read(containers)) as reported:
+            self.recommendations.upsert(reported, lambda old: self._recommend(reported), batch)
 
     def _recommend(self, state: DataFrame) -> DataFrame:
         loads = decisive_loads(self.metadata.join(state, "container_id", "left_semi"))
-        candidates = priced_candidates(time_to_spoilage(state, self.profiles), loads, self.markets)
-        return best_market(candidates, "latest_reading_ts")
+        spoilage = time_to_spoilage(state, self.profiles)
+        return best_market(priced_candidates(spoilage, loads, self.markets))

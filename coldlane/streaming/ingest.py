@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coldlane.functions.clock import utc_date
+from coldlane.functions.conversions import checked_zone
 from coldlane.operators.consolidation import unseen
 from coldlane.schemas import READINGS
 from coldlane.session import checkpoint
@@ -14,13 +15,16 @@ from coldlane.sources.codec import REJECTED_MESSAGES, decode_messages, rejection
 from coldlane.sources.tables import (
     BATCH,
     AppendTable,
+    AppliedBatches,
     cached,
     days_of,
     new_batch,
     on_days,
     raw_table,
+    split_batch,
 )
 from coldlane.sources.topic import Topic, topic_writer
+from coldlane.sources.warehouse import WarehouseTable
 from coldlane.streaming.job import StreamJob, triggered
 
 
@@ -31,7 +35,7 @@ class MessageJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, sender_zone: str = "UTC"):
         super().__init__(spark, folder)
-        self.sender_zone = sender_zone
+        self.sender_zone = checked_zone(sender_zone)
         self.rejected = AppendTable(
             spark, self.table_path("rejected"), REJECTED_MESSAGES, dated_by="arrived_at"
         )
@@ -52,7 +56,11 @@ class MessageJob(StreamJob):
 
 
 class Ingest(MessageJob):
-    """Append every reading to the raw table `name`, resuming where the last run stopped."""
+    """Append every reading to the raw table `name`, resuming where the last run stopped.
+
+    What lands is also inserted into `warehouse`, if there is one, at least once. After every
+    `compact_every` batches, the days that hold at least half that many are compacted in place.
+    """
 
     def __init__(
         self,
@@ -60,13 +68,28 @@ class Ingest(MessageJob):
         folder: str,
         name: str = "raw_sensor_data",
         sender_zone: str = "UTC",
+        warehouse: WarehouseTable | None = None,
+        compact_every: int | None = None,
     ):
-        self.name = name
+        self.name, self.warehouse, self.compact_every = name, warehouse, compact_every
         super().__init__(spark, folder, sender_zone)
         self.readings = raw_table(spark, self.table_path())
+        self._inserted = AppliedBatches(spark, f"{folder}/checkpoints/{name}-inserted")
 
     def store_accepted(self, messages: DataFrame, batch: str) -> None:
+        landed = self.land(messages, batch)
+        if self.warehouse and batch not in self._inserted:
+            self.warehouse.append(landed)
+            self._inserted.add(batch)
+        if self.compact_every and (split_batch(batch)[1] + 1) % self.compact_every == 0:
+            min_batches = max(2, self.compact_every // 2)
+            self.readings.compact("container_id", "timestamp", min_batches=min_batches)
+            self.rejected.compact(min_batches=min_batches)
+
+    def land(self, messages: DataFrame, batch: str) -> DataFrame:
+        """Append a batch to the raw table, and return the readings that it added."""
         self.readings.append(messages, batch)
+        return messages.select(*READINGS.names)
 
     def read(self) -> DataFrame:
         return self.readings.read()
@@ -100,8 +123,8 @@ def land_unseen(
 class Deduplicate(Ingest):
     """Land each distinct reading once, however often and however late it is sent again."""
 
-    def store_accepted(self, messages: DataFrame, batch: str) -> None:
-        land_unseen(messages, self.readings, batch)
+    def land(self, messages: DataFrame, batch: str) -> DataFrame:
+        return land_unseen(messages, self.readings, batch)
 
 
 def publish_stream(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coldlane.sources.dataset import read_table
-from coldlane.sources.tables import replacing
+from coldlane.sources.tables import replace_table
 
 
 def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
@@ -37,7 +37,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def load_history(self) -> None:
-        """Store what the job starts from, if anything. Only the first call has an effect."""
+        """Store what the job starts from, if anything. It is called at every start."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself."""
@@ -67,7 +67,7 @@ class StreamJob(ABC):
 
         def store_batch(rows: DataFrame, number: int) -> None:
             computed = self._computed_once(rows) if self.is_stateful else rows
-            self.store(computed, f"{query_id.result()}-{number}")
+            self.store(computed, f"{query_id.result()}.{number}")
 
         writer = (
             self.prepare(stream)
@@ -92,5 +92,5 @@ class StreamJob(ABC):
         own session, in which Spark turns adaptive execution off.
         """
         path = f"{self.checkpoint_location()}-last-batch"
-        replacing(changes, path).parquet(path)
+        replace_table(changes, path)
         return read_table(self.spark, path, changes.schema)

@@ -1,27 +1,17 @@
 """Commodity summaries over time that late readings keep correcting."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldlane.functions.clock import utc_date
 from coldlane.functions.numeric import finite, or_false, safe_divide
 from coldlane.functions.readings import ALERT_THRESHOLD_C, is_alert
 from coldlane.schemas import DATE, INSTANT, INTEGER, NUMBER, TEXT, schema
-from coldlane.sources.tables import HISTORY_BATCH, UpsertTable
+from coldlane.sources.tables import HISTORY_BATCH, UpsertTable, cached
 from coldlane.streaming.ingest import MessageJob
 from coldlane.streaming.job import StreamJob
 
-COMMODITY_WINDOWS = schema(
-    window_start=INSTANT,
-    commodity_type=TEXT,
-    avg_temperature=NUMBER,
-    avg_humidity=NUMBER,
-    total_readings=INTEGER,
-    anomalies=INTEGER,
-    alerts=INTEGER,
-)
-
-_DAILY_TOTALS = {
+_TOTALS = {
     "total_readings": INTEGER,
     "anomalies": INTEGER,
     "temperature_sum": NUMBER,
@@ -30,24 +20,60 @@ _DAILY_TOTALS = {
     "humidities": INTEGER,
 }
 
+COMMODITY_WINDOWS = schema(
+    window_start=INSTANT,
+    commodity_type=TEXT,
+    avg_temperature=NUMBER,
+    avg_humidity=NUMBER,
+    **_TOTALS,
+    alerts=INTEGER,
+)
+
 DAILY_MART = schema(
     reading_date=DATE,
     commodity_type=TEXT,
     avg_temperature=NUMBER,
     avg_humidity=NUMBER,
-    **_DAILY_TOTALS,
+    **_TOTALS,
     written_by=TEXT,
 )
 
 
+def _totals_of_one_reading() -> list[Column]:
+    temperature, humidity = finite("temperature_c"), finite("humidity_pct")
+    return [
+        F.lit(1).alias("total_readings"),
+        or_false("anomaly").cast("int").alias("anomalies"),
+        temperature.alias("temperature_sum"),
+        temperature.isNotNull().cast("int").alias("temperatures"),
+        humidity.alias("humidity_sum"),
+        humidity.isNotNull().cast("int").alias("humidities"),
+    ]
+
+
+def _summed(totals: DataFrame, period: str) -> DataFrame:
+    key = [period, "commodity_type"]
+    sums = (F.sum(name).alias(name) for name in totals.drop(*key).columns)
+    return totals.groupBy(*key).agg(*sums)
+
+
+def _added(stored: DataFrame, totals: DataFrame, period: str) -> DataFrame:
+    """The stored totals plus the new ones, with the means that follow."""
+    return _summed(totals.union(stored.select(*totals.columns)), period).withColumns(
+        {
+            "avg_temperature": safe_divide("temperature_sum", "temperatures"),
+            "avg_humidity": safe_divide("humidity_sum", "humidities"),
+        }
+    )
+
+
 class CommodityWindows(StreamJob):
     """The commodity summary over sliding windows of a stream of readings.
 
-    The state is one row per window and commodity, whatever the size of the fleet.
+    Sums and counts are stored beside the means, so the stream itself keeps no state.
     """
 
     name = "commodity_windows"
-    is_stateful = True
 
     def __init__(
         self,
@@ -64,25 +90,21 @@ class CommodityWindows(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        temperature = finite("temperature_c")
-        return (
-            stream.groupBy(F.window("timestamp", self.length, self.slide), "commodity_type")
-            .agg(
-                F.avg(temperature).alias("avg_temperature"),
-                F.avg(finite("humidity_pct")).alias("avg_humidity"),
-                F.count("*").alias("total_readings"),
-                F.count_if("anomaly").alias("anomalies"),
-                F.count_if(is_alert(temperature, self.threshold)).alias("alerts"),
-            )
-            .select(F.col("window.start").alias("window_start"), *COMMODITY_WINDOWS.names[1:])
+        alert = or_false(is_alert(finite("temperature_c"), self.threshold))
+        return stream.withColumn("window", F.window("timestamp", self.length, self.slide)).select(
+            F.col("window.start").alias("window_start"),
+            "commodity_type",
+            *_totals_of_one_reading(),
+            alert.cast("int").alias("alerts"),
         )
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        keys = rows.select("window_start", "commodity_type")
-        self.windows.upsert(keys, lambda outdated: rows, batch)
+        with cached(_summed(rows, "window_start")) as new:
+            keys = new.select("window_start", "commodity_type")
+            self.windows.upsert(keys, lambda stored: _added(stored, new, "window_start"), batch)
 
     def read(self) -> DataFrame:
-        return self.windows.read()
+        return self.windows.read().select(*COMMODITY_WINDOWS.names[:6], "alerts")
 
 
 class DailyMart(MessageJob):
@@ -104,27 +126,12 @@ class DailyMart(MessageJob):
         self.store_accepted(self.history, HISTORY_BATCH)
 
     def store_accepted(self, messages: DataFrame, batch: str) -> None:
-        temperature, humidity = finite("temperature_c"), finite("humidity_pct")
         singles = messages.where(F.isnotnull("timestamp")).select(
-            utc_date("timestamp").alias("reading_date"),
-            "commodity_type",
-            F.lit(1).alias("total_readings"),
-            or_false("anomaly").cast("int").alias("anomalies"),
-            temperature.alias("temperature_sum"),
-            temperature.isNotNull().cast("int").alias("temperatures"),
-            humidity.alias("humidity_sum"),
-            humidity.isNotNull().cast("int").alias("humidities"),
+            utc_date("timestamp").alias("reading_date"), "commodity_type", *_totals_of_one_reading()
         )
 
         def add_to(stored: DataFrame) -> DataFrame:
-            return (
-                singles.unionByName(stored.select(*singles.columns))
-                .groupBy("reading_date", "commodity_type")
-                .agg(*(F.sum(name).alias(name) for name in _DAILY_TOTALS))
-                .withColumn("avg_temperature", safe_divide("temperature_sum", "temperatures"))
-                .withColumn("avg_humidity", safe_divide("humidity_sum", "humidities"))
-                .withColumn("written_by", F.lit(batch))
-            )
+            return _added(stored, singles, "reading_date").withColumn("written_by", F.lit(batch))
 
         self.mart.upsert(singles.select("reading_date"), add_to, batch)
 

@@ -59,6 +59,19 @@ def test_marts_are_built_from_a_price_file_or_a_loaded_price_table(run, stored,
         assert priced == [("ALERT", 2.5)] * 2
 
 
+def test_names_in_a_database_outlive_the_session_that_built_them(spark, run, tmp_path):
+    spark.sql("CREATE DATABASE cargo")
+    build = "build --prices {data}/commodity_prices.parquet --target {out} --database cargo --raw"
+    run(f"{build} {{raw}}")
+    run(f"{build} table:cargo.raw_sensor_data --threshold 1")
+    run("recommend --data {data} --target {out} --database cargo")
+    later = spark.newSession()
+    for name in ("stg_sensor_data", "sensor_clean", "mart_sensor_pricing", "spoilage_arbitrage"):
+        assert not later.catalog.tableExists(name)
+        assert_same_rows(later.table(f"cargo.{name}"), spark.table(name))
+    assert tuples(later.table("cargo.sensor_clean"), "temperature_status") == [("ALERT",)] * 2
+
+
 def test_recommend_and_flow_store_recommendations(run, stored):
     run("recommend --data {data} --target {out}")
     assert tuples(stored("spoilage_arbitrage"), "estimated_profit") == [(1042.19,)]
@@ -69,8 +82,8 @@ def test_recommend_and_flow_store_recommendations(run, stored):
 @pytest.mark.parametrize("kind", ["csv", "json"])
 def test_an_export_can_be_imported_and_backfilled(spark, run, stored, tmp_path, kind):
     run(f"export --raw {{raw}} --target {{out}}/files --format {kind}")
-    run("import --files {out}/files --target {out}")
-    run("backfill --files {out}/files --target {out}")
+    run("import --files {out}/files --target {out} --json-lines")
+    run("backfill --files {out}/files --target {out} --json-lines")
     assert_same_rows(stored("imported_readings").drop("file_name", "modified_at"), LANDED)
     assert_same_rows(read_readings(spark, f"{tmp_path}/out/raw_sensor_data.parquet"), LANDED)
 
@@ -81,6 +94,8 @@ def test_follow_takes_a_topic_or_a_table_of_readings(run, stored):
     run("follow risk --source {out}/raw_sensor_data.parquet --data {data} --target {out}")
     assert stored("alerts").count() == 2
     assert tuples(stored("spoilage_risk"), "total_valid_readings") == [(4,)]
+    run("compact-days --target {out}")
+    assert tuples(stored("raw_sensor_data"), "batch") == [("compacted",)] * 4
 
 
 def test_other_commands_store_their_results(spark, run, stored, tmp_path):
@@ -92,6 +107,8 @@ def test_other_commands_store_their_results(spark, run, stored, tmp_path):
     assert [stored(name).count() for name in names] == [1, 2, 2, 2]
     run("publish --raw {raw} --topic {out}/topic --checkpoint {out}/position --cadence=")
     assert spark.read.text(f"{tmp_path}/out/topic").count() == 2
+    run("send --raw {raw} --topic {out}/sent")
+    assert_same_rows(*(spark.read.text(f"{tmp_path}/out/{name}") for name in ("sent", "topic")))
     url = "jdbc:derby:memory:tests;create=true"
     run(f"warehouse --raw {{raw}} --url {url}")
     assert_same_rows(WarehouseTable(url, "raw_sensor_data").read(spark), LANDED)

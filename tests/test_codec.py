@@ -1,13 +1,15 @@
 """Decoding and encoding messages. All payloads here, sound or damaged, are made up."""
 
 import json
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 from pyspark.sql import functions as F
 
 from coldlane import schemas
 from coldlane.operators.delivery import message_schema_drift
 from coldlane.sources import codec
-from coldlane.sources.topic import Topic, as_messages
+from coldlane.sources.topic import Topic, as_messages, read_topic, topic_writer, write_topic
 from tests.builders import HARD_TO_WRITE, NOTHING, at, damaged_copies, message, reading, table
 from tests.compare import assert_same_rows, records, tuples
 
@@ -117,11 +119,40 @@ def test_topic_options_come_from_the_caller_and_stay_out_of_logs():
     topic = Topic("broker:9092", options={"kafka.ssl.key.password": "made-up"})
     common = {"kafka.bootstrap.servers": "broker:9092", **topic.options}
     subscription = {"subscribe": "sensor_data", "startingOffsets": "earliest"}
-    assert topic.source_options() == {**common, **subscription, "maxRecordsPerPartition": "500000"}
+    limits = {"maxRecordsPerPartition": "500000", "maxOffsetsPerTrigger": "20000000"}
+    assert topic.source_options() == {**common, **subscription, **limits}
     assert topic.sink_options() == {**common, "topic": "sensor_data"}
     assert "made-up" not in repr(topic)
 
 
+def test_the_kafka_connector_is_given_the_topic_and_unkeyed_json(spark, monkeypatch):
+    topic, calls = Topic("broker:9092"), []
+    layout = "value binary, partition int, offset long, timestamp timestamp"
+    received = spark.createDataFrame([(b"{}", 3, 7, at(1))], layout)
+
+    def connector(rows=None):
+        stub = Mock()
+        stub.mode.return_value = stub.format.return_value = stub.options.return_value = stub
+        stub.load.return_value = received
+        calls.append((rows, stub))
+        return stub
+
+    read = read_topic(SimpleNamespace(readStream=connector()), topic)
+    with monkeypatch.context() as patch:
+        for name in ("write", "writeStream"):
+            patch.setattr(type(received), name, property(connector))
+        write_topic(table(spark, [reading()]), topic)
+        topic_writer(table(spark, [reading()]), topic)
+    (_, source), *sinks = calls
+    assert records(read) == [message(7, b"{}", 1, partition=3)]
+    source.options.assert_called_once_with(**topic.source_options())
+    sinks[0][1].save.assert_called_once_with()
+    for rows, sink in sinks:
+        sink.options.assert_called_once_with(**topic.sink_options())
+        assert_same_rows(codec.decode_readings(rows.toDF("payload")), [reading()])
+    assert [stub.format.call_args.args for _, stub in calls] == [("kafka",)] * 3
+
+
 def test_connector_records_become_messages(spark):
     layout = "key binary, value binary, partition int, offset long, timestamp timestamp"
     received = spark.createDataFrame([(None, b"{}", 3, 2**40, at(1))], layout)

@@ -34,6 +34,16 @@ def test_a_folder_imports_like_a_table_of_its_files(spark, awkward_dir, tmp_path
     ]
 
 
+def test_a_file_is_read_by_its_suffix_alone_and_never_skipped_silently(spark, tmp_path):
+    (tmp_path / "older").mkdir()
+    readable, hidden = ["older/trip-1.json", "part-1.json"], [".b.jsonl", "_a.csv", "_trip.json"]
+    for name in readable + hidden:
+        (tmp_path / name).write_text(json.dumps([{"container_id": "A"}] * 3, indent=2))
+    imported = files.import_readings(files.read_records(spark, str(tmp_path)))
+    assert tuples(imported.rows, "file_name") == [("part-1.json",)] * 3 + [("trip-1.json",)] * 3
+    assert tuples(imported.rejected, "file_name") == [(name,) for name in hidden]
+
+
 def test_an_array_file_with_anything_but_objects_is_rejected_whole(spark):
     contents = ["", "{}", "null", "[{}, 1]", "[{}, null]", '[{}, "{}"]', "[[{}]]"]
     contents += ["[{}] x", "[],[]"]
@@ -96,6 +106,21 @@ def test_loading_price_lists_replaces_the_previous_edition(spark, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/rejected_price_lines"), "record") == [("short",)]
 
 
+def test_a_price_list_without_a_new_file_keeps_its_table(spark, tmp_path):
+    for name, line in (("commodity_prices.csv", "Pear,1"), ("city_prices.csv", "Oslo,Pear,2")):
+        edition = table(spark, [{"file_name": name, "content": f"-\n{line}"}], schemas.PRICE_FILES)
+        tables = load_price_lists(files.split_records(edition), str(tmp_path))
+    assert [*map(tuples, tables.values())] == [[("Pear", 1)], [("Oslo", "Pear", 2)], []]
+
+
+def test_rejected_lines_of_a_dimension_are_stored_and_reported(spark, tmp_path, caplog):
+    (tmp_path / "prices.csv").write_text("name,price\nPear,1\nNuts, raw,3\n")
+    aside = f"{tmp_path}/aside"
+    files.read_dimension(spark, f"{tmp_path}/prices.csv", schemas.COMMODITY_PRICES, aside)
+    assert tuples(spark.read.parquet(aside), "record") == [("Nuts, raw,3",)]
+    assert aside in caplog.text
+
+
 def test_a_csv_export_reads_back_with_empty_text_as_null(spark, tmp_path):
     for _ in range(2):
         exports.write_readings_csv(table(spark, [*HARD_TO_WRITE, reading("")]), str(tmp_path))

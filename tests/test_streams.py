@@ -1,17 +1,19 @@
 """Streams give the same tables however their input is ordered, split, stopped and restarted."""
 
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from coldlane import schemas
 from coldlane.plans.jobs import run_flow
+from coldlane.sources import dataset
 from coldlane.sources.dataset import TABLES, Dataset, stream_table
 from coldlane.streaming import alerts, containers, ingest, summaries
 from tests.awkward_fleet import awkward_tables
 from tests.builders import DAIRY, at, load, market, message, reading, table, write_parquet
-from tests.compare import assert_same_rows, run_sql, tuples
+from tests.compare import assert_same_rows, records, run_sql, tuples
 
 TOPIC, LIVE, RAW = "sensor_messages", "raw_sensor_data_live", "raw_sensor_data"
 
@@ -87,10 +89,80 @@ def test_a_backlog_worked_off_file_by_file_gives_the_same_table(spark, awkward_d
     job = summaries.CommodityWindows(spark, str(tmp_path))
     query = job.start(stream_table(spark, str(feed.folder), schemas.READINGS, files_per_batch=1))
     query.awaitTermination()
-    assert query.lastProgress["batchId"] == 3
+    assert (query.lastProgress["batchId"], query.lastProgress["stateOperators"]) == (3, [])
     assert_same_rows(job.read(), run_sql("stream_commodity_windows", awkward_dir))
 
 
+def test_a_backlog_drains_in_bounded_batches_that_are_compacted_on_the_way(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(dataset, "MAX_BYTES_PER_BATCH", 1)
+    feed, rows = Feed(spark, tmp_path, schemas.MESSAGES), [reading(hours=n) for n in range(5)]
+    for offset, each in enumerate(rows):
+        feed.send(message(offset, each))
+    job = ingest.Ingest(spark, str(tmp_path), compact_every=2)
+    query = job.start(feed.stream)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 4
+    assert_same_rows(job.read(), rows)
+    assert len(job.read().inputFiles()) == 2
+
+
+@pytest.mark.parametrize("ingest_first", [True, False])
+@pytest.mark.parametrize("kind", [containers.ContainerStates, containers.Recommendations])
+def test_a_history_that_grows_from_the_same_topic_loses_nothing(
+    spark, tmp_path, kind, ingest_first
+):
+    feed, landing = Feed(spark, tmp_path, schemas.MESSAGES), ingest.Ingest(spark, str(tmp_path))
+    landing.readings.load_history(table(spark, [reading("A", -30)]))
+    references = [
+        table(spark, [DAIRY], schemas.PROFILES),
+        table(spark, [load("A"), load("B")], schemas.CONTAINER_METADATA),
+        table(spark, [market("K", 1, 10)], schemas.MARKETS),
+    ]
+
+    def job(folder):
+        others = references if kind is containers.Recommendations else []
+        return kind(spark, f"{tmp_path}/{folder}", Dataset(spark, str(tmp_path)).history, *others)
+
+    for step in range(3):
+        feed.send(*(message(step, reading(name, 14 * step, 2 + step)) for name in "AB"[: step + 1]))
+        if ingest_first:
+            landing.catch_up(feed.stream)
+        following, rebuilt = job("following"), job(f"rebuilt {step}")
+        assert_same_rows(following.catch_up(feed.stream), rebuilt.catch_up(feed.stream))
+        counted = tuples(following.state.read(), "total_valid_readings")
+        assert sum(count for (count,) in counted) == 2 * step + 2
+        landing.catch_up(feed.stream)
+
+
+def test_a_batch_that_had_only_landed_is_not_counted_twice_when_the_history_grows(spark, tmp_path):
+    feed, history = Feed(spark, tmp_path, schemas.MESSAGES), [reading(hours=0), reading(hours=1)]
+    stopped = containers.ContainerStates(spark, str(tmp_path), table(spark, history[:1]))
+    stopped.load_history()
+    stopped._update = lambda *_: None
+    stop_before_the_commit(stopped, feed.send(message(0, history[1]), message(1, reading(hours=2))))
+    job = containers.ContainerStates(spark, str(tmp_path), table(spark, history))
+    assert tuples(job.catch_up(feed.stream), "total_valid_readings", "change") == [(3, "updated")]
+
+
+@pytest.mark.parametrize("kind, copies", [(ingest.Ingest, 2), (ingest.Deduplicate, 1)])
+def test_what_lands_is_also_inserted_into_the_database(spark, tmp_path, kind, copies):
+    feed, inserted = Feed(spark, tmp_path, schemas.MESSAGES), []
+    database = SimpleNamespace(append=lambda readings: inserted.extend(records(readings)))
+    feed.send(message(0, reading()), message(1, reading()), message(2, b"?"))
+    stop_before_the_commit(kind(spark, str(tmp_path), warehouse=database), feed.stream)
+    kind(spark, str(tmp_path), warehouse=database).catch_up(feed.send(message(3, reading("B"))))
+    assert inserted == [*[reading()] * copies, reading("B")]
+
+
+@pytest.mark.parametrize("zone", ["Europe/Berln", "CEST", ""])
+def test_an_unknown_sender_zone_fails_before_anything_lands(spark, tmp_path, zone):
+    with pytest.raises(ValueError, match="no time zone"):
+        ingest.Ingest(spark, str(tmp_path), sender_zone=zone)
+    assert not list(tmp_path.iterdir())
+
+
 def test_every_replay_appends_the_whole_topic_again(spark, tmp_path):
     topic = Feed(spark, tmp_path, schemas.MESSAGES).send(message(0, reading()), message(1, b"?"))
     job = ingest.Replay(spark, str(tmp_path))
@@ -153,13 +225,13 @@ def test_a_late_reading_fuses_two_sessions(spark, tmp_path):
     assert tuples(job.catch_up(feed.send(reading("A", 24, 0)))) == [("A", at(20), at(28), 3, 3)]
 
 
-def test_a_new_session_leaves_the_days_of_older_ones_alone(spark, tmp_path):
+def test_a_new_session_leaves_the_files_of_older_ones_alone(spark, tmp_path):
     feed = Feed(spark, tmp_path, schemas.READINGS)
     job = alerts.ExcursionSessions(spark, str(tmp_path), table(spark, [DAIRY], schemas.PROFILES))
     job.catch_up(feed.send(reading("A", 0, 5)))
-    (first_day,) = tmp_path.glob("excursion_sessions.parquet/day=*/*.parquet")
+    (first_file,) = tmp_path.glob("excursion_sessions.parquet/*/*/*.parquet")
     assert job.catch_up(feed.send(reading("A", 50, 5))).count() == 2
-    assert first_day.exists()
+    assert first_file.exists()
 
 
 def test_a_container_is_listed_only_while_it_is_silent(spark, tmp_path):

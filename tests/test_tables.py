@@ -1,7 +1,7 @@
 """Stored tables apply each batch exactly once, wherever a job is stopped."""
 
 import shutil
-from datetime import date
+from datetime import date, timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -12,8 +12,10 @@ from coldlane.operators import consolidation
 from coldlane.plans import jobs
 from coldlane.session import shared_folder
 from coldlane.sources import files
+from coldlane.sources.container_table import ContainerTable
 from coldlane.sources.dataset import Dataset, read_readings
-from coldlane.sources.tables import UpsertTable, raw_table, replace_table
+from coldlane.sources.paths import SharedPath
+from coldlane.sources.tables import UpsertTable, on_days, raw_table, replace_table
 from tests.builders import reading, row, table
 from tests.compare import assert_same_rows, tuples
 
@@ -32,6 +34,21 @@ def add(counts, batch, *rows):
     counts.upsert(new.select("key"), lambda old: old.union(new).groupBy("key").agg(*totals), batch)
 
 
+def stop_at_rename(monkeypatch, number, action):
+    """Run an action that dies instead of making its `number`-th rename."""
+    rename, calls = SharedPath.rename, []
+
+    def counted(source, target):
+        calls.append(source)
+        if len(calls) == number:
+            raise InterruptedError
+        rename(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SharedPath, "rename", counted)
+        action()
+
+
 def test_a_batch_is_appended_once_even_if_its_marker_was_never_written(spark, tmp_path):
     raw = raw_table(spark, str(tmp_path))
     rows = [reading(), reading(hours=30), reading(timestamp=None)]
@@ -52,12 +69,110 @@ def test_a_folder_with_other_files_is_never_written_to(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
-def test_a_table_is_never_replaced_by_a_job_that_reads_it(spark, tmp_path):
+def test_a_table_that_is_rebuilt_from_itself_keeps_its_rows(spark, tmp_path):
     path = f"{tmp_path}/raw table"
     stored = replace_table(table(spark, [reading()]), path)
-    with pytest.raises(FileExistsError, match="is read by"):
-        consolidation.compact(stored, path)
-    assert_same_rows(stored, [reading()])
+    assert_same_rows(consolidation.compact(stored, path), [reading()])
+
+
+def test_a_failed_rebuild_leaves_the_previous_edition(spark, tmp_path):
+    path = f"{tmp_path}/numbers"
+    replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="stopped by the test"):
+        replace_table(spark.range(9).where("id < 8 OR raise_error('stopped by the test')"), path)
+    assert tuples(spark.read.parquet(path)) == [(0,), (1,), (2,)]
+    assert tuples(replace_table(spark.range(1), path)) == [(0,)]
+
+
+@pytest.mark.parametrize("rename", [1, 2, 3])
+def test_a_rebuild_that_stopped_while_switching_can_be_run_again(
+    spark, tmp_path, monkeypatch, rename
+):
+    path = f"{tmp_path}/numbers"
+    replace_table(spark.range(3), path)
+    stop_at_rename(monkeypatch, rename, lambda: replace_table(spark.range(2), path))
+    assert tuples(replace_table(spark.range(1), path)) == [(0,)]
+
+
+def test_a_flat_table_is_appended_to_without_being_copied(spark, tmp_path, monkeypatch):
+    path, rows = f"{tmp_path}/raw", [reading(), reading(hours=30), reading(timestamp=None)]
+    consolidation.compact(table(spark, rows), path)
+    raw, original = raw_table(spark, path), set(tmp_path.glob("raw/part-*"))
+    stop_at_rename(monkeypatch, 1, lambda: raw.append(table(spark, rows), "first"))
+    for batch in ("second", "first", "second"):
+        raw.append(table(spark, rows), batch)
+    assert original < set(tmp_path.glob("raw/part-*"))
+    assert_same_rows(spark.read.parquet(path), rows * 3)
+    assert tuples(raw.scan({"2024-03-02"}), "batch") == [("",), ("first",), ("second",)]
+
+
+def test_compaction_keeps_every_row_in_few_files_and_can_be_continued(spark, tmp_path, monkeypatch):
+    raw, rows = raw_table(spark, str(tmp_path)), [reading(), reading(hours=30)]
+    for number in range(3):
+        raw.append(table(spark, rows), f"stream.{number}")
+    stop_at_rename(monkeypatch, 2, raw.compact)
+    for number in (2, 3):
+        raw.append(table(spark, rows), f"stream.{number}")
+    raw.compact("container_id")
+    assert len(list(tmp_path.glob("day=*/*/*.parquet"))) == 2
+    raw.append(table(spark, rows), "stream.4")
+    assert_same_rows(read_readings(spark, str(tmp_path)), rows * 5)
+    assert len(list(tmp_path.glob("_applied/stream/[0-9]*"))) == 1
+
+
+def test_compaction_waits_for_an_unfinished_batch(spark, tmp_path):
+    raw = raw_table(spark, str(tmp_path))
+    for batch in ("first", "second"):
+        raw.append(table(spark, [reading()]), batch)
+    (tmp_path / "_applied" / "second").unlink()
+    raw.compact()
+    raw.append(table(spark, [reading()]), "second")
+    assert_same_rows(raw.read(), [reading()] * 2)
+
+
+def test_thousands_of_scattered_days_make_one_short_filter(spark):
+    rows = [reading(hours=24 * day) for day in range(10)]
+    days = [str(date(2024, 3, 1) + timedelta(days=2 * number)) for number in range(3000)]
+    chosen = on_days(table(spark, rows), days)
+    assert_same_rows(chosen, rows[::2])
+    assert chosen._jdf.queryExecution().analyzed().toString().count(" OR ") < 20
+
+
+def test_a_container_table_reads_and_writes_only_what_a_batch_touches(spark, tmp_path):
+    fleet = spark.range(1000).select(F.col("id").cast("string").alias("container_id"), "id")
+    stored, read = ContainerTable(spark, str(tmp_path), fleet.schema), []
+    stored.upsert(fleet, lambda old: fleet, "first")
+    before = set(tmp_path.glob("*/*/*.parquet"))
+    one = fleet.where("id = 7")
+    stored.upsert(one, lambda old: read.extend(old.inputFiles()) or old.replace(7, -7), "second")
+    (delta,) = set(tmp_path.glob("*/*/*.parquet")) ^ before
+    assert (len(read), spark.read.parquet(str(delta)).count()) == (1, 1)
+    assert_same_rows(stored.read(), fleet.replace(7, -7))
+
+
+def test_a_container_table_folds_its_deltas_and_survives_a_torn_commit(spark, tmp_path):
+    columns = schemas.schema(container_id=schemas.TEXT, count=schemas.INTEGER)
+    stored = ContainerTable(spark, str(tmp_path), columns, max_deltas=1)
+    fleet = [None, *map(str, range(60))]
+
+    def add(batch, containers, amount):
+        new = spark.createDataFrame([(name, amount) for name in containers], columns)
+        total = F.sum("count").alias("count")
+        stored.upsert(
+            new,
+            lambda old: old.union(new).groupBy("container_id").agg(total).where("count > 0"),
+            f"stream.{batch}",
+        )
+
+    add(0, fleet, 1)
+    add(1, ["1"], -1)
+    for batch in (2, 3, 3, 4):
+        add(batch, [None, "2"], 1)
+    SharedPath(spark, f"{tmp_path}/_commit-1").write('{"slots": [')
+    add(4, [None, "2"], 1)
+    expected = dict.fromkeys(set(fleet) - {"1"}, 1) | {None: 4, "2": 4}
+    assert dict(tuples(stored.read())) == expected and stored.read().count() == len(expected)
+    assert not list(tmp_path.glob("*/slot=3"))
 
 
 def test_an_upsert_counts_once_and_leaves_other_days_alone(counts, tmp_path):
@@ -104,6 +219,19 @@ def test_merging_again_changes_nothing_and_keeps_corrections(spark, tmp_path):
     ]
 
 
+def test_merging_stores_the_raw_table_and_then_updates_it(spark, tmp_path, monkeypatch):
+    upsert, stored = UpsertTable.upsert, []
+
+    def watched(target, *arguments):
+        upsert(target, *arguments)
+        stored.append(tuples(target.read(), "temperature_c"))
+
+    monkeypatch.setattr(UpsertTable, "upsert", watched)
+    raw, live = (table(spark, [reading(temperature=degrees)]) for degrees in (2, 1))
+    consolidation.merge_raw_tables(raw, live, consolidation.merged_table(spark, str(tmp_path)))
+    assert stored == [[(2,)], [(1,)]]
+
+
 def test_a_second_backfill_inserts_nothing(spark, awkward_dir, tmp_path):
     data, raw = Dataset(spark, awkward_dir), raw_table(spark, f"{tmp_path}/raw")
     raw.load_history(data.readings)
