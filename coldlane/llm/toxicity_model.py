@@ -21,7 +21,6 @@ from coldlane.llm.arrays import (
     owners,
     python_values,
     ranges,
-    run_offsets,
     sorted_distinct,
     split_words,
 )
