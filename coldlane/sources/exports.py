@@ -23,7 +23,7 @@ def write_readings_csv(readings: DataFrame, folder: str) -> None:
     """Write CSV files that each start with a header, in place of an earlier export."""
     writer = readings.select(*READINGS.names).write.options(**_CSV_DIALECT, **ISO_INSTANTS)
     with new_edition(readings.sparkSession, folder) as edition:
-        writer.csv(edition, mode="overwrite")
+        writer.csv(edition)
 
 
 def read_readings_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +36,7 @@ def write_readings_json(readings: DataFrame, folder: str) -> None:
     """Write one JSON object per line, nulls spelled out, in place of an earlier export."""
     writer = readings.select(*READINGS.names).write.options(**ISO_INSTANTS)
     with new_edition(readings.sparkSession, folder) as edition:
-        writer.json(edition, mode="overwrite", ignoreNullFields=False)
+        writer.json(edition, ignoreNullFields=False)
 
 
 def read_readings_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,7 @@ class SharedPath:
 
     def find(self, pattern: str, subfolders: bool) -> list[str]:
         """The names that match a glob pattern in the folder and, if asked, at any depth below."""
-        found, level = [], self.location
+        found, level = self.names(pattern) if self.is_file() else [], self.location
         while self._glob(f"{level}/*"):
             found += [entry.getPath().getName() for entry in self._glob(f"{level}/{pattern}")]
             if not subfolders:

@@ -28,11 +28,14 @@ BATCH = "batch"
 HISTORY_BATCH = "history"
 COMPACTED_BATCH = "compacted"
 
-# Inside a table, hidden from its readers: markers of finished batches, and work in progress.
+# Inside a table, hidden from its readers: markers of batches, work in progress, and old files.
 _APPLIED = "_applied"
 _STAGED = "_upsert/staged"
 _APPENDING = "_appending"
 _COMPACTING = "_compacting"
+_REPLACED = "_replaced"
+
+_ALL_FILES = {"recursiveFileLookup": "true"}
 
 # However many days are wanted, a scan is told about at most this many stretches of time.
 _PUSHED_RANGES = 16
@@ -43,48 +46,41 @@ Replacement = Callable[[DataFrame], DataFrame]
 
 @contextmanager
 def new_edition(spark: SparkSession, path: str) -> Iterator[str]:
-    """The folder to overwrite in order to replace what is at `path`, unless that is other files.
+    """The folder to write to in order to replace what is at `path`, unless that is other files.
 
-    An existing edition stays readable until the new one is complete beside it. The two then trade
-    places, so the previous edition remains as the hidden `.<name>.spare` until the next rebuild.
+    An existing edition stays readable until the new one is complete beside it. It is then put
+    aside in the hidden folder `.<name>.editions`, where it stays until its owner expires it.
     """
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    live, spare, leaving = (
-        SharedPath(spark, f"{parent}{slash}{each}")
-        for each in (name, f".{name}.spare", f".{name}.leaving")
-    )
-    if leaving.exists():
-        # The last job stopped while the editions were trading places.
-        leaving.rename(spare if live.exists() else live)
+    live = SharedPath(spark, path)
     if not live.exists():
         yield path
         return
-    for folder in (live, spare):
-        folder.require_only("part-")
-    yield spare.location
-    live.rename(leaving)
-    spare.rename(live)
-    leaving.rename(spare)
+    live.require_only("part-")
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    aside = f"{parent}{slash}.{name}.editions/{new_batch()}"
+    yield f"{aside}/new"
+    live.rename(SharedPath(spark, f"{aside}/replaced"))
+    SharedPath(spark, f"{aside}/new").rename(live)
     spark.catalog.refreshByPath(path)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` in place of the table at `path`, and return the stored table."""
     with new_edition(rows.sparkSession, path) as folder:
-        rows.write.mode("overwrite").parquet(folder)
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def register_table(spark: SparkSession, name: str, path: str, columns: StructType) -> DataFrame:
     """Enter the Parquet files in and below `path` in the catalog, as an external table."""
-    catalog = spark.catalog
-    if catalog.tableExists(name):
-        if catalog.getTable(name).tableType != "EXTERNAL":
-            raise FileExistsError(f"{name} is in the catalog, and this job did not put it there")
-        # This drops only the entry, whose columns may be out of date.
-        spark.sql("DROP TABLE IDENTIFIER(?)", [name])
-    location = SharedPath(spark, path).absolute()
-    return catalog.createTable(name, location, "parquet", columns, recursiveFileLookup="true")
+    catalog, location = spark.catalog, SharedPath(spark, path).absolute()
+    description = f"The files in {location}"
+    if not catalog.tableExists(name):
+        catalog.createTable(name, location, "parquet", columns, description, **_ALL_FILES)
+    elif catalog.getTable(name).description != description:
+        raise FileExistsError(f"{name} already names another table in the catalog")
+    catalog.refreshTable(name)
+    return spark.table(name)
 
 
 def materialize(
@@ -286,8 +282,8 @@ class AppendTable(_DailyTable):
     def compact(self, *order: str, min_batches: int = 2) -> None:
         """Merge the batches of each day that has so many into few files, sorted by `order`.
 
-        A day with an unfinished batch is left for later. The files that were replaced stay hidden
-        in the table until the next compaction.
+        A day with an unfinished batch is left for later. The files that were replaced are put
+        aside in the hidden folder `_replaced`, where they stay until their owner expires them.
         """
         self._finish_compaction()
         days = self._inside("").names(f"{DAY}=*")
@@ -296,11 +292,13 @@ class AppendTable(_DailyTable):
             return
         rows = self._scan_folders(days).withColumn(BATCH, F.lit(COMPACTED_BATCH))
         writer = rows.hint("rebalance", DAY).sortWithinPartitions(DAY, BATCH, *order).write
-        writer.partitionBy(DAY, BATCH).mode("overwrite").parquet(f"{self.path}/{_COMPACTING}")
+        run = new_batch()
+        writer.partitionBy(DAY, BATCH).parquet(f"{self.path}/{_COMPACTING}/{run}")
         self._applied.add(COMPACTED_BATCH)
-        for day in self._inside(_COMPACTING).names(f"{DAY}=*"):
-            self._inside(day).rename(self._inside(f"{_COMPACTING}/replaced/{day}"))
-            self._inside(f"{_COMPACTING}/{day}").rename(self._inside(day))
+        for day in self._inside(f"{_COMPACTING}/{run}").names(f"{DAY}=*"):
+            self._inside(day).rename(self._inside(f"{_REPLACED}/{run}/{day}"))
+            self._inside(f"{_COMPACTING}/{run}/{day}").rename(self._inside(day))
+        self._finish_compaction()
 
     def _can_compact(self, day: str, min_batches: int) -> bool:
         batches = [name.partition("=")[2] for name in self._inside(day).names(f"{BATCH}=*")]
@@ -309,9 +307,11 @@ class AppendTable(_DailyTable):
 
     def _finish_compaction(self) -> None:
         """Put a compacted day in place if a job stopped just after it took the old one away."""
-        for day in self._inside(_COMPACTING).names(f"{DAY}=*"):
-            if not self._inside(day).exists():
-                self._inside(f"{_COMPACTING}/{day}").rename(self._inside(day))
+        for run in self._inside(_COMPACTING).names():
+            staged = self._inside(f"{_COMPACTING}/{run}")
+            for day in set(staged.names(f"{DAY}=*")) - set(self._inside("").names()):
+                self._inside(f"{_COMPACTING}/{run}/{day}").rename(self._inside(day))
+            staged.rename(self._inside(f"{_REPLACED}/{run}/unused"))
 
     def _is_flat(self) -> bool:
         return bool(self._inside("").names("[!_.]*.parquet"))

@@ -6,8 +6,8 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from coldlane.session import work_folder
 from coldlane.sources.dataset import read_table
-from coldlane.sources.tables import replace_table
 
 
 def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
@@ -64,9 +64,10 @@ class StreamJob(ABC):
         self.load_history()
         # The query id lives in the checkpoint, so batches of a fresh checkpoint get fresh names.
         query_id = Future()
+        scratch = work_folder(self.spark) if self.is_stateful else None
 
         def store_batch(rows: DataFrame, number: int) -> None:
-            computed = self._computed_once(rows) if self.is_stateful else rows
+            computed = self._computed_once(rows, scratch) if scratch else rows
             self.store(computed, f"{query_id.result()}.{number}")
 
         writer = (
@@ -84,13 +85,12 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
-    def _computed_once(self, changes: DataFrame) -> DataFrame:
+    def _computed_once(self, changes: DataFrame, path: str) -> DataFrame:
         """Write a stateful batch down and read it back.
 
         Computing a batch is what commits its state. That must happen once and in full, also when
         the tables turn out to have the batch already. Reading it back also leaves the stream's
         own session, in which Spark turns adaptive execution off.
         """
-        path = f"{self.checkpoint_location()}-last-batch"
-        replace_table(changes, path)
+        changes.write.mode("overwrite").parquet(path)
         return read_table(self.spark, path, changes.schema)

@@ -6,6 +6,7 @@ import pytest
 
 from coldlane.operators.sequences import MIN_SLICE_ROWS_SETTING
 from coldlane.session import build_session
+from coldlane.sources.container_table import BUCKETS_SETTING
 from tests.awkward_fleet import awkward_tables
 from tests.builders import write_tables
 
@@ -29,6 +30,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             # Cut even tiny tables into slices, as a flooding device would be on a cluster.
             MIN_SLICE_ROWS_SETTING: "1",
+            BUCKETS_SETTING: "4",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

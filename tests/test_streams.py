@@ -7,6 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from coldlane import schemas
+from coldlane.operators.arbitrage import spoilage_arbitrage
+from coldlane.operators.spoilage import time_to_spoilage
+from coldlane.operators.state import container_state
 from coldlane.plans.jobs import run_flow
 from coldlane.sources import dataset
 from coldlane.sources.dataset import TABLES, Dataset, stream_table
@@ -114,26 +117,31 @@ def test_a_history_that_grows_from_the_same_topic_loses_nothing(
     spark, tmp_path, kind, ingest_first
 ):
     feed, landing = Feed(spark, tmp_path, schemas.MESSAGES), ingest.Ingest(spark, str(tmp_path))
-    landing.readings.load_history(table(spark, [reading("A", -30)]))
+    sent = [reading("A", -30)]
+    landing.readings.load_history(table(spark, sent))
     references = [
         table(spark, [DAIRY], schemas.PROFILES),
         table(spark, [load("A"), load("B")], schemas.CONTAINER_METADATA),
         table(spark, [market("K", 1, 10)], schemas.MARKETS),
     ]
+    recommends = kind is containers.Recommendations
 
-    def job(folder):
-        others = references if kind is containers.Recommendations else []
-        return kind(spark, f"{tmp_path}/{folder}", Dataset(spark, str(tmp_path)).history, *others)
+    def rebuilt():
+        state = container_state(table(spark, sent))
+        spoilage = time_to_spoilage(state, references[0])
+        return spoilage_arbitrage(spoilage, *references[1:]) if recommends else state
 
     for step in range(3):
-        feed.send(*(message(step, reading(name, 14 * step, 2 + step)) for name in "AB"[: step + 1]))
+        new = [reading(name, 14 * step, 2 + step) for name in "AB"[: step + 1]]
+        feed.send(*(message(step, each) for each in new))
+        sent += new
         if ingest_first:
             landing.catch_up(feed.stream)
-        following, rebuilt = job("following"), job(f"rebuilt {step}")
-        assert_same_rows(following.catch_up(feed.stream), rebuilt.catch_up(feed.stream))
-        counted = tuples(following.state.read(), "total_valid_readings")
-        assert sum(count for (count,) in counted) == 2 * step + 2
-        landing.catch_up(feed.stream)
+        history = Dataset(spark, str(tmp_path)).history
+        job = kind(spark, str(tmp_path), history, *(references if recommends else []))
+        assert_same_rows(job.catch_up(feed.stream).drop("change"), rebuilt())
+        if not ingest_first:
+            landing.catch_up(feed.stream)
 
 
 def test_a_batch_that_had_only_landed_is_not_counted_twice_when_the_history_grows(spark, tmp_path):

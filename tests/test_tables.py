@@ -84,7 +84,7 @@ def test_a_failed_rebuild_leaves_the_previous_edition(spark, tmp_path):
     assert tuples(replace_table(spark.range(1), path)) == [(0,)]
 
 
-@pytest.mark.parametrize("rename", [1, 2, 3])
+@pytest.mark.parametrize("rename", [1, 2])
 def test_a_rebuild_that_stopped_while_switching_can_be_run_again(
     spark, tmp_path, monkeypatch, rename
 ):
@@ -92,6 +92,8 @@ def test_a_rebuild_that_stopped_while_switching_can_be_run_again(
     replace_table(spark.range(3), path)
     stop_at_rename(monkeypatch, rename, lambda: replace_table(spark.range(2), path))
     assert tuples(replace_table(spark.range(1), path)) == [(0,)]
+    (put_aside,) = tmp_path.glob(".numbers.editions/*/replaced")
+    assert spark.read.parquet(str(put_aside)).count() == 3
 
 
 def test_a_flat_table_is_appended_to_without_being_copied(spark, tmp_path, monkeypatch):
