@@ -12,7 +12,7 @@ from coldlane.llm.frames import constant, doc_id, let, whole_text
 from coldlane.llm.license_rules import RULES, Rule
 
 # Anything but ASCII controls, spaces and punctuation, once A to Z are in lower case.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _RULE = (

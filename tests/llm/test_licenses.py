@@ -5,7 +5,7 @@ import re
 
 from coldlane.llm.corpus import read_documents
 from coldlane.llm.license_rules import BASE_PHRASES, RULES
-from coldlane.llm.licenses import WORD, scan_licenses
+from coldlane.llm.licenses import scan_licenses
 from coldlane.llm.queries import license_report
 from tests.compare import assert_same_rows, records, tuples
 from tests.llm.corpora import documents
@@ -29,7 +29,7 @@ NOTICES = {
 
 
 def words_of(text: str | None) -> list[str]:
-    return re.findall(WORD, (text or "").encode().lower().decode())
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
 
 
 def brute_force(text: str) -> list[dict]:
