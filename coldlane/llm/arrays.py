@@ -77,7 +77,7 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
 
 
 def row_ids(matrix: np.ndarray) -> np.ndarray:
-    """Number the distinct rows of a matrix from 0."""
+    """Number the distinct rows of a matrix from 0, in order of appearance."""
     rows = binaries(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
     return rows.dictionary_encode().indices.to_numpy()
 

@@ -5,7 +5,7 @@ in it with the least hash, so equal windows have the same anchor at the same pla
 a document that share an anchor form a *segment*.
 
 1. Only segments whose anchor occurs twice can repeat. Anchors are counted to find them.
-2. Equal segments are reduced to their first occurrence before they are shuffled.
+2. Those segments meet at the *site* of their anchor. A crowded anchor is split into many sites.
 3. The text after and before each anchor is suffix sorted, and the two LCP arrays tell which
    windows are equal. The first of each kind is *new*. All other candidates are repeats.
 """
@@ -14,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldlane.llm.arrays import block_slices, flatten, run_offsets
+from coldlane.llm.arrays import block_slices, flatten, row_ids, run_offsets
 from coldlane.llm.frames import (
     KEY,
     Batches,
@@ -36,17 +37,21 @@ MIN_BYTES = 100
 CROWDED = 4096
 
 _WINDOWS_AT_ONCE = 1 << 16
-_SEGMENTS_AT_ONCE = 1 << 13
+_SEGMENTS_AT_ONCE = 1 << 14
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(2**32 - 1)
 
 
+def _anchor_bytes(min_bytes: int) -> int:
+    return max(size for size in (8, 16, 32) if 2 * size <= min_bytes)
+
+
 def _anchor_runs(data: np.ndarray, base: int, min_bytes: int) -> tuple[np.ndarray, ...]:
     """Of some windows from `base` on: each anchor's hash, its place, and its first window."""
     data = data[base : base + _WINDOWS_AT_ONCE + min_bytes - 1]
     hashes = np.ndarray(len(data) - 7, "<u8", data, strides=1) * _MIXER
     covered = 8
-    while 2 * covered <= min(32, min_bytes // 2):
+    while covered < _anchor_bytes(min_bytes):
         hashes ^= hashes >> np.uint64(29)
         hashes = (hashes[:-covered] * _MIXER + hashes[covered:]) * _MIXER
         covered *= 2
@@ -110,16 +115,14 @@ def _in_strips(segments: DataFrame, min_bytes: int) -> DataFrame:
     )
 
 
-def _whole_sites(batches: Batches) -> Batches:
-    """Cut rows that are sorted by site into small batches, without parting a site."""
-    waiting = []
-    for batch in batches:
-        rows = pa.concat_batches([*waiting, batch])
-        edges = run_offsets(rows["site"].to_numpy())
-        for sites in block_slices(np.diff(edges)[:-1], _SEGMENTS_AT_ONCE):
-            yield rows[edges[sites.start] : edges[sites.stop]]
-        waiting = [rows[edges[-2] :]]
-    yield from waiting
+def _distinct_segments(batches: Batches) -> Batches:
+    """The first occurrence of each segment in some whole sites at a time, in corpus order."""
+    for sites in (batch["segments"] for batch in batches):
+        for some in block_slices(sites.value_lengths().to_numpy(), _SEGMENTS_AT_ONCE):
+            rows = pa.RecordBatch.from_struct_array(sites[some].flatten())
+            rows = rows.append_column("site", pc.list_parent_indices(sites[some]))
+            kinds = rows["site"], rows["lead"], rows["content"].dictionary_encode().indices
+            yield rows.take(np.unique(row_ids(np.column_stack(kinds)), return_index=True)[1])
 
 
 def _new_windows(segments: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
@@ -164,6 +167,40 @@ def _covered(candidates: Column, new: Column, min_bytes: int) -> Column:
     return let(F.filter(runs, lambda run: run["stop"] - run["start"] >= min_bytes), merged)
 
 
+def _candidates(texts: DataFrame, min_bytes: int, crowded: int) -> DataFrame:
+    """By `KEY`, the segments whose anchor is not unique, with one compact array for each field."""
+    segments = _segments(texts, min_bytes)
+    shared = settle(segments.groupBy("anchor").count().where("count > 1"))
+    fields = ["place", "first", "stop", "hot"]
+    found = segments.join(shared, "anchor").withColumn("hot", F.col("count") > crowded)
+    listed = found.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("all"))
+    arrays = (F.col("all")[name].alias(name) for name in fields)
+    return settle(listed.select(*KEY, F.struct(*arrays).alias("candidates")))
+
+
+def _sites(documents: DataFrame, min_bytes: int) -> DataFrame:
+    """The `segments` at each site with their `content`; `lead` bytes of it precede the anchor."""
+
+    def cut_out(data: Column) -> Column:
+        def segment(place: Column, at: Column) -> Column:
+            first, stop, hot = (F.col("candidates")[name][at] for name in ("first", "stop", "hot"))
+            return F.struct(
+                F.xxhash64(F.substring(data, place + 1, _anchor_bytes(min_bytes))).alias("site"),
+                F.substring(data, first + 1, stop - first + min_bytes - 1).alias("content"),
+                (place - first).alias("lead"),
+                F.struct(*KEY, place.alias("place")).alias("origin"),
+                hot.alias("hot"),
+            )
+
+        return F.transform("candidates.place", segment)
+
+    segments = documents.select(F.inline(let(F.col("text").cast("binary"), cut_out)))
+    strips = _first_occurrences(_in_strips(_first_occurrences(segments.where("hot")), min_bytes))
+    in_order = F.sort_array(F.collect_list(F.struct("origin.*", "lead", "content")))
+    sites = segments.where("NOT hot").drop("hot").union(strips).groupBy("site")
+    return sites.agg(in_order.alias("segments")).drop("site")
+
+
 def repeated_spans(
     documents: DataFrame, min_bytes: int = MIN_BYTES, crowded: int = CROWDED
 ) -> DataFrame:
@@ -171,30 +208,9 @@ def repeated_spans(
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")
     texts = documents.select(*document_key(), whole_text())
-    segments = _segments(texts, min_bytes)
-    shared = settle(segments.groupBy("anchor").count().where("count > 1"))
-    segment = F.struct("anchor", "place", "first", "stop", (F.col("count") > crowded).alias("hot"))
-    listed = segments.join(shared, "anchor").groupBy(*KEY)
-    candidates = settle(listed.agg(F.collect_set(segment).alias("candidates")))
-
-    def cut_out(data: Column) -> Column:
-        return F.transform(
-            "candidates",
-            lambda one: one.withField(
-                "content", F.substring(data, one.first + 1, one.stop - one.first + min_bytes - 1)
-            ),
-        )
-
-    contents = F.inline(let(F.col("text").cast("binary"), cut_out))
-    occurrences = texts.join(candidates, KEY).select(*KEY, contents)
-    occurrences = occurrences.withColumnRenamed("anchor", "site").withColumns(
-        {"lead": F.col("place") - F.col("first"), "origin": F.struct(*KEY, "place")}
-    )
-    calm = _first_occurrences(occurrences.where("NOT hot"))
-    hot = _first_occurrences(_in_strips(_first_occurrences(occurrences.where("hot")), min_bytes))
-    by_site = calm.union(hot).select("site", "content", "lead", "origin.*").repartition("site")
-    ranges = by_site.sortWithinPartitions("site", *KEY, "place").mapInArrow(
-        lambda batches: (_new_windows(rows, min_bytes) for rows in _whole_sites(batches)),
+    candidates = _candidates(texts, min_bytes, crowded)
+    ranges = _sites(texts.join(candidates, KEY), min_bytes).mapInArrow(
+        lambda batches: (_new_windows(rows, min_bytes) for rows in _distinct_segments(batches)),
         "doc_order long, text_hash long, first int, stop int",
     )
     new = ranges.groupBy(*KEY).agg(F.collect_list(F.struct("first", "stop")).alias("new"))
