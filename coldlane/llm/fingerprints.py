@@ -13,8 +13,8 @@ from coldlane.llm.frames import KEY, document_key, let, whole_text, with_finding
 
 SAMPLES = 32
 
-# Anything but ASCII white space and punctuation.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# In lower-case text, anything but ASCII controls, spaces and punctuation.
+TERM = "[a-z0-9\x80-\U0010ffff]+"
 
 # The winning draw times the text's total weight is standard exponential. It exceeds this once in
 # 500 million samples, so draws that are sure to be larger need not be worked out.
@@ -33,7 +33,8 @@ def _weighted_terms(text: Column) -> Column:
             def run(end: Column, at: Column) -> Column:
                 occurrences = (end - F.coalesce(F.get(ends, at - 1), F.lit(-1))).cast("double")
                 weight = occurrences * terms[end].bitwiseAND(255)
-                return F.struct(terms[end].alias("term"), weight.alias("weight"))
+                weights = weight.alias("weight"), F.log(weight).alias("log_weight")
+                return F.struct(terms[end].alias("term"), *weights)
 
             return F.transform(ends, run)
 
@@ -61,28 +62,30 @@ def weighted_signatures(rows: DataFrame, by: Sequence[str], samples: int = SAMPL
     total = F.aggregate("terms", F.lit(0.0), lambda so_far, one: so_far + one.weight)
     weighted = weighted.withColumn("hopeless", F.try_divide(F.lit(_HOPELESS), total))
     terms = weighted.select(*keys, "hopeless", F.inline_outer("terms"))
-    seeds = F.array(*(F.xxhash64(F.lit(sample), "term") for sample in range(samples)))
-    draws = terms.select("*", F.posexplode(seeds).alias("sample", "bits"))
+    draws = terms.withColumn("sample", F.explode(F.lit(list(range(samples)))))
+    draws = draws.withColumn("bits", F.xxhash64("term", "sample"))
 
     # Minus the logarithm of a product of two uniform numbers is Gamma(2, 1).
     bits, weight, hopeless = F.col("bits"), F.col("weight"), F.col("hopeless")
     for_r, for_c = _uniform(bits, 0) * _uniform(bits, 1), _uniform(bits, 2) * _uniform(bits, 3)
-    r, beta, level = F.col("r"), F.col("beta"), F.col("level")
-    no_words = F.isnull("term")
-    # A draw is at least c / (weight · e^r), and c is at least 1 - for_c.
+    r, beta, level, draw = F.col("r"), F.col("beta"), F.col("level"), F.col("draw")
+    # A draw is at least c / (weight · e^r), and c is at least 4 (1 - √for_c) / (1 + √for_c).
+    has_a_chance = 4.0 * (1.0 - F.sqrt(for_c)) * for_r < (1.0 + F.sqrt(for_c)) * weight * hopeless
     draws = (
-        draws.where(no_words | ((1.0 - for_c) * for_r < weight * hopeless))
-        .withColumns({"r": -F.log(for_r), "beta": _uniform(F.xxhash64(bits), 0)})
-        .withColumn("level", F.floor(F.log(weight) / r + beta))
-        .withColumn("draw", -F.log(for_c) * F.exp(-r * (level - beta + 1.0)))
+        draws.withColumn("r", F.when(has_a_chance, -F.log(for_r)))
+        .withColumn("beta", F.when(r.isNotNull(), _uniform(F.xxhash64(bits), 0)))
+        .withColumn("level", F.floor(F.col("log_weight") / r + beta))
+        .withColumn("draw", F.when(r.isNotNull(), -F.log(for_c) * F.exp(-r * (level - beta + 1.0))))
     )
 
     # With the draw in the high bits and the sample in the low ones, a plain minimum picks it.
-    rank = (F.least(F.col("draw") / hopeless, F.lit(1.0)) * 2.0**30).cast("long")
-    picked = F.shiftrightunsigned(F.xxhash64("term", level), 32)
-    bids = draws.withColumn("bid", F.when(~no_words, F.shiftleft(rank, 32).bitwiseOR(picked)))
+    rank = (draw / hopeless * 2.0**30).cast("long")
+    bid = F.shiftleft(rank, 32).bitwiseOR(F.shiftrightunsigned(F.xxhash64("term", level), 32))
+    # Unlike a filter, a generator is not pushed down, which would work the draw out twice.
+    takes_part = (draw < hopeless) | F.isnull("term")
+    bids = draws.withColumn("bid", F.explode(F.when(takes_part, F.array(bid))))
     winners = (F.min(F.when(F.col("sample") == sample, F.col("bid"))) for sample in range(samples))
-    signature = F.array(*(F.coalesce(bid.bitwiseAND(2**32 - 1), F.lit(0)) for bid in winners))
+    signature = F.array(*(F.coalesce(won.bitwiseAND(2**32 - 1), F.lit(0)) for won in winners))
     return bids.groupBy(*keys).agg(signature).toDF(*by, "signature")
 
 
