@@ -279,14 +279,14 @@ class AppendTable(_DailyTable):
         """Start the table from existing rows. Once that has succeeded, calls do nothing."""
         self.append(rows, HISTORY_BATCH)
 
-    def compact(self, *order: str, min_batches: int = 2) -> None:
+    def compact(self, *order: str, min_batches: int = 2, open_days: Days = ()) -> None:
         """Merge the batches of each day that has so many into few files, sorted by `order`.
 
-        A day with an unfinished batch is left for later. The files that were replaced are put
-        aside in the hidden folder `_replaced`, where they stay until their owner expires them.
+        The `open_days`, and days with an unfinished batch, are left for later. Replaced files are
+        put aside in the hidden folder `_replaced`, where they stay until their owner expires them.
         """
         self._finish_compaction()
-        days = self._inside("").names(f"{DAY}=*")
+        days = set(self._inside("").names(f"{DAY}=*")) - set(map(_folder, open_days))
         days = [day for day in days if self._can_compact(day, min_batches)]
         if not days:
             return

@@ -59,7 +59,8 @@ class Ingest(MessageJob):
     """Append every reading to the raw table `name`, resuming where the last run stopped.
 
     What lands is also inserted into `warehouse`, if there is one, at least once. After every
-    `compact_every` batches, the days that hold at least half that many are compacted in place.
+    `compact_every` batches, the days that hold at least half that many are compacted in place,
+    unless the latest batch still added to them.
     """
 
     def __init__(
@@ -82,9 +83,7 @@ class Ingest(MessageJob):
             self.warehouse.append(landed)
             self._inserted.add(batch)
         if self.compact_every and (split_batch(batch)[1] + 1) % self.compact_every == 0:
-            min_batches = max(2, self.compact_every // 2)
-            self.readings.compact("container_id", "timestamp", min_batches=min_batches)
-            self.rejected.compact(min_batches=min_batches)
+            self._compact_closed_days(messages, max(2, self.compact_every // 2))
 
     def land(self, messages: DataFrame, batch: str) -> DataFrame:
         """Append a batch to the raw table, and return the readings that it added."""
@@ -94,6 +93,11 @@ class Ingest(MessageJob):
     def read(self) -> DataFrame:
         return self.readings.read()
 
+    def _compact_closed_days(self, latest: DataFrame, min_batches: int) -> None:
+        for table, order in ((self.readings, ["container_id", "timestamp"]), (self.rejected, [])):
+            open_days = days_of(latest, utc_date(table.dated_by))
+            table.compact(*order, min_batches=min_batches, open_days=open_days)
+
 
 class Replay(Ingest):
     """Append the whole topic again on every start. Readings that had landed become repeats."""

@@ -100,7 +100,7 @@ def test_a_backlog_drains_in_bounded_batches_that_are_compacted_on_the_way(
     spark, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(dataset, "MAX_BYTES_PER_BATCH", 1)
-    feed, rows = Feed(spark, tmp_path, schemas.MESSAGES), [reading(hours=n) for n in range(5)]
+    feed, rows = Feed(spark, tmp_path, schemas.MESSAGES), [reading(hours=9 * n) for n in range(5)]
     for offset, each in enumerate(rows):
         feed.send(message(offset, each))
     job = ingest.Ingest(spark, str(tmp_path), compact_every=2)
@@ -108,7 +108,8 @@ def test_a_backlog_drains_in_bounded_batches_that_are_compacted_on_the_way(
     query.awaitTermination()
     assert query.lastProgress["batchId"] == 4
     assert_same_rows(job.read(), rows)
-    assert len(job.read().inputFiles()) == 2
+    assert len(job.read().inputFiles()) == 3
+    assert set(tuples(job.readings.scan({"2024-03-01"}), "batch")) == {("compacted",)}
 
 
 @pytest.mark.parametrize("ingest_first", [True, False])
