@@ -98,15 +98,23 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, "8m")
 
 
+def releasing_memory(results: Iterator) -> Iterator:
+    """A task's results, after which its worker hands back the memory that Arrow would keep."""
+    yield from results
+    del results
+    pa.default_memory_pool().release_unused()
+
+
 def map_texts(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Like `mapInArrow`, with batches that hold a bounded amount of `text`."""
 
     def in_blocks(batches: Batches) -> Batches:
-        return function(
+        blocks = (
             batch[block]
             for batch in batches
             for block in block_slices(pc.binary_length(batch["text"]).to_numpy())
         )
+        return releasing_memory(function(blocks))
 
     limit_batches(rows.sparkSession)
     return rows.mapInArrow(in_blocks, schema)

@@ -6,6 +6,7 @@ character weakening a match. Kernels are normalized, so that a word's likeness t
 
 from collections.abc import Iterator, Sequence
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 
@@ -111,17 +112,18 @@ class Landmarks:
         return KernelMachine(self._features[edges], np.add.reduceat(contributions, edges), bias)
 
 
-class KernelMachine:
+class KernelMachine(NamedTuple):
     """A weighted sum of kernels with landmarks, folded into one weight per subsequence."""
 
-    def __init__(self, features: np.ndarray, weights: np.ndarray, bias: float):
-        self._features, self._weights, self._bias = features, weights, bias
+    features: np.ndarray
+    weights: np.ndarray
+    bias: float
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
         """The decision value of each word."""
         table = np.zeros(1 << FEATURE_BITS, np.float32)
-        table[self._features] = self._weights
-        result = np.full(len(words), self._bias)
+        table[self.features] = self.weights
+        result = np.full(len(words), self.bias)
         for some, features, values, offsets in _features(words):
             result[some] += np.add.reduceat(table[features] * values, offsets[:-1])
         return result

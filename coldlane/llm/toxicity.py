@@ -2,11 +2,22 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldlane.llm.frames import KEY, doc_id, document_key, limit_batches, settle, whole_text
+from coldlane.llm.frames import (
+    KEY,
+    Batches,
+    doc_id,
+    document_key,
+    limit_batches,
+    releasing_memory,
+    settle,
+    whole_text,
+)
+from coldlane.llm.string_kernel import KernelMachine
 from coldlane.llm.toxicity_model import LANDMARKS, Scorer, ToxicityModel, fit_model
 
 THRESHOLD = 0.5
@@ -15,15 +26,14 @@ THRESHOLD = 0.5
 MAX_TEXTS = 4000
 MAX_BYTES = 6_000_000
 
+_DRAW = ["text_hash", "doc_order"]
+_MODEL = "features array<long>, weights array<double>, bias double, slopes array<double>"
 
-def fit_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_texts: int = MAX_TEXTS,
-    max_bytes: int = MAX_BYTES,
-    landmarks: int = LANDMARKS,
-) -> ToxicityModel:
-    """Fit a model on the sentences of the documents that `labels` marks by `doc_id` and `toxic`.
+
+def training_sample(
+    documents: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS, max_bytes: int = MAX_BYTES
+) -> DataFrame:
+    """Labelled documents: `KEY`, `text`, `toxic`, and the `class_size` that they were drawn from.
 
     Of each class, whole texts are drawn by hash until there are `max_texts` or `max_bytes`. Null
     labels and ids and empty texts teach nothing, and a document with conflicting labels is toxic.
@@ -33,24 +43,53 @@ def fit_toxicity(
     texts = documents.select(*document_key(), doc_id(), whole_text())
     sizes = texts.select(*KEY, "doc_id", F.octet_length("text").alias("bytes")).distinct()
     known = settle(sizes.where(F.col("bytes").between(1, max_bytes)).join(marks, "doc_id"))
-    draw = ["text_hash", "doc_order"]
-    toxic, clean = (known.where(test).orderBy(*draw) for test in ("toxic", "NOT toxic"))
+    toxic, clean = (known.where(test).orderBy(*_DRAW) for test in ("toxic", "NOT toxic"))
     drawn = toxic.limit(max_texts).union(clean.limit(max_texts))
-    so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy(*draw))
+    so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy(*_DRAW))
     sample = drawn.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
     rows = texts.join(F.broadcast(sample.select(*KEY, "toxic")), KEY).dropDuplicates(KEY)
-    rows = sorted(rows.select(*draw, "text", "toxic").collect())
-    sampled_toxic = sum(row.toxic for row in rows)
-    if sampled_toxic in (0, len(rows)):
+    sizes = known.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    return rows.withColumn("class_size", F.when(F.col("toxic"), sizes[0]).otherwise(sizes[1]))
+
+
+def _fit_sample(batches: Batches, landmarks: int) -> Batches:
+    """One row with the model's numbers, or none if there is nothing to learn."""
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    toxic, clean = ([row for row in rows if row["toxic"] == label] for label in (True, False))
+    if not (toxic and clean):
+        return
+    clean_weight = (clean[0]["class_size"] / len(clean)) / (toxic[0]["class_size"] / len(toxic))
+    model = fit_model(((row["text"], row["toxic"]) for row in rows), clean_weight, landmarks)
+    if model.machine:
+        numbers = model.machine._asdict() | {"slopes": model.slopes}
+        yield pa.record_batch({name: [value.tolist()] for name, value in numbers.items()})
+
+
+def fit_toxicity(
+    documents: DataFrame,
+    labels: DataFrame,
+    max_texts: int = MAX_TEXTS,
+    max_bytes: int = MAX_BYTES,
+    landmarks: int = LANDMARKS,
+) -> ToxicityModel:
+    """Fit a model on the sentences of the documents that `labels` marks by `doc_id` and `toxic`.
+
+    One task does so on the bounded `training_sample`, and only the model comes back.
+    """
+    sample = training_sample(documents, labels, max_texts, max_bytes)
+    in_order = sample.repartition(1).sortWithinPartitions(*_DRAW)
+    fitted = in_order.mapInArrow(
+        lambda batches: releasing_memory(_fit_sample(batches, landmarks)), _MODEL
+    ).collect()
+    if not fitted:
         return ToxicityModel()
-    totals = dict(known.groupBy("toxic").count().collect())
-    clean_weight = (totals[False] / (len(rows) - sampled_toxic)) / (totals[True] / sampled_toxic)
-    return fit_model(((row.text, row.toxic) for row in rows), clean_weight, landmarks)
+    *machine, slopes = map(np.array, fitted[0])
+    return ToxicityModel(KernelMachine(*machine), slopes)
 
 
 def _score(documents: DataFrame, model: ToxicityModel) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(pa.array, map(Scorer(model), batches))
+        return releasing_memory(map(pa.array, map(Scorer(model), batches)))
 
     limit_batches(documents.sparkSession)
     return F.arrow_udf(score, "double")(whole_text())

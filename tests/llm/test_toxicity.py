@@ -13,11 +13,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from coldlane.llm import toxicity
+from coldlane.llm import queries
 from coldlane.llm.corpus import read_documents, read_labels
 from coldlane.llm.queries import toxicity_scores
 from coldlane.llm.string_kernel import GAP_DECAY, Landmarks, fit_svm
-from coldlane.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from coldlane.llm.toxicity import drop_toxic, score_toxicity, training_sample
 from coldlane.llm.toxicity_model import Scorer, ToxicityModel, fit_model
 from tests.compare import assert_same_rows, frame, tuples
 from tests.llm.corpora import documents, prose, with_clashes
@@ -98,19 +98,14 @@ def test_odd_and_empty_tables_get_a_score_for_every_row(spark, request, corpus):
     assert scores.score.between(0, 1).all() and (scores.predicted == (scores.score >= 0.5)).all()
 
 
-@pytest.fixture
-def training_texts(monkeypatch):
-    seen = []
+def test_no_held_out_label_reaches_the_model(spark, tmp_path, monkeypatch):
+    training_texts = []
 
-    def record(rows, *_):
-        seen.extend(rows)
+    def record(*tables):
+        training_texts.extend(tuples(training_sample(*tables), "text", "toxic"))
         return ToxicityModel()
 
-    monkeypatch.setattr(toxicity, "fit_model", record)
-    return seen
-
-
-def test_no_held_out_label_reaches_the_model(spark, tmp_path, training_texts):
+    monkeypatch.setattr(queries, "fit_toxicity", record)
     rows = documents(spark, [(number, str(number)) for number in range(100)])
     rows.write.parquet(f"{tmp_path}/documents.parquet")
     rows.withColumn("toxic", F.col("doc_id") % 2).write.parquet(f"{tmp_path}/labels.parquet")
@@ -119,8 +114,9 @@ def test_no_held_out_label_reaches_the_model(spark, tmp_path, training_texts):
     assert sorted(int(text) for text, _ in training_texts) == expected
 
 
-def test_the_training_sample_keeps_its_bounds(spark, training_texts):
+def test_the_training_sample_keeps_its_bounds(spark):
     rng = random.Random(0)
     rows = documents(spark, [(n, f"{rng.random():.{8 + n % 2 * 90}f}") for n in range(200)])
-    fit_toxicity(rows, rows.withColumn("toxic", F.col("doc_id") % 2), max_texts=20, max_bytes=550)
-    assert Counter(toxic for _, toxic in training_texts) == {False: 20, True: 5}
+    labels = rows.withColumn("toxic", F.col("doc_id") % 2)
+    sample = training_sample(rows, labels, max_texts=20, max_bytes=550)
+    assert Counter(tuples(sample, "toxic", "class_size")) == {(False, 100): 20, (True, 100): 5}
