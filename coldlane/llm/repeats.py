@@ -4,7 +4,8 @@ A *window* is a string of `min_bytes` bytes within one document. Its *anchor* is
 in it with the least hash, so equal windows have the same anchor at the same place. The windows of
 a document that share an anchor form a *segment*.
 
-1. Only segments whose anchor occurs twice can repeat. Anchors are counted to find them.
+1. Only segments whose anchor occurs twice can repeat. Anchors are counted to find them, and the
+   *excerpts* that they cover are cut out of the texts.
 2. Those segments meet at the *site* of their anchor. A crowded anchor is split into many sites.
 3. The text after and before each anchor is suffix sorted, and the two LCP arrays tell which
    windows are equal. The first of each kind is *new*. All other candidates are repeats.
@@ -36,6 +37,7 @@ MIN_BYTES = 100
 # The segments of an anchor that occurs more often than this are spread over many tasks.
 CROWDED = 4096
 
+_FIELDS = ("place", "first", "stop", "hot")
 _WINDOWS_AT_ONCE = 1 << 16
 _SEGMENTS_AT_ONCE = 1 << 14
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -171,30 +173,56 @@ def _candidates(texts: DataFrame, min_bytes: int, crowded: int) -> DataFrame:
     """By `KEY`, the segments whose anchor is not unique, with one compact array for each field."""
     segments = _segments(texts, min_bytes)
     shared = settle(segments.groupBy("anchor").count().where("count > 1"))
-    fields = ["place", "first", "stop", "hot"]
     found = segments.join(shared, "anchor").withColumn("hot", F.col("count") > crowded)
-    listed = found.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("all"))
-    arrays = (F.col("all")[name].alias(name) for name in fields)
+    listed = found.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct(*_FIELDS))).alias("all"))
+    arrays = (F.col("all")[name].alias(name) for name in _FIELDS)
     return settle(listed.select(*KEY, F.struct(*arrays).alias("candidates")))
 
 
-def _sites(documents: DataFrame, min_bytes: int) -> DataFrame:
+def _excerpts(documents: DataFrame, min_bytes: int) -> DataFrame:
+    """Each run of overlapping `candidates`, with the bytes of `data` under it from `base` on."""
+    firsts, stops = F.col("candidates.first"), F.col("candidates.stop")
+
+    def after_gap(at: Column) -> Column:
+        return F.coalesce(F.get(firsts, at) - F.get(stops, at - 1) >= min_bytes, F.lit(True))
+
+    def cut_out(data: Column, edges: Column) -> Column:
+        def excerpt(start: Column, at: Column) -> Column:
+            base, count = firsts[start], edges[at + 1] - start
+            size = stops[start + count - 1] + (min_bytes - 1) - base
+            own = (F.slice(f"candidates.{name}", start + 1, count).alias(name) for name in _FIELDS)
+            under = F.substring(data, base + 1, size).alias("data")
+            return F.struct(base.alias("base"), under, *own)
+
+        return F.transform(F.slice(edges, 1, F.size(edges) - 1), excerpt)
+
+    def in_runs(data: Column) -> Column:
+        edges = F.filter(F.sequence(F.lit(0), F.size(firsts)), after_gap)
+        return let(edges, lambda bound: cut_out(data, bound))
+
+    return documents.select(*KEY, F.inline(let(F.col("text").cast("binary"), in_runs)))
+
+
+def _sites(excerpts: DataFrame, min_bytes: int) -> DataFrame:
     """The `segments` at each site with their `content`; `lead` bytes of it precede the anchor."""
 
     def cut_out(data: Column) -> Column:
+        def read(start: Column, size: Column | int) -> Column:
+            return F.substring(data, start - F.col("base") + 1, size)
+
         def segment(place: Column, at: Column) -> Column:
-            first, stop, hot = (F.col("candidates")[name][at] for name in ("first", "stop", "hot"))
+            first, stop, hot = (F.col(name)[at] for name in ("first", "stop", "hot"))
             return F.struct(
-                F.xxhash64(F.substring(data, place + 1, _anchor_bytes(min_bytes))).alias("site"),
-                F.substring(data, first + 1, stop - first + min_bytes - 1).alias("content"),
+                F.xxhash64(read(place, _anchor_bytes(min_bytes))).alias("site"),
+                read(first, stop - first + min_bytes - 1).alias("content"),
                 (place - first).alias("lead"),
                 F.struct(*KEY, place.alias("place")).alias("origin"),
                 hot.alias("hot"),
             )
 
-        return F.transform("candidates.place", segment)
+        return F.transform("place", segment)
 
-    segments = documents.select(F.inline(let(F.col("text").cast("binary"), cut_out)))
+    segments = excerpts.select(F.inline(let(F.col("data"), cut_out)))
     strips = _first_occurrences(_in_strips(_first_occurrences(segments.where("hot")), min_bytes))
     in_order = F.sort_array(F.collect_list(F.struct("origin.*", "lead", "content")))
     sites = segments.where("NOT hot").drop("hot").union(strips).groupBy("site")
@@ -209,7 +237,9 @@ def repeated_spans(
         raise ValueError("min_bytes must be at least 16")
     texts = documents.select(*document_key(), whole_text())
     candidates = _candidates(texts, min_bytes, crowded)
-    ranges = _sites(texts.join(candidates, KEY), min_bytes).mapInArrow(
+    # The shuffled texts are freed before the segments, which overlap and so are larger, move.
+    excerpts = settle(_excerpts(texts.join(candidates, KEY), min_bytes))
+    ranges = _sites(excerpts, min_bytes).mapInArrow(
         lambda batches: (_new_windows(rows, min_bytes) for rows in _distinct_segments(batches)),
         "doc_order long, text_hash long, first int, stop int",
     )
