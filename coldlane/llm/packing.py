@@ -8,10 +8,11 @@ packing without cross-contamination", 2021). Pieces then find their place by the
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from heapq import heappop, heappush
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldlane.llm.arrays import binaries, offsets_of, owners
@@ -20,7 +21,7 @@ from coldlane.llm.vocabulary import document_encoder
 
 SEQUENCE_LENGTH = 2048
 
-# Pieces of one length are ranked in slices of about this many, however common the length is.
+# Pieces of one length are ranked in slices of about this many, or the square root of their number.
 PIECES_PER_SLICE = 512
 
 # What a sequence holds, as (length, how many pieces of that length), longest first.
@@ -113,15 +114,26 @@ def _slots(plan: list[tuple[Pattern, int]]) -> Iterator[dict[str, int]]:
 
 
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int], sequence_length: int) -> DataFrame:
-    """Number the pieces of each length from 0, in an order that depends only on their content."""
-    slices = [histogram.get(size, 0) // PIECES_PER_SLICE + 1 for size in range(sequence_length + 1)]
+    """Number the pieces of each length from 0, in an order that depends only on their content.
+
+    Counts are summed within the slices of a length and then across them. Equal pieces share a
+    slice, so they enter it as one count for each `split` of the input, and are numbered by split.
+    """
+
+    def counted_before(group: list[str], order: list[str]) -> Column:
+        return F.sum("count").over(Window.partitionBy(group).orderBy(order)) - F.col("count")
+
+    totals = (histogram.get(size, 0) for size in range(sequence_length + 1))
+    slices = [min(total // PIECES_PER_SLICE, isqrt(total)) + 1 for total in totals]
     part = F.pmod("draw", constant(slices, "array<long>")[F.col("length").cast("int")])
+    alike, in_slice = ["length", "draw", "split"], ["length", "slice"]
     sliced = pieces.withColumn("slice", part)
-    earlier = Window.partitionBy("length").orderBy("slice")
-    sizes = sliced.groupBy("length", "slice").count()
-    bases = sizes.withColumn("base", F.sum("count").over(earlier) - F.col("count"))
-    within = F.row_number().over(Window.partitionBy("length", "slice").orderBy("draw"))
-    return sliced.join(bases, ["length", "slice"]).withColumn("rank", F.col("base") + within - 1)
+    sizes = sliced.groupBy(in_slice).count()
+    bases = sizes.select(*in_slice, counted_before(["length"], ["slice"]).alias("base"))
+    first = (F.col("base") + counted_before(in_slice, ["draw", "split"])).alias("first")
+    firsts = sliced.groupBy(*alike, "slice").count().join(bases, in_slice).select(*alike, first)
+    copy = F.row_number().over(Window.partitionBy(alike).orderBy("split"))
+    return pieces.join(firsts, alike).withColumn("rank", F.col("first") + copy - 1)
 
 
 def pack_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -132,7 +144,8 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> Da
     """
     pieces = pieces.drop("sequence_id", "offset")
     wrapped = pieces.select(F.struct("*").alias("piece"), F.col("length").cast("long"))
-    stored = settle(wrapped.withColumn("draw", F.xxhash64("piece")))
+    marks = {"draw": F.xxhash64("piece"), "split": F.spark_partition_id()}
+    stored = settle(wrapped.withColumns(marks))
     fitting = F.when(F.col("length").between(1, sequence_length), F.col("length"))
     histogram = dict(stored.groupBy(fitting).count().collect())
     if None in histogram:

@@ -33,3 +33,17 @@ def corpus_dir(request):
 @pytest.fixture(scope="session")
 def tokenizer():
     return Tokenizer.from_file(tokenizer_file())
+
+
+@pytest.fixture
+def planned_as_large(spark):
+    """Small tables are neither broadcast nor merged into fewer tasks, just as large ones."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

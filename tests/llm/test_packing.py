@@ -73,6 +73,13 @@ def test_one_very_common_length_is_packed_tightly_and_repeatably(spark):
     assert tuples(placed) == tuples(pack_pieces(pieces.repartition(5), 30))
 
 
+def test_a_flood_of_one_piece_is_spread_over_tasks(spark, planned_as_large):
+    placed = pack_pieces(spark.range(4800, numPartitions=24).select(F.lit(3).alias("length")), 30)
+    pieces = records(placed.withColumn("task", F.spark_partition_id()))
+    assert sequence_sizes(pieces) == [30] * 480
+    assert max(Counter(piece["task"] for piece in pieces).values()) < len(pieces) / 2
+
+
 def test_pieces_that_cannot_fit_are_refused(spark):
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(spark.range(10).toDF("length"), 8)
