@@ -117,8 +117,10 @@ def write_token_store(
         for number, shard in enumerate(_in_shards(encoded(blocks), shard_tokens)):
             yield _shard_row(number, shard)
 
-    rows = documents.select(*document_key(), doc_id(), whole_text())
-    ordered = rows.repartitionByRange(*KEY).sortWithinPartitions(*KEY).drop(*KEY)
+    # Repeats of a row may stand in any order, so a flood of them is parted by where it was read.
+    split = F.spark_partition_id().alias("split")
+    rows = documents.select(*document_key(), split, doc_id(), whole_text())
+    ordered = rows.repartitionByRange(*KEY, "split").sortWithinPartitions(*KEY).drop(*KEY, "split")
     shard = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("shard")
     shards = map_texts(ordered, compressed, _SHARDS).withColumn("shard", shard)
     shards.write.parquet(f"{path}/shards", compression="zstd")

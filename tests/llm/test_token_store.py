@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from coldlane.llm.corpus import read_documents
 from coldlane.llm.grammar import MAX_TOKENS, compress, expand
@@ -51,6 +52,15 @@ def test_the_query_reads_back_what_the_library_encodes(spark, corpus_dir, tokeni
     assert_same_rows(token_store_round_trip(spark, corpus_dir), expected)
 
 
+def test_a_flood_of_one_row_is_stored_in_order_by_several_tasks(spark, tmp_path, planned_as_large):
+    ids, store = [*range(20), *[7] * 300], str(tmp_path / "store")
+    write_token_store(documents(spark, [(doc_id, "a") for doc_id in ids]), store)
+    stored = tuples(read_token_store(spark, store), "start", "doc_id")
+    assert stored == [(2 * place, doc_id) for place, doc_id in enumerate(sorted(ids))]
+    shards = spark.read.parquet(f"{store}/shards")
+    assert shards.agg(F.max(F.size("doc_ids"))).first()[0] < len(ids) / 2
+
+
 def test_ranges_are_read_across_shards_and_within_a_giant_document(spark, tmp_path):
     texts = [*(prose(seed, 40) for seed in range(30)), " a" * (MAX_TOKENS + 10), "end"]
     rows, store = documents(spark, list(enumerate(texts))), str(tmp_path / "store")
