@@ -3,8 +3,9 @@
 A store is a folder with two Parquet tables:
 
 - `shards`: one row per shard, with the ids and lengths of its documents and its `Grammar`. Each
-  array of a grammar is one byte that gives the width, followed by little-endian integers.
-- `index`: the `start` of each shard in the stream. It is written last and completes the store.
+  array of a grammar is one byte that gives the width, followed by little-endian integers. The
+  shards that one task wrote are a `part` of the stream, and each knows its `offset` in that.
+- `index`: the `start` of each part in the stream. It is written last and completes the store.
 
 A shard holds whole documents. Only a document of over a million ids needs several grammars.
 """
@@ -34,11 +35,11 @@ from coldlane.llm.vocabulary import document_encoder
 SHARD_TOKENS = 1 << 18
 
 _GRAMMAR = f"struct<{', '.join(f'{name}: binary' for name in Grammar._fields)}>"
-_SHARDS = (
-    "shard long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
+_SHARD = (
+    "offset long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
     f"grammar_tokens array<long>, grammars array<{_GRAMMAR}>"
 )
-_INDEX = "shard long, n_tokens long, start long"
+_TABLES = {"shards": f"part int, {_SHARD}", "index": "part int, n_tokens long, start long"}
 
 
 def _to_bytes(numbers: np.ndarray) -> bytes:
@@ -63,7 +64,7 @@ def _in_shards(documents: Iterable[tuple], shard_tokens: int) -> Iterator[list[t
         yield shard
 
 
-def _shard_row(number: int, documents: list[tuple]) -> pa.RecordBatch:
+def _shard_row(offset: int, documents: list[tuple]) -> pa.RecordBatch:
     doc_ids, sequences = zip(*documents)
     ids = np.concatenate(sequences)
     parts = np.split(ids, range(MAX_TOKENS, len(ids), MAX_TOKENS))
@@ -71,7 +72,7 @@ def _shard_row(number: int, documents: list[tuple]) -> pa.RecordBatch:
     grammar_type = pa.struct((name, pa.binary()) for name in Grammar._fields)
     return pa.record_batch(
         {
-            "shard": [number],
+            "offset": [offset],
             "n_tokens": [len(ids)],
             "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
             "doc_tokens": [[*map(len, sequences)]],
@@ -114,23 +115,33 @@ def write_token_store(
             yield from zip(block["doc_id"].to_pylist(), np.split(ids, offsets[1:-1]))
 
     def compressed(blocks: Batches) -> Batches:
-        for number, shard in enumerate(_in_shards(encoded(blocks), shard_tokens)):
-            yield _shard_row(number, shard)
+        offset = 0
+        for shard in _in_shards(encoded(blocks), shard_tokens):
+            yield _shard_row(offset, shard)
+            offset += sum(len(ids) for _, ids in shard)
 
     # Repeats of a row may stand in any order, so a flood of them is parted by where it was read.
     split = F.spark_partition_id().alias("split")
     rows = documents.select(*document_key(), split, doc_id(), whole_text())
     ordered = rows.repartitionByRange(*KEY, "split").sortWithinPartitions(*KEY).drop(*KEY, "split")
-    shard = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("shard")
-    shards = map_texts(ordered, compressed, _SHARDS).withColumn("shard", shard)
+    shards = map_texts(ordered, compressed, _SHARD).withColumn("part", F.spark_partition_id())
     shards.write.parquet(f"{path}/shards", compression="zstd")
-    sizes = _table(documents.sparkSession, path, "shards").select("shard", "n_tokens")
-    with_total_before(sizes, ["shard"], F.col("n_tokens"), "start").write.parquet(f"{path}/index")
+    parts = _table(documents.sparkSession, path, "shards").groupBy("part")
+    sizes = parts.agg(F.sum("n_tokens").alias("n_tokens"))
+    with_total_before(sizes, ["part"], F.col("n_tokens"), "start").write.parquet(f"{path}/index")
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
     limit_batches(spark)
-    return spark.read.schema({"shards": _SHARDS, "index": _INDEX}[name]).parquet(f"{path}/{name}")
+    return spark.read.schema(_TABLES[name]).parquet(f"{path}/{name}")
+
+
+def _placed_shards(spark: SparkSession, path: str) -> DataFrame:
+    """The shards with their `start` in the stream, which they get without being shuffled."""
+    # The index has at most one row for each shuffle partition of the job that wrote it.
+    bases = F.broadcast(_table(spark, path, "index").select("part", "start"))
+    shards = _table(spark, path, "shards").join(bases, "part")
+    return shards.withColumn("start", F.col("start") + F.col("offset"))
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
@@ -148,8 +159,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                 }
             )
 
-    index = _table(spark, path, "index").drop("n_tokens")
-    shards = _table(spark, path, "shards").join(index, "shard")
+    shards = _placed_shards(spark, path)
     return shards.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
@@ -167,7 +177,6 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
 
     end = F.col("start") + F.col("n_tokens")
     overlaps = F.greatest("start", F.lit(start)) < F.least(end, F.lit(stop))
-    index = _table(spark, path, "index").where(overlaps).drop("n_tokens")
-    in_range = F.col("shard").between(*index.agg(F.min("shard"), F.max("shard")).first())
-    shards = _table(spark, path, "shards").where(in_range).join(index, "shard")
+    parts = _table(spark, path, "index").where(overlaps).agg(F.min("part"), F.max("part")).first()
+    shards = _placed_shards(spark, path).where(F.col("part").between(*parts) & overlaps)
     return shards.mapInArrow(decode, "start long, ids binary")

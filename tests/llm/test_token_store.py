@@ -61,6 +61,18 @@ def test_a_flood_of_one_row_is_stored_in_order_by_several_tasks(spark, tmp_path,
     assert shards.agg(F.max(F.size("doc_ids"))).first()[0] < len(ids) / 2
 
 
+def test_a_store_of_many_parts_is_read_without_a_shuffle(spark, tmp_path, planned_as_large, capsys):
+    store = str(tmp_path / "store")
+    write_token_store(documents(spark, [(n, "a b") for n in range(100)]), store, shard_tokens=7)
+    assert spark.read.parquet(f"{store}/index").count() == 8
+    found = read_token_range(spark, store, 31, 200)
+    expected = np.array([64, 275, 0] * 100, "<u4")[31:200]
+    assert b"".join(ids for _, ids in tuples(found)) == expected.tobytes()
+    found.explain()
+    read_token_store(spark, store).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_ranges_are_read_across_shards_and_within_a_giant_document(spark, tmp_path):
     texts = [*(prose(seed, 40) for seed in range(30)), " a" * (MAX_TOKENS + 10), "end"]
     rows, store = documents(spark, list(enumerate(texts))), str(tmp_path / "store")
