@@ -44,6 +44,14 @@ Days = Collection[str | None]
 Replacement = Callable[[DataFrame], DataFrame]
 
 
+def _undo_switch(spark: SparkSession, editions: str, live: SharedPath) -> None:
+    """Bring the old edition back if a job stopped just after it took that away."""
+    for run in SharedPath(spark, editions).names():
+        if {"new", "replaced"} <= set(SharedPath(spark, f"{editions}/{run}").names()):
+            SharedPath(spark, f"{editions}/{run}/replaced").rename(live)
+            return
+
+
 @contextmanager
 def new_edition(spark: SparkSession, path: str) -> Iterator[str]:
     """The folder to write to in order to replace what is at `path`, unless that is other files.
@@ -52,12 +60,15 @@ def new_edition(spark: SparkSession, path: str) -> Iterator[str]:
     aside in the hidden folder `.<name>.editions`, where it stays until its owner expires it.
     """
     live = SharedPath(spark, path)
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    editions = f"{parent}{slash}.{name}.editions"
+    if not live.exists():
+        _undo_switch(spark, editions, live)
     if not live.exists():
         yield path
         return
     live.require_only("part-")
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    aside = f"{parent}{slash}.{name}.editions/{new_batch()}"
+    aside = f"{editions}/{new_batch()}"
     yield f"{aside}/new"
     live.rename(SharedPath(spark, f"{aside}/replaced"))
     SharedPath(spark, f"{aside}/new").rename(live)

@@ -96,6 +96,17 @@ def test_a_rebuild_that_stopped_while_switching_can_be_run_again(
     assert spark.read.parquet(str(put_aside)).count() == 3
 
 
+def test_a_failed_rebuild_after_a_stopped_switch_still_leaves_the_previous_edition(
+    spark, tmp_path, monkeypatch
+):
+    path = f"{tmp_path}/numbers"
+    replace_table(spark.range(3), path)
+    stop_at_rename(monkeypatch, 2, lambda: replace_table(spark.range(2), path))
+    with pytest.raises(Exception, match="stopped by the test"):
+        replace_table(spark.range(9).where("id < 8 OR raise_error('stopped by the test')"), path)
+    assert tuples(spark.read.parquet(path)) == [(0,), (1,), (2,)]
+
+
 def test_a_flat_table_is_appended_to_without_being_copied(spark, tmp_path, monkeypatch):
     path, rows = f"{tmp_path}/raw", [reading(), reading(hours=30), reading(timestamp=None)]
     consolidation.compact(table(spark, rows), path)
