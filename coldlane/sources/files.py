@@ -2,7 +2,8 @@
 
 Both are first split into *records* with the columns `file_name`, `modified_at`, `kind` and
 `record`. A record is a line of kind `csv` or `jsonl`, or a whole array of kind `json`. A file
-that Spark will not open is one record of kind `hidden`, which ends up among the rejected.
+that Spark will not open is one record of kind `hidden`, and a file with another suffix one of kind
+`unknown`. Both end up among the rejected.
 """
 
 import logging
@@ -25,6 +26,8 @@ log = logging.getLogger(__name__)
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+_KNOWN_SUFFIX = r"\.(csv|jsonl?)\z"
+
 # Spark's CSV parser fails the whole job on a line with more fields than this.
 MAX_CSV_FIELDS = 20_480
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
@@ -43,13 +46,15 @@ def _is_kind(*kinds: str) -> Column:
 
 def split_records(files: DataFrame) -> DataFrame:
     """The records of a table with one row per file and its text in `content`."""
-    is_array = _is_kind("json")
-    pieces = F.when(is_array, F.array("content")).otherwise(F.split("content", r"\r?\n"))
+    suffix = F.regexp_extract("file_name", _KNOWN_SUFFIX, 1)
+    has_lines = _is_kind("csv", "jsonl")
+    pieces = F.when(has_lines, F.split("content", r"\r?\n")).otherwise(F.array("content"))
     is_header = _is_kind("csv") & (F.col("line_no") == 0)
     return (
-        files.withColumn("kind", F.regexp_extract("file_name", r"\.(\w+)\z", 1))
+        files.withColumn("kind", F.when(suffix != "", suffix).otherwise("unknown"))
         .select("*", F.posexplode(pieces).alias("line_no", "record"))
-        .where(~is_header & (is_array | (F.col("record") != "")))
+        .where(~is_header & (_is_kind("json") | (F.col("record") != "")))
+        .withColumn("record", F.when(~_is_kind("unknown"), F.col("record")))
         .drop("content", "line_no")
     )
 
@@ -84,7 +89,10 @@ def read_records(
     records = lines.where(F.col("record") != "")
     if not json_is_lines:
         records = records.union(described(reader("*.json").text(path, wholetext=True), "json"))
-    if names := SharedPath(spark, path).find("[_.]*.{csv,json,jsonl}", subfolders):
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", subfolders).load(path)
+    unread = described(listing.withColumn("record", F.lit(None).cast(TEXT)), "unknown")
+    records = records.union(unread.where(~F.col("file_name").rlike(_KNOWN_SUFFIX)))
+    if names := SharedPath(spark, path).find_hidden("*.{csv,json,jsonl}", subfolders):
         hidden = spark.createDataFrame([(name, "hidden") for name in names], ["file_name", "kind"])
         records = records.unionByName(hidden, allowMissingColumns=True)
     return records
@@ -149,9 +157,11 @@ def import_json(records: DataFrame, sender_zone: str = "UTC") -> Imported:
 
 
 def import_readings(records: DataFrame, sender_zone: str = "UTC") -> Imported:
-    """The readings in logger exports of all three formats."""
+    """The readings in logger exports of all three formats. Any other file is rejected."""
     csv, json = import_csv(records, READINGS, sender_zone), import_json(records, sender_zone)
-    return Imported(csv.rows.unionByName(json.rows), csv.rejected.unionByName(json.rejected))
+    others = _set_aside(records.where(_is_kind("unknown")), "unknown_suffix")
+    rejected = csv.rejected.union(json.rejected).union(others)
+    return Imported(csv.rows.unionByName(json.rows), rejected)
 
 
 def read_dimension(

@@ -33,14 +33,21 @@ class SharedPath:
         entries = self._files.listStatus(self._path, matching) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
-    def find(self, pattern: str, subfolders: bool) -> list[str]:
-        """The names that match a glob pattern in the folder and, if asked, at any depth below."""
-        found, level = self.names(pattern) if self.is_file() else [], self.location
-        while self._glob(f"{level}/*"):
-            found += [entry.getPath().getName() for entry in self._glob(f"{level}/{pattern}")]
+    def find_hidden(self, pattern: str, subfolders: bool) -> list[str]:
+        """The matching names that Spark passes over in the folder and, if asked, below it.
+
+        Those begin with a dot or an underscore, or lie in a folder that does.
+        """
+        found = self.names(f"[_.]{pattern}") if self.is_file() else []
+        visible, hidden = self.location, []
+        while hidden or self._glob(f"{visible}/*"):
+            for start in (f"{visible}/[_.]", *(f"{level}/" for level in hidden)):
+                found += [entry.getPath().getName() for entry in self._glob(start + pattern)]
             if not subfolders:
                 break
-            level = f"{level}/[!_.]*"
+            below = [f"{visible}/[_.]*", *(f"{level}/*" for level in hidden)]
+            hidden = [level for level in below if self._glob(f"{level}/*")]
+            visible = f"{visible}/[!_.]*"
         return found
 
     def _glob(self, pattern: str) -> Sequence:

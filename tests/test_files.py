@@ -31,6 +31,7 @@ def test_a_folder_imports_like_a_table_of_its_files(spark, awkward_dir, tmp_path
         ("cut.json", "not_an_array_of_objects"),
         ("d.jsonl", "not_an_object"),
         ("d.jsonl", "not_an_object"),
+        ("notes.txt", "unknown_suffix"),
     ]
 
 
@@ -44,6 +45,21 @@ def test_a_file_is_read_by_its_suffix_alone_and_never_skipped_silently(spark, tm
     assert tuples(imported.rejected, "file_name") == [(name,) for name in hidden]
 
 
+def test_files_in_hidden_folders_or_with_other_suffixes_are_reported(spark, tmp_path):
+    names = ["_new/a.csv", "ship/.tmp/deep/b.json", "ship/TRIP.CSV", "c.csv.zip", "_SUCCESS"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("[]")
+    imported = files.import_readings(files.read_records(spark, str(tmp_path)))
+    assert imported.rows.isEmpty()
+    assert tuples(imported.rejected, "file_name", "reason") == [
+        ("TRIP.CSV", "unknown_suffix"),
+        ("a.csv", "name_starts_with_dot_or_underscore"),
+        ("b.json", "name_starts_with_dot_or_underscore"),
+        ("c.csv.zip", "unknown_suffix"),
+    ]
+
+
 def test_an_array_file_with_anything_but_objects_is_rejected_whole(spark):
     contents = ["", "{}", "null", "[{}, 1]", "[{}, null]", '[{}, "{}"]', "[[{}]]"]
     contents += ["[{}] x", "[],[]"]
