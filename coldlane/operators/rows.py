@@ -1,5 +1,6 @@
 """Small relational helpers that the DataFrame API lacks."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,24 @@ from coldlane.session import shuffle_partitions
 
 COPIES_PER_CHUNK = 10_000
 
+# Tasks that sort rows or fit a model get at most this many on average, however large the table.
+ROWS_PER_TASK_SETTING = "spark.coldlane.rowsPerTask"
+ROWS_PER_TASK = 250_000
+
+
+def spread_by(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Shuffle up to about `count` rows by `keys`, into more tasks the more rows there are.
+
+    Spark sizes tasks by their compressed bytes. That gives one task millions of narrow rows,
+    which take many times the room once they are hashed, sorted or turned into features.
+    """
+    spark = rows.sparkSession
+    tasks = count / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(math.ceil(tasks / cores) * cores, *keys)
+
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row.

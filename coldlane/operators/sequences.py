@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coldlane.functions.numeric import column, or_zero
+from coldlane.operators.rows import spread_by
 from coldlane.session import checkpoint, shuffle_partitions
 
 # Slices hold at least this many rows on average, however small the table.
@@ -88,20 +89,29 @@ class Sequences:
         reads `rows` once right away, so pass a scan or a checkpoint rather than a long plan.
         """
         placed = rows.withColumn("_place", F.struct(*order))
-        cuts = checkpoint(_draw_cuts(placed, keys))
-        sizes = F.max(F.size("_cuts")), F.max("_draws"), F.sum("_bytes")
-        most_cuts, most_draws, size = cuts.agg(*sizes).first()
-        cuts = cuts.drop("_draws", "_bytes")
+        drawn = checkpoint(_draw_cuts(placed, keys))
+        is_heavy = F.col("_share") >= MIN_CUTS_PER_KEY
+        most_cuts, size, most_draws, count = drawn.agg(
+            F.max(F.when(is_heavy, F.size("_cuts"))),
+            F.sum(F.when(is_heavy, F.col("_bytes"))),
+            F.max("_draws"),
+            or_zero(F.sum("_rows")),
+        ).first()
+        cuts = drawn.where(is_heavy).select(*keys, "_cuts")
         cuts = F.broadcast(cuts) if (size or 0) <= MAX_BROADCAST_BYTES else cuts
         sliced = _with_slices(placed, cuts, keys, most_cuts or 0)
         unmerged = cls(sliced, keys, order, has_cuts=bool(most_cuts))
 
+        def merge_ties(tied: DataFrame) -> DataFrame:
+            place = [*unmerged._slice_key, *order]
+            return tied.groupBy(place).agg(*aggregates) if aggregates else tied[place].distinct()
+
         # Merging ties after the window's shuffle saves a shuffle, unless one place is so heavy
         # that its copies would swamp a task. Then they are merged on the map side first.
         if (most_draws or 0) < MIN_CUTS_PER_KEY:
-            sliced = sliced.repartition(*unmerged._slice_key)
-        place = [*unmerged._slice_key, *order]
-        merged = sliced.groupBy(place).agg(*aggregates) if aggregates else sliced[place].distinct()
+            merged = merge_ties(spread_by(sliced, unmerged._slice_key, count))
+        else:
+            merged = spread_by(merge_ties(sliced), unmerged._slice_key, count)
         sequences = replace(unmerged, sliced=merged)
         return sequences._with_neighbours(neighbours, unmerged) if neighbours else sequences
 
@@ -214,10 +224,11 @@ class Sequences:
 
 
 def _draw_cuts(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The sorted places at which to cut each heavy key, and the most `_draws` of one place.
+    """The sorted places at which each key could be cut, and the most `_draws` of one place.
 
-    As in range partitioning, every row is equally likely to become a cut, so keys are cut in
-    proportion to their rows. Each slot yields one cut, which bounds their number.
+    As in range partitioning, every row is equally likely to become a cut, so a key's `_share` of
+    the cuts is in proportion to its rows. Each slot yields one cut, which bounds their number.
+    The sum of `_rows` over all keys estimates the size of the table.
     """
     spark = placed.sparkSession
     slots = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_CUTS)
@@ -226,20 +237,22 @@ def _draw_cuts(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
         placed.select((F.rand(seed=0) * min_rows).alias("_ticket"), *keys, "_place")
         .where(F.col("_ticket") < 1)
         .groupBy(F.floor(F.col("_ticket") * slots))
-        .agg(F.min_by(F.struct(*keys, "_place"), "_ticket").alias("cut"))
-        .select("cut.*")
+        .agg(
+            F.min_by(F.struct(*keys, "_place"), "_ticket").alias("cut"),
+            (F.count("*") * min_rows).alias("_rows"),
+        )
+        .select("cut.*", "_rows")
         .repartition(*keys)
         .groupBy(*keys, "_place")
-        .agg(F.count("*").alias("_draws"))
+        .agg(F.count("*").alias("_draws"), F.sum("_rows").alias("_rows"))
         .groupBy(*keys)
         .agg(
             F.sort_array(F.collect_list("_place")).alias("_cuts"),
             F.max("_draws").alias("_draws"),
             F.sum("_draws").alias("_share"),
             F.sum(F.octet_length(F.struct(*keys, "_place").cast("string"))).alias("_bytes"),
+            F.sum("_rows").alias("_rows"),
         )
-        .where(F.col("_share") >= MIN_CUTS_PER_KEY)
-        .drop("_share")
     )
 
 

@@ -8,6 +8,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coldlane.plans.sql import load_sql
 from coldlane.sources.dataset import TABLES
@@ -63,6 +64,12 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[di
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
+def largest_task(rows: DataFrame) -> int:
+    """The most rows that one task holds when all their columns are computed."""
+    tasks = frame(rows.withColumn("task", F.spark_partition_id())).task
+    return tasks.value_counts().max()
+
+
 def run_sql(name: str, data_dir: str) -> pa.Table:
     """The result of a named SQL statement over a folder of tables."""
     with duckdb.connect() as connection:

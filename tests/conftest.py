@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from coldlane.operators.rows import ROWS_PER_TASK_SETTING
 from coldlane.operators.sequences import MIN_SLICE_ROWS_SETTING
 from coldlane.session import build_session
 from coldlane.sources.container_table import BUCKETS_SETTING
@@ -37,6 +38,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def rows_per_task(spark):
+    """A task size so small that a test's table needs many tasks."""
+    spark.conf.set(ROWS_PER_TASK_SETTING, "500")
+    yield 500
+    spark.conf.unset(ROWS_PER_TASK_SETTING)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

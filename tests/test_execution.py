@@ -97,6 +97,18 @@ def test_tracks_of_an_even_fleet_take_one_shuffle(spark, tmp_path):
     assert plan_of(tracks.tracks(readings).rows).count("Exchange") == 1
 
 
+def test_spikes_are_whole_when_their_baselines_take_many_tasks(spark, rows_per_task, tmp_path):
+    fleet = [reading(str(n), 4 * step, (n + step**2) % 9) for n in range(300) for step in range(12)]
+    fleet += [reading("flood", minute / 60, minute**2 % 9) for minute in range(1500)]
+    data_dir = write_tables(tmp_path, raw_sensor_data=fleet)
+    spikes = monitoring.temperature_spikes(Dataset(spark, data_dir).readings)
+    expected = run_sql("temperature_spikes", data_dir)
+    assert len(expected) > 0
+    assert_same_rows(spikes, expected)
+    tasks = re.findall(r"hashpartitioning\(container_id#\d+, day#.*?, (\d+)\)", plan_of(spikes))
+    assert max(map(int, tasks)) >= 2 * len(fleet) / rows_per_task
+
+
 def test_results_are_whole_when_every_scan_task_dies_once(spark, awkward_dir, tmp_path):
     def die_at_the_end_of_the_first_attempt(batches):
         yield from batches

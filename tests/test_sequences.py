@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coldlane.operators.rows import COPIES_PER_CHUNK, repeat_rows
 from coldlane.operators.sequences import Running, Sequences, exact_median
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, largest_task, tuples
 
 
 @pytest.fixture(scope="module", params=["heavy key", "heavy copies", "even keys"])
@@ -77,6 +77,18 @@ def test_a_heavy_key_is_split_even_when_its_clock_is_stuck(spark):
     assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 5_000
 
 
+@pytest.mark.parametrize("copies", [0, 5_000])
+@pytest.mark.parametrize("count", [4_000, 16_000])
+def test_more_rows_make_more_tasks_instead_of_larger_ones(spark, rows_per_task, count, copies):
+    number = F.greatest("id", F.lit(0))
+    rows = spark.range(-copies, count).select(
+        F.floor(number / 4).alias("key"), (number % 4).alias("place")
+    )
+    totals = Sequences.of(rows, ["key"], ["place"]).with_running(up_to=Running(F.sum, F.lit(1)))
+    assert largest_task(totals.rows) < 2 * rows_per_task
+    assert tuples(totals.rows) == [(n // 4, n % 4, n % 4 + 1) for n in range(count)]
+
+
 def test_many_copies_of_one_row_are_made_by_several_tasks(spark):
     times = 5 * COPIES_PER_CHUNK + 1
     copies = repeat_rows(spark.createDataFrame([(times,), (0,)], "times long"), F.col("times"))
