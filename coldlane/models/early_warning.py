@@ -7,6 +7,7 @@ from coldlane.functions.clock import hour_number, hours_between
 from coldlane.functions.numeric import clamp, or_false, or_zero, safe_divide
 from coldlane.functions.spoilage import is_out_of_band
 from coldlane.models.linear import first_test_hour, fit_probability, ramps, with_features
+from coldlane.operators.rows import spread_by
 from coldlane.operators.spoilage import attach_profile
 from coldlane.operators.state import valid_readings
 from coldlane.session import checkpoint
@@ -41,7 +42,8 @@ def _hour_ends(readings: DataFrame, profiles: DataFrame, horizon_hours: int) ->
         return hours_between("last.timestamp", F.min(instant).over(ahead)) <= horizon_hours
 
     hours_spanned = F.col("hour") - F.min("hour").over(lately) + 1
-    return hours.select(
+    # The fit inherits these tasks. There are no more hours than readings, which are cheap to count.
+    return spread_by(hours, ["container_id"], readings.count()).select(
         "container_id",
         "hour",
         "width",

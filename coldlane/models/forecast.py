@@ -7,6 +7,7 @@ from coldlane.functions.clock import hour_start
 from coldlane.functions.numeric import clamp, finite, or_zero
 from coldlane.models.linear import first_test_hour, fit_median, ramps, with_features
 from coldlane.operators.monitoring import hourly_means
+from coldlane.operators.rows import spread_by
 from coldlane.session import checkpoint
 
 SENSOR_NOISE_C = 0.1
@@ -24,7 +25,9 @@ def _hours_with_their_past(readings: DataFrame) -> DataFrame:
     def pull(earlier: Column) -> Column:
         return or_zero(finite(earlier - previous))
 
-    return hourly_means(readings).select(
+    # The fit inherits these tasks. There are no more hours than readings, which are cheap to count.
+    hours = spread_by(hourly_means(readings), ["container_id"], readings.count())
+    return hours.select(
         "container_id",
         "hour",
         actual.alias("actual_c"),

@@ -50,8 +50,10 @@ def with_features(rows: DataFrame, features: Sequence[Column]) -> tuple[DataFram
 
 
 def _examples(rows: DataFrame, features: Sequence[str], label: Column, prior: Column) -> DataFrame:
+    """What a fit caches and reads in each pass: the label, the prior and the features, once."""
     labelled = rows.select(*features, label.cast("double").alias("label"), prior.alias("prior"))
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    return assembler.transform(labelled).drop(*features)
 
 
 def _as_column(model: GeneralizedLinearRegressionModel, features: Sequence[str]) -> Column:
@@ -76,7 +78,7 @@ def fit_probability(
     rows: DataFrame, features: Sequence[str], outcome: Column, prior_log_odds: Column
 ) -> Column:
     """Logistic regression: the chance of `outcome`, or 0 if there is nothing to learn from."""
-    with cached(_examples(rows, features, outcome, prior_log_odds).drop(*features)) as examples:
+    with cached(_examples(rows, features, outcome, prior_log_odds)) as examples:
         if not (count := examples.count()):
             return F.lit(0.0)
         doubt = _doubt(count)
@@ -101,12 +103,14 @@ def fit_median(
 
     Errors smaller than `noise` all get the same weight.
     """
-    correction = F.lit(0.0)
+    weight = 1 / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(noise))
     with cached(_examples(rows, features, target - prior, prior)) as examples:
         if not (count := examples.count()):
             return prior
         estimator = GeneralizedLinearRegression(weightCol="weight", regParam=_penalty(count))
+        correction = F.lit(0.0)
+        predicted = examples.withColumn("prediction", correction)
         for _ in range(passes):
-            weight = 1 / F.greatest(F.abs(F.col("label") - correction), F.lit(noise))
-            correction = _as_column(estimator.fit(examples.withColumn("weight", weight)), features)
+            model = estimator.fit(predicted.select("features", "label", weight.alias("weight")))
+            correction, predicted = _as_column(model, features), model.transform(examples)
     return prior + (1 - _doubt(count)) * correction

@@ -1,16 +1,20 @@
 """Fitted models against direct calculations and by their accuracy on a held-out week."""
 
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from coldlane import schemas
-from coldlane.models import anomalies, bands, cargo, early_warning, forecast, outliers
+from coldlane.models import anomalies, bands, cargo, early_warning, forecast, linear, outliers
+from coldlane.operators.rows import ROWS_PER_TASK_SETTING
 from coldlane.plans.learning import queries
 from coldlane.sources.dataset import Dataset
-from tests.builders import DAIRY, at, reading, table
-from tests.compare import assert_same_rows, frame, sql_frame, tuples
+from coldlane.sources.tables import cached
+from tests.builders import DAIRY, at, reading, table, write_tables
+from tests.compare import assert_same_rows, frame, largest_task, sql_frame, tuples
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])
@@ -183,6 +187,43 @@ def test_models_beat_their_baselines_after_a_very_short_history(spark, large_dir
     assert errors.forecast_c < 0.96 * errors.previous_c
 
 
+@pytest.mark.parametrize(
+    "query",
+    [queries.temperature_forecast, queries.excursion_early_warning, queries.anomaly_classifier],
+)
+def test_fits_read_each_feature_once_in_small_tasks(
+    spark, rows_per_task, tmp_path, monkeypatch, query
+):
+    # A made-up fleet in which every feature varies, so that each fit has an exact solution.
+    rng, wobbles, intervals = random.Random(5), [0.5, 1, 2, 12], [0.02, 0.5, 1, 2, 3]
+    fleet = [
+        reading(
+            str(n),
+            3 * n + step * intervals[n % 5] + 0.6,
+            rng.gauss(2.5, wobbles[n % 4]),
+            commodity_type="Dairy" if n % 3 else "Fruit",
+            anomaly=rng.random() < 0.1,
+        )
+        for n in range(200)
+        for step in range(90 if n % 5 == 0 else 20)
+    ]
+    profiles = [DAIRY, DAIRY | {"commodity_type": "Fruit", "ideal_temp_max_c": 10}]
+    data_dir = write_tables(tmp_path, raw_sensor_data=fleet, spoilage_reference=profiles)
+    fits = []
+
+    def watched(examples):
+        fits.append((largest_task(examples), examples.columns))
+        return cached(examples)
+
+    monkeypatch.setattr(linear, "cached", watched)
+    spread = query(spark, data_dir)
+    [(most_examples, columns)] = fits
+    assert most_examples < 2 * rows_per_task
+    assert columns == ["label", "prior", "features"]
+    spark.conf.unset(ROWS_PER_TASK_SETTING)
+    assert_same_rows(spread, query(spark, data_dir))
+
+
 def test_models_without_training_data_fall_back(spark):
     readings = table(spark, [reading(hours=hour, anomaly=True) for hour in range(12)])
     profiles = table(spark, [DAIRY], schemas.PROFILES)
